@@ -4,6 +4,7 @@ This is the only module that deletes anything, and it deletes only within folder
 ``make_folder`` created in the running process. A mistyped path can therefore never cost data.
 """
 
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -92,6 +93,11 @@ def unique_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
 
 
+def is_unique_name(name: str) -> bool:
+    """Whether a name has the form that ``unique_name`` gives."""
+    return re.fullmatch(r"\d{8}_\d{6}_[0-9a-f]{12}", name) is not None
+
+
 def make_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder under ``parent`` and remember it as this process's own."""
     folder = f"{qualify(spark, parent)}/{unique_name()}"

@@ -5,7 +5,9 @@ All tables are external. A table's files lie in version folders,
 """
 
 import json
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +20,8 @@ from turnstile.scratch import scratch_folder
 DEFAULT_DATABASE = "ticket_lake"
 DESCRIPTION = "Ticket marketplace lake: sources, bronze, silver and gold"
 
-# Next to the layers, "state" holds the database's own folder and the streams' checkpoints.
-TOP_FOLDERS = (*LAYER_PREFIXES, "state")
+# Next to the layers, this holds the database's own folder and the streams' checkpoints.
+STATE_FOLDER = "state"
 
 
 class LakeError(RuntimeError):
@@ -54,11 +56,13 @@ class Lake:
     @classmethod
     def open(cls, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> "Lake":
         """Open a lake, creating it if need be. A database and a root belong to one lake only."""
+        if not re.fullmatch(r"[A-Za-z]\w*", database, re.ASCII):
+            raise ValueError(f"{database!r} is not a plain database name")
         lake = cls(spark, files.qualify(spark, root), database.lower())
-        if not spark.catalog.databaseExists(ddl.identifier(lake.database)):
+        if not spark.catalog.databaseExists(lake.database):
             lake._claim_root()
             lake._create_database()
-        elif lake.state_folder().rpartition("/")[0] != f"{lake.root}/state":
+        elif not unquote(lake._database_folder()).startswith(f"{unquote(lake._states)}/"):
             raise LakeError(f"database {database} exists and is not the lake at {lake.root}")
         return lake
 
@@ -72,14 +76,18 @@ class Lake:
 
         What earlier processes stored is never read again; ``stale_folders`` lists it.
         """
-        if files.list_names(self.spark, f"{self.state_folder()}/database"):
+        if files.holds_data(self.spark, self._database_folder()):
             raise LakeError(f"{self.database} holds managed tables that are not the lake's")
         self.spark.sql(f"DROP DATABASE {ddl.identifier(self.database)} CASCADE")
-        for top in TOP_FOLDERS:
+        for top in (*LAYER_PREFIXES, STATE_FOLDER):
             for folder in files.made_folders(f"{self.root}/{top}"):
                 files.remove_made(self.spark, folder)
         self._create_database()
 
+    @property
+    def _states(self) -> str:
+        return f"{self.root}/{STATE_FOLDER}"
+
     def _claim_root(self) -> None:
         marker = f"{self.root}/_database"
         if not files.exists(self.spark, marker):
@@ -88,16 +96,19 @@ class Lake:
             raise LakeError(f"{self.root} is the root of database {owner}")
 
     def _create_database(self) -> None:
-        state = files.make_folder(self.spark, f"{self.root}/state")
+        state = files.make_folder(self.spark, self._states)
         self.spark.sql(
             f"CREATE DATABASE {ddl.identifier(self.database)} COMMENT {ddl.literal(DESCRIPTION)} "
             f"LOCATION {ddl.literal(f'{state}/database')}"
         )
 
+    def _database_folder(self) -> str:
+        """Where the catalog would put managed tables. A Hive metastore percent-encodes this."""
+        return self.spark.catalog.getDatabase(self.database).locationUri
+
     def state_folder(self) -> str:
         """A folder that changes with every reset, so that no checkpoint outlives its tables."""
-        location = self.spark.catalog.getDatabase(ddl.identifier(self.database)).locationUri
-        return location.rpartition("/")[0]
+        return f"{self._states}/{self._database_folder().split('/')[-2]}"
 
     def folder(self, table: Table) -> str:
         """The folder that holds all versions of a table."""

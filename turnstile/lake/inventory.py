@@ -1,13 +1,14 @@
 """What a lake holds: its tables with their layout and size, and the folders it no longer uses."""
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile import files
-from turnstile.lake.catalog import TOP_FOLDERS, Lake
-from turnstile.lake.tables import Table
+from turnstile.lake.catalog import STATE_FOLDER, Lake
+from turnstile.lake.tables import LAYER_PREFIXES
 from turnstile.lake.writes import DRAFT_PREFIX
 from turnstile.session import concurrently, literal_rows, union_all
 
@@ -44,31 +45,47 @@ def with_row_counts(listing: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     return counted.select(*listing.columns, row_count.alias("row_count"))
 
 
-def stale_folders(lake: Lake, tables: Sequence[Table] = ()) -> list[str]:
+def stale_folders(lake: Lake) -> list[str]:
     """Folders with files that no table reads, left by earlier processes' replacements and resets.
 
     The library never deletes what another process wrote, so removing these is up to whoever
-    operates the storage. Ask while no job is writing and no stream is stopped midway: the
-    drafts of unfinished writes count as stale. ``tables`` narrows the search to their folders.
+    operates the storage. A folder that is stale is never used again. Ask while no job is writing
+    or waiting to be restarted, because the drafts of unfinished writes count as stale.
     """
-    live = {lake.state_folder()}
+    in_use = _partitions_in_use(lake)
+    parents = [
+        f"{lake.root}/{layer}/{subject}"
+        for layer in LAYER_PREFIXES
+        for subject in files.list_names(lake.spark, f"{lake.root}/{layer}")
+    ]
+    stale = []
+    for parent in (*parents, f"{lake.root}/{STATE_FOLDER}"):
+        for version in filter(files.is_unique_name, files.list_names(lake.spark, parent)):
+            stale += _unused(lake, f"{parent}/{version}", in_use[version])
+    return stale
+
+
+def _partitions_in_use(lake: Lake) -> dict[str, list[list[str]]]:
+    """For each version folder's name, the paths in it that tables read; an empty path for all."""
+    in_use = defaultdict(list)
+    in_use[lake.state_folder().split("/")[-1]].append([])
     for name in lake.table_names():
         if name.startswith(DRAFT_PREFIX):
             continue
         entry = lake.describe(name)
-        if entry.partition_columns:
-            live.update(lake.describe(name, part).location for part in lake.partitions(name))
-        elif entry.location:
-            live.add(entry.location)
-    searched = map(lake.folder, tables) if tables else (f"{lake.root}/{top}" for top in TOP_FOLDERS)
-    return [folder for start in searched for folder in _unused(lake, start, live)]
-
-
-def _unused(lake: Lake, folder: str, live: set[str]) -> Iterator[str]:
-    if folder in live:
-        return
-    if any(location.startswith(f"{folder}/") for location in live):
+        for partition in lake.partitions(name) if entry.partition_columns else ():
+            path = partition.split("/")
+            in_use[lake.describe(name, partition).location.split("/")[-len(path) - 1]].append(path)
+        if entry.location and not entry.partition_columns:
+            in_use[entry.location.split("/")[-1]].append([])
+    return in_use
+
+
+def _unused(lake: Lake, folder: str, used_paths: list[list[str]]) -> Iterator[str]:
+    if not used_paths:
+        if files.holds_data(lake.spark, folder):
+            yield folder
+    elif [] not in used_paths:
         for name in files.list_names(lake.spark, folder):
-            yield from _unused(lake, f"{folder}/{name}", live)
-    elif files.holds_data(lake.spark, folder):
-        yield folder
+            below = [path[1:] for path in used_paths if path[0] == name]
+            yield from _unused(lake, f"{folder}/{name}", below)

@@ -9,7 +9,6 @@ from turnstile.lake.writes import replace
 from turnstile.operators.as_of import as_of_join
 from turnstile.operators.changes import CHANGE_ORDER, DELETE, known_changes
 from turnstile.operators.copies import first_version
-from turnstile.operators.joins import lookup
 from turnstile.operators.ordered import OrderedGroups
 from turnstile.sources.extracts import read_extracts
 
@@ -17,14 +16,14 @@ ADDRESS_HISTORY = Table("silver", "user_address_history")
 ADDRESS = ["usercity", "userstate"]
 
 
-def address_versions(users: DataFrame, log: DataFrame) -> DataFrame:
+def address_versions(original_users: DataFrame, log: DataFrame) -> DataFrame:
     """Each user's addresses as numbered versions with the period in which they held.
 
-    ``users`` are the accounts as they stood before the log, so their version has no
+    ``original_users`` are the accounts as they stood before the log, so their version has no
     ``valid_from``. A version ends when the address changes or the account is closed; entries
     that change something else, such as the email, start no new version.
     """
-    accounts = first_version(users.select("userid", *ADDRESS), "userid")
+    accounts = first_version(original_users.select("userid", *ADDRESS), "userid")
     entries = known_changes(log).select(
         "userid", *CHANGE_ORDER, *ADDRESS, (F.col("changetype") != DELETE).alias("is_open")
     )
@@ -50,38 +49,34 @@ def address_versions(users: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def build_address_history(lake: Lake, users: DataFrame, log: DataFrame) -> None:
+def build_address_history(lake: Lake, original_users: DataFrame, log: DataFrame) -> None:
     """Store ``address_versions`` as ``refined_user_address_history``, replacing the earlier one."""
-    replace(lake, ADDRESS_HISTORY, address_versions(users, log))
+    replace(lake, ADDRESS_HISTORY, address_versions(original_users, log))
 
 
-def buyer_states(sales: DataFrame, users: DataFrame, log: DataFrame) -> DataFrame:
+def buyer_states(sales: DataFrame, original_users: DataFrame, log: DataFrame) -> DataFrame:
     """Each sale with the state that its buyer lived in at the time, and the ``basis`` for it.
 
     The basis is ``change`` or ``closed`` if the log has an entry up to the sale, otherwise
     ``account`` if the buyer has one, and otherwise ``unknown``.
     """
+    closed = F.col("changetype") == DELETE
     entries = known_changes(log).select(
         F.col("userid").alias("buyerid"),
         F.col("changetime").alias("saletime"),
         "changeid",
-        (F.col("changetype") == DELETE).alias("closed"),
-        "userstate",
+        F.when(~closed, F.col("userstate")).alias("buyer_state"),
+        F.when(closed, "closed").otherwise("change").alias("basis"),
     )
-    accounts = users.groupBy(F.col("userid").alias("buyerid")).agg(
-        F.min("userstate").alias("account_state"), F.lit("account").alias("account_basis")
+    accounts = original_users.groupBy(F.col("userid").alias("buyerid")).agg(
+        F.min("userstate").alias("buyer_state"), F.lit("account").alias("basis")
     )
-    purchases = lookup(sales.select("salesid", "buyerid", "saletime"), accounts, "buyerid")
-    dated = as_of_join(purchases, entries, ["buyerid"], "saletime", inclusive=True)
-    unchanged, closed = F.col("latest").isNull(), F.col("latest.closed")
-    state = F.when(unchanged, F.col("account_state")).when(~closed, F.col("latest.userstate"))
-    basis = (
-        F.when(unchanged, F.coalesce("account_basis", F.lit("unknown")))
-        .when(closed, "closed")
-        .otherwise("change")
-    )
-    return dated.select(
-        "salesid", "buyerid", "saletime", state.alias("buyer_state"), basis.alias("basis")
+    history = entries.unionByName(accounts, allowMissingColumns=True)
+    purchases = sales.select("salesid", "buyerid", "saletime")
+    return (
+        as_of_join(purchases, history, ["buyerid"], "saletime", inclusive=True)
+        .select(*purchases.columns, "latest.buyer_state", "latest.basis")
+        .fillna({"basis": "unknown"})
     )
 
 

@@ -12,9 +12,9 @@ from turnstile.maintenance.deduplicate import DISCARDED_USERS, UNIQUE_SALES, bui
 from turnstile.maintenance.user_changes import UNKNOWN_USER_CHANGES
 from turnstile.operators.changes import CHANGE_ORDER, DELETE, last_changes
 from turnstile.operators.joins import lookup
-from turnstile.plans.enrich import GOLD_ENTITIES, WIDE_SALES_SQL, Dimensions
+from turnstile.plans.enrich import GOLD_ENTITIES, WIDE_SALES_SQL
 from turnstile.plans.full_run import lake_with_all_layers
-from turnstile.plans.gold import rebuild_partitions
+from turnstile.plans.gold import refresh_gold
 from turnstile.scratch import materialize
 from turnstile.session import concurrently
 from turnstile.sources.extracts import read_extract
@@ -42,9 +42,9 @@ def closed_accounts(log: DataFrame) -> DataFrame:
 def erase_users(lake: Lake, userids: DataFrame) -> None:
     """Remove some users' details from all tables, and their names from gold; record their ids.
 
-    Gold holds names but no ids, so the partitions with sales by or to these users are rebuilt
-    from silver without them. Running the job again completes one that stopped. Files of earlier
-    processes are out of the library's hands: see ``folders_to_purge``.
+    Gold holds names but no ids, and may be older than silver, so only a rebuild is sure to reach
+    every name: erase accounts in batches. Running the job again completes one that stopped. Files
+    of earlier processes are out of the library's hands: see ``folders_to_purge``.
     """
     erased = materialize(userids.select("userid").distinct())
 
@@ -53,14 +53,8 @@ def erase_users(lake: Lake, userids: DataFrame) -> None:
         remaining = lookup(rows, erased.toDF(key), key, "left_anti").select(*rows.columns)
         replace(lake, as_stored(lake, table), remaining)
 
-    def remove_names(table: Table) -> None:
-        sales = lake.read(refined("sales"))
-        parties = sales.withColumn("userid", F.explode(F.array("sellerid", "buyerid")))
-        affected = lookup(parties, erased, "userid", "left_semi")
-        rebuild_partitions(lake, table, sales, Dimensions.from_silver(lake), affected)
-
     concurrently(lake.spark, remove_rows, filter(lake.exists, PERSONAL_TABLES))
-    concurrently(lake.spark, remove_names, filter(lake.exists, GOLD_TABLES))
+    refresh_gold(lake)
     if lake.exists(UNIQUE_SALES):
         build_unique_sales(lake)
 
@@ -71,7 +65,9 @@ def erase_users(lake: Lake, userids: DataFrame) -> None:
 
 def folders_to_purge(lake: Lake) -> list[str]:
     """Superseded folders that may still hold account details. Erasure is complete without any."""
-    return stale_folders(lake, [*PERSONAL_TABLES, *GOLD_TABLES, UNIQUE_SALES])
+    tables = (*PERSONAL_TABLES, *GOLD_TABLES, UNIQUE_SALES)
+    homes = tuple(f"{lake.folder(table)}/" for table in tables)
+    return [folder for folder in stale_folders(lake) if folder.startswith(homes)]
 
 
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.money import money_total
 from turnstile.lake.catalog import Lake
-from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, Table, refined
+from turnstile.lake.tables import SALES_BY_DATE, Table, refined
 from turnstile.lake.writes import append, replace
 from turnstile.operators.changes import apply_changes, last_changes, rows_after, unknown_changes
 from turnstile.operators.joins import lookup
-from turnstile.plans.enrich import WIDE_SALES_SQL, Dimensions
-from turnstile.plans.gold import lake_with_gold, rebuild_partitions
+from turnstile.plans.enrich import WIDE_SALES_SQL
+from turnstile.plans.gold import lake_with_gold, update_gold
 from turnstile.plans.loads import lake_with_silver
 from turnstile.scratch import materialize
 from turnstile.sources.extracts import read_extract
@@ -42,8 +42,7 @@ def merge_sale_changes(lake: Lake, log: DataFrame) -> None:
     if moving.isEmpty():
         return
     merged = apply_changes(sales, deciding, "salesid")
-    for table in filter(lake.exists, GOLD_TABLES):
-        rebuild_partitions(lake, table, merged, Dimensions.from_silver(lake), affected=moving)
+    update_gold(lake, merged, affected=moving)
     replace(lake, SALES, merged)
 
 

@@ -12,15 +12,15 @@ def as_of_join(
     """Add a struct ``latest`` with the other columns of the key's last history entry before a row.
 
     Both frames have the columns ``keys`` and ``time``. ``inclusive`` admits entries at exactly the
-    row's time. Of entries at one time, the greatest in the other columns wins. A null key or time
-    matches nothing.
+    row's time. Of entries at one time, the greatest in the other columns wins. A null key matches
+    nothing, and a null time stands for the beginning of time.
 
     The two sides are sorted into one timeline per key, so rows are never paired with all the
     entries of their key, and the timelines of hot keys are spread over many tasks.
     """
-    details = [name for name in history.columns if name not in (*keys, time)]
-    entries = history.dropna(subset=[*keys, time]).select(
-        *keys, time, F.lit(-1 if inclusive else 1).alias("_turn"), F.struct(*details).alias("_entry")
+    entry = F.struct(*[name for name in history.columns if name not in (*keys, time)])
+    entries = history.dropna(subset=keys).select(
+        *keys, time, F.lit(-1 if inclusive else 1).alias("_turn"), entry.alias("_entry")
     )
     timeline = rows.withColumn("_turn", F.lit(0)).unionByName(entries, allowMissingColumns=True)
     return (

@@ -67,9 +67,9 @@ def enrich_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     Each dimension is first reduced to its distinct rows and their number of copies. A sale then
     travels through the joins once and is multiplied only at the end, however often the dimensions
-    were loaded. The sales are shuffled at most three times (event, seller, buyer): events and
-    categories are joined to each other first, and of the listings only the repeated ids remain,
-    few enough as a rule for Spark to broadcast them once it has measured them.
+    were loaded. Events and categories are joined to each other first, so that one shuffle of the
+    sales serves both. Of the listings only the repeated ids matter; they come last, when Spark has
+    measured them and can broadcast them, or skip the join, if they are few or none.
     """
     days = dimensions.calendar.select("dateid", F.col("caldate").cast("date"), "year", "month")
     shows = lookup(

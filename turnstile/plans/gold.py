@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, Table, refined
-from turnstile.lake.writes import partition_keys, replace, replace_partitions
+from turnstile.lake.writes import PartitionKey, partition_keys, replace, replace_partitions
 from turnstile.plans.enrich import (
     GOLD_ENTITIES,
     WIDE_SALES_SQL,
@@ -18,16 +18,20 @@ from turnstile.plans.enrich import (
     enrich_sales,
 )
 from turnstile.plans.loads import lake_with_silver
+from turnstile.session import concurrently
 
 
-def gold_rows(table: Table, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The rows that some sales contribute to one of the gold tables, in its columns."""
-    wide = enrich_sales(sales, dimensions)
-    details = [name for name in wide.columns if name not in ("year", "month", *table.partition_by)]
+def _laid_out(table: Table, wide: DataFrame) -> DataFrame:
+    details = wide.drop("year", "month", SALES_BY_DATE.bucket_by, *table.partition_by).columns
     bucket = F.col(table.partition_by[-1]).alias(table.bucket_by)
     return wide.select(*details, bucket, *table.partition_by)
 
 
+def gold_rows(table: Table, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows that some sales contribute to one of the gold tables, in its columns."""
+    return _laid_out(table, enrich_sales(sales, dimensions))
+
+
 def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
     """Build a gold table from silver, and tell whether that was done.
 
@@ -42,20 +46,42 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
 
 def rearrange_by_category(lake: Lake) -> None:
     """Replace the table by category with the rows of the table by date, saving all the joins."""
-    rows = lake.read(SALES_BY_DATE).drop(SALES_BY_DATE.bucket_by, *SALES_BY_DATE.partition_by)
-    replace(lake, SALES_BY_CATEGORY, rows.withColumn(SALES_BY_CATEGORY.bucket_by, F.col("catname")))
-
-
-def rebuild_partitions(
-    lake: Lake, table: Table, sales: DataFrame, dimensions: Dimensions, affected: DataFrame
-) -> None:
-    """Rebuild from ``sales`` the partitions of a gold table in which ``affected`` sales belong."""
-    if table == SALES_BY_DATE:
-        key, places = "dateid", dimensions.calendar.distinct()
-    else:
-        key, places = "eventid", category_pairs(dimensions.events, dimensions.categories)
-    if keys := partition_keys(table, affected.select(key).distinct().join(places, key, "left")):
-        replace_partitions(lake, table, gold_rows(table, sales, dimensions), keys)
+    replace(lake, SALES_BY_CATEGORY, _laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE)))
+
+
+def refresh_gold(lake: Lake) -> None:
+    """Rebuild from silver the gold tables that exist."""
+    if lake.exists(SALES_BY_DATE):
+        build_gold(lake, SALES_BY_DATE, refresh=True)
+        if lake.exists(SALES_BY_CATEGORY):
+            rearrange_by_category(lake)
+    elif lake.exists(SALES_BY_CATEGORY):
+        build_gold(lake, SALES_BY_CATEGORY, refresh=True)
+
+
+def update_gold(lake: Lake, sales: DataFrame, affected: DataFrame) -> None:
+    """In the gold tables that exist, rebuild from ``sales`` the partitions of ``affected`` sales.
+
+    The tables must otherwise be up to date. The joins see only the sales of those partitions, and
+    run only once: the table by category takes its rows from the one by date, if there is one.
+    """
+    stored = [table for table in (SALES_BY_DATE, SALES_BY_CATEGORY) if lake.exists(table)]
+    if not stored:
+        return
+    dimensions = Dimensions.from_silver(lake)
+
+    def touched(table: Table) -> list[PartitionKey]:
+        if table == SALES_BY_DATE:
+            key, places = "dateid", dimensions.calendar.distinct()
+        else:
+            key, places = "eventid", category_pairs(dimensions.events, dimensions.categories)
+        return partition_keys(table, affected.select(key).distinct().join(places, key, "left"))
+
+    wide = enrich_sales(sales, dimensions)
+    for table, keys in zip(stored, concurrently(lake.spark, touched, stored)):
+        if keys:
+            replace_partitions(lake, table, _laid_out(table, wide), keys)
+        wide = lake.read(table)
 
 
 def lake_with_gold(spark: SparkSession, data_dir: str, table: Table) -> Lake:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from turnstile.functions.dates import month_start
 from turnstile.functions.money import money_total, money_total_or_zero, sum_or_zero
 from turnstile.functions.text import empty_as_null
+from turnstile.operators.subtotals import by_grain
 from turnstile.plans.enrich import WIDE_SALES_SQL, wide_sales
-from turnstile.session import literal_rows
 
 CATEGORY = ["catgroup", "catname"]
 
@@ -20,30 +20,16 @@ def _category_columns() -> list[Column]:
 
 
 def category_totals(gold: DataFrame) -> DataFrame:
-    """Orders, tickets, revenue and commission per ``category``, per ``group`` and in ``total``.
-
-    The subtotals are added up from the category rows, so each gold row is aggregated only once.
-    """
+    """Orders, tickets, revenue and commission per ``category``, per ``group`` and in ``total``."""
     categories = gold.groupBy(*_category_columns()).agg(
         F.count("*").alias("orders"),
         *[F.sum(name).alias(name) for name in ("qtysold", "sale_amount", "commission")],
     )
-    grain = F.col("grain")
-    total_even_if_empty = literal_rows(gold.sparkSession, [{"grain": "total"}], "grain string")
-    return (
-        categories.withColumn("grain", F.explode(F.lit(["category", "group", "total"])))
-        .unionByName(total_even_if_empty, allowMissingColumns=True)
-        .groupBy(
-            grain,
-            F.when(grain != "total", F.col("catgroup")).alias("catgroup"),
-            F.when(grain == "category", F.col("catname")).alias("catname"),
-        )
-        .agg(
-            sum_or_zero("orders").alias("order_volume"),
-            F.sum("qtysold").alias("tickets"),
-            money_total("sale_amount").alias("sum_sales"),
-            money_total("commission").alias("sum_commission"),
-        )
+    return by_grain(categories, CATEGORY, ["total", "group", "category"]).agg(
+        sum_or_zero("orders").alias("order_volume"),
+        F.sum("qtysold").alias("tickets"),
+        money_total("sale_amount").alias("sum_sales"),
+        money_total("commission").alias("sum_commission"),
     )
 
 

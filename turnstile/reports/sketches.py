@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import month_start
+from turnstile.functions.money import sum_or_zero
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table
 from turnstile.lake.writes import replace
 from turnstile.operators.frequent import frequent_values
 from turnstile.operators.joins import lookup
+from turnstile.operators.subtotals import by_grain
 from turnstile.reports.common import event_facts
 from turnstile.sources.extracts import read_extract, read_extracts
 
@@ -42,16 +44,9 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
     Sketches merge without counting anybody twice, so filter them to get any other period.
     """
-    level = F.grouping_id()
-    grain = F.when(level == 0, "month").when(level == 1, "category").otherwise("total")
-    return (
-        sketches.rollup("catid", "month_start")
-        .agg(
-            grain.alias("grain"),
-            F.sum("orders").alias("orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers_estimate"),
-        )
-        .select("grain", "catid", "month_start", "orders", "buyers_estimate")
+    return by_grain(sketches, ["catid", "month_start"], ["total", "category", "month"]).agg(
+        sum_or_zero("orders").alias("orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers_estimate"),
     )
 
 

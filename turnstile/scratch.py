@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnstile import files
 
+_in_use: set[str] = set()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The library's corner of the folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -23,7 +25,14 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage."""
-    return files.make_folder(spark, scratch_root(spark))
+    folder = files.make_folder(spark, scratch_root(spark))
+    _in_use.add(folder)
+    return folder
+
+
+def _release(spark: SparkSession, folder: str) -> None:
+    files.remove_made(spark, folder)
+    _in_use.remove(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(rows, spark, folder)
     finally:
-        files.remove_made(spark, folder)
+        _release(spark, folder)
 
 
 def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +65,5 @@ def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFr
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove this process's intermediate results. Frames that read them become unusable."""
-    root = scratch_root(spark)
-    for folder in files.made_folders(root):
-        if folder.rpartition("/")[0] == root:
-            files.remove_made(spark, folder)
+    for folder in sorted(_in_use):
+        _release(spark, folder)

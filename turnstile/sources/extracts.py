@@ -44,7 +44,7 @@ class FileSource:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "FileSource":
         """All extracts that a folder holds right now."""
         if not files.exists(spark, str(data_dir)):
-            raise FileNotFoundError(data_dir)
+            raise FileNotFoundError(f"there is no folder of extracts at {data_dir}")
         found = [name for name in files.list_names(spark, str(data_dir)) if name.endswith(_SUFFIX)]
         return cls(spark, {name.removesuffix(_SUFFIX): f"{data_dir}/{name}" for name in found})
 

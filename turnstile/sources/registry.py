@@ -79,35 +79,39 @@ def read_source(lake: Lake, entry: str) -> DataFrame:
 def source_entry(lake: Lake, entity: str) -> str:
     """The one live source entry that an entity is loaded from."""
     choices = [SOURCE_PREFIX + name for name in (ENTITIES[entity], entity)]
-    live = [
-        entry
-        for entry in choices
-        if lake.exists(entry) and lake.describe(entry).properties.get(_STATUS) != DEPRECATED
-    ]
+    live = [entry for entry in choices if lake.exists(entry) and _is_live(lake, entry)]
     if len(live) != 1:
         raise LakeError(f"exactly one of {choices} must be registered, but {len(live)} are")
     return live[0]
 
 
-def describe_sources(lake: Lake) -> DataFrame:
-    """One row per source entry and column: its type, what the last registration found, its size."""
-    columns, readable = [], {}
+def source_columns(lake: Lake) -> DataFrame:
+    """One row per source entry and column: its type, and what the last registration found."""
+    columns = []
     for entry in lake.table_names(f"{SOURCE_PREFIX}*"):
         properties = lake.describe(entry).properties
-        if properties[_STATUS] != DEPRECATED:
-            readable[entry] = read_source(lake, entry)
         columns += [
             {
                 "table_name": entry,
                 "ordinal": ordinal,
                 "column_name": name,
                 "data_type": kind,
-                "table_status": properties[_STATUS],
+                "table_status": properties.get(_STATUS),
                 "is_new_column": name in properties.get(_NEW_COLUMNS, "").split(","),
             }
             for ordinal, (name, kind) in enumerate(lake.read(entry).dtypes, start=1)
         ]
-    return with_row_counts(literal_rows(lake.spark, columns, _DESCRIPTION), readable)
+    return literal_rows(lake.spark, columns, _DESCRIPTION)
+
+
+def describe_sources(lake: Lake) -> DataFrame:
+    """``source_columns`` with the number of rows that can be read through each live entry."""
+    live = [entry for entry in lake.table_names(f"{SOURCE_PREFIX}*") if _is_live(lake, entry)]
+    return with_row_counts(source_columns(lake), {name: read_source(lake, name) for name in live})
+
+
+def _is_live(lake: Lake, entry: str) -> bool:
+    return lake.describe(entry).properties.get(_STATUS) != DEPRECATED
 
 
 def _update(lake: Lake, source: Source, entry: str, origin: str) -> None:
@@ -135,8 +139,10 @@ def _update(lake: Lake, source: Source, entry: str, origin: str) -> None:
 
 
 def _declare_files(lake: Lake, entry: str, schema: StructType, properties: dict) -> None:
+    """An extract may be a single file, which a table in Hive's own format cannot point at."""
     lake.spark.sql(
-        f"CREATE TABLE {lake.sql_name(entry)} {ddl.columns(schema)} USING parquet "
+        f"CREATE TABLE {lake.sql_name(entry)} {ddl.columns(schema)} "
+        "USING parquet OPTIONS (skipHiveMetadata true) "
         f"LOCATION {ddl.literal(properties[_ORIGIN])} TBLPROPERTIES {ddl.properties(properties)}"
     )
 

@@ -50,7 +50,7 @@ def track_event_demand(
             months = partition_keys(EVENT_DEMAND, changed)
             replace_partitions(lake, EVENT_DEMAND, current, months, batch.receipt(EVENT_DEMAND))
 
-    return start_stream(lake, "track_event_demand", periods, apply, every, "update")
+    return start_stream(lake, "track_event_demand", periods, apply, every, stateful=True)
 
 
 def track_oversold_listings(
@@ -80,4 +80,4 @@ def track_oversold_listings(
                 oversold = oversold.unionByName(unchanged)
             replace(lake, OVERSOLD_LISTINGS, oversold, batch.receipt(OVERSOLD_LISTINGS))
 
-    return start_stream(lake, "track_oversold_listings", totals, apply, every, "update")
+    return start_stream(lake, "track_oversold_listings", totals, apply, every, stateful=True)

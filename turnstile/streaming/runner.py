@@ -13,13 +13,7 @@ from turnstile.schemas import SCHEMAS
 from turnstile.session import settings
 
 DEFAULT_BATCH_BYTES = 256 * 1024**3
-
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+STATE_PARTITIONS_SETTING = "spark.turnstile.statePartitions"
 
 
 @dataclass(frozen=True)
@@ -55,25 +49,38 @@ def start_stream(
     stream: DataFrame,
     apply: Callable[[Batch], None],
     every: str | None,
-    output_mode: str = "append",
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Start a stream from its checkpoint in the lake.
 
     With ``every``, such as ``"5 minutes"``, it keeps running. Without, it works through what has
-    arrived and then ends, which suits a scheduler.
+    arrived and then ends, which suits a scheduler. A ``stateful`` stream is an aggregation, and
+    its batches hold the totals that changed.
     """
     checkpoint = f"{lake.state_folder()}/checkpoints/{name}"
     writer = (
         stream.writeStream.queryName(f"{lake.database}.{name}")
-        .outputMode(output_mode)
+        .outputMode("update" if stateful else "append")
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda rows, number: apply(Batch(rows, number, checkpoint)))
     )
-    with settings(stream.sparkSession, _STATE_STORE):
+    with settings(stream.sparkSession, _state_settings(lake.spark) if stateful else {}):
         return writer.start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """State is never repartitioned, so its partition count is a setting of its own."""
+    one_per_core = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, one_per_core),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def read_latest(lake: Lake, table: Table) -> DataFrame:
     """A table that other jobs may have rewritten since the stream last read it."""
     lake.refresh(table)
