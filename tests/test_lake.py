@@ -1,7 +1,7 @@
 """Writing tables, surviving stops, and deleting nothing that is not the process's own."""
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, as_new_process, bag, frame, local, stop_at_call, stored_files
@@ -13,7 +13,7 @@ from turnstile.lake.inventory import list_tables, stale_folders
 from turnstile.lake.journal import Journal
 from turnstile.lake.tables import Table
 from turnstile.lake.writes import SchemaConflict, append, replace, replace_partitions
-from turnstile.scratch import materialized, scratch_root
+from turnstile.scratch import materialize, scratch_scope
 from turnstile.session import concurrently, settings
 
 FLAT = Table("silver", "things")
@@ -182,12 +182,17 @@ def test_a_journal_takes_entries_from_concurrent_jobs(spark, lake):
     assert sorted(entry.number for entry in journal.read(lake).collect()) == list(range(12))
 
 
-def test_intermediate_results_lie_in_the_shared_folder_and_are_removed(spark):
-    with materialized(spark.range(3), spark) as rows:
-        (first, *_) = rows.inputFiles()
-        assert local(scratch_root(spark)) in local(first).resolve().parents
-    with pytest.raises(AnalysisException):
-        spark.read.parquet(first)
+def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark, tmp_path):
+    def stored():
+        return len(list((tmp_path / "turnstile").iterdir()))
+
+    with settings(spark, {"spark.checkpoint.dir": tmp_path}), scratch_scope(spark):
+        outer = materialize(spark.range(3))
+        with scratch_scope(spark):
+            concurrently(spark, materialize, [outer, outer])
+            assert stored() == 3
+        assert (stored(), outer.count()) == (1, 3)
+    assert stored() == 0
 
 
 def test_settings_are_restored_after_a_failure(spark):

@@ -30,7 +30,7 @@ from turnstile.plans.publish import REPORTS, publish_report
 from turnstile.quality import declared, sales
 from turnstile.reports.monthly import publish_monthly_report
 from turnstile.schemas import ENTITIES
-from turnstile.scratch import clear_scratch
+from turnstile.scratch import scratch_scope
 from turnstile.session import session_builder
 from turnstile.sources import registry, uploads
 from turnstile.sources.database import DatabaseSource
@@ -101,7 +101,7 @@ def reset(lake: Lake, args: Namespace) -> None:
     stale(lake, args)
 
 
-@command({**_SOURCES, "--pattern": {"default": registry.entity_pattern(), "help": "such as 'a*|b'"}})
+@command({**_SOURCES, "--pattern": {"default": registry.entity_pattern(), "help": "like 'a*|b'"}})
 def register(lake: Lake, args: Namespace) -> DataFrame:
     """Add, update or deprecate the catalog entries of source tables."""
     for source in _sources(lake, args):
@@ -295,9 +295,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("turnstile").setLevel(logging.INFO)
-    spark = session_builder(f"turnstile {args.handler.__name__}").enableHiveSupport().getOrCreate()
-    try:
+    builder = session_builder(f"turnstile {args.handler.__name__}").enableHiveSupport()
+    with builder.getOrCreate() as spark, scratch_scope(spark):
         return execute(spark, args)
-    finally:
-        clear_scratch(spark)
-        spark.stop()

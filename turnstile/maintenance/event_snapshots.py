@@ -1,12 +1,15 @@
-"""Merging a new full extract of the events into silver, and recording what it changed."""
+"""Merging a new full extract of the events into silver and gold, and recording what it changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions.money import money_total
 from turnstile.lake.catalog import Lake
-from turnstile.lake.tables import Table, refined
+from turnstile.lake.tables import SALES_BY_CATEGORY, Table, refined
 from turnstile.lake.writes import replace
 from turnstile.operators.joins import lookup
+from turnstile.plans.enrich import WIDE_SALES_SQL
+from turnstile.plans.gold import lake_with_gold, update_gold
 from turnstile.plans.loads import lake_with_silver
 from turnstile.sources.extracts import read_extract
 
@@ -41,14 +44,24 @@ def compare_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 
 def merge_event_snapshot(lake: Lake, extract: DataFrame) -> DataFrame:
-    """Bring ``refined_event`` in line with an extract; save and return the list of changes."""
+    """Bring ``refined_event`` in line with an extract; save and return the list of changes.
+
+    In whichever gold tables exist, the partitions with sales of a changed event are rewritten, so
+    that a renamed or reclassified event is reported as it is now.
+    """
     stored = lake.read(EVENTS)
     replace(lake, EVENT_CHANGES, compare_snapshots(stored, extract, "eventid"))
     changes = lake.read(EVENT_CHANGES)
-    if not changes.isEmpty():
-        kept = lookup(stored, changes, "eventid", "left_anti")
-        taken = lookup(extract.select(*stored.columns), changes, "eventid", "left_semi")
-        replace(lake, EVENTS, kept.unionByName(taken))
+    if changes.isEmpty():
+        return changes
+    kept = lookup(stored, changes, "eventid", "left_anti")
+    taken = lookup(extract.select(*stored.columns), changes, "eventid", "left_semi")
+    merged = kept.unionByName(taken)
+    if lake.exists(refined("sales")):
+        sales = lake.read(refined("sales"))
+        affected = sales.select("eventid", "dateid").distinct().join(changes, "eventid", "semi")
+        update_gold(lake, sales, affected, events=merged)
+    replace(lake, EVENTS, merged)
     return changes
 
 
@@ -58,8 +71,23 @@ def event_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_event_snapshot(lake, read_extract(spark, data_dir, "event_extract"))
 
 
+def gold_event_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, shows and revenue per partition of gold by category, after the events were merged."""
+    lake = lake_with_gold(spark, data_dir, SALES_BY_CATEGORY)
+    merge_event_snapshot(lake, read_extract(spark, data_dir, "event_extract"))
+    return (
+        lake.read(SALES_BY_CATEGORY)
+        .groupBy("catgroup", "catname")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("eventname").alias("shows"),
+            money_total("sale_amount").alias("sum_sales"),
+        )
+    )
+
+
 EVENT_CHANGES_SQL = """
-WITH earlier AS (SELECT DISTINCT * FROM ticket_events),
+WITH earlier AS (SELECT DISTINCT * FROM main.ticket_events),
 later AS (SELECT DISTINCT * EXCLUDE (eventstatus, eventnotes) FROM event_extract),
 differing AS ((FROM earlier EXCEPT FROM later) UNION (FROM later EXCEPT FROM earlier)),
 sizes AS (
@@ -72,3 +100,13 @@ SELECT eventid, CASE 0 WHEN old_versions THEN 'added' WHEN new_versions THEN 're
                 ELSE 'changed' END AS change_kind, old_versions, new_versions
 FROM sizes
 """
+
+REFRESHED_GOLD_CATEGORIES_SQL = f"""
+WITH changes AS ({EVENT_CHANGES_SQL}), ticket_events AS (
+    SELECT * FROM main.ticket_events ANTI JOIN changes USING (eventid)
+    UNION ALL BY NAME SELECT * FROM event_extract SEMI JOIN changes USING (eventid)
+)
+SELECT nullif(catgroup, '') AS catgroup, nullif(catname, '') AS catname, count(*) AS row_count,
+       count(DISTINCT eventname) AS shows, sum(sale_amount)::DECIMAL(26, 2) AS sum_sales
+FROM ({WIDE_SALES_SQL}) GROUP BY 1, 2
+"""

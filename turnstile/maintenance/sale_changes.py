@@ -30,8 +30,7 @@ def set_aside_unknown(lake: Lake, quarantine: Table, log: DataFrame) -> None:
 def merge_sale_changes(lake: Lake, log: DataFrame) -> None:
     """Apply a change log to ``refined_sales`` and to whichever gold tables exist.
 
-    In gold, only the partitions that a changed sale enters or leaves are rewritten. Gold goes
-    first, because only the old silver rows say which partitions a sale leaves: a job that
+    In gold, only the partitions that a changed sale enters or leaves are rewritten. A job that
     stopped at any point is completed by running it again. A log that changes nothing, such as
     one that was merged before, rewrites nothing.
     """

@@ -9,7 +9,7 @@ from turnstile.lake.writes import append, replace
 from turnstile.maintenance.sale_changes import set_aside_unknown
 from turnstile.operators.changes import CHANGE_ORDER, apply_changes, last_changes
 from turnstile.operators.joins import lookup
-from turnstile.scratch import materialized
+from turnstile.scratch import materialize, scratch_scope
 
 USERS = refined("users")
 UNKNOWN_USER_CHANGES = Table("quarantine", "user_changes")
@@ -36,6 +36,7 @@ def merge_user_changes(lake: Lake, log: DataFrame) -> None:
             .where(F.col("_reached").isNull() | (position > F.col("_reached")))
             .drop("_reached")
         )
-    with materialized(deciding, lake.spark) as newer:
+    with scratch_scope(lake.spark):
+        newer = materialize(deciding)
         replace(lake, USERS, apply_changes(lake.read(USERS), newer, "userid"))
         append(lake, APPLIED_USER_CHANGES, newer.select("userid", *CHANGE_ORDER))

@@ -6,8 +6,6 @@ no column. ``quality.fan_out`` finds such sales; ``maintenance.deduplicate`` avo
 """
 
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +17,8 @@ from turnstile.lake.tables import refined
 from turnstile.operators.copies import count_copies, repeat_rows
 from turnstile.operators.joins import lookup
 from turnstile.schemas import ENTITIES
+from turnstile.scratch import materialize
+from turnstile.session import concurrently
 from turnstile.sources.extracts import read_extract
 
 DIMENSION_ENTITIES = ("listing", "users", "event", "category", "date")
@@ -46,7 +46,7 @@ class Dimensions:
         return cls(*[read_extract(spark, data_dir, ENTITIES[name]) for name in DIMENSION_ENTITIES])
 
     def needed_by(self, sales: DataFrame) -> "Dimensions":
-        """Only the rows that a small batch of sales refers to, so that no whole table is shuffled."""
+        """Only the rows that a small batch of sales refers to, to shuffle no whole table."""
         traders = sales.select(F.explode(F.array("sellerid", "buyerid")).alias("userid"))
         return replace(
             self,
@@ -62,33 +62,35 @@ def category_pairs(events: DataFrame, categories: DataFrame) -> DataFrame:
     return lookup(events, names, "catid").select("eventid", "catgroup", "catname").distinct()
 
 
-def enrich_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+def enrich_sales(sales: DataFrame, dimensions: Dimensions, names: bool = True) -> DataFrame:
     """The rows of the gold tables, with the columns of both.
 
     Each dimension is first reduced to its distinct rows and their number of copies. A sale then
     travels through the joins once and is multiplied only at the end, however often the dimensions
-    were loaded. Events and categories are joined to each other first, so that one shuffle of the
-    sales serves both. Of the listings only the repeated ids matter; they come last, when Spark has
-    measured them and can broadcast them, or skip the join, if they are few or none.
+    were loaded. Those that grow are written out, so that the sales are shuffled only for the ones
+    that prove too large to broadcast. The more a join widens the rows, the later it comes.
+
+    Without ``names`` there is no ``seller`` and no ``buyer``. Of the users, as of the listings,
+    only the repeated ids are joined then.
     """
     days = dimensions.calendar.select("dateid", F.col("caldate").cast("date"), "year", "month")
-    shows = lookup(
-        count_copies(dimensions.events.select("eventid", "eventname"), "event_copies"),
-        category_pairs(dimensions.events, dimensions.categories),
-        "eventid",
-    )
-    names = count_copies(dimensions.users.select("userid", full_name().alias("name")), "copies")
-    listings = count_copies(dimensions.listings.select("listid"), "listing_copies")
-
-    joined = lookup(sales, count_copies(days, "date_copies"), "dateid")
-    joined = lookup(joined, shows, "eventid")
-    joined = lookup(joined, names.toDF("sellerid", "seller", "seller_copies"), "sellerid")
-    joined = lookup(joined, names.toDF("buyerid", "buyer", "buyer_copies"), "buyerid")
-    joined = lookup(joined, listings.where(F.col("listing_copies") > 1), "listid")
-
-    roles = ("date", "event", "seller", "buyer", "listing")
-    copies = reduce(mul, [F.coalesce(f"{role}_copies", F.lit(1)) for role in roles])
-    wide = joined.select(
+    users = dimensions.users.select("userid", full_name().alias("name"))
+    events = _versions(dimensions.events.select("eventid", "eventname"))
+    growing = [
+        _versions(dimensions.listings.select("listid")),
+        _versions(users if names else users.drop("name")),
+        lookup(events, category_pairs(dimensions.events, dimensions.categories), "eventid"),
+    ]
+    listings, people, shows = concurrently(sales.sparkSession, materialize, growing)
+
+    joined = _join_versions(sales.withColumn("copies", F.lit(1)), listings, "listid")
+    for role in ("seller", "buyer"):
+        traders = people.withColumnsRenamed({"userid": f"{role}id", "name": role})
+        joined = _join_versions(joined, traders, f"{role}id")
+    joined = _join_versions(joined, shows, "eventid")
+    joined = _join_versions(joined, _versions(days), "dateid")
+
+    return repeat_rows(joined, F.col("copies")).select(
         "caldate",
         "pricepaid",
         "qtysold",
@@ -96,21 +98,29 @@ def enrich_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
         F.col("commission").cast(PRICE),
         commission_percent().alias("commission_prcnt"),
         "eventname",
-        "seller",
-        "buyer",
+        *(["seller", "buyer"] if names else []),
         "catgroup",
         "catname",
         "year",
         "month",
-        copies.alias("copies"),
     )
-    return repeat_rows(wide, F.col("copies")).drop("copies")
 
 
-def wide_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def _versions(dimension: DataFrame) -> DataFrame:
+    """Distinct rows with their number of ``matches``. A bare key counts only if it repeats."""
+    versions = count_copies(dimension, "matches")
+    return versions if len(dimension.columns) > 1 else versions.where(F.col("matches") > 1)
+
+
+def _join_versions(sales: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+    copies = F.col("copies") * F.coalesce("matches", F.lit(1))
+    return lookup(sales, versions, key).withColumn("copies", copies).drop("matches")
+
+
+def wide_sales(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
     """The gold rows of a folder of extracts, computed on the fly instead of stored."""
     sales = read_extract(spark, data_dir, "ticket_sales")
-    return enrich_sales(sales, Dimensions.from_extracts(spark, data_dir))
+    return enrich_sales(sales, Dimensions.from_extracts(spark, data_dir), names)
 
 
 def event_categories(spark: SparkSession, data_dir: str) -> DataFrame:

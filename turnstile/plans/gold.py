@@ -4,12 +4,21 @@ Analysts filter by one or the other, and then read only the matching folders. A
 that is empty text reads back as null; the bucket column, a copy of it, keeps the original.
 """
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, Table, refined
-from turnstile.lake.writes import PartitionKey, partition_keys, replace, replace_partitions
+from turnstile.lake.writes import (
+    PartitionKey,
+    in_partitions,
+    partition_keys,
+    replace,
+    replace_partitions,
+)
+from turnstile.operators.joins import lookup
 from turnstile.plans.enrich import (
     GOLD_ENTITIES,
     WIDE_SALES_SQL,
@@ -18,7 +27,8 @@ from turnstile.plans.enrich import (
     enrich_sales,
 )
 from turnstile.plans.loads import lake_with_silver
-from turnstile.session import concurrently
+from turnstile.scratch import scratch_scope
+from turnstile.session import union_all
 
 
 def _laid_out(table: Table, wide: DataFrame) -> DataFrame:
@@ -39,8 +49,9 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
     """
     if lake.exists(table) and not refresh:
         return False
-    rows = gold_rows(table, lake.read(refined("sales")), Dimensions.from_silver(lake))
-    replace(lake, table, rows)
+    with scratch_scope(lake.spark):
+        rows = gold_rows(table, lake.read(refined("sales")), Dimensions.from_silver(lake))
+        replace(lake, table, rows)
     return True
 
 
@@ -59,29 +70,57 @@ def refresh_gold(lake: Lake) -> None:
         build_gold(lake, SALES_BY_CATEGORY, refresh=True)
 
 
-def update_gold(lake: Lake, sales: DataFrame, affected: DataFrame) -> None:
-    """In the gold tables that exist, rebuild from ``sales`` the partitions of ``affected`` sales.
+def update_gold(
+    lake: Lake, sales: DataFrame, affected: DataFrame, events: DataFrame | None = None
+) -> None:
+    """In the gold tables that exist, rebuild the partitions that ``affected`` sales enter or leave.
 
-    The tables must otherwise be up to date. The joins see only the sales of those partitions, and
-    run only once: the table by category takes its rows from the one by date, if there is one.
+    ``sales`` and ``events`` are what silver is about to hold. Call this before changing silver,
+    whose old rows say where a sale lies now; a job that stops is then completed by running it
+    again. The tables must otherwise be up to date. The joins see only the sales of the partitions
+    concerned, and run once: the table by category takes its rows from the one by date.
     """
     stored = [table for table in (SALES_BY_DATE, SALES_BY_CATEGORY) if lake.exists(table)]
     if not stored:
         return
-    dimensions = Dimensions.from_silver(lake)
-
-    def touched(table: Table) -> list[PartitionKey]:
-        if table == SALES_BY_DATE:
-            key, places = "dateid", dimensions.calendar.distinct()
-        else:
-            key, places = "eventid", category_pairs(dimensions.events, dimensions.categories)
-        return partition_keys(table, affected.select(key).distinct().join(places, key, "left"))
-
-    wide = enrich_sales(sales, dimensions)
-    for table, keys in zip(stored, concurrently(lake.spark, touched, stored)):
-        if keys:
-            replace_partitions(lake, table, _laid_out(table, wide), keys)
-        wide = lake.read(table)
+    states = [Dimensions.from_silver(lake)]
+    if events is not None:
+        states.append(dataclasses.replace(states[0], events=events))
+    dimensions = states[-1]
+
+    for table in stored:
+        placed = union_all(_placed(affected, _places(table, state)) for state in states)
+        if not (keys := partition_keys(table, placed)):
+            return
+        with scratch_scope(lake.spark):
+            if table == stored[0]:
+                concerned = _sales_in(table, keys, sales, _places(table, dimensions))
+                rows = gold_rows(table, concerned, dimensions)
+            else:
+                rows = _laid_out(table, lake.read(stored[0]))
+            replace_partitions(lake, table, rows, keys)
+
+
+def _places(table: Table, dimensions: Dimensions) -> DataFrame:
+    """The id that decides where a sale lies in a table, and the partitions that each leads to."""
+    if table == SALES_BY_DATE:
+        return dimensions.calendar.select("dateid", *table.partition_by).distinct()
+    return category_pairs(dimensions.events, dimensions.categories)
+
+
+def _placed(sales: DataFrame, places: DataFrame) -> DataFrame:
+    key = places.columns[0]
+    return sales.select(key).distinct().join(places, key, "left")
+
+
+def _sales_in(
+    table: Table, keys: list[PartitionKey], sales: DataFrame, places: DataFrame
+) -> DataFrame:
+    """The sales with a row in any of some partitions. An unknown id leads to the one for nulls."""
+    key = places.columns[0]
+    wanted = places.groupBy(key).agg(F.bool_or(in_partitions(table, keys)).alias("_wanted"))
+    is_wanted = F.coalesce("_wanted", F.lit((None, None) in keys))
+    return lookup(sales, wanted, key).where(is_wanted).drop("_wanted")
 
 
 def lake_with_gold(spark: SparkSession, data_dir: str, table: Table) -> Lake:

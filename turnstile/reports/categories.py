@@ -78,17 +78,17 @@ def group_growth(gold: DataFrame) -> DataFrame:
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """``category_totals`` for a folder of extracts."""
-    return category_totals(wide_sales(spark, data_dir))
+    return category_totals(wide_sales(spark, data_dir, names=False))
 
 
 def top_shows_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """``best_selling_shows`` for a folder of extracts."""
-    return best_selling_shows(wide_sales(spark, data_dir))
+    return best_selling_shows(wide_sales(spark, data_dir, names=False))
 
 
 def category_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """``group_growth`` for a folder of extracts."""
-    return group_growth(wide_sales(spark, data_dir))
+    return group_growth(wide_sales(spark, data_dir, names=False))
 
 
 _GOLD_SQL = f"""

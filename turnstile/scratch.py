@@ -3,12 +3,13 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile import files
 
-_in_use: set[str] = set()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -24,46 +25,35 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage."""
+    """A new, empty folder on shared storage. It lasts as long as the innermost open scope."""
     folder = files.make_folder(spark, scratch_root(spark))
-    _in_use.add(folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
-def _release(spark: SparkSession, folder: str) -> None:
-    files.remove_made(spark, folder)
-    _in_use.remove(folder)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a frame once into Parquet on shared storage, and continue from those files.
-
-    Besides cutting the lineage, this tells Spark the frame's real size, so that later joins
-    broadcast it exactly when it is small enough.
-    """
-    spark = rows.sparkSession
-    return _write_and_read(rows, spark, scratch_folder(spark))
-
-
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, so that streams pile up no files.
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a ``with`` block the scratch folders that it made.
 
-    The result belongs to ``spark``: a stateful stream's own session has adaptive execution off.
+    Frames that read them become unusable, so store or show results within the block.
     """
-    folder = scratch_folder(spark)
+    folders: list[str] = []
+    outer = _made_in_scope.set(folders)
     try:
-        yield _write_and_read(rows, spark, folder)
+        yield
     finally:
-        _release(spark, folder)
+        _made_in_scope.reset(outer)
+        for folder in folders:
+            files.remove_made(spark, folder)
+
 
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once into Parquet on shared storage, and continue from those files.
 
-def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    Besides cutting the lineage, this tells Spark the frame's real size, so that later joins
+    broadcast it exactly when it is small enough. ``spark`` moves the result to another session.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove this process's intermediate results. Frames that read them become unusable."""
-    for folder in sorted(_in_use):
-        _release(spark, folder)

@@ -1,7 +1,6 @@
 """Live lists of what needs attention: events in high demand, and oversold listings.
 
-Spark's state store keeps the running totals and hands over those that a batch changed. They are
-written to scratch storage first, so that the state is advanced once however often they are read.
+Spark's state store keeps the running totals and hands over those that a batch changed.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,6 @@ from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table, refined
 from turnstile.lake.writes import partition_keys, replace, replace_partitions
 from turnstile.operators.joins import lookup
-from turnstile.scratch import materialized
 from turnstile.streaming.runner import Batch, read_latest, start_stream
 
 EVENT_DEMAND = Table("results", "event_demand", partition_by=("month_start",))
@@ -41,14 +39,13 @@ def track_event_demand(
     )
 
     def apply(batch: Batch) -> None:
-        with materialized(batch.rows, lake.spark) as changed:
-            current = changed
-            if lake.exists(EVENT_DEMAND):
-                stored = lake.read(EVENT_DEMAND)
-                unchanged = stored.join(changed, ["eventid", "period_start"], "left_anti")
-                current = changed.unionByName(unchanged)
-            months = partition_keys(EVENT_DEMAND, changed)
-            replace_partitions(lake, EVENT_DEMAND, current, months, batch.receipt(EVENT_DEMAND))
+        current = changed = batch.rows
+        if lake.exists(EVENT_DEMAND):
+            stored = lake.read(EVENT_DEMAND)
+            unchanged = stored.join(changed, ["eventid", "period_start"], "left_anti")
+            current = changed.unionByName(unchanged)
+        months = partition_keys(EVENT_DEMAND, changed)
+        replace_partitions(lake, EVENT_DEMAND, current, months, batch.receipt(EVENT_DEMAND))
 
     return start_stream(lake, "track_event_demand", periods, apply, every, stateful=True)
 
@@ -67,17 +64,16 @@ def track_oversold_listings(
     )
 
     def apply(batch: Batch) -> None:
-        with materialized(batch.rows, lake.spark) as changed:
-            oversold = (
-                lookup(read_latest(lake, refined("listing")), changed, "listid", "inner")
-                .groupBy("listid")
-                .agg(F.max("numtickets").alias("offered"), F.max("sold").alias("sold"))
-                .withColumn("excess", F.col("sold") - F.col("offered"))
-                .where(F.col("excess") > 0)
-            )
-            if lake.exists(OVERSOLD_LISTINGS):
-                unchanged = lake.read(OVERSOLD_LISTINGS).join(changed, "listid", "left_anti")
-                oversold = oversold.unionByName(unchanged)
-            replace(lake, OVERSOLD_LISTINGS, oversold, batch.receipt(OVERSOLD_LISTINGS))
+        oversold = (
+            lookup(read_latest(lake, refined("listing")), batch.rows, "listid", "inner")
+            .groupBy("listid")
+            .agg(F.max("numtickets").alias("offered"), F.max("sold").alias("sold"))
+            .withColumn("excess", F.col("sold") - F.col("offered"))
+            .where(F.col("excess") > 0)
+        )
+        if lake.exists(OVERSOLD_LISTINGS):
+            unchanged = lake.read(OVERSOLD_LISTINGS).join(batch.rows, "listid", "left_anti")
+            oversold = oversold.unionByName(unchanged)
+        replace(lake, OVERSOLD_LISTINGS, oversold, batch.receipt(OVERSOLD_LISTINGS))
 
     return start_stream(lake, "track_oversold_listings", totals, apply, every, stateful=True)

@@ -71,7 +71,8 @@ def update_monthly_report(lake: Lake, sales: DataFrame, every: str | None = None
     """Add arriving sales to the stored monthly report, in whichever month they belong."""
 
     def apply(batch: Batch) -> None:
-        report = monthly_totals(enrich_sales(batch.rows, _dimensions_for(lake, batch.rows)))
+        dimensions = _dimensions_for(lake, batch.rows)
+        report = monthly_totals(enrich_sales(batch.rows, dimensions, names=False))
         if lake.exists(MONTHLY_REPORT):
             report = (
                 report.unionByName(read_latest(lake, MONTHLY_REPORT))

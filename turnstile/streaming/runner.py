@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table
 from turnstile.schemas import SCHEMAS
+from turnstile.scratch import materialize, scratch_scope
 from turnstile.session import settings
 
 DEFAULT_BATCH_BYTES = 256 * 1024**3
@@ -55,15 +56,22 @@ def start_stream(
 
     With ``every``, such as ``"5 minutes"``, it keeps running. Without, it works through what has
     arrived and then ends, which suits a scheduler. A ``stateful`` stream is an aggregation, and
-    its batches hold the totals that changed.
+    its batches hold the totals that changed. They are written to scratch storage first, so that
+    the state is advanced once however often they are read. No scratch file outlives its batch.
     """
     checkpoint = f"{lake.state_folder()}/checkpoints/{name}"
+
+    def process(rows: DataFrame, number: int) -> None:
+        with scratch_scope(lake.spark):
+            # A stateful stream's own session has adaptive execution off; the lake's has not.
+            apply(Batch(materialize(rows, lake.spark) if stateful else rows, number, checkpoint))
+
     writer = (
         stream.writeStream.queryName(f"{lake.database}.{name}")
         .outputMode("update" if stateful else "append")
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda rows, number: apply(Batch(rows, number, checkpoint)))
+        .foreachBatch(process)
     )
     with settings(stream.sparkSession, _state_settings(lake.spark) if stateful else {}):
         return writer.start()

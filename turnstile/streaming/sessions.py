@@ -12,7 +12,7 @@ from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table
 from turnstile.lake.writes import partition_keys, replace, replace_partitions
 from turnstile.operators.joins import lookup
-from turnstile.scratch import materialized
+from turnstile.scratch import materialize
 from turnstile.streaming.runner import Batch, start_stream, time_span
 
 BUYER_SESSIONS = Table("results", "buyer_sessions", partition_by=("month_start",))
@@ -85,11 +85,10 @@ def track_buyer_sessions(lake: Lake, sales: DataFrame, every: str | None = None)
             replace(lake, BUYER_SESSIONS, join_up(arrived), receipt)
             return
         stored = lake.read(BUYER_SESSIONS)
-        reopened = _sessions_near(stored, batch.rows)
-        with materialized(arrived.unionByName(reopened), lake.spark) as pieces:
-            untouched = stored.join(pieces, ["buyerid", "first_sale"], "left_anti")
-            sessions = join_up(pieces).unionByName(untouched)
-            months = partition_keys(BUYER_SESSIONS, pieces)
-            replace_partitions(lake, BUYER_SESSIONS, sessions, months, receipt)
+        pieces = materialize(arrived.unionByName(_sessions_near(stored, batch.rows)))
+        untouched = stored.join(pieces, ["buyerid", "first_sale"], "left_anti")
+        sessions = join_up(pieces).unionByName(untouched)
+        months = partition_keys(BUYER_SESSIONS, pieces)
+        replace_partitions(lake, BUYER_SESSIONS, sessions, months, receipt)
 
     return start_stream(lake, "track_buyer_sessions", sales, apply, every)
