@@ -65,7 +65,11 @@ def test_a_lake_is_built_and_maintained_step_by_step(spark, lake, odd_dir, tmp_p
         ["address-history", f"{odd_dir}/user_changes.parquet"],
         ["erase-closed-accounts", f"{odd_dir}/user_changes.parquet"],
         ["stream", "bronze_sales", str(tmp_path / "inbox")],
-        ["compact", "sales", "--layer", "bronze"],
+        ["compact", "raw_sales"],
+        ["compact", "refined_sales", "--sort-by", "saletime"],
+        ["repair-gold"],
+        ["sql", "SELECT catgroup FROM agg_sales_by_date", "--save-as", "groups"],
+        ["storage"],
         ["tables", "agg_*"],
     ]
     assert [call(lake, *step) for step in steps] == [0] * len(steps)
@@ -79,6 +83,8 @@ def test_a_lake_is_built_and_maintained_step_by_step(spark, lake, odd_dir, tmp_p
         (["run"], "at least one of --extracts and --source"),
         (["run", "--extracts", "/no/such/folder"], "no folder of extracts"),
         (["report", "show_recommendations"], "missing a required argument: 'cutoff'"),
+        (["sql", "SELECT * FROM nothing"], "`nothing` cannot be found"),
+        (["storage", "nothing"], "no table like nothing"),
         (["stream", "quick_sales", "only-one"], "one inbox for each of"),
     ],
 )
@@ -100,4 +106,5 @@ def test_a_later_process_carries_on_from_the_metastore(odd_dir, tmp_path):
 
     assert "order_volume" in launch("run", "--extracts", odd_dir)
     launch("merge-sale-changes", f"{odd_dir}/sale_changes.parquet")
+    assert "order_volume" in launch("update")
     assert "my lake/silver/sales/" in launch("stale")

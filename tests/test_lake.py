@@ -9,7 +9,7 @@ from turnstile import files
 from turnstile.lake import writes
 from turnstile.lake.catalog import DESCRIPTION, Lake, LakeError
 from turnstile.lake.formats import BUNDLED_AVRO
-from turnstile.lake.inventory import list_tables, stale_folders
+from turnstile.lake.inventory import list_tables, measure_storage, stale_folders
 from turnstile.lake.journal import Journal
 from turnstile.lake.tables import Table
 from turnstile.lake.writes import SchemaConflict, append, replace, replace_partitions
@@ -175,6 +175,19 @@ def test_tables_are_listed_by_pattern_with_their_layout(spark, lake):
     assert list_tables(lake, "nothing").isEmpty()
 
 
+def test_storage_is_measured_as_the_file_system_sees_it(spark, lake):
+    avro, empty = Table("bronze", "things", BUNDLED_AVRO), Table("silver", "nothing")
+    rows = things(spark, (1, "a"), (1, "a"), (2, None), (3, "b/c"))
+    expected = [(empty.name, 0, 0, 0, None, 0)]
+    replace(lake, empty, things(spark))
+    for stored in (avro, FLAT, PARTED):
+        append(lake, stored, rows)
+        append(lake, stored, rows)
+        sizes = [file.stat().st_size for file in local(lake.folder(stored)).rglob("part-*")]
+        expected.append((stored.name, len(sizes), len(sizes), sum(sizes), max(sizes), 8))
+    assert bag(measure_storage(lake)) == bag(expected)
+
+
 def test_a_journal_takes_entries_from_concurrent_jobs(spark, lake):
     journal = Journal("notes", "number int")
     assert journal.read(lake).isEmpty()
@@ -186,15 +199,23 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     def stored():
         return len(list((tmp_path / "turnstile").iterdir()))
 
-    with settings(spark, {"spark.checkpoint.dir": tmp_path}), scratch_scope(spark):
+    with settings(spark, {"spark.checkpoint.dir": tmp_path}), scratch_scope():
         outer = materialize(spark.range(3))
-        with scratch_scope(spark):
+        with scratch_scope():
             concurrently(spark, materialize, [outer, outer])
             assert stored() == 3
         assert (stored(), outer.count()) == (1, 3)
     assert stored() == 0
 
 
+def test_a_scratch_lake_leaves_nothing_behind_its_scope(spark):
+    with pytest.raises(Stopped), scratch_scope():
+        lake = Lake.scratch(spark)
+        replace(lake, FLAT, things(spark, (1, "a")))
+        raise Stopped
+    assert not spark.catalog.databaseExists(lake.database) and not local(lake.root).exists()
+
+
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     with pytest.raises(Stopped), settings(spark, {"spark.sql.shuffle.partitions": 7, "a.b": 1}):

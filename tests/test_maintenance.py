@@ -12,6 +12,7 @@ from tests.support import (
     as_new_process,
     at,
     bag,
+    frame,
     local,
     stop_at_call,
     stored_files,
@@ -19,18 +20,14 @@ from tests.support import (
 )
 from turnstile import files
 from turnstile.lake import writes
-from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, raw, refined
-from turnstile.lake.writes import append
+from turnstile.lake.tables import ERASED_USERS, GOLD_TABLES, SALES_BY_DATE, raw, refined
+from turnstile.lake.writes import append, replace
 from turnstile.maintenance import sale_changes
 from turnstile.maintenance.addresses import address_versions, build_address_history
 from turnstile.maintenance.compaction import COMPACTIONS, compact
 from turnstile.maintenance.deduplicate import DISCARDED_USERS, build_unique_sales, deduplicate_users
-from turnstile.maintenance.erasure import (
-    ERASED_USERS,
-    closed_accounts,
-    erase_users,
-    folders_to_purge,
-)
+from turnstile.maintenance.drift import audit_gold, compare_partitions, repair_gold
+from turnstile.maintenance.erasure import closed_accounts, erase_users, folders_to_purge
 from turnstile.maintenance.event_snapshots import EVENT_CHANGES, merge_event_snapshot
 from turnstile.maintenance.incremental import load_new_sales
 from turnstile.maintenance.sale_changes import UNKNOWN_SALE_CHANGES, merge_sale_changes
@@ -122,6 +119,36 @@ def test_a_stopped_merge_is_completed_by_a_rerun(shop_lake, sale_log, monkeypatc
     assert_gold_is_current(shop_lake)
 
 
+def test_a_repair_rebuilds_the_stale_partitions_and_no_others(spark, shop_lake):
+    before = stored_files(shop_lake, SALES_BY_DATE)
+    roles_swapped = {**sale(2, 2), "sellerid": 1, "buyerid": 2}
+    replace(shop_lake, SALES, table(spark, "ticket_sales", sale(1, 1), roles_swapped, sale(3, 9)))
+    assert bag(audit_gold(shop_lake).drop("year")) == bag(
+        [("JAN", 1, 1, True), ("FEB", 1, 1, False), ("MAR", 1, 0, False), (None, 0, 1, False)]
+    )
+
+    assert repair_gold(shop_lake) == {"agg_sales_by_date": 3, "agg_sales_by_category": 1}
+
+    kept = before & stored_files(shop_lake, SALES_BY_DATE)
+    assert {name.split("/")[-2] for name in kept} == {"month=JAN"}
+    assert_gold_is_current(shop_lake)
+    assert set(repair_gold(shop_lake).values()) == {0}
+
+
+@pytest.mark.parametrize(
+    ("stored", "expected"),
+    [
+        ([("a", None)], [(None, "a")]),
+        ([("", "a")], [(None, "a")]),
+        ([("a", "a")] * 2, [("b", "b")] * 2),
+    ],
+)
+def test_fingerprints_notice_what_a_plain_checksum_would_miss(spark, stored, expected):
+    schema = "seller string, buyer string, year int, month string"
+    sides = [frame(spark, schema, *rows) for rows in (stored, expected)]
+    assert not compare_partitions(SALES_BY_DATE, *sides).first().is_current
+
+
 def files_mentioning(lake, text):
     stored = local(lake.root).rglob("*.parquet")
     return [file for file in stored if text in str(pq.ParquetFile(file).read().to_pylist())]
@@ -182,6 +209,33 @@ def test_compaction_merges_files_up_to_the_target_size(spark, lake, odd_dir, mon
     assert COMPACTIONS.read(lake).agg(F.max("files_before"), F.count("*")).first() == (12, 3)
 
 
+def test_sorting_gives_even_files_with_ranges_of_their_own(spark, lake):
+    number = F.col("id")
+    ids = spark.range(30_000).select(F.when(F.pmod(number, 3) > 0, F.hash(number)).otherwise(0))
+    append(lake, SALES, ids.toDF("salesid"))
+    size = sum(files.file_sizes(spark, lake.describe(SALES).location))
+
+    compact(lake, SALES, size // 8, sort_by="salesid")
+
+    stored = [pq.read_table(local(name))["salesid"] for name in stored_files(lake, SALES)]
+    in_order = [value for values in sorted(one.to_pylist() for one in stored) for value in values]
+    assert in_order == sorted(value for (value,) in ids.collect())
+    assert max(map(len, stored)) < 6000
+
+
+def test_only_the_crowded_partitions_of_gold_are_compacted(shop_lake):
+    for _ in range(2):
+        append(shop_lake, SALES_BY_DATE, shop_lake.read(SALES_BY_DATE).where("month = 'FEB'"))
+    before, rows = stored_files(shop_lake, SALES_BY_DATE), bag(shop_lake.read(SALES_BY_DATE))
+
+    entry = compact(shop_lake, SALES_BY_DATE)
+
+    kept = before & stored_files(shop_lake, SALES_BY_DATE)
+    assert (entry["files_before"], entry["files_after"]) == (5, 3)
+    assert {name.split("/")[-2] for name in kept} == {"month=JAN", "month=MAR"}
+    assert bag(shop_lake.read(SALES_BY_DATE)) == rows
+
+
 def test_incremental_loads_add_late_sales_and_survive_a_stop(spark, lake, monkeypatch):
     def source(*ids):
         return table(spark, "ticket_sales", *[{"salesid": salesid} for salesid in ids])

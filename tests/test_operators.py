@@ -15,6 +15,7 @@ from tests.support import bag, frame
 from turnstile.operators.as_of import as_of_join
 from turnstile.operators.copies import count_copies, first_version, repeat_rows
 from turnstile.operators.graphs import connected_components, follow_to_roots, page_rank
+from turnstile.operators.joins import distinct_except, rows_with_new_keys, split_by_file
 from turnstile.operators.ordered import OrderedGroups
 from turnstile.operators.overlap import overlapping_sets
 from turnstile.operators.quantiles import exact_quantiles
@@ -38,6 +39,40 @@ def test_rows_are_repeated_and_numbered_across_chunks(spark):
     assert bag(summary) == bag((n, n, n, 1, n) for n in (1, 3, 65_536, 150_000))
 
 
+def test_the_copies_of_a_single_row_can_be_spread_over_all_tasks(spark):
+    copies = repeat_rows(frame(spark, "times bigint", (200_000,)), F.col("times"), spread=True)
+    loads = [size for _, size in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 200_000 and max(loads) < 60_000
+
+
+def test_only_files_with_a_wanted_key_count_as_touched(spark, tmp_path):
+    for ids in ([1, 2], [3, 3, None], [5, 6], [1]):
+        frame(spark, "id bigint", *zip(ids)).write.mode("append").parquet(str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path))
+
+    touched, untouched = split_by_file(stored, frame(spark, "id bigint", (1,), (9,)), "id")
+    assert (bag(touched), bag(untouched)) == (bag(zip([1, 1, 2])), bag(zip([3, 3, None, 5, 6])))
+    touched, untouched = split_by_file(stored, frame(spark, "id bigint"), "id")
+    assert (bag(touched), bag(untouched)) == (bag([]), bag(stored))
+
+
+def test_distinct_except_equals_subtract(spark, chance):
+    def draw(count):
+        rows = [(chance.choice(SKEWED_KEYS), chance.choice([None, "", "a"])) for _ in range(count)]
+        return frame(spark, "key int, text string", *rows)
+
+    rows, held = draw(200), draw(30)
+    assert bag(distinct_except(rows, held)) == bag(rows.subtract(held))
+
+
+@pytest.mark.parametrize("held", [[], [5], [None, 1, 1, 9], [1, 5, 9], [None, 1, 5, 9]])
+def test_new_keys_bring_all_their_rows(spark, held):
+    rows = [(None, "a"), (1, "b"), (5, "c"), (5, "c"), (5, "d"), (9, None)]
+    source = frame(spark, "id bigint, text string", *rows)
+    new = rows_with_new_keys(source, frame(spark, "id bigint", *zip(held)), "id")
+    assert bag(new) == bag(row for row in rows if row[0] not in held)
+
+
 def test_first_version_is_a_whole_row_with_nulls_last(spark):
     rows = [(1, None, 1), (1, "b", 2), (1, "B", None), (1, "B", 9), (2, None, None)]
     kept = first_version(frame(spark, "id int, name string, size int", *rows), "id")

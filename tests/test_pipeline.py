@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     Stopped,
@@ -18,7 +19,7 @@ from turnstile.lake.formats import BRONZE_FORMAT_SETTING
 from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, raw, refined
 from turnstile.lake.writes import append
 from turnstile.plans import full_run
-from turnstile.plans.enrich import Dimensions, enrich_sales
+from turnstile.plans.enrich import Dimensions, enrich_sales, weigh_sales
 from turnstile.plans.full_run import RUN_JOURNAL, run_lake
 from turnstile.plans.gold import SALES_BY_CATEGORY_SQL, build_gold, lake_with_gold
 from turnstile.plans.loads import lake_with_sources, load_silver, run_load
@@ -76,6 +77,27 @@ def test_unmatched_sales_stay_and_repeated_keys_multiply(spark):
     }
 
 
+def with_copies_of_one_listing_and_user(spark, copies):
+    ids = spark.range(copies).select(F.lit(1).cast("bigint").alias("id"))
+    users = ids.toDF("userid").withColumns({"firstname": F.lit("A"), "lastname": F.lit("B")})
+    empty = [table(spark, name) for name in ("ticket_events", "categories", "calendar_days")]
+    return Dimensions(ids.toDF("listid"), users, *empty)
+
+
+def test_a_sale_with_very_many_matches_is_multiplied_by_many_tasks(spark):
+    sale = table(spark, "ticket_sales", {"salesid": 1, "listid": 1})
+    wide = enrich_sales(sale, with_copies_of_one_listing_and_user(spark, 100_000))
+    loads = [size for _, size in wide.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 100_000 and max(loads) < 35_000
+
+
+def test_totals_count_a_quadrillion_gold_rows_without_making_them(spark):
+    ids = dict.fromkeys(["salesid", "listid", "sellerid", "buyerid"], 1)
+    sale = table(spark, "ticket_sales", {**ids, "qtysold": 2, "pricepaid": 10, "commission": 3})
+    weighted = weigh_sales(sale, with_copies_of_one_listing_and_user(spark, 100_000))
+    assert bag(monthly_totals(weighted)) == bag([(None, None, 20 * 10**15, 3 * 10**15, 10**15)])
+
+
 def test_gold_is_rebuilt_only_on_refresh(spark, odd_dir):
     lake = lake_with_gold(spark, odd_dir, SALES_BY_DATE)
     built, size = stored_files(lake, SALES_BY_DATE), lake.read(SALES_BY_DATE).count()
@@ -124,6 +146,12 @@ def test_a_stopped_run_is_resumed_without_redoing_tables(spark, lake, odd_dir, m
     assert dict(runs.collect()) == {1: 13, 2: 3}
 
 
+def test_the_storage_report_counts_the_rows_of_all_sixteen_tables(spark, odd_dir):
+    measured = full_run.lake_storage_report(spark, odd_dir).select("table_name", "row_count")
+    listed = f"SELECT table_name, row_count FROM ({full_run.TABLE_LISTING_SQL})"
+    assert_matches_sql(measured, odd_dir, listed)
+
+
 def test_a_run_that_cannot_succeed_leaves_the_lake_alone(spark, lake, odd_dir, tmp_path):
     append(lake, raw("sales"), table(spark, "ticket_sales"))
     with pytest.raises(LakeError, match="no source has ticket_sales"):

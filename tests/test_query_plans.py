@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tests.support import final_plan
 from turnstile.lake.tables import SALES_BY_DATE
 from turnstile.lake.writes import in_partitions
-from turnstile.operators.joins import lookup
-from turnstile.plans.enrich import wide_sales
-from turnstile.plans.gold import lake_with_gold
+from turnstile.operators.changes import last_changes
+from turnstile.operators.copies import first_version
+from turnstile.operators.joins import lookup, rows_with_new_keys
+from turnstile.plans.enrich import Dimensions, count_matches, enrich_sales, weighted_sales
+from turnstile.plans.gold import gold_rows, lake_with_gold, sales_in_partitions
 from turnstile.reports import audiences, buyers, categories, inventory, monthly, prices, revenue
 from turnstile.session import settings
+from turnstile.sources.extracts import read_extract, read_extracts
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +33,11 @@ def as_if_large(spark):
         yield
 
 
+def wide_sales(spark, data_dir):
+    sales = read_extract(spark, data_dir, "ticket_sales")
+    return enrich_sales(sales, Dimensions.from_extracts(spark, data_dir))
+
+
 def test_a_lookup_in_an_aggregated_table_splits_the_hot_key(spark, capsys):
     number = F.col("id")
     rows = spark.range(150_000, numPartitions=8).withColumn(
@@ -44,6 +52,7 @@ def test_a_lookup_in_an_aggregated_table_splits_the_hot_key(spark, capsys):
     "job",
     [
         wide_sales,
+        weighted_sales,
         audiences.shows_bought_together,
         audiences.state_sales_flows,
         buyers.buyer_value_scores,
@@ -58,7 +67,9 @@ def test_no_forced_broadcast_cross_join_or_python(spark, odd_dir, capsys, job):
 
 
 def test_wide_sales_read_only_the_columns_they_need_and_users_once(spark, odd_dir, capsys):
-    scans = re.findall(r"ReadSchema: struct<(.*)>", final_plan(wide_sales(spark, odd_dir), capsys))
+    counted = count_matches(Dimensions.from_extracts(spark, odd_dir), names=True)
+    plans = [final_plan(step, capsys) for step in (*counted, wide_sales(spark, odd_dir))]
+    scans = re.findall(r"FileScan.*\.parquet\].*ReadSchema: struct<(.*)>", "".join(plans))
     assert "listid:bigint" in scans
     assert [scan for scan in scans if "userid" in scan] == [
         "userid:bigint,firstname:string,lastname:string"
@@ -66,9 +77,24 @@ def test_wide_sales_read_only_the_columns_they_need_and_users_once(spark, odd_di
 
 
 def test_rebuilding_some_months_filters_before_the_large_joins(spark, odd_dir, capsys):
-    november = wide_sales(spark, odd_dir).where(in_partitions(SALES_BY_DATE, [("2024", "NOV")]))
-    plan = final_plan(november, capsys)
-    assert plan.index("Join [sellerid") < plan.index("NOV") < plan.index("Join [dateid")
+    sales = read_extract(spark, odd_dir, "ticket_sales")
+    dimensions = Dimensions.from_extracts(spark, odd_dir)
+    november = sales_in_partitions(SALES_BY_DATE, [("2024", "NOV")], sales, dimensions)
+    plan = final_plan(gold_rows(SALES_BY_DATE, november, dimensions), capsys)
+    large_joins = [plan.index(f"Join [{key}id") for key in ("list", "seller", "buyer", "event")]
+    assert max(large_joins) < plan.rindex("Join [dateid") < plan.index("NOV")
+
+
+def test_one_row_per_key_is_chosen_before_the_shuffle(spark, odd_dir, capsys):
+    users, log = read_extracts(spark, odd_dir, "ticket_users", "user_changes")
+    for chosen in (first_version(users, "userid"), last_changes(log, "userid")):
+        assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", final_plan(chosen, capsys))
+
+
+def test_the_range_of_new_ids_reaches_the_source(spark, odd_dir, capsys):
+    listings = read_extract(spark, odd_dir, "listings")
+    new = rows_with_new_keys(listings, listings.where("listid < 20"), "listid")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(listid,2\d\)", final_plan(new, capsys))
 
 
 def test_month_filters_prune_partitions_and_totals_avoid_the_single_bucket(spark, odd_dir, capsys):

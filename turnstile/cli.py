@@ -7,16 +7,18 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.lake.catalog import DEFAULT_DATABASE, Lake, LakeError
-from turnstile.lake.inventory import list_tables, stale_folders
-from turnstile.lake.tables import GOLD_TABLES, Table, raw
+from turnstile.lake.inventory import list_tables, measure_storage, stale_folders
+from turnstile.lake.tables import GOLD_TABLES, LAYER_TABLES, raw, refined
 from turnstile.lake.writes import WRITE_MODES
 from turnstile.maintenance import (
     addresses,
     compaction,
     deduplicate,
+    drift,
     erasure,
     event_snapshots,
     incremental,
@@ -24,9 +26,10 @@ from turnstile.maintenance import (
     user_changes,
 )
 from turnstile.plans.full_run import run_lake
-from turnstile.plans.gold import build_gold, refresh_gold
+from turnstile.plans.gold import build_missing_gold, refresh_gold
 from turnstile.plans.loads import JOB_NAMES, run_load
 from turnstile.plans.publish import REPORTS, publish_report
+from turnstile.plans.sql import RESULT_FORMATS, query, save_query
 from turnstile.quality import declared, sales
 from turnstile.reports.monthly import publish_monthly_report
 from turnstile.schemas import ENTITIES
@@ -53,6 +56,19 @@ STREAMS = {
     "quick_sales": (quick_sales.match_quick_sales, ["listings", "ticket_sales"]),
 }
 
+# The tables that appends and streams fill with small files.
+_COMPACTABLE = {
+    table.name: table
+    for table in (
+        *map(raw, ENTITIES),
+        *map(refined, ENTITIES),
+        *GOLD_TABLES,
+        quick_sales.QUICK_SALES,
+        quick_sales.SEEN,
+        user_changes.APPLIED_USER_CHANGES,
+    )
+}
+
 Handler = Callable[[Lake, Namespace], DataFrame | None]
 _COMMANDS: dict[Handler, dict[str, dict]] = {}
 
@@ -94,6 +110,12 @@ def run(lake: Lake, args: Namespace) -> DataFrame:
     return run_lake(lake.spark, _sources(lake, args), lake.root, lake.database, args.resume)
 
 
+@command()
+def update(lake: Lake, args: Namespace) -> DataFrame:
+    """Carry only the sources' new rows through all layers, and publish the monthly report."""
+    return incremental.update_lake(lake)
+
+
 @command()
 def reset(lake: Lake, args: Namespace) -> None:
     """Drop all tables, and list the folders that are left to delete."""
@@ -121,17 +143,43 @@ def gold(lake: Lake, args: Namespace) -> DataFrame:
     """Build the gold tables that are missing, and publish the monthly report."""
     if args.refresh:
         refresh_gold(lake)
-    for table in GOLD_TABLES:
-        build_gold(lake, table)
+    build_missing_gold(lake)
     return publish_monthly_report(lake)
 
 
+@command()
+def repair_gold(lake: Lake, args: Namespace) -> None:
+    """Rebuild the gold partitions that no longer agree with silver."""
+    for name, partitions in drift.repair_gold(lake).items():
+        print(f"{name}: {partitions} partitions rebuilt")
+
+
+@command(
+    {
+        "text": {"help": "a Spark SQL query on the lake's tables"},
+        "--save-as": {"metavar": "NAME", "help": "store the whole result as result_NAME"},
+        "--format": {"choices": RESULT_FORMATS, "default": "csv"},
+    }
+)
+def sql(lake: Lake, args: Namespace) -> DataFrame:
+    """Run a query of your own, and optionally save its result."""
+    if args.save_as:
+        return save_query(lake, args.save_as, args.text, args.format)
+    return query(lake, args.text)
+
+
 @command({"pattern": {"nargs": "?", "default": "*", "help": "such as 'raw_*|agg_*'"}})
 def tables(lake: Lake, args: Namespace) -> DataFrame:
     """List tables and their layout."""
     return list_tables(lake, args.pattern)
 
 
+@command({"pattern": {"nargs": "?", "default": LAYER_TABLES, "help": "such as 'raw_*|agg_*'"}})
+def storage(lake: Lake, args: Namespace) -> DataFrame:
+    """Count the files, bytes and rows of tables."""
+    return measure_storage(lake, args.pattern).orderBy("table_name")
+
+
 @command()
 def stale(lake: Lake, args: Namespace) -> None:
     """List the folders that no table uses any more, one per line."""
@@ -219,14 +267,14 @@ def erase_closed_accounts(lake: Lake, args: Namespace) -> None:
 
 @command(
     {
-        "entity": {"choices": list(ENTITIES)},
-        "--layer": {"choices": ["bronze", "silver"], "default": "silver"},
+        "table": {"choices": list(_COMPACTABLE), "metavar": "TABLE", "help": "one of %(choices)s"},
         "--file-bytes": {"type": int, "default": compaction.DEFAULT_FILE_BYTES},
+        "--sort-by": {"metavar": "COLUMN", "help": "give each file one range of this column"},
     }
 )
 def compact(lake: Lake, args: Namespace) -> None:
     """Merge a table's small files into larger ones."""
-    entry = compaction.compact(lake, Table(args.layer, args.entity), args.file_bytes)
+    entry = compaction.compact(lake, _COMPACTABLE[args.table], args.file_bytes, args.sort_by)
     print("{table_name}: {files_before} files before, {files_after} after".format(**entry))
 
 
@@ -282,7 +330,7 @@ def execute(spark: SparkSession, args: Namespace) -> int:
     """Run a parsed command in a session, and return its exit status."""
     try:
         result = args.handler(Lake.open(spark, args.lake_root, args.database), args)
-    except (LakeError, ValueError, FileNotFoundError) as error:
+    except (LakeError, ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"turnstile: {error}", file=sys.stderr)
         return 1
     if result is not None:
@@ -296,5 +344,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("turnstile").setLevel(logging.INFO)
     builder = session_builder(f"turnstile {args.handler.__name__}").enableHiveSupport()
-    with builder.getOrCreate() as spark, scratch_scope(spark):
+    with builder.getOrCreate() as spark, scratch_scope():
         return execute(spark, args)

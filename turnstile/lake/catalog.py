@@ -15,7 +15,7 @@ from turnstile import files
 from turnstile.lake import ddl
 from turnstile.lake.formats import from_stored
 from turnstile.lake.tables import LAYER_PREFIXES, Table
-from turnstile.scratch import scratch_folder
+from turnstile.scratch import at_scope_end, scratch_folder
 
 DEFAULT_DATABASE = "ticket_lake"
 DESCRIPTION = "Ticket marketplace lake: sources, bronze, silver and gold"
@@ -69,16 +69,16 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake on shared scratch storage, for trying a job without side effects."""
-        return cls.open(spark, scratch_folder(spark), f"scratch_{files.unique_name()}")
+        lake = cls.open(spark, scratch_folder(spark), f"scratch_{files.unique_name()}")
+        at_scope_end(lake._drop_database)
+        return lake
 
     def reset(self) -> None:
         """Drop the database, delete the data that this process stored, and start afresh.
 
         What earlier processes stored is never read again; ``stale_folders`` lists it.
         """
-        if files.holds_data(self.spark, self._database_folder()):
-            raise LakeError(f"{self.database} holds managed tables that are not the lake's")
-        self.spark.sql(f"DROP DATABASE {ddl.identifier(self.database)} CASCADE")
+        self._drop_database()
         for top in (*LAYER_PREFIXES, STATE_FOLDER):
             for folder in files.made_folders(f"{self.root}/{top}"):
                 files.remove_made(self.spark, folder)
@@ -102,6 +102,12 @@ class Lake:
             f"LOCATION {ddl.literal(f'{state}/database')}"
         )
 
+    def _drop_database(self) -> None:
+        """Remove the catalog entries. Spark would delete a managed table's files with its entry."""
+        if files.holds_data(self.spark, self._database_folder()):
+            raise LakeError(f"{self.database} holds managed tables that are not the lake's")
+        self.spark.sql(f"DROP DATABASE {ddl.identifier(self.database)} CASCADE")
+
     def _database_folder(self) -> str:
         """Where the catalog would put managed tables. A Hive metastore percent-encodes this."""
         return self.spark.catalog.getDatabase(self.database).locationUri

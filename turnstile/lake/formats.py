@@ -9,7 +9,17 @@ BRONZE_FORMAT_SETTING = "spark.turnstile.bronzeFormat"
 # Spark 4 ships its Avro reader and writer under this name even without the spark-avro package.
 BUNDLED_AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
-_OPTIONS = {"csv": {"header": "true"}, "json": {"mode": "FAILFAST"}}
+_OPTIONS = {
+    # As spreadsheets write it: doubled quotes, line breaks within quotes, and nothing trimmed.
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+    "json": {"mode": "FAILFAST"},
+}
 _WIDENED_FROM = "widened from "
 
 

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile import files
-from turnstile.lake.catalog import STATE_FOLDER, Lake
-from turnstile.lake.tables import LAYER_PREFIXES
+from turnstile.functions.money import sum_or_zero
+from turnstile.lake.catalog import STATE_FOLDER, Lake, LakeError
+from turnstile.lake.tables import LAYER_PREFIXES, LAYER_TABLES
 from turnstile.lake.writes import DRAFT_PREFIX
+from turnstile.operators.copies import count_copies
 from turnstile.session import concurrently, literal_rows, union_all
 
+# Below this size, opening a file costs about as much as reading it.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 _LAYOUT = (
     "table_name string, column_count int, partition_columns string, bucket_column string, "
     "bucket_count int"
@@ -45,6 +50,35 @@ def with_row_counts(listing: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     return counted.select(*listing.columns, row_count.alias("row_count"))
 
 
+def measure_storage(lake: Lake, pattern: str = LAYER_TABLES) -> DataFrame:
+    """The files, bytes and rows of each table, to see what it costs and whether to compact it.
+
+    The executors count the rows of each file, reading none of its columns. Files without rows
+    are not counted.
+    """
+    names = lake.table_names(pattern)
+    if not names:
+        raise LakeError(f"{lake.database} has no table like {pattern}")
+    file = [F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("bytes")]
+    rows = union_all(
+        lake.spark.table(lake.sql_name(name)).select(F.lit(name).alias("table_name"), *file)
+        for name in names
+    )
+    tables = literal_rows(lake.spark, [{"table_name": name} for name in names], "table_name string")
+    return (
+        count_copies(rows, "rows")
+        .unionByName(tables, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.count("file_path").alias("file_count"),
+            F.count_if(F.col("bytes") < SMALL_FILE_BYTES).alias("small_files"),
+            sum_or_zero("bytes").alias("total_bytes"),
+            F.max("bytes").alias("largest_file_bytes"),
+            sum_or_zero("rows").alias("row_count"),
+        )
+    )
+
+
 def stale_folders(lake: Lake) -> list[str]:
     """Folders with files that no table reads, left by earlier processes' replacements and resets.
 

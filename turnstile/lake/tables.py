@@ -12,6 +12,8 @@ LAYER_PREFIXES = {
     "quarantine": "quarantine_",
     "control": "control_",
 }
+# The name pattern of everything that a full run builds.
+LAYER_TABLES = "raw_*|refined_*|agg_*"
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,18 @@ def refined(entity: str) -> Table:
     return Table("silver", entity)
 
 
+def arrivals(entity: str) -> Table:
+    """The rows of an entity that the latest update of the lake found new at the source."""
+    return Table("control", f"new_{entity}")
+
+
 SALES_BY_CATEGORY = Table(
     "gold", "sales_by_category", partition_by=("catgroup", "catname"), bucket_by="bucket_catname"
 )
 SALES_BY_DATE = Table(
     "gold", "sales_by_date", partition_by=("year", "month"), bucket_by="bucket_month"
 )
-GOLD_TABLES = (SALES_BY_CATEGORY, SALES_BY_DATE)
+# In the order of building: the table by date has all the columns that the other one needs.
+GOLD_TABLES = (SALES_BY_DATE, SALES_BY_CATEGORY)
+
+ERASED_USERS = Table("control", "erased_users")

@@ -3,46 +3,95 @@
 import math
 
 from turnstile import files
+from turnstile.lake import ddl
 from turnstile.lake.catalog import Lake
 from turnstile.lake.journal import Journal
 from turnstile.lake.tables import Table
-from turnstile.lake.writes import as_stored, replace
-from turnstile.session import settings
+from turnstile.lake.writes import as_stored, replace, replace_partitions
+from turnstile.operators.ordered import into_ranges
+from turnstile.session import concurrently, settings
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
+# Rows take about this many times more room in a shuffle than in Parquet.
+_SHUFFLE_EXPANSION = 3
+
 COMPACTIONS = Journal(
     "compactions", "table_name string, target_file_bytes bigint, files_before int, files_after int"
 )
 
 
-def compact(lake: Lake, table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> dict:
-    """Rewrite an unpartitioned table into files of up to about the target size.
+def compact(
+    lake: Lake,
+    table: Table,
+    target_file_bytes: int = DEFAULT_FILE_BYTES,
+    sort_by: str | None = None,
+) -> dict:
+    """Rewrite a table into files of up to about the target size; return its journal entry.
 
-    Returns the entry that it adds to the compaction journal. A table whose number of files cannot
-    be halved is left alone. Nothing is shuffled: the scan packs small files into tasks of the
-    target size, and each task writes one file.
+    A table or partition whose number of files cannot be halved is left alone. With ``sort_by``, an
+    unpartitioned table is rewritten in any case, each file holding one range of that column. Scans
+    and merges that concern a range, such as the last weeks, then skip the other files.
     """
-    if table.partition_by or target_file_bytes < 1:
-        raise ValueError("compaction needs an unpartitioned table and a positive file size")
-    sizes = _file_sizes(lake, table)
-    if len(sizes) >= 2 * max(1, math.ceil(sum(sizes) / target_file_bytes)):
-        packing = {
-            "spark.sql.files.maxPartitionBytes": target_file_bytes,
-            "spark.sql.files.openCostInBytes": 0,
-            "spark.sql.files.minPartitionNum": 1,
-        }
-        with settings(lake.spark, packing):
-            replace(lake, as_stored(lake, table), lake.read(table))
+    if target_file_bytes < 1:
+        raise ValueError("the target file size must be positive")
+    if sort_by and table.partition_by:
+        raise ValueError(f"{table.name} is partitioned, and cannot be sorted as well")
+    folders = _file_sizes(lake, table)
+    crowded = [
+        partition
+        for partition, sizes in folders.items()
+        if len(sizes) >= 2 * _files_needed(sizes, target_file_bytes)
+    ]
+    if sort_by:
+        ranges = _files_needed(folders[None], target_file_bytes)
+        _sort_into_ranges(lake, table, sort_by, ranges)
+    elif crowded and table.partition_by:
+        _rebalance_partitions(lake, table, crowded, target_file_bytes)
+    elif crowded:
+        _pack_files(lake, table, target_file_bytes)
     entry = {
         "table_name": table.name,
         "target_file_bytes": target_file_bytes,
-        "files_before": len(sizes),
-        "files_after": len(_file_sizes(lake, table)),
+        "files_before": sum(map(len, folders.values())),
+        "files_after": sum(map(len, _file_sizes(lake, table).values())),
     }
     COMPACTIONS.note(lake, **entry)
     return entry
 
 
-def _file_sizes(lake: Lake, table: Table) -> list[int]:
-    return files.file_sizes(lake.spark, lake.describe(table).location)
+def _pack_files(lake: Lake, table: Table, file_bytes: int) -> None:
+    """Nothing is shuffled: the scan packs small files into tasks, and each task writes one file."""
+    packing = {
+        "spark.sql.files.maxPartitionBytes": file_bytes,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    with settings(lake.spark, packing):
+        replace(lake, as_stored(lake, table), lake.read(table))
+
+
+def _sort_into_ranges(lake: Lake, table: Table, column: str, ranges: int) -> None:
+    rows = into_ranges(lake.read(table), [column], ranges).sortWithinPartitions(column)
+    replace(lake, as_stored(lake, table), rows)
+
+
+def _rebalance_partitions(lake: Lake, table: Table, partitions: list[str], file_bytes: int) -> None:
+    keys = [tuple(ddl.partition_values(partition).values()) for partition in partitions]
+    task_bytes = file_bytes * _SHUFFLE_EXPANSION
+    with settings(lake.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
+        replace_partitions(lake, table, lake.read(table), keys)
+
+
+def _files_needed(sizes: list[int], file_bytes: int) -> int:
+    return max(1, math.ceil(sum(sizes) / file_bytes))
+
+
+def _file_sizes(lake: Lake, table: Table) -> dict[str | None, list[int]]:
+    """The file sizes in each partition. An unpartitioned table has the single partition None."""
+
+    def sizes(partition: str | None) -> list[int]:
+        return files.file_sizes(lake.spark, lake.describe(table, partition).location)
+
+    partitions = lake.partitions(table) if table.partition_by else [None]
+    return dict(zip(partitions, concurrently(lake.spark, sizes, partitions)))

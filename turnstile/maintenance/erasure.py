@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from turnstile.lake.catalog import Lake
 from turnstile.lake.inventory import stale_folders
-from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, Table, raw, refined
+from turnstile.lake.tables import (
+    ERASED_USERS,
+    GOLD_TABLES,
+    SALES_BY_DATE,
+    Table,
+    arrivals,
+    raw,
+    refined,
+)
 from turnstile.lake.writes import append, as_stored, replace
 from turnstile.maintenance.addresses import ADDRESS_HISTORY
 from turnstile.maintenance.deduplicate import DISCARDED_USERS, UNIQUE_SALES, build_unique_sales
@@ -15,16 +23,15 @@ from turnstile.operators.joins import lookup
 from turnstile.plans.enrich import GOLD_ENTITIES, WIDE_SALES_SQL
 from turnstile.plans.full_run import lake_with_all_layers
 from turnstile.plans.gold import refresh_gold
-from turnstile.scratch import materialize
+from turnstile.scratch import materialize, scratch_scope
 from turnstile.session import concurrently
 from turnstile.sources.extracts import read_extract
 
-ERASED_USERS = Table("control", "erased_users")
-
 # Every table whose rows can hold account details, with the column that says whose they are.
 PERSONAL_TABLES = {
     raw("users"): "userid",
     refined("users"): "userid",
+    arrivals("users"): "userid",
     ADDRESS_HISTORY: "userid",
     DISCARDED_USERS: "userid",
     UNKNOWN_USER_CHANGES: "userid",
@@ -39,6 +46,7 @@ def closed_accounts(log: DataFrame) -> DataFrame:
     return deciding.where(F.col("changetype") == DELETE).select("userid")
 
 
+@scratch_scope()
 def erase_users(lake: Lake, userids: DataFrame) -> None:
     """Remove some users' details from all tables, and their names from gold; record their ids.
 

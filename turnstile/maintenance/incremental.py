@@ -1,32 +1,98 @@
-"""Loading only the sales that bronze does not hold yet."""
+"""Loading only what is new at the source, instead of another full copy.
+
+Sales are booked late and ids are only roughly in order, so neither the greatest id nor the
+latest time tells what is new. The ids themselves are compared, which reads one column of each
+side. Rows of an id that is already held are skipped; corrections come through the change logs.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.lake.catalog import Lake
+from turnstile.lake.catalog import Lake, LakeError
 from turnstile.lake.formats import landing_format
 from turnstile.lake.journal import Journal
-from turnstile.lake.tables import raw
-from turnstile.lake.writes import append
-from turnstile.operators.joins import lookup
+from turnstile.lake.tables import ERASED_USERS, GOLD_TABLES, Table, arrivals, raw, refined
+from turnstile.lake.writes import append, replace
+from turnstile.operators.joins import lookup, rows_with_new_keys
+from turnstile.plans.gold import append_to_gold
+from turnstile.plans.loads import refine
+from turnstile.reports.monthly import publish_monthly_report
+from turnstile.schemas import ENTITIES, key_of
+from turnstile.scratch import scratch_scope
+from turnstile.session import concurrently
+from turnstile.sources.registry import read_source, source_entry
 
-SALES_LOADS = Journal("sales_loads", "load_run int")
+SALES_LOADS = Journal("sales_loads", "run_number int")
+UPDATES = Journal("updates", "run_number int")
 
 
+@scratch_scope()
 def load_new_sales(lake: Lake, source: DataFrame) -> int:
     """Append all rows of every salesid that ``raw_sales`` lacks, and return this run's number.
 
-    Sales are booked late and their ids are only roughly in order, so neither the greatest id
-    nor the latest time tells what is new. The ids are compared instead, which reads one column of
-    the stored table. Appended rows carry the run's number as ``load_run``. If a run stops while
-    publishing, the next call completes that same run.
+    Appended rows carry the run's number as ``load_run``. If a run stops while publishing, the next
+    call completes that same run.
     """
     table = raw("sales", landing_format(lake.spark))
-    run = (SALES_LOADS.read(lake).agg(F.max("load_run")).first()[0] or 0) + 1
+    run = _next_run(lake, SALES_LOADS)
     if lake.exists(table):
-        held = lake.read(table).select("salesid").distinct()
-        source = lookup(source, held, "salesid", "left_anti")
+        source = rows_with_new_keys(source, lake.read(table), "salesid")
     receipt = f"{lake.state_folder()}/sales_loads/{run}"
     append(lake, table, source.withColumn("load_run", F.lit(run)), receipt)
-    SALES_LOADS.note(lake, load_run=run)
+    SALES_LOADS.note(lake, run_number=run)
     return run
+
+
+@scratch_scope()
+def update_lake(lake: Lake) -> DataFrame:
+    """Carry the sources' new rows through all layers of a built lake; return the monthly report.
+
+    This is the daily alternative to a full run: what it writes and joins grows with the new rows,
+    not with the lake. A run that stops is completed by the next call, with the same rows. Old gold
+    rows are not revisited when their buyer or event turns up later; ``repair_gold`` does that.
+    """
+    needed = [*map(raw, ENTITIES), *map(refined, ENTITIES), *GOLD_TABLES]
+    if missing := [table.name for table in needed if not lake.exists(table)]:
+        raise LakeError(f"only a built lake can be updated, and this lacks {', '.join(missing)}")
+    run = _next_run(lake, UPDATES)
+
+    def receipt(table: Table) -> str:
+        return f"{lake.state_folder()}/updates/{run}/{table.name}"
+
+    concurrently(lake.spark, lambda entity: _extend_layers(lake, entity, receipt), ENTITIES)
+    new_sales = _new_to_silver(lake, "sales")
+    if not new_sales.isEmpty():
+        append_to_gold(lake, new_sales, receipt)
+    UPDATES.note(lake, run_number=run)
+    return publish_monthly_report(lake)
+
+
+def _next_run(lake: Lake, finished_runs: Journal) -> int:
+    return (finished_runs.read(lake).agg(F.max("run_number")).first()[0] or 0) + 1
+
+
+def _extend_layers(lake: Lake, entity: str, receipt: Callable[[Table], str]) -> None:
+    """Store an entity's new rows once, so that every layer gets the same ones, and append them."""
+    replace(lake, arrivals(entity), _new_at_source(lake, entity), receipt(arrivals(entity)))
+    arrived = lake.read(arrivals(entity))
+    if not arrived.isEmpty():
+        append(lake, raw(entity), arrived.drop("in_silver"), receipt(raw(entity)))
+        append(lake, refined(entity), _new_to_silver(lake, entity), receipt(refined(entity)))
+
+
+def _new_at_source(lake: Lake, entity: str) -> DataFrame:
+    """Source rows that bronze lacks. A change log may already have put some of them in silver."""
+    key, source = key_of(entity), read_source(lake, source_entry(lake, entity))
+    held = lake.read(raw(entity)).select(key)
+    if entity == "users" and lake.exists(ERASED_USERS):
+        held = held.union(lake.read(ERASED_USERS).select(key))
+    in_silver = lake.read(refined(entity)).select(key, F.lit(True).alias("in_silver")).distinct()
+    new = lookup(rows_with_new_keys(source, held, key), in_silver, key)
+    return new.fillna({"in_silver": False})
+
+
+def _new_to_silver(lake: Lake, entity: str) -> DataFrame:
+    arrived = lake.read(arrivals(entity))
+    return refine(entity, arrived.where(~F.col("in_silver")).drop("in_silver"))

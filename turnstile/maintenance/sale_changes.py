@@ -8,11 +8,12 @@ from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_DATE, Table, refined
 from turnstile.lake.writes import append, replace
 from turnstile.operators.changes import apply_changes, last_changes, rows_after, unknown_changes
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import lookup, split_by_file
 from turnstile.plans.enrich import WIDE_SALES_SQL
 from turnstile.plans.gold import lake_with_gold, update_gold
 from turnstile.plans.loads import lake_with_silver
-from turnstile.scratch import materialize
+from turnstile.scratch import materialize, scratch_scope
+from turnstile.session import side_by_side
 from turnstile.sources.extracts import read_extract
 
 SALES = refined("sales")
@@ -27,20 +28,25 @@ def set_aside_unknown(lake: Lake, quarantine: Table, log: DataFrame) -> None:
     append(lake, quarantine, unknown)
 
 
+@scratch_scope()
 def merge_sale_changes(lake: Lake, log: DataFrame) -> None:
     """Apply a change log to ``refined_sales`` and to whichever gold tables exist.
 
-    In gold, only the partitions that a changed sale enters or leaves are rewritten. A job that
-    stopped at any point is completed by running it again. A log that changes nothing, such as
+    In silver, only the files that hold a changed sale are joined to the log; the others are just
+    copied. In gold, only the partitions that a changed sale enters or leaves are rewritten. A job
+    that stopped at any point is completed by running it again. A log that changes nothing, such as
     one that was merged before, rewrites nothing.
     """
-    set_aside_unknown(lake, UNKNOWN_SALE_CHANGES, log)
-    sales = lake.read(SALES)
-    deciding = materialize(last_changes(log, "salesid"))
-    moving = materialize(_rows_that_come_or_go(sales, deciding))
+    deciding, _ = side_by_side(
+        lake.spark,
+        lambda: materialize(last_changes(log, "salesid")),
+        lambda: set_aside_unknown(lake, UNKNOWN_SALE_CHANGES, log),
+    )
+    touched, untouched = split_by_file(lake.read(SALES), deciding, "salesid")
+    moving = materialize(_rows_that_come_or_go(touched, deciding))
     if moving.isEmpty():
         return
-    merged = apply_changes(sales, deciding, "salesid")
+    merged = apply_changes(touched, deciding, "salesid").unionByName(untouched)
     update_gold(lake, merged, affected=moving)
     replace(lake, SALES, merged)
 

@@ -1,6 +1,6 @@
 """Keeping silver users current from parts of a change log that arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.lake.catalog import Lake
@@ -9,13 +9,17 @@ from turnstile.lake.writes import append, replace
 from turnstile.maintenance.sale_changes import set_aside_unknown
 from turnstile.operators.changes import CHANGE_ORDER, apply_changes, last_changes
 from turnstile.operators.joins import lookup
+from turnstile.plans.loads import lake_with_silver
 from turnstile.scratch import materialize, scratch_scope
+from turnstile.session import side_by_side
+from turnstile.sources.extracts import read_extract
 
 USERS = refined("users")
 UNKNOWN_USER_CHANGES = Table("quarantine", "user_changes")
 APPLIED_USER_CHANGES = Table("control", "applied_user_changes")
 
 
+@scratch_scope()
 def merge_user_changes(lake: Lake, log: DataFrame) -> None:
     """Apply a part of the change log to ``refined_users``.
 
@@ -24,19 +28,44 @@ def merge_user_changes(lake: Lake, log: DataFrame) -> None:
     change nor reopens a closed account. The ledger is written last: after a stop, merging the same
     part again applies the same entries once more, which changes nothing.
     """
-    set_aside_unknown(lake, UNKNOWN_USER_CHANGES, log)
+    newer, _ = side_by_side(
+        lake.spark,
+        lambda: materialize(_not_yet_applied(lake, log)),
+        lambda: set_aside_unknown(lake, UNKNOWN_USER_CHANGES, log),
+    )
+    replace(lake, USERS, apply_changes(lake.read(USERS), newer, "userid"))
+    append(lake, APPLIED_USER_CHANGES, newer.select("userid", *CHANGE_ORDER))
+
+
+def _not_yet_applied(lake: Lake, log: DataFrame) -> DataFrame:
+    """Each user's deciding entry, unless the ledger holds that one or a later one."""
     deciding = last_changes(log, "userid")
-    if lake.exists(APPLIED_USER_CHANGES):
-        position = F.struct(*CHANGE_ORDER)
-        changed = log.select("userid").distinct()
-        applied = lookup(lake.read(APPLIED_USER_CHANGES), changed, "userid", "left_semi")
-        reached = applied.groupBy("userid").agg(F.max(position).alias("_reached"))
-        deciding = (
-            deciding.join(reached, "userid", "left")
-            .where(F.col("_reached").isNull() | (position > F.col("_reached")))
-            .drop("_reached")
-        )
-    with scratch_scope(lake.spark):
-        newer = materialize(deciding)
-        replace(lake, USERS, apply_changes(lake.read(USERS), newer, "userid"))
-        append(lake, APPLIED_USER_CHANGES, newer.select("userid", *CHANGE_ORDER))
+    if not lake.exists(APPLIED_USER_CHANGES):
+        return deciding
+    position = F.struct(*CHANGE_ORDER)
+    changed = log.select("userid").distinct()
+    applied = lookup(lake.read(APPLIED_USER_CHANGES), changed, "userid", "left_semi")
+    reached = applied.groupBy("userid").agg(F.max(position).alias("_reached"))
+    return (
+        deciding.join(reached, "userid", "left")
+        .where(F.col("_reached").isNull() | (position > F.col("_reached")))
+        .drop("_reached")
+    )
+
+
+def users_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``refined_users`` of a scratch lake, after the folder's change log was merged into it."""
+    lake = lake_with_silver(spark, data_dir, ["users"])
+    merge_user_changes(lake, read_extract(spark, data_dir, "user_changes"))
+    return lake.read(USERS)
+
+
+MERGED_USERS_SQL = """
+WITH deciding AS (
+    SELECT * FROM user_changes WHERE changetype IN ('I', 'U', 'D')
+    QUALIFY row_number() OVER (PARTITION BY userid ORDER BY changetime DESC, changeid DESC) = 1
+)
+SELECT * FROM main.ticket_users ANTI JOIN deciding USING (userid)
+UNION ALL
+SELECT * EXCLUDE (changeid, changetype, changetime) FROM deciding WHERE changetype <> 'D'
+"""

@@ -8,6 +8,7 @@ order, and applying one again does no harm.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.operators.copies import first_row
 from turnstile.operators.joins import lookup
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -26,9 +27,7 @@ def unknown_changes(log: DataFrame) -> DataFrame:
 
 def last_changes(log: DataFrame, key: str) -> DataFrame:
     """The entry that decides the fate of each key."""
-    entry = F.struct(*[name for name in log.columns if name != key])
-    last = F.max_by(entry, F.struct(*CHANGE_ORDER)).alias("_entry")
-    return known_changes(log).groupBy(key).agg(last).select(key, "_entry.*")
+    return first_row(known_changes(log), key, [F.desc(name) for name in CHANGE_ORDER])
 
 
 def rows_after(deciding: DataFrame, like: DataFrame) -> DataFrame:

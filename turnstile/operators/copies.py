@@ -1,9 +1,9 @@
 """Repeated rows and repeated keys, which the source databases do nothing to prevent."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LONGEST_ARRAY = 1 << 16
+COPIES_PER_CHUNK = 4096
 
 
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
@@ -11,29 +11,38 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
-def repeat_rows(rows: DataFrame, times: Column, number: str | None = None) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: Column, number: str | None = None, spread: bool = False
+) -> DataFrame:
     """Emit each row ``times`` times (at least 1), numbered from 1 in column ``number`` if given.
 
-    The copies are generated a chunk at a time, so that no count is too large for memory.
+    The copies are generated a chunk at a time, so that no count is too large for memory. With
+    ``spread``, the chunks are dealt out over the cluster first. That costs a shuffle, and pays
+    when a single row may turn into a large share of the result.
     """
-    chunk_starts = F.sequence(F.lit(1), times, F.lit(_LONGEST_ARRAY))
-    chunk = F.sequence("_start", F.least(times, F.col("_start") + (_LONGEST_ARRAY - 1)))
-    numbered = (
-        rows.withColumn("_start", F.explode(chunk_starts))
-        .withColumn(number or "_number", F.explode(chunk))
-    )
-    return numbered.drop("_start", "_number")
+    chunk_starts = F.sequence(F.lit(1), times, F.lit(COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_start", F.explode(chunk_starts))
+    if spread:
+        # A fixed number, because adaptive execution would size the tasks by the chunks' few bytes.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        chunks = chunks.repartition(tasks)
+    chunk = F.sequence("_start", F.least(times, F.col("_start") + (COPIES_PER_CHUNK - 1)))
+    return chunks.withColumn(number or "_number", F.explode(chunk)).drop("_start", "_number")
+
+
+def first_row(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """Each key's first row in the given order.
+
+    Spark cuts every task's rows down to one per key before the shuffle, so a hot key is no burden.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def first_version(rows: DataFrame, key: str) -> DataFrame:
     """One whole row per key: the least when columns are compared from left to right, nulls last.
 
     The choice depends on values alone, so it is the same whatever the row order and however
-    often a table was loaded. As an aggregate, it shrinks hot keys before the shuffle.
+    often a table was loaded.
     """
-    others = [name for name in rows.columns if name != key]
-    sortable = []
-    for name in others:
-        sortable += [F.col(name).isNull().alias(f"_no_{name}"), F.col(name)]
-    least = rows.groupBy(key).agg(F.min(F.struct(*sortable)).alias("_row"))
-    return least.select(key, "_row.*").select(*rows.columns)
+    return first_row(rows, key, [F.asc_nulls_last(name) for name in rows.columns])

@@ -1,6 +1,9 @@
-"""Joins that stay balanced when one key dominates."""
+"""Joins that stay balanced when one key dominates, and that move no more rows than they must."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from turnstile.scratch import materialize
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -17,3 +20,40 @@ def lookup(
     partitioned, so that the table gets that shuffle.
     """
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+
+
+def split_by_file(stored: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files that hold any key of ``wanted``, and the rows of all other files.
+
+    Finding the files reads and shuffles only the key column. When the keys cluster in a few of
+    them, as recent ids do, the rest of the table can bypass a join with ``wanted``.
+    """
+    file = F.xxhash64("_metadata.file_name")
+    hits = lookup(stored.select(key, file.alias("file")), wanted, key, "left_semi")
+    # One number per file, which is less than Spark itself holds to plan the scan.
+    is_hit = file.isin([hit.file for hit in hits.select("file").distinct().collect()])
+    return stored.where(is_hit), stored.where(~is_hit)
+
+
+def distinct_except(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct rows that ``held`` lacks, null equalling null.
+
+    This is ``subtract`` as one aggregate, in which copies on both sides shrink before the shuffle.
+    """
+    stacked = rows.withColumn("_held", F.lit(False)).unionByName(
+        held.select(*rows.columns, F.lit(True).alias("_held"))
+    )
+    versions = stacked.groupBy(*rows.columns).agg(F.bool_or("_held").alias("_held"))
+    return versions.where(~F.col("_held")).drop("_held")
+
+
+def rows_with_new_keys(source: DataFrame, held: DataFrame, key: str) -> DataFrame:
+    """All rows of a source whose id ``held`` lacks. Null counts as an id like any other.
+
+    The ids are compared on their own. Whole rows are then read only for the range of the new
+    ones, a filter that both Parquet files and databases apply themselves.
+    """
+    new_ids = materialize(distinct_except(source.select(key), held).toDF("_id"))
+    least, greatest = new_ids.agg(F.min("_id"), F.max("_id")).first()
+    in_range = source.where(F.col(key).between(least, greatest) | F.col(key).isNull())
+    return lookup(in_range, new_ids, F.col(key).eqNullSafe(F.col("_id")), "left_semi")

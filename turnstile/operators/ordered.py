@@ -29,14 +29,22 @@ def _hot_group_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     return [group for group, size in largest if size >= threshold]
 
 
-def _cut_into_slices(rows: DataFrame, sort_columns: list[str]) -> DataFrame:
-    # Numbering lets a run of equal rows be cut too. Sorting first makes a retried task hand out
-    # the same numbers, and writing the result fixes the cuts for everything that follows.
+def into_ranges(rows: DataFrame, columns: list[str], count: int | None = None) -> DataFrame:
+    """``repartitionByRange`` that stays even when a third of the rows are equal.
+
+    Numbering the rows lets a run of equal ones be cut too. Sorting them first makes a retried task
+    hand out the same numbers.
+    """
     numbered = rows.sortWithinPartitions(*rows.columns).withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    ranged = numbered.repartitionByRange(*sort_columns, "_row").drop("_row")
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    ranges = [count] if count else []
+    return numbered.repartitionByRange(*ranges, *columns, "_row").drop("_row")
+
+
+def _cut_into_slices(rows: DataFrame, sort_columns: list[str]) -> DataFrame:
+    """Writing the slices out fixes the cuts for everything that follows."""
+    return materialize(into_ranges(rows, sort_columns).withColumn("_slice", F.spark_partition_id()))
 
 
 def _before(window: WindowSpec) -> WindowSpec:

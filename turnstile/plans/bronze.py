@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.lake.catalog import Lake
-from turnstile.lake.formats import landing_format
+from turnstile.lake.formats import BRONZE_FORMAT_SETTING, landing_format
 from turnstile.lake.tables import raw
 from turnstile.lake.writes import append
 from turnstile.plans.loads import lake_with_sources, run_load
+from turnstile.session import settings
 from turnstile.sources.extracts import read_extracts
 
 
@@ -51,6 +52,12 @@ def bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, data_dir, "sales")
 
 
+def bronze_sales_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket sales as landed in Avro, even where the spark-avro package is missing."""
+    with settings(spark, {BRONZE_FORMAT_SETTING: "avro"}):
+        return _landed(spark, data_dir, "sales")
+
+
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """``raw_event`` after three loads, of which only the second has a status and notes."""
     lake = Lake.scratch(spark)

@@ -7,14 +7,14 @@ no column. ``quality.fan_out`` finds such sales; ``maintenance.deduplicate`` avo
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.money import PRICE, commission_percent, sale_amount
+from turnstile.functions.money import PRICE, TOTAL, commission_percent, sale_amount
 from turnstile.functions.text import full_name
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import refined
-from turnstile.operators.copies import count_copies, repeat_rows
+from turnstile.operators.copies import COPIES_PER_CHUNK, count_copies, repeat_rows
 from turnstile.operators.joins import lookup
 from turnstile.schemas import ENTITIES
 from turnstile.scratch import materialize
@@ -24,6 +24,8 @@ from turnstile.sources.extracts import read_extract
 DIMENSION_ENTITIES = ("listing", "users", "event", "category", "date")
 GOLD_ENTITIES = ("sales", *DIMENSION_ENTITIES)
 
+_MEASURES = ("pricepaid", "qtysold", "commission")
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -58,39 +60,64 @@ class Dimensions:
 
 def category_pairs(events: DataFrame, categories: DataFrame) -> DataFrame:
     """The distinct (eventid, catgroup, catname); an unknown category gives a pair of nulls."""
-    names = categories.select("catid", "catgroup", "catname").distinct()
-    return lookup(events, names, "catid").select("eventid", "catgroup", "catname").distinct()
-
+    return lookup(events, categories, "catid").select("eventid", "catgroup", "catname").distinct()
 
-def enrich_sales(sales: DataFrame, dimensions: Dimensions, names: bool = True) -> DataFrame:
-    """The rows of the gold tables, with the columns of both.
 
-    Each dimension is first reduced to its distinct rows and their number of copies. A sale then
-    travels through the joins once and is multiplied only at the end, however often the dimensions
-    were loaded. Those that grow are written out, so that the sales are shuffled only for the ones
-    that prove too large to broadcast. The more a join widens the rows, the later it comes.
+def count_matches(dimensions: Dimensions, names: bool) -> list[DataFrame]:
+    """Listings, users and events as distinct rows, each with the ``matches`` that it stands for.
 
-    Without ``names`` there is no ``seller`` and no ``buyer``. Of the users, as of the listings,
-    only the repeated ids are joined then.
+    Listings add no column to a sale, so only their repeated ids matter. Without ``names``, the
+    same goes for the users.
     """
-    days = dimensions.calendar.select("dateid", F.col("caldate").cast("date"), "year", "month")
+
+    def repeated(ids: DataFrame) -> DataFrame:
+        return count_copies(ids, "matches").where(F.col("matches") > 1)
+
     users = dimensions.users.select("userid", full_name().alias("name"))
-    events = _versions(dimensions.events.select("eventid", "eventname"))
-    growing = [
-        _versions(dimensions.listings.select("listid")),
-        _versions(users if names else users.drop("name")),
+    events = count_copies(dimensions.events.select("eventid", "eventname"), "matches")
+    return [
+        repeated(dimensions.listings.select("listid")),
+        count_copies(users, "matches") if names else repeated(users.drop("name")),
         lookup(events, category_pairs(dimensions.events, dimensions.categories), "eventid"),
     ]
-    listings, people, shows = concurrently(sales.sparkSession, materialize, growing)
 
-    joined = _join_versions(sales.withColumn("copies", F.lit(1)), listings, "listid")
-    for role in ("seller", "buyer"):
-        traders = people.withColumnsRenamed({"userid": f"{role}id", "name": role})
-        joined = _join_versions(joined, traders, f"{role}id")
-    joined = _join_versions(joined, shows, "eventid")
-    joined = _join_versions(joined, _versions(days), "dateid")
 
-    return repeat_rows(joined, F.col("copies")).select(
+def _join_dimensions(sales: DataFrame, counted: list[DataFrame], calendar: DataFrame) -> DataFrame:
+    """One row per sale and distinct match, with its number of ``copies`` in gold.
+
+    The more a join widens the rows, the later it comes.
+    """
+    listings, users, events = counted
+    steps = {
+        "listid": listings,
+        "sellerid": users.withColumnsRenamed({"userid": "sellerid", "name": "seller"}),
+        "buyerid": users.withColumnsRenamed({"userid": "buyerid", "name": "buyer"}),
+        "eventid": events,
+    }
+    copies = F.col("copies") * F.coalesce("matches", F.lit(1))
+    joined = sales.select(*steps, "dateid", *_MEASURES, F.lit(1).alias("copies"))
+    for key, dimension in steps.items():
+        joined = lookup(joined, dimension, key).withColumn("copies", copies).drop("matches")
+    days = calendar.select("dateid", F.col("caldate").cast("date"), "year", "month")
+    return lookup(joined, days, "dateid")
+
+
+def enrich_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows of the gold tables, with the columns of both.
+
+    A sale travels through the joins once and is multiplied only at the end, however often the
+    dimensions were loaded; if one of their rows has very many copies, many tasks share that work.
+    The dimensions that grow are written out first, so that the sales are shuffled only for those
+    that prove too large to broadcast.
+    """
+
+    def store(dimension: DataFrame) -> tuple[DataFrame, bool]:
+        stored = materialize(dimension)
+        return stored, not stored.where(F.col("matches") > COPIES_PER_CHUNK).isEmpty()
+
+    prepared = concurrently(sales.sparkSession, store, count_matches(dimensions, names=True))
+    joined = _join_dimensions(sales, [stored for stored, _ in prepared], dimensions.calendar)
+    return repeat_rows(joined, F.col("copies"), spread=any(hot for _, hot in prepared)).select(
         "caldate",
         "pricepaid",
         "qtysold",
@@ -98,7 +125,8 @@ def enrich_sales(sales: DataFrame, dimensions: Dimensions, names: bool = True) -
         F.col("commission").cast(PRICE),
         commission_percent().alias("commission_prcnt"),
         "eventname",
-        *(["seller", "buyer"] if names else []),
+        "seller",
+        "buyer",
         "catgroup",
         "catname",
         "year",
@@ -106,21 +134,35 @@ def enrich_sales(sales: DataFrame, dimensions: Dimensions, names: bool = True) -
     )
 
 
-def _versions(dimension: DataFrame) -> DataFrame:
-    """Distinct rows with their number of ``matches``. A bare key counts only if it repeats."""
-    versions = count_copies(dimension, "matches")
-    return versions if len(dimension.columns) > 1 else versions.where(F.col("matches") > 1)
+def weigh_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """A stand-in for the gold rows in reports that only add them up.
 
+    Instead of repeating a sale, it multiplies the sale's tickets and amounts by its ``copies``.
+    It has no names, so the users cost a shuffle of the sales only if very many of their ids repeat.
+    """
+    counted = concurrently(sales.sparkSession, materialize, count_matches(dimensions, names=False))
+    copies = F.col("copies")
+    return _join_dimensions(sales, counted, dimensions.calendar).select(
+        "caldate",
+        "eventname",
+        "catgroup",
+        "catname",
+        copies,
+        (copies * F.col("qtysold")).alias("qtysold"),
+        (copies * sale_amount()).cast(TOTAL).alias("sale_amount"),
+        (copies * F.col("commission").cast(PRICE)).cast(TOTAL).alias("commission"),
+    )
 
-def _join_versions(sales: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    copies = F.col("copies") * F.coalesce("matches", F.lit(1))
-    return lookup(sales, versions, key).withColumn("copies", copies).drop("matches")
+
+def count_gold_rows(gold: DataFrame) -> Column:
+    """The aggregate that counts gold rows, whether they are stored or come from ``weigh_sales``."""
+    return F.sum("copies") if "copies" in gold.columns else F.count("*")
 
 
-def wide_sales(spark: SparkSession, data_dir: str, names: bool = True) -> DataFrame:
-    """The gold rows of a folder of extracts, computed on the fly instead of stored."""
+def weighted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``weigh_sales`` for a folder of extracts, to report on them without storing gold."""
     sales = read_extract(spark, data_dir, "ticket_sales")
-    return enrich_sales(sales, Dimensions.from_extracts(spark, data_dir), names)
+    return weigh_sales(sales, Dimensions.from_extracts(spark, data_dir))
 
 
 def event_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.lake.catalog import DEFAULT_DATABASE, Lake, LakeError
-from turnstile.lake.inventory import list_tables, with_row_counts
+from turnstile.lake.inventory import list_tables, measure_storage, with_row_counts
 from turnstile.lake.journal import Journal
-from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, Table, raw, refined
+from turnstile.lake.tables import (
+    LAYER_TABLES,
+    SALES_BY_CATEGORY,
+    SALES_BY_DATE,
+    Table,
+    raw,
+    refined,
+)
 from turnstile.plans.enrich import WIDE_SALES_SQL
 from turnstile.plans.gold import build_gold, rearrange_by_category
 from turnstile.plans.loads import load_bronze, load_silver
@@ -137,15 +144,19 @@ def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout and size of every table that the three stages build from a folder of extracts."""
     lake = lake_with_all_layers(spark, data_dir)
-    patterns = ("raw_*", "refined_*", "agg_*")
     listing = union_all(
         list_tables(lake, pattern).select(F.lit(pattern).alias("name_pattern"), "*")
-        for pattern in patterns
+        for pattern in LAYER_TABLES.split("|")
     )
-    tables = {name: lake.read(name) for name in lake.table_names("|".join(patterns))}
+    tables = {name: lake.read(name) for name in lake.table_names(LAYER_TABLES)}
     return with_row_counts(listing, tables)
 
 
+def lake_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``measure_storage`` for a scratch lake built from a folder of extracts."""
+    return measure_storage(lake_with_all_layers(spark, data_dir))
+
+
 _ENTITY_SIZES_SQL = " UNION ALL ".join(
     f"SELECT '{entity}' AS entity, count(*) AS row_count, "
     f"(SELECT count(*) FROM (DESCRIBE {name})) AS width FROM {name}"

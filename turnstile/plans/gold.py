@@ -5,14 +5,16 @@ that is empty text reads back as null; the bucket column, a copy of it, keeps th
 """
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.lake.catalog import Lake
-from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, Table, refined
+from turnstile.lake.tables import GOLD_TABLES, SALES_BY_CATEGORY, SALES_BY_DATE, Table, refined
 from turnstile.lake.writes import (
     PartitionKey,
+    append,
     in_partitions,
     partition_keys,
     replace,
@@ -27,11 +29,12 @@ from turnstile.plans.enrich import (
     enrich_sales,
 )
 from turnstile.plans.loads import lake_with_silver
-from turnstile.scratch import scratch_scope
-from turnstile.session import union_all
+from turnstile.scratch import materialize, scratch_scope
+from turnstile.session import concurrently, union_all
 
 
-def _laid_out(table: Table, wide: DataFrame) -> DataFrame:
+def laid_out(table: Table, wide: DataFrame) -> DataFrame:
+    """Wide sales, or the rows of the table by date, in the columns of a gold table."""
     details = wide.drop("year", "month", SALES_BY_DATE.bucket_by, *table.partition_by).columns
     bucket = F.col(table.partition_by[-1]).alias(table.bucket_by)
     return wide.select(*details, bucket, *table.partition_by)
@@ -39,7 +42,7 @@ def _laid_out(table: Table, wide: DataFrame) -> DataFrame:
 
 def gold_rows(table: Table, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The rows that some sales contribute to one of the gold tables, in its columns."""
-    return _laid_out(table, enrich_sales(sales, dimensions))
+    return laid_out(table, enrich_sales(sales, dimensions))
 
 
 def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
@@ -49,7 +52,7 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
     """
     if lake.exists(table) and not refresh:
         return False
-    with scratch_scope(lake.spark):
+    with scratch_scope():
         rows = gold_rows(table, lake.read(refined("sales")), Dimensions.from_silver(lake))
         replace(lake, table, rows)
     return True
@@ -57,17 +60,42 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
 
 def rearrange_by_category(lake: Lake) -> None:
     """Replace the table by category with the rows of the table by date, saving all the joins."""
-    replace(lake, SALES_BY_CATEGORY, _laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE)))
+    replace(lake, SALES_BY_CATEGORY, laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE)))
+
+
+def build_missing_gold(lake: Lake) -> None:
+    """Build from silver the gold tables that do not exist, and leave the others alone."""
+    _build_with_one_join(lake, [table for table in GOLD_TABLES if not lake.exists(table)])
 
 
 def refresh_gold(lake: Lake) -> None:
     """Rebuild from silver the gold tables that exist."""
-    if lake.exists(SALES_BY_DATE):
-        build_gold(lake, SALES_BY_DATE, refresh=True)
-        if lake.exists(SALES_BY_CATEGORY):
-            rearrange_by_category(lake)
-    elif lake.exists(SALES_BY_CATEGORY):
-        build_gold(lake, SALES_BY_CATEGORY, refresh=True)
+    _build_with_one_join(lake, [table for table in GOLD_TABLES if lake.exists(table)])
+
+
+def _build_with_one_join(lake: Lake, tables: list[Table]) -> None:
+    if tables:
+        build_gold(lake, tables[0], refresh=True)
+    if len(tables) > 1:
+        rearrange_by_category(lake)
+
+
+@scratch_scope()
+def append_to_gold(lake: Lake, sales: DataFrame, receipt: Callable[[Table], str]) -> None:
+    """Add a batch of new sales to the table by date and, if there is one, the table by category.
+
+    ``receipt`` names the receipt of each table's write, so that the batch is added exactly once.
+    """
+    wide = enrich_sales(sales, Dimensions.from_silver(lake).needed_by(sales))
+    tables = [SALES_BY_DATE]
+    if lake.exists(SALES_BY_CATEGORY):
+        tables.append(SALES_BY_CATEGORY)
+        wide = materialize(wide)
+
+    def extend(table: Table) -> None:
+        append(lake, table, laid_out(table, wide), receipt(table))
+
+    concurrently(lake.spark, extend, tables)
 
 
 def update_gold(
@@ -77,28 +105,33 @@ def update_gold(
 
     ``sales`` and ``events`` are what silver is about to hold. Call this before changing silver,
     whose old rows say where a sale lies now; a job that stops is then completed by running it
-    again. The tables must otherwise be up to date. The joins see only the sales of the partitions
-    concerned, and run once: the table by category takes its rows from the one by date.
+    again. The tables must otherwise be up to date. The joins run once: the table by category takes
+    its rows from the one by date.
     """
-    stored = [table for table in (SALES_BY_DATE, SALES_BY_CATEGORY) if lake.exists(table)]
+    stored = [table for table in GOLD_TABLES if lake.exists(table)]
     if not stored:
         return
     states = [Dimensions.from_silver(lake)]
     if events is not None:
         states.append(dataclasses.replace(states[0], events=events))
-    dimensions = states[-1]
 
     for table in stored:
         placed = union_all(_placed(affected, _places(table, state)) for state in states)
         if not (keys := partition_keys(table, placed)):
             return
-        with scratch_scope(lake.spark):
-            if table == stored[0]:
-                concerned = _sales_in(table, keys, sales, _places(table, dimensions))
-                rows = gold_rows(table, concerned, dimensions)
-            else:
-                rows = _laid_out(table, lake.read(stored[0]))
-            replace_partitions(lake, table, rows, keys)
+        if table == stored[0]:
+            rebuild_partitions(lake, table, keys, sales, states[-1])
+        else:
+            replace_partitions(lake, table, laid_out(table, lake.read(stored[0])), keys)
+
+
+@scratch_scope()
+def rebuild_partitions(
+    lake: Lake, table: Table, keys: list[PartitionKey], sales: DataFrame, dimensions: Dimensions
+) -> None:
+    """Build some partitions of a gold table anew. The joins see only the sales that lie in them."""
+    concerned = sales_in_partitions(table, keys, sales, dimensions)
+    replace_partitions(lake, table, gold_rows(table, concerned, dimensions), keys)
 
 
 def _places(table: Table, dimensions: Dimensions) -> DataFrame:
@@ -113,10 +146,11 @@ def _placed(sales: DataFrame, places: DataFrame) -> DataFrame:
     return sales.select(key).distinct().join(places, key, "left")
 
 
-def _sales_in(
-    table: Table, keys: list[PartitionKey], sales: DataFrame, places: DataFrame
+def sales_in_partitions(
+    table: Table, keys: list[PartitionKey], sales: DataFrame, dimensions: Dimensions
 ) -> DataFrame:
     """The sales with a row in any of some partitions. An unknown id leads to the one for nulls."""
+    places = _places(table, dimensions)
     key = places.columns[0]
     wanted = places.groupBy(key).agg(F.bool_or(in_partitions(table, keys)).alias("_wanted"))
     is_wanted = F.coalesce("_wanted", F.lit((None, None) in keys))

@@ -1,7 +1,8 @@
 """Running any report, audit or model on the stored tables of a lake, and saving its result."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,11 @@ from pyspark.sql import DataFrame
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, Table, raw, refined
 from turnstile.lake.writes import replace
-from turnstile.maintenance import addresses
+from turnstile.maintenance import addresses, drift
 from turnstile.models import forecast, listing_sale, recommendations, segments, ticket_price
 from turnstile.networks import accounts, influence, resales, suspicion
 from turnstile.plans.enrich import Dimensions
-from turnstile.quality import fan_out, keys, profile, reconciliation, sales
+from turnstile.quality import dates, fan_out, keys, listings, profile, reconciliation, sales
 from turnstile.reports import (
     audiences,
     buyers,
@@ -25,77 +26,94 @@ from turnstile.reports import (
     sketches,
 )
 from turnstile.schemas import ENTITIES
+from turnstile.scratch import scratch_scope
 
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    "gold_one_month_report": monthly.days_of_month,
-    "monthly_totals_restatement": monthly.restated_months,
-    "category_revenue_rollup": categories.category_totals,
-    "top_shows_by_category": categories.best_selling_shows,
-    "category_month_growth": categories.group_growth,
-    "daily_revenue_trend": revenue.daily_revenue,
-    "seller_monthly_statement": revenue.seller_statements,
-    "commission_percent_compat": revenue.commission_rates,
-    "top_buyers": buyers.biggest_buyers,
-    "buyer_cohort_retention": buyers.cohort_retention,
-    "buyer_value_scores": buyers.value_scores,
-    "sales_buyer_state_as_of": addresses.buyer_states,
-    "venue_occupancy": audiences.occupancy,
-    "state_sales_flows": audiences.state_flows,
-    "shows_bought_together": audiences.shared_audiences,
-    "listing_sell_through": inventory.sell_through,
-    "event_inventory_daily": inventory.daily_stock,
-    "price_by_lead_time": prices.lead_time_prices,
-    "sale_price_outliers": prices.price_outliers,
-    "approx_distinct_buyers": sketches.estimate_buyers,
-    "approx_price_quantiles": sketches.price_quantiles,
-    "approx_hot_join_keys": sketches.hot_join_keys,
-    "foreign_key_audit": keys.audit_foreign_keys,
-    "repeated_key_audit": keys.audit_repeated_keys,
-    "source_column_profile": profile.profile_columns,
-    "gold_fanout_audit": fan_out.multiplied_sales,
-    "layer_reconciliation": reconciliation.reconcile_layers,
-    "sale_listing_mismatches": sales.listing_mismatches,
-    "linked_account_groups": accounts.account_groups,
-    "resale_markups": resales.resale_listings,
-    "resale_chains": resales.ticket_origins,
-    "trader_influence": influence.influence_scores,
-    "suspicious_trading_scores": suspicion.suspicion_scores,
-    "listing_sale_prediction": listing_sale.predict_listing_sales,
-    "ticket_price_prediction": ticket_price.predict_ticket_prices,
-    "show_recommendations": recommendations.recommend_shows,
-    "buyer_segments": segments.segment_buyers,
-    "daily_orders_forecast": forecast.forecast_orders,
-}
 
-# What the lake supplies for a report's parameter of each name.
-_LAKE_INPUTS: dict[str, Callable[[Lake], Any]] = {
-    "lake": lambda lake: lake,
-    "sales": lambda lake: lake.read(refined("sales")),
-    "listings": lambda lake: lake.read(refined("listing")),
-    "users": lambda lake: lake.read(refined("users")),
-    "events": lambda lake: lake.read(refined("event")),
-    "venues": lambda lake: lake.read(refined("venue")),
-    "dimensions": Dimensions.from_silver,
-    "gold": lambda lake: lake.read(SALES_BY_CATEGORY),
-    "gold_by_date": lambda lake: lake.read(SALES_BY_DATE),
-    "original_users": lambda lake: lake.read(raw("users")),
-    "tables": lambda lake: {name: lake.read(raw(entity)) for entity, name in ENTITIES.items()},
+@dataclass(frozen=True)
+class Report:
+    """A function and its leading arguments: tables to read, or functions of the lake."""
+
+    compute: Callable[..., DataFrame]
+    inputs: Sequence[Table | Callable[[Lake], Any]]
+
+    def arguments(self, lake: Lake) -> list:
+        """The inputs as a lake holds them now."""
+        return [lake.read(one) if isinstance(one, Table) else one(lake) for one in self.inputs]
+
+
+def _whole_lake(lake: Lake) -> Lake:
+    return lake
+
+
+def _bronze_tables(lake: Lake) -> dict[str, DataFrame]:
+    return {name: lake.read(raw(entity)) for entity, name in ENTITIES.items()}
+
+
+SALES, LISTINGS, USERS = refined("sales"), refined("listing"), refined("users")
+EVENTS, VENUES, CALENDAR = refined("event"), refined("venue"), refined("date")
+
+REPORTS = {
+    "gold_one_month_report": Report(monthly.days_of_month, [SALES_BY_DATE]),
+    "monthly_totals_restatement": Report(monthly.restated_months, [SALES]),
+    "category_revenue_rollup": Report(categories.category_totals, [SALES_BY_CATEGORY]),
+    "top_shows_by_category": Report(categories.best_selling_shows, [SALES_BY_CATEGORY]),
+    "category_month_growth": Report(categories.group_growth, [SALES_BY_CATEGORY]),
+    "daily_revenue_trend": Report(revenue.daily_revenue, [SALES]),
+    "seller_monthly_statement": Report(revenue.seller_statements, [SALES]),
+    "commission_percent_compat": Report(revenue.commission_rates, [SALES]),
+    "top_buyers": Report(buyers.biggest_buyers, [SALES, USERS]),
+    "buyer_cohort_retention": Report(buyers.cohort_retention, [SALES]),
+    "buyer_value_scores": Report(buyers.value_scores, [SALES]),
+    "sales_buyer_state_as_of": Report(addresses.buyer_states, [SALES, raw("users")]),
+    "venue_occupancy": Report(audiences.occupancy, [VENUES, EVENTS, SALES]),
+    "state_sales_flows": Report(audiences.state_flows, [SALES, USERS, EVENTS, VENUES]),
+    "shows_bought_together": Report(audiences.shared_audiences, [SALES, EVENTS]),
+    "listing_sell_through": Report(inventory.sell_through, [LISTINGS, SALES]),
+    "event_inventory_daily": Report(inventory.daily_stock, [LISTINGS, SALES]),
+    "price_by_lead_time": Report(prices.lead_time_prices, [SALES, EVENTS]),
+    "sale_price_outliers": Report(prices.price_outliers, [SALES]),
+    "approx_distinct_buyers": Report(sketches.estimate_buyers, [_whole_lake, SALES, EVENTS]),
+    "approx_price_quantiles": Report(sketches.price_quantiles, [SALES, EVENTS]),
+    "approx_hot_join_keys": Report(sketches.hot_join_keys, [SALES]),
+    "foreign_key_audit": Report(keys.audit_foreign_keys, [_bronze_tables]),
+    "repeated_key_audit": Report(keys.audit_repeated_keys, [_bronze_tables]),
+    "source_column_profile": Report(profile.profile_columns, [_bronze_tables]),
+    "gold_fanout_audit": Report(fan_out.multiplied_sales, [SALES, Dimensions.from_silver]),
+    "gold_drift_audit": Report(drift.audit_gold, [_whole_lake]),
+    "layer_reconciliation": Report(reconciliation.reconcile_layers, [_whole_lake]),
+    "sale_listing_mismatches": Report(sales.listing_mismatches, [SALES, LISTINGS]),
+    "calendar_fault_audit": Report(dates.calendar_faults, [SALES, CALENDAR]),
+    "late_booking_shifts": Report(dates.shifted_bookings, [SALES, CALENDAR]),
+    "listing_total_audit": Report(listings.underivable_totals, [raw("listing")]),
+    "linked_account_groups": Report(accounts.account_groups, [USERS]),
+    "resale_markups": Report(resales.resale_listings, [LISTINGS, SALES]),
+    "resale_chains": Report(resales.ticket_origins, [SALES]),
+    "trader_influence": Report(influence.influence_scores, [SALES]),
+    "suspicious_trading_scores": Report(suspicion.suspicion_scores, [SALES, LISTINGS, USERS]),
+    "listing_sale_prediction": Report(
+        listing_sale.predict_listing_sales, [_whole_lake, LISTINGS, SALES, EVENTS]
+    ),
+    "ticket_price_prediction": Report(
+        ticket_price.predict_ticket_prices, [_whole_lake, SALES, EVENTS, VENUES]
+    ),
+    "show_recommendations": Report(recommendations.recommend_shows, [SALES, EVENTS]),
+    "buyer_segments": Report(segments.segment_buyers, [_whole_lake, SALES]),
+    "daily_orders_forecast": Report(forecast.forecast_orders, [SALES, EVENTS]),
 }
 
 
+@scratch_scope()
 def publish_report(lake: Lake, name: str, **options: Any) -> DataFrame:
     """Run one of ``REPORTS``, store it as ``result_<name>`` and return the stored table.
 
-    Tables are taken from the lake according to the names of the report's parameters. ``options``
-    supply the others, such as a ``cutoff`` day or a change ``log``.
+    ``options`` are the report's further arguments, such as a ``cutoff`` day or a change ``log``.
     """
     report = REPORTS[name]
-    signature = inspect.signature(report)
-    inputs = {key: _LAKE_INPUTS[key](lake) for key in signature.parameters if key in _LAKE_INPUTS}
+    inputs = report.arguments(lake)
     try:
-        arguments = signature.bind(**inputs, **options).arguments
+        inspect.signature(report.compute).bind(*inputs, **options)
     except TypeError as error:
         raise ValueError(f"report {name}: {error}") from None
     table = Table("results", name)
-    replace(lake, table, report(**arguments))
+    replace(lake, table, report.compute(*inputs, **options))
     return lake.read(table)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.money import sum_or_zero
 from turnstile.operators.copies import count_copies
+from turnstile.operators.joins import lookup
 from turnstile.schemas import ENTITIES
-from turnstile.session import literal_rows, union_all
+from turnstile.scratch import materialize
+from turnstile.session import union_all
 from turnstile.sources.extracts import read_source_extracts
 
 # For each table, its foreign key columns and the table whose first column each points at.
@@ -29,66 +31,61 @@ _LINKS = [
 
 
 def audit_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each foreign key, how many rows leave it null and how many point at nothing.
-
-    Each table is read once for all its keys, and values are counted before they are looked up, so
-    a hot key costs one row in the join.
-    """
-    used = union_all(_foreign_values(name, tables[name]) for name in FOREIGN_KEYS)
-    existing = union_all(
-        tables[target].select(F.lit(target), tables[target].columns[0]).toDF("target", "value")
-        for target in sorted({target for _, _, target in _LINKS})
-    )
-    checked = count_copies(used, "rows").join(
-        existing.distinct().withColumn("found", F.lit(True)), ["target", "value"], "left"
-    )
-    every_link = literal_rows(
-        used.sparkSession,
-        [{"table_name": name, "column_name": column} for name, column, _ in _LINKS],
-        "table_name string, column_name string",
-    )
-    is_null = F.col("value").isNull()
-    is_orphan = ~is_null & F.col("found").isNull()
-    return (
-        checked.unionByName(every_link, allowMissingColumns=True)
-        .groupBy("table_name", "column_name")
-        .agg(
-            sum_or_zero("rows").alias("row_count"),
-            sum_or_zero(F.when(is_null, F.col("rows"))).alias("null_rows"),
-            sum_or_zero(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_keys"),
+    """For each foreign key, how many rows leave it null and how many point at nothing."""
+    return union_all(
+        _count_orphans(tables[name].select(column), _ids(tables[target])).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*"
         )
+        for name, column, target in _LINKS
     )
 
 
-def _foreign_values(name: str, rows: DataFrame) -> DataFrame:
-    values = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(target).alias("target"),
-            F.col(column).cast("bigint").alias("value"),
-        )
-        for column, target in FOREIGN_KEYS[name].items()
-    ]
-    return rows.select(F.lit(name).alias("table_name"), F.inline(F.array(*values)))
+def _ids(rows: DataFrame) -> DataFrame:
+    return rows.select(rows.columns[0])
+
+
+def _count_orphans(references: DataFrame, ids: DataFrame) -> DataFrame:
+    """References and ids are stacked and counted per value, so a hot one shrinks to one row."""
+    used = references.toDF("value").withColumn("is_id", F.lit(False))
+    existing = ids.toDF("value").withColumn("is_id", F.lit(True))
+    values = (
+        used.union(existing)
+        .groupBy("value")
+        .agg(F.count_if(~F.col("is_id")).alias("rows"), F.bool_or("is_id").alias("found"))
+    )
+    is_null = F.col("value").isNull()
+    is_orphan = ~is_null & ~F.col("found")
+    return values.agg(
+        sum_or_zero("rows").alias("row_count"),
+        sum_or_zero(F.when(is_null, F.col("rows"))).alias("null_rows"),
+        sum_or_zero(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_keys"),
+    )
 
 
 def audit_repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every value that a table's first column holds more than once.
+    """Every id that a table's first column holds more than once.
 
     Exact copies can be dropped without a thought; a key is ``conflicting`` if its rows differ,
-    and then somebody has to choose.
+    and then somebody has to choose. The ids are counted first, and whole rows are compared only
+    for those that repeat.
     """
-    repeated = []
+    key = ["table_name", "key_value"]
+    ids = union_all(_ids(rows).select(F.lit(name), "*").toDF(*key) for name, rows in tables.items())
+    repeated = materialize(count_copies(ids, "rows").where(F.col("rows") > 1))
+
+    versions = []
     for name, rows in tables.items():
-        key = F.col(rows.columns[0]).cast("bigint")
-        repeated.append(
-            count_copies(rows, "_copies")
-            .groupBy(F.lit(name).alias("table_name"), key.alias("key_value"))
-            .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))
-            .where(F.col("row_count") > 1)
-        )
-    return union_all(repeated).withColumn("conflicting", F.col("version_count") > 1)
+        own_id = F.col(rows.columns[0]).cast("bigint")
+        own_repeats = repeated.where(F.col("table_name") == name)
+        suspects = lookup(rows, own_repeats, own_id == F.col("key_value"), "left_semi")
+        versions.append(count_copies(suspects, "_copies").select(F.lit(name), own_id, "_copies"))
+    return (
+        union_all(counted.toDF(*key, "copies") for counted in versions)
+        .groupBy(*key)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
+        .withColumn("conflicting", F.col("version_count") > 1)
+    )
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

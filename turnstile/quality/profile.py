@@ -1,5 +1,6 @@
 """A profile of every column, to notice when a source starts to deliver something different."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,32 +15,20 @@ from turnstile.sources.extracts import read_source_extracts
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column its rows, nulls and exact distinct values; for text also blanks and top length.
 
-    All cells become (column number, value as text) pairs, so one scan of each table and one
-    shuffle of its distinct values serve all columns.
+    The columns of each type are stacked as (column number, value), so every column is read once,
+    no value is converted, and only each task's distinct values are shuffled.
     """
-    columns, cells = [], []
+    columns, cells = [], defaultdict(list)
     for table_name, rows in tables.items():
-        as_text = F.array(*[rows[name].cast("string") for name in rows.columns])
-        exploded = rows.select(F.posexplode(as_text).alias("number", "value"))
-        cells.append(exploded.withColumn("number", F.col("number") + len(columns)))
-        columns += [
-            {"number": number, "table_name": table_name, "column_name": name, "type": kind}
-            for number, (name, kind) in enumerate(rows.dtypes, start=len(columns))
-        ]
-    value, copies = F.col("value"), F.col("copies")
-    measures = (
-        count_copies(union_all(cells), "copies")
-        .groupBy("number")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(F.when(value.isNull(), copies)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.sum(F.when(F.trim(value) == "", copies)).alias("blank_count"),
-            F.max(F.length(value)).alias("max_length"),
-        )
-    )
+        for kind, names in _columns_by_type(rows).items():
+            stacked = rows.select(F.posexplode(F.array(*names)).alias("number", "value"))
+            cells[kind].append(stacked.withColumn("number", F.col("number") + len(columns)))
+            columns += [
+                {"number": number, "table_name": table_name, "column_name": name, "type": kind}
+                for number, name in enumerate(names, start=len(columns))
+            ]
+    measures = union_all(_measure(union_all(stack), kind) for kind, stack in cells.items())
     schema = "number int, table_name string, column_name string, type string"
-    is_text = F.col("type") == "string"
     return (
         literal_rows(measures.sparkSession, columns, schema)
         .join(measures, "number", "left")
@@ -47,8 +36,31 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             "table_name",
             "column_name",
             *[F.zeroifnull(n).alias(n) for n in ("row_count", "null_count", "distinct_count")],
-            F.when(is_text, F.zeroifnull("blank_count")).alias("blank_count"),
-            F.when(is_text, F.col("max_length")).alias("max_length"),
+            F.when(F.col("type") == "string", F.zeroifnull("blank_count")).alias("blank_count"),
+            "max_length",
+        )
+    )
+
+
+def _columns_by_type(rows: DataFrame) -> dict[str, list[str]]:
+    names = defaultdict(list)
+    for name, kind in rows.dtypes:
+        names[kind].append(name)
+    return names
+
+
+def _measure(cells: DataFrame, kind: str) -> DataFrame:
+    value, copies = F.col("value"), F.col("copies")
+    text = value if kind == "string" else F.lit(None).cast("string")
+    return (
+        count_copies(cells, "copies")
+        .groupBy("number")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(value.isNull(), copies)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.sum(F.when(F.trim(text) == "", copies)).alias("blank_count"),
+            F.max(F.length(text)).alias("max_length"),
         )
     )
 

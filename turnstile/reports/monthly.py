@@ -10,9 +10,11 @@ from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, Table
 from turnstile.lake.writes import replace
 from turnstile.maintenance.sale_changes import MERGED_SALES_SQL
 from turnstile.operators.changes import last_changes, rows_after
-from turnstile.operators.joins import lookup
-from turnstile.plans.enrich import WIDE_SALES_SQL
+from turnstile.operators.joins import lookup, split_by_file
+from turnstile.plans.enrich import WIDE_SALES_SQL, count_gold_rows
 from turnstile.plans.gold import lake_with_gold
+from turnstile.scratch import materialize
+from turnstile.session import union_all
 from turnstile.sources.extracts import read_extracts
 
 MONTHLY_REPORT = Table("results", "monthly_sales_report", file_format="csv")
@@ -26,7 +28,7 @@ def monthly_totals(gold: DataFrame) -> DataFrame:
     ).agg(
         money_total("sale_amount").alias("sum_sales"),
         money_total("commission").alias("sum_commission"),
-        F.count("*").alias("order_volume"),
+        count_gold_rows(gold).alias("order_volume"),
     )
 
 
@@ -57,10 +59,13 @@ def days_of_month(gold_by_date: DataFrame, year: int, month: str) -> DataFrame:
 def restated_months(sales: DataFrame, log: DataFrame) -> DataFrame:
     """The months whose totals a change log would alter, with the totals before and after.
 
-    The sales are read once: each counts as before, and as after unless the log replaces it.
+    Each stored sale counts as before, and as after unless the log replaces it. Only the files
+    that hold a changed sale are joined to the log.
     """
-    deciding = last_changes(log, "salesid")
-    existing = lookup(sales, deciding.select("salesid", "changeid"), "salesid").withColumns(
+    deciding = materialize(last_changes(log, "salesid"))
+    touched, untouched = split_by_file(sales, deciding, "salesid")
+    staying = untouched.withColumns({"before": F.lit(True), "after": F.lit(True)})
+    at_stake = lookup(touched, deciding.select("salesid", "changeid"), "salesid").withColumns(
         {"before": F.lit(True), "after": F.col("changeid").isNull()}
     )
     arriving = rows_after(deciding, like=sales).withColumns(
@@ -78,8 +83,7 @@ def restated_months(sales: DataFrame, log: DataFrame) -> DataFrame:
     ]
     differences = [F.col(f"{name}_before") != F.col(f"{name}_after") for name in measures]
     return (
-        existing.drop("changeid")
-        .unionByName(arriving)
+        union_all([staying, at_stake.drop("changeid"), arriving])
         .groupBy(month_start("saletime").alias("month_start"))
         .agg(*totals)
         .where(F.greatest(*differences))

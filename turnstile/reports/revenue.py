@@ -19,29 +19,34 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     """Revenue for every day from the first sale to the last, with weekly and yearly running sums.
 
     Each day's total is handed to the seven days whose trailing week includes it, which avoids a
-    window over the whole series.
+    window over the whole series. The rollup's grand total spans the series, and so supplies the
+    days without sales.
     """
     days = (
         sales.where(F.col("saletime").isNotNull())
         .groupBy(day_of("saletime").alias("day"))
         .agg(F.count("*").alias("orders"), F.sum(sale_amount()).alias("amount"))
+        .rollup("day")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum("amount").alias("amount"),
+            F.sequence(F.min("day"), F.max("day")).alias("span"),
+        )
     )
-    series = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(
-        F.explode("days").alias("sale_date")
-    )
-    weeks = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6)))).withColumn(
-        "sale_date", F.date_add("day", F.col("age"))
-    )
-    same_day = F.col("age") == 0
+    is_series, same_day = F.col("day").isNull(), F.col("day") == F.col("sale_date")
+    reach = F.when(is_series, F.col("span")).otherwise(F.sequence("day", F.date_add("day", 6)))
     year_so_far = Window.partitionBy(F.year("sale_date")).orderBy("sale_date")
     return (
-        series.join(weeks, "sale_date", "left")
+        days.select("day", "orders", "amount", F.explode(reach).alias("sale_date"))
         .groupBy("sale_date")
         .agg(
+            F.bool_or(is_series).alias("in_series"),
             sum_or_zero(F.when(same_day, F.col("orders"))).alias("orders"),
             money_total_or_zero(F.when(same_day, F.col("amount"))).alias("sum_sales"),
-            money_total_or_zero("amount").alias("sales_7_days"),
+            money_total_or_zero(F.when(~is_series, F.col("amount"))).alias("sales_7_days"),
         )
+        .where("in_series")
+        .drop("in_series")
         .withColumn("sales_year_to_date", F.sum("sum_sales").over(year_so_far).cast(TOTAL))
     )
 

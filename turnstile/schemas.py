@@ -44,3 +44,8 @@ SCHEMAS = {
     "user_changes": f"{_CHANGE}, {_USERS}",
     "listing_uploads": "lineid bigint, sourcefile string, rawline string",
 }
+
+
+def key_of(entity: str) -> str:
+    """The id column of an entity: the first one. Nothing enforces that it is unique."""
+    return SCHEMAS[ENTITIES[entity]].split()[0]

@@ -1,15 +1,15 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile import files
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -27,24 +27,25 @@ def scratch_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage. It lasts as long as the innermost open scope."""
     folder = files.make_folder(spark, scratch_root(spark))
-    _made_in_scope.get([]).append(folder)
+    at_scope_end(lambda: files.remove_made(spark, folder))
     return folder
 
 
+def at_scope_end(clean_up: Callable[[], object]) -> None:
+    """Run a function when the innermost open scope ends; never, if there is none."""
+    if scope := _open_scope.get():
+        scope.callback(clean_up)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end of a ``with`` block the scratch folders that it made.
+def scratch_scope() -> Iterator[None]:
+    """Remove at the end of a ``with`` block the scratch folders and scratch lakes that it made.
 
     Frames that read them become unusable, so store or show results within the block.
     """
-    folders: list[str] = []
-    outer = _made_in_scope.set(folders)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(outer)
-        for folder in folders:
-            files.remove_made(spark, folder)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Sizes the files of partitioned tables: this much shuffle data is about 100 MB of Parquet.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Streams and iterative jobs repeat more stages than the default 100 entries keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -78,6 +82,11 @@ def concurrently(
     return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for a few different jobs that do not depend on each other."""
+    return concurrently(spark, lambda job: job(), jobs)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

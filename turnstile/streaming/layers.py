@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from turnstile.functions.money import money_total
 from turnstile.lake.catalog import Lake
 from turnstile.lake.formats import landing_format
-from turnstile.lake.tables import SALES_BY_DATE, raw, refined
+from turnstile.lake.tables import raw, refined
 from turnstile.lake.writes import append, replace
 from turnstile.maintenance.user_changes import merge_user_changes
-from turnstile.operators.joins import lookup
-from turnstile.plans.enrich import DIMENSION_ENTITIES, Dimensions, enrich_sales
-from turnstile.plans.gold import gold_rows
+from turnstile.operators.joins import distinct_except, lookup
+from turnstile.plans.enrich import DIMENSION_ENTITIES, Dimensions, weigh_sales
+from turnstile.plans.gold import append_to_gold
 from turnstile.reports.monthly import MONTHLY_REPORT, REPORT_MONTH, in_date_order, monthly_totals
 from turnstile.streaming.runner import Batch, read_latest, start_stream, time_span
 
@@ -37,32 +37,32 @@ def refine_distinct_sales(lake: Lake, sales: DataFrame, every: str | None = None
     later it comes. Only stored rows with the batch's times and ids are compared.
     """
     table = refined("sales")
-    row, time = F.struct(*sales.columns), F.col("saletime")
+    time = F.col("saletime")
 
     def apply(batch: Batch) -> None:
-        fresh = batch.rows.distinct()
         if lake.exists(table):
             in_span = time.between(*time_span(batch.rows, "saletime")) | time.isNull()
             ids = batch.rows.select("salesid").distinct()
             held = lookup(read_latest(lake, table).where(in_span), ids, "salesid", "left_semi")
-            versions = held.select(row.alias("_held")).distinct()
-            fresh = fresh.join(versions, row == F.col("_held"), "left_anti")
+            fresh = distinct_except(batch.rows, held)
+        else:
+            fresh = batch.rows.distinct()
         append(lake, table, fresh, batch.receipt(table))
 
     return start_stream(lake, "refine_distinct_sales", sales, apply, every)
 
 
-def _dimensions_for(lake: Lake, sales: DataFrame) -> Dimensions:
-    current = [read_latest(lake, refined(entity)) for entity in DIMENSION_ENTITIES]
-    return Dimensions(*current).needed_by(sales)
+def _refresh_dimensions(lake: Lake) -> None:
+    for entity in DIMENSION_ENTITIES:
+        lake.refresh(refined(entity))
 
 
 def extend_gold(lake: Lake, sales: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Enrich arriving sales from the silver dimensions and append them to gold by date."""
+    """Enrich arriving sales from the silver dimensions and append them to gold."""
 
     def apply(batch: Batch) -> None:
-        rows = gold_rows(SALES_BY_DATE, batch.rows, _dimensions_for(lake, batch.rows))
-        append(lake, SALES_BY_DATE, rows, batch.receipt(SALES_BY_DATE))
+        _refresh_dimensions(lake)
+        append_to_gold(lake, batch.rows, batch.receipt)
 
     return start_stream(lake, "extend_gold", sales, apply, every)
 
@@ -71,8 +71,9 @@ def update_monthly_report(lake: Lake, sales: DataFrame, every: str | None = None
     """Add arriving sales to the stored monthly report, in whichever month they belong."""
 
     def apply(batch: Batch) -> None:
-        dimensions = _dimensions_for(lake, batch.rows)
-        report = monthly_totals(enrich_sales(batch.rows, dimensions, names=False))
+        _refresh_dimensions(lake)
+        dimensions = Dimensions.from_silver(lake).needed_by(batch.rows)
+        report = monthly_totals(weigh_sales(batch.rows, dimensions))
         if lake.exists(MONTHLY_REPORT):
             report = (
                 report.unionByName(read_latest(lake, MONTHLY_REPORT))

@@ -62,7 +62,7 @@ def start_stream(
     checkpoint = f"{lake.state_folder()}/checkpoints/{name}"
 
     def process(rows: DataFrame, number: int) -> None:
-        with scratch_scope(lake.spark):
+        with scratch_scope():
             # A stateful stream's own session has adaptive execution off; the lake's has not.
             apply(Batch(materialize(rows, lake.spark) if stateful else rows, number, checkpoint))
 
@@ -73,11 +73,12 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(process)
     )
-    with settings(stream.sparkSession, _state_settings(lake.spark) if stateful else {}):
+    state = _state_settings(lake.spark, keeps_running=bool(every)) if stateful else {}
+    with settings(stream.sparkSession, state):
         return writer.start()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, object]:
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, object]:
     """State is never repartitioned, so its partition count is a setting of its own."""
     one_per_core = str(spark.sparkContext.defaultParallelism)
     return {
@@ -85,7 +86,10 @@ def _state_settings(spark: SparkSession) -> dict[str, object]:
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A short run ends before Spark takes a snapshot, so each start would replay all changelogs.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": keeps_running,
+        # Counting the keys, for a metric only, costs a lookup before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     }
 
 
