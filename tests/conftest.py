@@ -6,20 +6,23 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_extracts
+from tests.support import HOT_GROUPS, QUICK_START
 from turnstile.lake.catalog import Lake
-from turnstile.operators.ordered import HOT_GROUP_SETTING
 from turnstile.session import session_builder, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose own time zone and whose JVM's differ, and both have summer time."""
+    """A session that retries tasks. Its time zone and its JVM's differ; both have summer time."""
     os.environ["TZ"] = "Europe/Berlin"
     session = (
         session_builder("turnstile tests")
-        .master("local[4]")
+        .master("local[4, 2]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "4")
+        # Lets the sessions of streams and of concurrent tests share their compiled code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
@@ -43,13 +46,12 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def lake(spark) -> Lake:
+    """An empty lake."""
     return Lake.scratch(spark)
 
 
 @pytest.fixture
 def hot_groups(spark):
-    """Treat groups of a few rows as hot, so that small tables take the sliced path."""
-    with settings(
-        spark, {HOT_GROUP_SETTING: 12, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    ):
+    """Makes small groups take the path meant for hot ones."""
+    with settings(spark, HOT_GROUPS):
         yield

@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pytest
@@ -12,8 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from turnstile import files
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table
+from turnstile.operators.ordered import HOT_GROUP_SETTING
 from turnstile.schemas import SCHEMAS
-from turnstile.session import literal_rows
+from turnstile.scratch import scratch_scope
+from turnstile.session import literal_rows, settings
+
+# Groups of a few rows count as hot, so that small tables take the sliced path.
+HOT_GROUPS = {HOT_GROUP_SETTING: 12, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+# The tests' jobs are too short to repay the JVM's optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+_CASES_AT_ONCE = 4
 
 
 class Stopped(Exception):
@@ -66,7 +78,27 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
 
     (exact, doubles), (wanted, wanted_doubles) = parts(result.collect()), parts(expected.fetchall())
     assert exact == wanted
-    assert doubles == pytest.approx(wanted_doubles, rel=1e-9)
+    assert doubles == [None if n is None else pytest.approx(n, rel=1e-9) for n in wanted_doubles]
+
+
+def assert_job_matches_sql(
+    spark: SparkSession, job: Callable, data_dir: str | Path, sql: str, changed: Mapping
+) -> None:
+    """``assert_matches_sql`` for a job in a session of its own, with some settings changed."""
+    session = spark.newSession()
+    with settings(session, changed), scratch_scope():
+        assert_matches_sql(job(session, str(data_dir)), data_dir, sql)
+
+
+def run_cases(request: pytest.FixtureRequest, test: Callable, check: Callable) -> dict[Any, Future]:
+    """The outcome of ``check`` for the parameter of each selected case of a test.
+
+    A job on small tables mostly waits for Spark to plan it, so several run at once.
+    """
+    selected = [item for item in request.session.items if item.function is test]
+    cases = [value for item in selected for value in item.callspec.params.values()]
+    with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+        return {case: pool.submit(check, case) for case in cases}
 
 
 def stored_files(lake: Lake, stored: Table) -> set[str]:

@@ -9,6 +9,7 @@ import pytest
 
 import turnstile
 from tests.odd_tables import SOUND_LINE
+from tests.support import QUICK_START, run_cases
 from turnstile.cli import build_parser, execute
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import raw
@@ -28,8 +29,8 @@ def built(spark, odd_dir):
     return lake
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_on_a_built_lake(built, odd_dir, name):
+@pytest.fixture(scope="module")
+def exit_statuses(request, built, odd_dir):
     cutoff = ["--cutoff", "2024-07-01"]
     options = {
         "gold_one_month_report": ["--year", "2024", "--month", "NOV"],
@@ -40,7 +41,16 @@ def test_every_report_runs_on_a_built_lake(built, odd_dir, name):
         "show_recommendations": cutoff,
         "daily_orders_forecast": cutoff,
     }
-    assert call(built, "report", name, *options.get(name, [])) == 0
+
+    def publish(name):
+        return call(built, "report", name, *options.get(name, []))
+
+    return run_cases(request, test_every_report_runs_on_a_built_lake, publish)
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_runs_on_a_built_lake(built, exit_statuses, name):
+    assert exit_statuses[name].result() == 0
     assert not built.read(f"result_{name}").isEmpty()
 
 
@@ -94,7 +104,11 @@ def test_mistakes_are_explained_without_a_traceback(built, capsys, words, messag
 
 
 def test_a_later_process_carries_on_from_the_metastore(odd_dir, tmp_path):
-    environment = {**os.environ, "PYTHONPATH": str(Path(turnstile.__file__).parents[1])}
+    environment = {
+        **os.environ,
+        "PYTHONPATH": str(Path(turnstile.__file__).parents[1]),
+        "SPARK_SUBMIT_OPTS": f"{QUICK_START} -Dspark.sql.shuffle.partitions=4",
+    }
 
     def launch(*words: str) -> str:
         command = [sys.executable, "-m", "turnstile", "--lake-root", "my lake", *words]

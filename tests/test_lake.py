@@ -1,12 +1,13 @@
 """Writing tables, surviving stops, and deleting nothing that is not the process's own."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, as_new_process, bag, frame, local, stop_at_call, stored_files
 from turnstile import files
-from turnstile.lake import writes
+from turnstile.lake import formats, writes
 from turnstile.lake.catalog import DESCRIPTION, Lake, LakeError
 from turnstile.lake.formats import BUNDLED_AVRO
 from turnstile.lake.inventory import list_tables, measure_storage, stale_folders
@@ -69,6 +70,37 @@ def test_a_failed_write_leaves_the_old_table_and_no_draft(spark, lake):
     assert stale_folders(lake) == []
 
 
+def test_a_stop_between_two_catalog_changes_leaves_the_old_table(spark, lake, monkeypatch):
+    replace(lake, PARTED, things(spark, (1, "a")))
+    stop_at_call(monkeypatch, Lake, "rename", call=2)
+    with pytest.raises(Stopped):
+        replace(lake, PARTED, things(spark, (2, "b")))
+    assert bag(Lake.open(spark, lake.root, lake.database).read(PARTED)) == bag([(1, "a")])
+
+
+@pytest.mark.parametrize("stored", [FLAT, PARTED], ids=["flat", "partitioned"])
+def test_tasks_that_die_midway_and_run_again_double_no_row(spark, lake, stored):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(30_000, numPartitions=2).withColumn("kind", F.lit("a"))
+    for _ in range(2):
+        append(lake, stored, rows.mapInArrow(dying_once, rows.schema))
+    assert bag(lake.read(stored)) == bag(rows.union(rows))
+
+
+def test_padded_partition_values_survive_a_catalog_that_ignores_padding(spark, lake, monkeypatch):
+    monkeypatch.setattr(formats, "_has_metastore", lambda spark: True)
+    rows = list(enumerate(["a", "a ", "a  ", "a~", "a ~", "~", " ", None]))
+    replace(lake, PARTED, things(spark, *rows))
+    assert len({name.rstrip(" ") for name in lake.partitions(PARTED)}) == len(rows)
+
+    replace_partitions(lake, PARTED, things(spark, rows[3]), [("a ",), ("a~",)])
+    assert bag(lake.read(PARTED)) == bag(row for row in rows if row[1] != "a ")
+
+
 def test_only_the_named_partitions_are_replaced(spark, lake):
     awkward = "a/b: 1+%2F'\\${x} "
     replace(lake, PARTED, things(spark, (1, "same"), (2, awkward), (3, "gone"), (4, None)))
@@ -109,6 +141,28 @@ def test_an_append_with_a_receipt_happens_once(spark, lake, monkeypatch, stored,
     assert bag(lake.read(stored)) == bag(earlier + later)
 
 
+def test_a_stopped_append_outlives_a_replacement_of_its_table(spark, lake, monkeypatch):
+    append(lake, FLAT, things(spark, (1, "a")))
+    receipt = f"{lake.state_folder()}/receipt"
+    stop_at_call(monkeypatch, writes, "_move_files")
+    with pytest.raises(Stopped):
+        append(lake, FLAT, things(spark, (2, "b")), receipt)
+
+    replace(lake, FLAT, lake.read(FLAT))
+    append(lake, FLAT, things(spark, (2, "b")), receipt)
+    assert bag(lake.read(FLAT)) == bag([(1, "a"), (2, "b")])
+
+
+def test_batch_after_batch_leaves_no_empty_folders(spark, lake):
+    for batch in range(4):
+        rows = things(spark, (batch, "a"))
+        append(lake, FLAT, rows, f"{lake.state_folder()}/{batch}")
+        replace_partitions(lake, PARTED, rows, [("a",)])
+    folders = [len(files.list_names(spark, lake.folder(stored))) for stored in (FLAT, PARTED)]
+    assert folders == [1, 2]
+    assert (lake.read(FLAT).count(), bag(lake.read(PARTED))) == (4, bag([(3, "a")]))
+
+
 def test_reset_empties_the_lake_and_spares_everything_else(spark, tmp_path):
     lake = Lake.open(spark, str(tmp_path / "lake"), "reset_spares")
     neighbour = Lake.open(spark, str(tmp_path / "lake2"), "reset_neighbour")
@@ -199,7 +253,8 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     def stored():
         return len(list((tmp_path / "turnstile").iterdir()))
 
-    with settings(spark, {"spark.checkpoint.dir": tmp_path}), scratch_scope():
+    changeable = settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
+    with changeable, settings(spark, {"spark.checkpoint.dir": tmp_path}), scratch_scope():
         outer = materialize(spark.range(3))
         with scratch_scope():
             concurrently(spark, materialize, [outer, outer])

@@ -33,7 +33,7 @@ from turnstile.maintenance.incremental import load_new_sales
 from turnstile.maintenance.sale_changes import UNKNOWN_SALE_CHANGES, merge_sale_changes
 from turnstile.maintenance.user_changes import UNKNOWN_USER_CHANGES, merge_user_changes
 from turnstile.plans.enrich import Dimensions
-from turnstile.plans.gold import build_gold, gold_rows, rearrange_by_category
+from turnstile.plans.gold import build_gold, gold_rows, lake_with_gold, rearrange_by_category
 from turnstile.plans.loads import lake_with_silver
 from turnstile.plans.publish import publish_report
 from turnstile.schemas import ENTITIES
@@ -135,6 +135,12 @@ def test_a_repair_rebuilds_the_stale_partitions_and_no_others(spark, shop_lake):
     assert set(repair_gold(shop_lake).values()) == {0}
 
 
+def test_freshly_built_gold_needs_no_repair_whatever_its_partitions(spark, odd_dir):
+    lake = lake_with_gold(spark, odd_dir, SALES_BY_DATE)
+    rearrange_by_category(lake)
+    assert repair_gold(lake) == {"agg_sales_by_date": 0, "agg_sales_by_category": 0}
+
+
 @pytest.mark.parametrize(
     ("stored", "expected"),
     [
@@ -192,7 +198,7 @@ def test_erasure_names_every_earlier_folder_that_keeps_a_trace(spark, shop_lake,
 def test_compaction_merges_files_up_to_the_target_size(spark, lake, odd_dir, monkeypatch):
     sales = read_extract(spark, odd_dir, "ticket_sales")
     append(lake, SALES, sales.repartition(12))
-    size = sum(files.file_sizes(spark, lake.describe(SALES).location))
+    size = files.folder_size(spark, lake.describe(SALES).location).total_bytes
 
     stop_at_call(monkeypatch, writes, "_alter")
     with pytest.raises(Stopped):
@@ -213,7 +219,7 @@ def test_sorting_gives_even_files_with_ranges_of_their_own(spark, lake):
     number = F.col("id")
     ids = spark.range(30_000).select(F.when(F.pmod(number, 3) > 0, F.hash(number)).otherwise(0))
     append(lake, SALES, ids.toDF("salesid"))
-    size = sum(files.file_sizes(spark, lake.describe(SALES).location))
+    size = files.folder_size(spark, lake.describe(SALES).location).total_bytes
 
     compact(lake, SALES, size // 8, sort_by="salesid")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import final_plan
 from turnstile.lake.tables import SALES_BY_DATE
 from turnstile.lake.writes import in_partitions
+from turnstile.maintenance.drift import compare_partitions
 from turnstile.operators.changes import last_changes
 from turnstile.operators.copies import first_version
 from turnstile.operators.joins import lookup, rows_with_new_keys
@@ -27,6 +28,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.sources.bucketing.enabled": "true",
         "spark.sql.maxMetadataStringLength": 1000,
     }
     with settings(spark, scaled_down):
@@ -103,6 +105,7 @@ def test_month_filters_prune_partitions_and_totals_avoid_the_single_bucket(spark
     for november in (monthly.days_of_month(gold, 2024, "NOV"), chosen):
         assert re.search(r"PartitionFilters: \[.*NOV.*PushedFilters", final_plan(november, capsys))
     assert "Bucketed: false" in final_plan(monthly.monthly_totals(gold), capsys)
+    assert "Bucketed: true" not in final_plan(compare_partitions(SALES_BY_DATE, gold, gold), capsys)
 
 
 def test_top_shows_are_cut_down_before_their_shuffle(spark, odd_dir, capsys):

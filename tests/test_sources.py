@@ -5,6 +5,7 @@ All addresses, accounts and passwords here are made up for the tests.
 
 import random
 from decimal import Decimal
+from itertools import product
 
 import duckdb
 import pytest
@@ -42,17 +43,16 @@ def shop(spark):
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     connection = java.sql.DriverManager.getConnection(f"{url};create=true")
     execute = connection.createStatement().execute
-
-    def constant(value):
-        quoted = hasattr(value, "hour")
-        return "NULL" if value is None else f"'{value}'" if quoted else str(value)
-
     execute(
         "CREATE TABLE shop.sales "
         "(salesid BIGINT, qtysold SMALLINT, pricepaid DECIMAL(8, 2), saletime TIMESTAMP)"
     )
+    # Derby would pass a time that is written as a constant through the JVM's time zone.
+    insert = connection.prepareStatement("INSERT INTO shop.sales VALUES (?, ?, ?, ?)")
     for sale in SALES:
-        execute(f"INSERT INTO shop.sales VALUES ({', '.join(map(constant, sale))})")
+        for place, value in enumerate(sale, start=1):
+            insert.setString(place, None if value is None else str(value))
+        insert.execute()
     details = {"url": url, "schema": "SHOP", "user": "reader", "password": "made-up-secret"}
     with settings(spark, {f"spark.turnstile.source.shop.{k}": v for k, v in details.items()}):
         yield execute
@@ -96,11 +96,11 @@ def test_every_row_meets_exactly_one_predicate():
     chance = random.Random(5)
     ids = [None, -(2**63) + 1, -1, 0, 3, 3, 3, 4, 2**63 - 1]
     rows = ", ".join(f"({a}, {b})".replace("None", "NULL") for a in ids for b in ids)
-    for count in range(8):
-        predicates = split_predicates(["a", "b"], sorted(chance.choices(ids[1:], k=count)))
+    for parts, probes in product(range(1, 9), (1, 2, 5, 40)):
+        predicates = split_predicates(["a", "b"], chance.choices(ids[1:], k=probes), parts)
         met = " + ".join(f"coalesce({predicate}, false)::INT" for predicate in predicates)
         answer = duckdb.sql(f"SELECT DISTINCT {met} FROM (VALUES {rows}) AS t(a, b)").fetchall()
-        assert (len(predicates), answer) == (count + 1, [(1,)])
+        assert (len(predicates), answer) == (parts, [(1,)])
 
 
 @pytest.mark.parametrize(

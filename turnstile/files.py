@@ -7,6 +7,7 @@ This is the only module that deletes anything, and it deletes only within folder
 import re
 import uuid
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -43,9 +44,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return list(_visible_entries(spark, folder))
 
 
-def file_sizes(spark: SparkSession, folder: str) -> list[int]:
-    """The sizes in bytes of the data files directly in a folder."""
-    return [status.getLen() for status in _visible_entries(spark, folder).values()]
+class FolderSize(NamedTuple):
+    """The number of data files in a folder, and the room that the folder takes."""
+
+    file_count: int
+    total_bytes: int
+
+
+def folder_size(spark: SparkSession, folder: str) -> FolderSize:
+    """The size of a folder that Spark wrote. The file system adds it up, not this process."""
+    file_system, path = _locate(spark, folder)
+    summary = file_system.getContentSummary(path)
+    markers = int(exists(spark, f"{folder}/_SUCCESS"))
+    return FolderSize(summary.getFileCount() - markers, summary.getLength())
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:

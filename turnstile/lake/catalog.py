@@ -23,6 +23,10 @@ DESCRIPTION = "Ticket marketplace lake: sources, bronze, silver and gold"
 # Next to the layers, this holds the database's own folder and the streams' checkpoints.
 STATE_FOLDER = "state"
 
+# Entries that exist only while a table is being written: its next contents, and its last.
+DRAFT_PREFIX = "draft_"
+OUTGOING_PREFIX = "outgoing_"
+
 
 class LakeError(RuntimeError):
     """The lake is not in a state in which the request is safe or possible."""
@@ -64,6 +68,8 @@ class Lake:
             lake._create_database()
         elif not unquote(lake._database_folder()).startswith(f"{unquote(lake._states)}/"):
             raise LakeError(f"database {database} exists and is not the lake at {lake.root}")
+        else:
+            lake._undo_stopped_swaps()
         return lake
 
     @classmethod
@@ -136,6 +142,28 @@ class Lake:
         """Forget the session's cached list of a table's files."""
         self.spark.catalog.refreshTable(self.sql_name(table))
 
+    def rename(self, old: Table | str, new: Table | str) -> None:
+        """Give a catalog entry another name. No file moves."""
+        self.spark.sql(f"ALTER TABLE {self.sql_name(old)} RENAME TO {self.sql_name(new)}")
+
+    def swap(self, draft: str, table: Table) -> None:
+        """Put a draft's entry in the place of a table's.
+
+        That takes two catalog changes. The old entry is kept until both are made, so that the next
+        job to open the lake can put it back if this one stops in between.
+        """
+        outgoing = OUTGOING_PREFIX + table.name
+        discard = f"DROP TABLE IF EXISTS {self.sql_name(outgoing)}"
+        self.spark.sql(discard)
+        self.rename(table, outgoing)
+        self.rename(draft, table)
+        self.spark.sql(discard)
+
+    def _undo_stopped_swaps(self) -> None:
+        for outgoing in self.table_names(f"{OUTGOING_PREFIX}*"):
+            if not self.exists(name := outgoing.removeprefix(OUTGOING_PREFIX)):
+                self.rename(outgoing, name)
+
     def table_names(self, pattern: str = "*") -> list[str]:
         """The tables that match a pattern, where ``*`` is any text and ``|`` separates choices."""
         listed = self.spark.sql(

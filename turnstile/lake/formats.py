@@ -1,4 +1,6 @@
-"""File formats, and what it takes to get the same column types back out of them."""
+"""File formats, and what it takes to get the same types and values back out of a stored table."""
+
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ _OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 _WIDENED_FROM = "widened from "
+_END_MARK = "~"
+_END_MARKED = f"a final {_END_MARK} is not part of the value"
 
 
 def landing_format(spark: SparkSession) -> str:
@@ -38,6 +42,11 @@ def landing_format(spark: SparkSession) -> str:
     return wanted or "avro"
 
 
+def is_avro(file_format: str) -> bool:
+    """Whether a format is Avro, under either of its names."""
+    return file_format in ("avro", BUNDLED_AVRO)
+
+
 def options(file_format: str) -> dict[str, str]:
     """The options that a table of this format is registered with."""
     return _OPTIONS.get(file_format, {"compression": "snappy"})
@@ -45,7 +54,7 @@ def options(file_format: str) -> dict[str, str]:
 
 def to_stored(rows: DataFrame, file_format: str) -> DataFrame:
     """Avro has no integer under 32 bits: widen those columns and note their type in a comment."""
-    if file_format not in ("avro", BUNDLED_AVRO):
+    if not is_avro(file_format):
         return rows
     for name, kind in rows.dtypes:
         if kind in ("tinyint", "smallint"):
@@ -54,11 +63,37 @@ def to_stored(rows: DataFrame, file_format: str) -> DataFrame:
     return rows
 
 
+def mark_ends(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+    """Put a mark after partition values that end in a space, if the catalog is a Hive metastore.
+
+    The database behind a metastore ignores trailing spaces, and so refuses ``month=NOV `` next to
+    ``month=NOV``. Values that end in the mark itself get another, which keeps this reversible.
+    """
+    if not _has_metastore(rows.sparkSession):
+        return rows
+    for name, kind in rows.dtypes:
+        if name in partition_columns and kind == "string":
+            marked = F.regexp_replace(name, rf"[ {_END_MARK}]\z", f"$0{_END_MARK}")
+            rows = rows.withColumn(name, marked).withMetadata(name, {"comment": _END_MARKED})
+    return rows
+
+
+def without_end_mark(spark: SparkSession, value: str | None) -> str | None:
+    """Undo ``mark_ends`` for a value from a partition's name."""
+    return value.removesuffix(_END_MARK) if value and _has_metastore(spark) else value
+
+
+def _has_metastore(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") == "hive"
+
+
 def from_stored(rows: DataFrame) -> DataFrame:
-    """Undo ``to_stored``."""
+    """Undo ``to_stored`` and ``mark_ends``."""
     for field in rows.schema:
         comment = field.metadata.get("comment", "")
         if comment.startswith(_WIDENED_FROM):
             narrowed = F.col(field.name).cast(comment.removeprefix(_WIDENED_FROM))
             rows = rows.withColumn(field.name, narrowed)
+        elif comment == _END_MARKED:
+            rows = rows.withColumn(field.name, F.regexp_replace(field.name, rf"{_END_MARK}\z", ""))
     return rows

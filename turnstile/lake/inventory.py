@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from turnstile import files
 from turnstile.functions.money import sum_or_zero
-from turnstile.lake.catalog import STATE_FOLDER, Lake, LakeError
+from turnstile.lake.catalog import DRAFT_PREFIX, OUTGOING_PREFIX, STATE_FOLDER, Lake, LakeError
 from turnstile.lake.tables import LAYER_PREFIXES, LAYER_TABLES
-from turnstile.lake.writes import DRAFT_PREFIX
 from turnstile.operators.copies import count_copies
 from turnstile.session import concurrently, literal_rows, union_all
 
@@ -104,7 +103,7 @@ def _partitions_in_use(lake: Lake) -> dict[str, list[list[str]]]:
     in_use = defaultdict(list)
     in_use[lake.state_folder().split("/")[-1]].append([])
     for name in lake.table_names():
-        if name.startswith(DRAFT_PREFIX):
+        if name.startswith((DRAFT_PREFIX, OUTGOING_PREFIX)):
             continue
         entry = lake.describe(name)
         for partition in lake.partitions(name) if entry.partition_columns else ():

@@ -15,16 +15,15 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from turnstile import files
 from turnstile.functions.text import empty_as_null
 from turnstile.lake import ddl, formats
-from turnstile.lake.catalog import Lake, LakeError
+from turnstile.lake.catalog import DRAFT_PREFIX, Lake, LakeError
 from turnstile.lake.tables import Table
 from turnstile.session import concurrently
 
-DRAFT_PREFIX = "draft_"
 WRITE_MODES = ("append", "replace")
 
 PartitionKey = tuple[str | None, ...]
@@ -60,6 +59,7 @@ def append(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None
         else:
             _move_files(lake, lake.describe(draft).location, lake.describe(table).location)
         _drop(lake, draft)
+        _remove_emptied_versions(lake, table)
     lake.refresh(table)
 
 
@@ -73,15 +73,14 @@ def replace(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = Non
     if not draft:
         return
     if not lake.exists(table):
-        _rename(lake, draft, table)
+        lake.rename(draft, table)
         return
     current = lake.describe(draft).location
     if not table.partition_by and _same_definition(lake, table, draft):
         _alter(lake, table, f"SET LOCATION {ddl.literal(current)}")
         _drop(lake, draft)
     else:
-        _drop(lake, table)
-        _rename(lake, draft, table)
+        lake.swap(draft, table)
     for version in _own_versions_except(lake, table, current):
         files.remove_made(lake.spark, version)
 
@@ -106,9 +105,8 @@ def replace_partitions(
         return
     current = lake.describe(draft).location
     stored, written = set(lake.partitions(table)), set(lake.partitions(draft))
-    emptied = {
-        name for name in stored - written if tuple(ddl.partition_values(name).values()) in keys
-    }
+    emptied = {name for name in stored - written if key_of_partition(lake, name) in keys}
+    superseded = _own_versions_except(lake, table, current)
 
     def switch_over(partition: str) -> None:
         clause = ddl.partition_clause(partition)
@@ -116,12 +114,13 @@ def replace_partitions(
             _alter(lake, table, f"DROP {clause}")
         else:
             _alter(lake, table, f"{clause} SET LOCATION {ddl.literal(f'{current}/{partition}')}")
-        for version in _own_versions_except(lake, table, current):
+        for version in superseded:
             files.remove_made(lake.spark, version, partition)
 
     _add_partitions(lake, table, written - stored, current)
     concurrently(lake.spark, switch_over, (written & stored) | emptied)
     _drop(lake, draft)
+    _remove_emptied_versions(lake, table)
     lake.refresh(table)
 
 
@@ -130,6 +129,12 @@ def partition_keys(table: Table, rows: DataFrame) -> list[PartitionKey]:
     return [tuple(row[0]) for row in rows.select(_partition_key(table)).distinct().collect()]
 
 
+def key_of_partition(lake: Lake, partition: str) -> PartitionKey:
+    """The key of a partition that the catalog lists under a name like ``year=2024/month=NOV``."""
+    values = ddl.partition_values(partition).values()
+    return tuple(formats.without_end_mark(lake.spark, value) for value in values)
+
+
 def in_partitions(table: Table, keys: Iterable[PartitionKey]) -> Column:
     """True for rows that belong in the given partitions. On the stored table it prunes the scan."""
     constants = [F.lit(list(key)).cast("array<string>") for key in keys]
@@ -144,8 +149,13 @@ def as_stored(lake: Lake, table: Table) -> Table:
 def create_empty(lake: Lake, table: Table, schema: StructType, name: str | None = None) -> str:
     """Register a table, or a draft of it called ``name``, on a new version folder; return that."""
     version = files.make_folder(lake.spark, lake.folder(table))
+    _declare(lake, name or table.name, table, schema, version)
+    return version
+
+
+def _declare(lake: Lake, name: str, table: Table, schema: StructType, version: str) -> None:
     clauses = [
-        f"CREATE TABLE {lake.sql_name(name or table)} {ddl.columns(schema)}",
+        f"CREATE TABLE {lake.sql_name(name)} {ddl.columns(schema)}",
         f"USING {table.file_format} OPTIONS {ddl.properties(formats.options(table.file_format))}",
         f"LOCATION {ddl.literal(version)}",
     ]
@@ -154,7 +164,10 @@ def create_empty(lake: Lake, table: Table, schema: StructType, name: str | None
     if table.bucket_by:
         clauses.append(f"CLUSTERED BY ({ddl.identifier(table.bucket_by)}) INTO 1 BUCKETS")
     lake.spark.sql(" ".join(clauses))
-    return version
+
+
+def _draft_name(table: Table) -> str:
+    return f"{DRAFT_PREFIX}{table.name}_{files.unique_name()}"
 
 
 def _write_draft(lake: Lake, table: Table, rows: DataFrame, receipt: str | None) -> str | None:
@@ -165,10 +178,11 @@ def _write_draft(lake: Lake, table: Table, rows: DataFrame, receipt: str | None)
 
     rows = formats.to_stored(rows, table.file_format)
     if table.partition_by:
+        rows = formats.mark_ends(rows, table.partition_by)
         # Rebalancing gathers each small partition into one file and splits large ones by size.
         ordered = [name for name in rows.columns if name not in table.partition_by]
         rows = rows.select(*ordered, *table.partition_by).hint("rebalance", *table.partition_by)
-    draft = f"{DRAFT_PREFIX}{table.name}_{files.unique_name()}"
+    draft = _draft_name(table)
     version = create_empty(lake, table, rows.schema, draft)
     try:
         rows.write.insertInto(lake.sql_name(draft))
@@ -194,7 +208,7 @@ def _evolve_schema(lake: Lake, table: Table, rows: DataFrame) -> DataFrame:
         raise SchemaConflict(f"the load would change {table.name}: {', '.join(conflicts)}")
     schema = formats.to_stored(rows, table.file_format).schema
     if added := [field for field in schema if field.name.lower() not in stored]:
-        _alter(lake, table, f"ADD COLUMNS {ddl.columns(added)}")
+        _add_columns(lake, table, added)
     return rows.select(
         *[
             F.col(ddl.identifier(name)) if name in loaded else F.lit(None).cast(kind).alias(name)
@@ -203,6 +217,16 @@ def _evolve_schema(lake: Lake, table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def _add_columns(lake: Lake, table: Table, added: list[StructField]) -> None:
+    """Spark cannot alter an Avro table, so that gets a new catalog entry for the same files."""
+    if not formats.is_avro(table.file_format):
+        _alter(lake, table, f"ADD COLUMNS {ddl.columns(added)}")
+        return
+    wider, stored = _draft_name(table), lake.spark.table(lake.sql_name(table)).schema
+    _declare(lake, wider, table, StructType([*stored, *added]), lake.describe(table).location)
+    lake.swap(wider, table)
+
+
 def _append_partitions(lake: Lake, table: Table, draft: str) -> None:
     version = lake.describe(draft).location
     stored, written = set(lake.partitions(table)), set(lake.partitions(draft))
@@ -224,9 +248,13 @@ def _add_partitions(lake: Lake, table: Table, partitions: Iterable[str], version
 
 
 def _move_files(lake: Lake, source: str, target: str) -> None:
+    """On an object store a move is a copy, so several run at once."""
+
+    def move(name: str) -> None:
+        files.move(lake.spark, f"{source}/{name}", f"{target}/{name}")
+
     if source != target:
-        for name in files.list_names(lake.spark, source):
-            files.move(lake.spark, f"{source}/{name}", f"{target}/{name}")
+        concurrently(lake.spark, move, files.list_names(lake.spark, source))
 
 
 def _partition_key(table: Table) -> Column:
@@ -238,15 +266,21 @@ def _same_definition(lake: Lake, table: Table, draft: str) -> bool:
 
 
 def _own_versions_except(lake: Lake, table: Table, current: str) -> list[str]:
-    return [version for version in files.made_folders(lake.folder(table)) if version != current]
+    """This process's folders of a table, but not those of drafts that may still be published."""
+    drafts = lake.table_names(f"{DRAFT_PREFIX}{table.name}_*")
+    spared = {current, *(lake.describe(draft).location for draft in drafts)}
+    return [version for version in files.made_folders(lake.folder(table)) if version not in spared]
 
 
-def _alter(lake: Lake, table: Table | str, change: str) -> None:
-    lake.spark.sql(f"ALTER TABLE {lake.sql_name(table)} {change}")
+def _remove_emptied_versions(lake: Lake, table: Table) -> None:
+    """A stream makes a version folder with every batch, and would otherwise pile them up."""
+    for version in _own_versions_except(lake, table, lake.describe(table).location):
+        if not files.holds_data(lake.spark, version):
+            files.remove_made(lake.spark, version)
 
 
-def _rename(lake: Lake, draft: str, table: Table) -> None:
-    _alter(lake, draft, f"RENAME TO {lake.sql_name(table)}")
+def _alter(lake: Lake, table: Table | str, change: str) -> None:
+    lake.spark.sql(f"ALTER TABLE {lake.sql_name(table)} {change}")
 
 
 def _drop(lake: Lake, table: Table | str) -> None:

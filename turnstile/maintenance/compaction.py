@@ -2,12 +2,11 @@
 
 import math
 
-from turnstile import files
-from turnstile.lake import ddl
+from turnstile.files import FolderSize, folder_size
 from turnstile.lake.catalog import Lake
 from turnstile.lake.journal import Journal
 from turnstile.lake.tables import Table
-from turnstile.lake.writes import as_stored, replace, replace_partitions
+from turnstile.lake.writes import as_stored, key_of_partition, replace, replace_partitions
 from turnstile.operators.ordered import into_ranges
 from turnstile.session import concurrently, settings
 
@@ -37,11 +36,11 @@ def compact(
         raise ValueError("the target file size must be positive")
     if sort_by and table.partition_by:
         raise ValueError(f"{table.name} is partitioned, and cannot be sorted as well")
-    folders = _file_sizes(lake, table)
+    folders = _folder_sizes(lake, table)
     crowded = [
         partition
-        for partition, sizes in folders.items()
-        if len(sizes) >= 2 * _files_needed(sizes, target_file_bytes)
+        for partition, size in folders.items()
+        if size.file_count >= 2 * _files_needed(size, target_file_bytes)
     ]
     if sort_by:
         ranges = _files_needed(folders[None], target_file_bytes)
@@ -53,8 +52,8 @@ def compact(
     entry = {
         "table_name": table.name,
         "target_file_bytes": target_file_bytes,
-        "files_before": sum(map(len, folders.values())),
-        "files_after": sum(map(len, _file_sizes(lake, table).values())),
+        "files_before": sum(size.file_count for size in folders.values()),
+        "files_after": sum(size.file_count for size in _folder_sizes(lake, table).values()),
     }
     COMPACTIONS.note(lake, **entry)
     return entry
@@ -77,21 +76,21 @@ def _sort_into_ranges(lake: Lake, table: Table, column: str, ranges: int) -> Non
 
 
 def _rebalance_partitions(lake: Lake, table: Table, partitions: list[str], file_bytes: int) -> None:
-    keys = [tuple(ddl.partition_values(partition).values()) for partition in partitions]
+    keys = [key_of_partition(lake, partition) for partition in partitions]
     task_bytes = file_bytes * _SHUFFLE_EXPANSION
     with settings(lake.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
         replace_partitions(lake, table, lake.read(table), keys)
 
 
-def _files_needed(sizes: list[int], file_bytes: int) -> int:
-    return max(1, math.ceil(sum(sizes) / file_bytes))
+def _files_needed(size: FolderSize, file_bytes: int) -> int:
+    return max(1, math.ceil(size.total_bytes / file_bytes))
 
 
-def _file_sizes(lake: Lake, table: Table) -> dict[str | None, list[int]]:
-    """The file sizes in each partition. An unpartitioned table has the single partition None."""
+def _folder_sizes(lake: Lake, table: Table) -> dict[str | None, FolderSize]:
+    """The size of each partition. An unpartitioned table has the single partition None."""
 
-    def sizes(partition: str | None) -> list[int]:
-        return files.file_sizes(lake.spark, lake.describe(table, partition).location)
+    def size(partition: str | None) -> FolderSize:
+        return folder_size(lake.spark, lake.describe(table, partition).location)
 
     partitions = lake.partitions(table) if table.partition_by else [None]
-    return dict(zip(partitions, concurrently(lake.spark, sizes, partitions)))
+    return dict(zip(partitions, concurrently(lake.spark, size, partitions)))

@@ -9,6 +9,7 @@ now, and only those that differ are written again.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions.money import sum_or_zero
 from turnstile.functions.text import empty_as_null
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, Table, refined
@@ -29,21 +30,29 @@ from turnstile.sources.extracts import read_extract
 def compare_partitions(table: Table, stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Per partition: ``stored_rows``, ``expected_rows``, and whether it ``is_current``.
 
-    The hashes of the stored rows are added and those of the expected rows subtracted. Equal rows
-    cancel out in any order, and different ones do with a chance of about one in 2**64. No row is
-    shuffled for the comparison.
+    A partition's fingerprint is the sum of its rows' hashes. Equal rows give the same sum in any
+    order, and different ones do with a chance of about one in 2**64. No row is shuffled for this.
     """
-    rows = stored.withColumn("_sign", F.lit(1)).unionByName(expected.withColumn("_sign", F.lit(-1)))
-    kinds = dict(stored.dtypes)
-    partition = [
-        empty_as_null(name).alias(name) if kinds[name] == "string" else name
-        for name in table.partition_by
-    ]
-    balance = F.sum(F.col("_sign") * _row_hash(stored.columns).cast("decimal(20,0)"))
-    return rows.groupBy(*partition).agg(
-        F.count_if(F.col("_sign") > 0).alias("stored_rows"),
-        F.count_if(F.col("_sign") < 0).alias("expected_rows"),
-        (balance == 0).alias("is_current"),
+    # Each side is summed up before the union, under which Spark would scan a bucket in one task.
+    sides = _fingerprints(table, stored, "stored").unionByName(
+        _fingerprints(table, expected, "expected"), allowMissingColumns=True
+    )
+    return sides.groupBy(*table.partition_by).agg(
+        sum_or_zero("stored_rows").alias("stored_rows"),
+        sum_or_zero("expected_rows").alias("expected_rows"),
+        F.sum("stored_hashes").eqNullSafe(F.sum("expected_hashes")).alias("is_current"),
+    )
+
+
+def _fingerprints(table: Table, rows: DataFrame, side: str) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if name in table.partition_by and kind == "string"]
+    return (
+        rows.withColumns({name: empty_as_null(name) for name in texts})
+        .groupBy(*table.partition_by)
+        .agg(
+            F.count("*").alias(f"{side}_rows"),
+            F.sum(_row_hash(rows.columns).cast("decimal(20,0)")).alias(f"{side}_hashes"),
+        )
     )
 
 

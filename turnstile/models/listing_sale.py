@@ -83,7 +83,7 @@ def train_listing_model(lake: Lake, described: DataFrame, sales: DataFrame, cuto
     # One featureless example of each outcome keeps the fit finite on one-sided or empty history.
     prior = [{"sold": sold, "inputs": [0.0] * len(features)} for sold in (False, True)]
     examples = (
-        known.select("sold", F.array(*features.values()).alias("inputs"))
+        materialize(known.select("sold", F.array(*features.values()).alias("inputs")))
         .unionByName(literal_rows(lake.spark, prior, "sold boolean, inputs array<double>"))
         .select(F.col("sold").cast("double"), array_to_vector("inputs"))
     )

@@ -70,6 +70,29 @@ def _charts(outlook: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(history: DataFrame, outlook: DataFrame, picks: int) -> DataFrame:
+    """The leaders of each chart that matters to a buyer, with their ``score`` for that buyer.
+
+    A show that leads both its category and the overall chart comes twice. The higher score is the
+    true one, because only the category's chart knows the buyer's taste.
+    """
+    tastes = (
+        lookup(history, outlook, "eventname", "inner")
+        .groupBy("buyerid", F.col("catid").cast("string").alias("chart"))
+        .agg(F.count("*").alias("known"))
+    )
+    depths = tastes.union(tastes.groupBy("buyerid", F.lit(_OVERALL)).agg(F.sum("known")))
+    places = repeat_rows(depths, F.col("known") + picks, number="place")
+
+    all_demand = outlook.agg(F.sum("demand").cast("double")).first()[0] or 0.0
+    demand = F.col("demand").cast("double")
+    taste = F.when(F.col("chart") != _OVERALL, F.col("known"))
+    score = F.zeroifnull(F.try_divide(taste * demand, "category_demand"))
+    score += F.zeroifnull(F.try_divide(_PRIOR_PURCHASES * demand, F.lit(all_demand)))
+    leaders = lookup(places, materialize(_charts(outlook)), ["chart", "place"], "inner")
+    return leaders.select("buyerid", "eventname", score.alias("score"))
+
+
 def recommend_shows(sales: DataFrame, events: DataFrame, cutoff: date, picks: int = 5) -> DataFrame:
     """For each buyer before ``cutoff``, the best shows that others bought and they did not."""
     events = event_facts(events, "eventname", "catid", "starttime").dropna(subset="eventname")
@@ -80,31 +103,15 @@ def recommend_shows(sales: DataFrame, events: DataFrame, cutoff: date, picks: in
         lookup(purchases, events, "eventid", "inner").select("buyerid", "eventname").distinct()
     )
     outlook = materialize(_show_outlook(events, history, cutoff))
-    all_demand = outlook.agg(F.sum("demand").cast("double")).first()[0] or 0.0
-
-    tastes = (
-        lookup(history, outlook, "eventname", "inner")
-        .groupBy("buyerid", "catid")
-        .agg(F.count("*").alias("known"))
-    )
-    depths = tastes.select("buyerid", F.col("catid").cast("string").alias("chart"), "known").union(
-        tastes.groupBy("buyerid", F.lit(_OVERALL)).agg(F.sum("known"))
-    )
-    places = repeat_rows(depths, F.col("known") + picks, number="place").drop("known")
-    candidates = lookup(places, _charts(outlook), ["chart", "place"], "inner")
-    unknown = lookup(candidates, history, ["buyerid", "eventname"], "left_anti")
-
-    demand = F.col("demand").cast("double")
-    score = F.zeroifnull(F.try_divide(F.col("known") * demand, "category_demand"))
-    score += F.zeroifnull(F.try_divide(_PRIOR_PURCHASES * demand, F.lit(all_demand)))
-    best_first = Window.partitionBy("buyerid").orderBy(F.desc("score"), "eventname")
+    best_first = Window.partitionBy("buyerid").orderBy(F.desc("score"), "show_name")
     return (
-        lookup(unknown, tastes, ["buyerid", "catid"])
-        .where((F.col("chart") != _OVERALL) | F.col("known").isNull())
-        .withColumn("score", score)
-        .select("buyerid", F.row_number().over(best_first).alias("pick_rank"), "eventname")
+        _candidates(history, outlook, picks)
+        .unionByName(history, allowMissingColumns=True)
+        .groupBy("buyerid", F.col("eventname").alias("show_name"))
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("bought"))
+        .where(~F.col("bought"))
+        .select("buyerid", F.row_number().over(best_first).alias("pick_rank"), "show_name")
         .where(F.col("pick_rank") <= picks)
-        .withColumnRenamed("eventname", "show_name")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.text import ascii_lower
 from turnstile.operators.graphs import connected_components
 from turnstile.operators.joins import lookup
+from turnstile.scratch import materialize
 from turnstile.sources.extracts import read_extract
 
 _MIN_PHONE_DIGITS = 7
@@ -27,7 +28,7 @@ def linked_accounts(users: DataFrame) -> DataFrame:
     An account is linked only to the least account with the same contact, so a phone number that
     a million accounts give makes a million links, not a trillion.
     """
-    given = contacts(users)
+    given = materialize(contacts(users))
     shared = (
         given.groupBy("contact")
         .agg(F.min("userid").alias("least"), F.max("userid").alias("greatest"))

@@ -8,7 +8,7 @@ from turnstile.networks.accounts import linked_accounts
 from turnstile.networks.resales import resale_listings
 from turnstile.operators.joins import lookup
 from turnstile.scratch import materialize
-from turnstile.session import union_all
+from turnstile.session import side_by_side, union_all
 from turnstile.sources.extracts import read_extracts
 
 # Each warning sign, and the count of occasions on which a seller could have shown it.
@@ -46,14 +46,15 @@ def count_warning_signs(sales: DataFrame, listings: DataFrame, users: DataFrame)
     The signs are a listing that sold more than it offered, a resale at a steep markup, and a sale
     to the seller's own or a linked account.
     """
-    findings = {
-        "oversold_listings": _overselling(listings, sales),
-        "steep_markups": _steep_markups(listings, sales),
-        "linked_sales": _sales_to_self(sales, users),
-    }
+    findings = side_by_side(
+        sales.sparkSession,
+        lambda: _overselling(listings, sales),
+        lambda: _steep_markups(listings, sales),
+        lambda: _sales_to_self(sales, users),
+    )
     observed = union_all(
         found.toDF("sellerid", "shown").withColumn("sign", F.lit(sign))
-        for sign, found in findings.items()
+        for sign, found in zip(SIGNS, findings)
     )
     counts = []
     for sign, occasions in SIGNS.items():

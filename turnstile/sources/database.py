@@ -167,7 +167,8 @@ class DatabaseSource:
             as_text = isinstance(column.dataType, TimestampNTZType)
             selected.append(f"{self.dialect.time_as_text.format(name)} {name}" if as_text else name)
         ids = [self._quoted(c.name) for c in columns if isinstance(c.dataType, IntegralType)]
-        predicates = split_predicates(ids, self._cut_points(table, ids[0])) if ids else None
+        probes = self._probe(table, ids[0]) if ids and self.connections > 1 else []
+        predicates = split_predicates(ids, probes, self.connections)
         rows = self._query(f"SELECT {', '.join(selected)} FROM {self.sql_name(table)}", predicates)
         return rows.select(
             *[
@@ -176,21 +177,17 @@ class DatabaseSource:
             ]
         )
 
-    def _cut_points(self, table: str, key: str) -> list[int]:
-        """Ids that cut a table into parts of about equal size, from a few hundred random probes.
+    def _probe(self, table: str, key: str) -> list[int]:
+        """A few hundred random ids per connection, from which to plan parts of equal size.
 
         Equal steps between the least and greatest id would leave nearly all rows to one
         connection as soon as a single id is extreme.
         """
-        if self.connections == 1:
-            return []
         source = f"FROM {self.sql_name(table)} WHERE {key} IS NOT NULL"
         size = self._query(f"SELECT COUNT(*) AS row_total {source}").collect()[0][0]
         chance = min(1.0, _PROBES_PER_CONNECTION * self.connections / max(size, 1))
         probes = self._query(f"SELECT {key} {source} AND {self.dialect.random} < {chance:.15f}")
-        ids = sorted(value for (value,) in probes.collect())
-        parts = range(1, self.connections) if ids else ()
-        return [ids[len(ids) * part // self.connections] for part in parts]
+        return [value for (value,) in probes.collect()]
 
     def _columns(self, table: str) -> list[StructField]:
         return self._query(f"SELECT * FROM {self.sql_name(table)}").schema.fields
@@ -205,28 +202,43 @@ class DatabaseSource:
         return quote + name.replace(quote, quote * 2) + quote
 
 
-def split_predicates(id_columns: list[str], cut_points: list[int]) -> list[str]:
+def split_predicates(id_columns: list[str], probes: list[int], parts: int) -> list[str]:
     """SQL conditions of which every row meets exactly one, whatever its ids, null included.
 
-    They are ranges of the first column. A cut point that repeats is a hot id that fills several
-    parts by itself; its range is shared out further by the other integer columns.
+    ``probes`` are random values of the first column. An id that fills several parts by itself gets
+    those parts, shared out by the other integer columns. All other ids are cut into ranges.
     """
-    if not cut_points:
+    if not probes or parts == 1:
         return ["1 = 1"]
     key, *others = id_columns
-    shares = Counter(cut_points)
-    predicates = [f"{key} < {min(shares)} OR {key} IS NULL"]
-    for low, high in pairwise([*sorted(shares), None]):
-        in_range = f"{key} >= {low}" + ("" if high is None else f" AND {key} < {high}")
-        parts = shares[low]
-        if parts == 1 or not others:
-            predicates.append(in_range)
-            continue
-        mixed = " + ".join(f"ABS(MOD(COALESCE({name}, 0), {parts}))" for name in others)
-        predicates += [f"{in_range} AND MOD({mixed}, {parts}) = {part}" for part in range(parts)]
+    hot = _hot_ids(probes, parts) if others else {}
+    predicates = []
+    for value, share in hot.items():
+        mixed = " + ".join(f"ABS(MOD(COALESCE({name}, 0), {share}))" for name in others)
+        predicates += [f"{key} = {value} AND MOD({mixed}, {share}) = {n}" for n in range(share)]
+
+    ordinary = sorted(value for value in probes if value not in hot) or [0]
+    ranges = parts - len(predicates)
+    cuts = [ordinary[len(ordinary) * part // ranges] for part in range(1, ranges)]
+    for low, high in pairwise([None, *cuts, None]):
+        conditions = [f"{key} <> {value}" for value in hot]
+        conditions += [] if low is None else [f"{key} >= {low}"]
+        conditions += [] if high is None else [f"{key} < {high}"]
+        in_range = " AND ".join(conditions)
+        predicates.append(f"{in_range} OR {key} IS NULL" if low is None else in_range)
     return predicates
 
 
+def _hot_ids(probes: list[int], parts: int) -> dict[int, int]:
+    """The ids that deserve two parts or more, with their number. One part is always left over."""
+    hot: dict[int, int] = {}
+    for value, count in Counter(probes).most_common(parts):
+        share = min(round(parts * count / len(probes)), parts - 1 - sum(hot.values()))
+        if share > 1:
+            hot[value] = share
+    return hot
+
+
 def _lake_field(column: StructField) -> StructField:
     # Spark widens SMALLINT to int for some databases, but keeps the original type's name.
     is_small = column.metadata.get("jdbcClientType", "").upper() == "SMALLINT"
