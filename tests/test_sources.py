@@ -4,6 +4,7 @@ All addresses, accounts and passwords here are made up for the tests.
 """
 
 import random
+from contextlib import closing, contextmanager
 from decimal import Decimal
 from itertools import product
 
@@ -16,7 +17,9 @@ from tests.odd_tables import SOUND_LINE
 from tests.support import at, bag, frame
 from turnstile import files
 from turnstile.lake.catalog import LakeError
-from turnstile.lake.tables import raw
+from turnstile.lake.tables import SALES_BY_CATEGORY, raw
+from turnstile.maintenance.incremental import update_lake
+from turnstile.plans.full_run import run_lake
 from turnstile.plans.loads import load_bronze
 from turnstile.session import settings
 from turnstile.sources.database import DatabaseSource, split_predicates
@@ -35,28 +38,38 @@ HOT_SALES = [(50, number, Decimal("1.00"), None) for number in range(100)]
 SALES = [*ODD_SALES, *HOT_SALES, *[(number, 1, Decimal("2.00"), None) for number in range(200)]]
 
 
-@pytest.fixture
-def shop(spark):
-    """Runs SQL in an embedded database that the settings name as the source ``shop``."""
+@contextmanager
+def embedded_database(spark, name):
+    """A connection to a new in-memory database that the settings describe as source ``name``."""
     url = f"jdbc:derby:memory:{files.unique_name()}"
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    connection = java.sql.DriverManager.getConnection(f"{url};create=true")
-    execute = connection.createStatement().execute
-    execute(
-        "CREATE TABLE shop.sales "
-        "(salesid BIGINT, qtysold SMALLINT, pricepaid DECIMAL(8, 2), saletime TIMESTAMP)"
-    )
-    # Derby would pass a time that is written as a constant through the JVM's time zone.
-    insert = connection.prepareStatement("INSERT INTO shop.sales VALUES (?, ?, ?, ?)")
-    for sale in SALES:
-        for place, value in enumerate(sale, start=1):
+    details = {"url": url, "schema": name.upper(), "user": "reader", "password": "made-up-secret"}
+    with (
+        closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection,
+        settings(spark, {f"spark.turnstile.source.{name}.{k}": v for k, v in details.items()}),
+    ):
+        yield connection
+
+
+def create_table(connection, name, columns, *rows):
+    connection.createStatement().execute(f"CREATE TABLE {name} ({columns})")
+    for row in rows:
+        # Derby would pass a time that is written as a constant through the JVM's time zone.
+        places = ", ".join("?" * len(row))
+        insert = connection.prepareStatement(f"INSERT INTO {name} VALUES ({places})")
+        for place, value in enumerate(row, start=1):
             insert.setString(place, None if value is None else str(value))
         insert.execute()
-    details = {"url": url, "schema": "SHOP", "user": "reader", "password": "made-up-secret"}
-    with settings(spark, {f"spark.turnstile.source.shop.{k}": v for k, v in details.items()}):
-        yield execute
-    connection.close()
+
+
+@pytest.fixture
+def shop(spark):
+    """Runs SQL in the source ``shop``, which holds ``SALES``."""
+    columns = "salesid BIGINT, qtysold SMALLINT, pricepaid DECIMAL(8, 2), saletime TIMESTAMP"
+    with embedded_database(spark, "shop") as connection:
+        create_table(connection, "shop.sales", columns, *SALES)
+        yield connection.createStatement().execute
 
 
 def statuses(lake):
@@ -92,6 +105,33 @@ def test_database_tables_are_registered_without_their_password(spark, lake, shop
     assert statuses(lake) == {"source_sales": "updated", "source_venue": "deprecated"}
 
 
+def test_a_lake_is_built_and_updated_from_two_databases_with_their_own_types(spark, lake):
+    sale_columns = (
+        "salesid INT, listid INT, sellerid INT, buyerid INT, eventid INT, dateid SMALLINT, "
+        "qtysold SMALLINT, pricepaid DOUBLE, commission DOUBLE"
+    )
+    with embedded_database(spark, "shop") as shop, embedded_database(spark, "app") as app:
+        create_table(app, "app.users", "userid INT, firstname CHAR(3), lastname CHAR(3), fan INT")
+        create_table(app, "app.venue", "venueid SMALLINT, venuestate CHAR(2)", (1, "QV"))
+        create_table(app, "app.event", "eventid INT, catid INT, eventname CHAR(4)", (1, 1, "Gala"))
+        category = "catid SMALLINT, catgroup VARCHAR(10), catname VARCHAR(10)"
+        create_table(app, "app.category", category, (1, "Music", "Jazz"))
+        day = 'dateid SMALLINT, caldate VARCHAR(10), month CHAR(3), "year" SMALLINT'
+        create_table(shop, "shop.date", day, (1, "2024-02-29", "FEB", 2024))
+        create_table(shop, "shop.listing", "listid INT, totalprice DOUBLE", (1, 0.3))
+        create_table(shop, "shop.sales", sale_columns, (5, 1, 1, 2, 1, 1, 3, 0.1, 0.05))
+        sources = [DatabaseSource.from_settings(spark, name) for name in ("shop", "app")]
+
+        report = run_lake(spark, sources, lake.root, lake.database)
+        assert bag(report) == bag([(2024, 2, Decimal("0.30"), Decimal("0.05"), 1)])
+
+        app.createStatement().execute("INSERT INTO app.users VALUES (7, 'Ann', 'Lee', 1)")
+        shop.createStatement().execute("INSERT INTO shop.sales VALUES (4, 1, 7, 2, 1, 1, 1, 9, 1)")
+        assert bag(update_lake(lake)) == bag([(2024, 2, Decimal("9.30"), Decimal("1.05"), 2)])
+    gold = lake.read(SALES_BY_CATEGORY).select("seller", "eventname", "catname")
+    assert bag(gold) == bag([(None, "Gala", "Jazz"), ("Ann Lee", "Gala", "Jazz")])
+
+
 def test_every_row_meets_exactly_one_predicate():
     chance = random.Random(5)
     ids = [None, -(2**63) + 1, -1, 0, 3, 3, 3, 4, 2**63 - 1]

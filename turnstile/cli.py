@@ -70,7 +70,7 @@ _COMPACTABLE = {
 }
 
 Handler = Callable[[Lake, Namespace], DataFrame | None]
-_COMMANDS: dict[Handler, dict[str, dict]] = {}
+_COMMANDS: list[tuple[Handler, dict[str, dict], str]] = []
 
 _SOURCES = {
     "--extracts": {"metavar": "FOLDER", "help": "a folder of <table>.parquet extracts"},
@@ -85,11 +85,18 @@ _MODE = {"--mode": {"choices": WRITE_MODES, "default": "append"}}
 _LOG = {"log": {"help": "path of the change log, as Parquet"}}
 
 
-def command(arguments: dict[str, dict] | None = None) -> Callable[[Handler], Handler]:
-    """Make a function a subcommand of the same name. A DataFrame that it returns is shown."""
+def command(
+    arguments: dict[str, dict] | None = None, jobs: dict[str, Callable] | None = None
+) -> Callable[[Handler], Handler]:
+    """Make a function a subcommand of the same name. A DataFrame that it returns is shown.
+
+    ``jobs`` are those that the command chooses from; its help says what each of them does.
+    """
+    summaries = {name: (job.__doc__ or "").partition("\n")[0] for name, job in (jobs or {}).items()}
+    menu = "\n".join(f"{name}\n    {text.replace('``', '')}" for name, text in summaries.items())
 
     def add(handler: Handler) -> Handler:
-        _COMMANDS[handler] = arguments or {}
+        _COMMANDS.append((handler, arguments or {}, menu))
         return handler
 
     return add
@@ -280,12 +287,13 @@ def compact(lake: Lake, args: Namespace) -> None:
 
 @command(
     {
-        "name": {"choices": list(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
+        "name": {"choices": list(REPORTS), "metavar": "NAME", "help": "one of those below"},
         "--log": {"help": "path of a change log, for reports that read one"},
         "--cutoff": {"type": date.fromisoformat, "help": "models learn from before this day"},
         "--year": {"type": int, "help": "for gold_one_month_report"},
         "--month": {"help": "for gold_one_month_report: JAN to DEC"},
-    }
+    },
+    jobs={name: entry.compute for name, entry in REPORTS.items()},
 )
 def report(lake: Lake, args: Namespace) -> DataFrame:
     """Run a report, audit or model on the lake, and store it as result_NAME."""
@@ -297,10 +305,11 @@ def report(lake: Lake, args: Namespace) -> DataFrame:
 
 @command(
     {
-        "name": {"choices": list(STREAMS)},
+        "name": {"choices": list(STREAMS), "metavar": "NAME", "help": "one of those below"},
         "inboxes": {"nargs": "+", "help": "where files arrive; for quick_sales, listings first"},
         "--every": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
-    }
+    },
+    jobs={name: job for name, (job, _) in STREAMS.items()},
 )
 def stream(lake: Lake, args: Namespace) -> None:
     """Process the Parquet files that have arrived since a stream last ran."""
@@ -317,9 +326,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--lake-root", required=True, help="the folder that holds the lake's data")
     parser.add_argument("--database", default=DEFAULT_DATABASE, help="its name in the catalog")
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for handler, arguments in _COMMANDS.items():
+    for handler, arguments, menu in _COMMANDS:
         name = handler.__name__.replace("_", "-")
-        subcommand = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subcommand = subcommands.add_parser(
+            name,
+            help=handler.__doc__,
+            description=handler.__doc__,
+            epilog=menu,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subcommand.set_defaults(handler=handler)
         for flag, details in arguments.items():
             subcommand.add_argument(flag, **details)

@@ -33,6 +33,8 @@ def merge_user_changes(lake: Lake, log: DataFrame) -> None:
         lambda: materialize(_not_yet_applied(lake, log)),
         lambda: set_aside_unknown(lake, UNKNOWN_USER_CHANGES, log),
     )
+    if newer.isEmpty():
+        return
     replace(lake, USERS, apply_changes(lake.read(USERS), newer, "userid"))
     append(lake, APPLIED_USER_CHANGES, newer.select("userid", *CHANGE_ORDER))
 

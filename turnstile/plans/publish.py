@@ -14,7 +14,17 @@ from turnstile.maintenance import addresses, drift
 from turnstile.models import forecast, listing_sale, recommendations, segments, ticket_price
 from turnstile.networks import accounts, influence, resales, suspicion
 from turnstile.plans.enrich import Dimensions
-from turnstile.quality import dates, fan_out, keys, listings, profile, reconciliation, sales
+from turnstile.quality import (
+    dates,
+    events,
+    fan_out,
+    keys,
+    listings,
+    orders,
+    profile,
+    reconciliation,
+    sales,
+)
 from turnstile.reports import (
     audiences,
     buyers,
@@ -85,6 +95,10 @@ REPORTS = {
     "calendar_fault_audit": Report(dates.calendar_faults, [SALES, CALENDAR]),
     "late_booking_shifts": Report(dates.shifted_bookings, [SALES, CALENDAR]),
     "listing_total_audit": Report(listings.underivable_totals, [raw("listing")]),
+    "oversold_sales": Report(orders.unfillable_sales, [SALES, LISTINGS]),
+    "refund_audit": Report(orders.trace_refunds, [SALES]),
+    "show_name_variants": Report(events.name_variants, [EVENTS, SALES]),
+    "venue_schedule_clashes": Report(events.schedule_clashes, [EVENTS]),
     "linked_account_groups": Report(accounts.account_groups, [USERS]),
     "resale_markups": Report(resales.resale_listings, [LISTINGS, SALES]),
     "resale_chains": Report(resales.ticket_origins, [SALES]),
