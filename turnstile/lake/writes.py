@@ -12,6 +12,7 @@ publishing, if that was cut short. Streams use this to apply each batch exactly
 
 import dataclasses
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +23,13 @@ from turnstile.functions.text import empty_as_null
 from turnstile.lake import ddl, formats
 from turnstile.lake.catalog import DRAFT_PREFIX, Lake, LakeError
 from turnstile.lake.tables import Table
-from turnstile.session import concurrently
+from turnstile.session import concurrently, settings
 
 WRITE_MODES = ("append", "replace")
 
+# Rows take about this many times more room in a shuffle than in Parquet.
+_SHUFFLE_EXPANSION = 3
+
 PartitionKey = tuple[str | None, ...]
 
 
@@ -124,6 +128,15 @@ def replace_partitions(
     lake.refresh(table)
 
 
+def file_size(lake: Lake, file_bytes: int) -> AbstractContextManager[None]:
+    """Within a ``with`` block, a large partition is written as files of about this size.
+
+    Each file has a task of its own, so this also decides how many tasks share a hot partition.
+    """
+    task_bytes = file_bytes * _SHUFFLE_EXPANSION
+    return settings(lake.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
+
+
 def partition_keys(table: Table, rows: DataFrame) -> list[PartitionKey]:
     """The partitions of a table that the given rows belong in."""
     return [tuple(row[0]) for row in rows.select(_partition_key(table)).distinct().collect()]

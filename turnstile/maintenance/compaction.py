@@ -6,15 +6,18 @@ from turnstile.files import FolderSize, folder_size
 from turnstile.lake.catalog import Lake
 from turnstile.lake.journal import Journal
 from turnstile.lake.tables import Table
-from turnstile.lake.writes import as_stored, key_of_partition, replace, replace_partitions
+from turnstile.lake.writes import (
+    as_stored,
+    file_size,
+    key_of_partition,
+    replace,
+    replace_partitions,
+)
 from turnstile.operators.ordered import into_ranges
 from turnstile.session import concurrently, settings
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
-# Rows take about this many times more room in a shuffle than in Parquet.
-_SHUFFLE_EXPANSION = 3
-
 COMPACTIONS = Journal(
     "compactions", "table_name string, target_file_bytes bigint, files_before int, files_after int"
 )
@@ -77,8 +80,7 @@ def _sort_into_ranges(lake: Lake, table: Table, column: str, ranges: int) -> Non
 
 def _rebalance_partitions(lake: Lake, table: Table, partitions: list[str], file_bytes: int) -> None:
     keys = [key_of_partition(lake, partition) for partition in partitions]
-    task_bytes = file_bytes * _SHUFFLE_EXPANSION
-    with settings(lake.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
+    with file_size(lake, file_bytes):
         replace_partitions(lake, table, lake.read(table), keys)
 
 

@@ -23,9 +23,10 @@ def repeat_rows(
     chunk_starts = F.sequence(F.lit(1), times, F.lit(COPIES_PER_CHUNK))
     chunks = rows.withColumn("_start", F.explode(chunk_starts))
     if spread:
-        # A fixed number, because adaptive execution would size the tasks by the chunks' few bytes.
+        # A task keeps the first chunk of each row, and passes the others on to the next tasks.
+        target = F.spark_partition_id() + F.floor(F.col("_start") / COPIES_PER_CHUNK)
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        chunks = chunks.repartition(tasks)
+        chunks = chunks.repartitionById(tasks, F.pmod(target, tasks).cast("int"))
     chunk = F.sequence("_start", F.least(times, F.col("_start") + (COPIES_PER_CHUNK - 1)))
     return chunks.withColumn(number or "_number", F.explode(chunk)).drop("_start", "_number")
 

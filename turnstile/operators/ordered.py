@@ -19,17 +19,19 @@ DEFAULT_HOT_GROUP_ROWS = 20_000
 
 # A group outside the thousand largest holds under 0.1% of the rows; a plain window takes it.
 _MAX_HOT_GROUPS = 1000
+# Slices go to tasks by their hash, which evens out only if there are several for each task.
+_SLICES_PER_TASK = 4
 _UNSLICED = -1
 
 
-def _hot_group_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    threshold = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+def _hot_groups(rows: DataFrame, keys: list[str], min_rows: int) -> dict[int, int]:
+    """The hash and the approximate size of each group with at least ``min_rows`` rows."""
     hashes = rows.select(F.xxhash64(*keys).alias("groups"))
     largest = frequent_values(hashes, _MAX_HOT_GROUPS).first()["groups"]
-    return [group for group, size in largest if size >= threshold]
+    return {group: size for group, size in largest if size >= min_rows}
 
 
-def into_ranges(rows: DataFrame, columns: list[str], count: int | None = None) -> DataFrame:
+def into_ranges(rows: DataFrame, columns: list[str], count: int) -> DataFrame:
     """``repartitionByRange`` that stays even when a third of the rows are equal.
 
     Numbering the rows lets a run of equal ones be cut too. Sorting them first makes a retried task
@@ -38,13 +40,14 @@ def into_ranges(rows: DataFrame, columns: list[str], count: int | None = None) -
     numbered = rows.sortWithinPartitions(*rows.columns).withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    ranges = [count] if count else []
-    return numbered.repartitionByRange(*ranges, *columns, "_row").drop("_row")
+    return numbered.repartitionByRange(count, *columns, "_row").drop("_row")
 
 
-def _cut_into_slices(rows: DataFrame, sort_columns: list[str]) -> DataFrame:
+def _cut_into_slices(rows: DataFrame, sort_columns: list[str], wanted: int) -> DataFrame:
     """Writing the slices out fixes the cuts for everything that follows."""
-    return materialize(into_ranges(rows, sort_columns).withColumn("_slice", F.spark_partition_id()))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = into_ranges(rows, sort_columns, min(wanted, _SLICES_PER_TASK * tasks))
+    return materialize(slices.withColumn("_slice", F.spark_partition_id()))
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -66,11 +69,13 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> "OrderedGroups":
         """Find the hot groups, which takes one pass over the key columns, and slice them."""
-        hot_hashes = _hot_group_hashes(rows, keys)
-        if not hot_hashes:
+        min_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        sizes = _hot_groups(rows, keys, min_rows)
+        if not sizes:
             return cls(rows, keys, order, sliced=False)
-        is_hot = F.xxhash64(*keys).isin(hot_hashes)
-        hot = _cut_into_slices(rows.where(is_hot), [*keys, *order])
+        is_hot = F.xxhash64(*keys).isin(*sizes)
+        wanted = sum(sizes.values()) // min_rows + 1
+        hot = _cut_into_slices(rows.where(is_hot), [*keys, *order], wanted)
         others = rows.where(~is_hot).withColumn("_slice", F.lit(_UNSLICED))
         return cls(others.unionByName(hot), keys, order, sliced=True)
 
@@ -145,7 +150,7 @@ class OrderedGroups:
                 .agg(summary.alias("_summary"))
                 .select(F.struct(*parts).alias("_part"), across.alias("_carried"))
             )
-            # At most one row per shuffle partition plus one per hot group.
+            # One row per slice, of which there are four per shuffle partition, and per hot group.
             frame = (
                 frame.join(F.broadcast(carried), F.struct(*parts) == F.col("_part"), "left")
                 .withColumn(name, merge(F.col(name), F.col("_carried")))

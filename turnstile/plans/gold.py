@@ -6,15 +6,18 @@ that is empty text reads back as null; the bucket column, a copy of it, keeps th
 
 import dataclasses
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.files import folder_size
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import GOLD_TABLES, SALES_BY_CATEGORY, SALES_BY_DATE, Table, refined
 from turnstile.lake.writes import (
     PartitionKey,
     append,
+    file_size,
     in_partitions,
     partition_keys,
     replace,
@@ -32,6 +35,23 @@ from turnstile.plans.loads import lake_with_silver
 from turnstile.scratch import materialize, scratch_scope
 from turnstile.session import concurrently, union_all
 
+_SMALLEST_FILE_BYTES = 256 * 1024
+_LARGEST_FILE_BYTES = 128 * 1024 * 1024
+_FILES_PER_CORE = 4
+# About what a sale takes in Parquet.
+_SALE_BYTES = 25
+
+
+def _on_all_cores(lake: Lake, sales_bytes: int | None = None) -> AbstractContextManager[None]:
+    """Size the files of a gold write so that one crowded month or category occupies many cores.
+
+    ``sales_bytes`` is the size of the sales to write; by default that of all sales in silver.
+    """
+    if sales_bytes is None:
+        sales_bytes = folder_size(lake.spark, lake.describe(refined("sales")).location).total_bytes
+    share = sales_bytes // (_FILES_PER_CORE * lake.spark.sparkContext.defaultParallelism)
+    return file_size(lake, min(max(share, _SMALLEST_FILE_BYTES), _LARGEST_FILE_BYTES))
+
 
 def laid_out(table: Table, wide: DataFrame) -> DataFrame:
     """Wide sales, or the rows of the table by date, in the columns of a gold table."""
@@ -52,7 +72,7 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
     """
     if lake.exists(table) and not refresh:
         return False
-    with scratch_scope():
+    with scratch_scope(), _on_all_cores(lake):
         rows = gold_rows(table, lake.read(refined("sales")), Dimensions.from_silver(lake))
         replace(lake, table, rows)
     return True
@@ -60,7 +80,8 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
 
 def rearrange_by_category(lake: Lake) -> None:
     """Replace the table by category with the rows of the table by date, saving all the joins."""
-    replace(lake, SALES_BY_CATEGORY, laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE)))
+    with _on_all_cores(lake):
+        replace(lake, SALES_BY_CATEGORY, laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE)))
 
 
 def build_missing_gold(lake: Lake) -> None:
@@ -95,7 +116,8 @@ def append_to_gold(lake: Lake, sales: DataFrame, receipt: Callable[[Table], str]
     def extend(table: Table) -> None:
         append(lake, table, laid_out(table, wide), receipt(table))
 
-    concurrently(lake.spark, extend, tables)
+    with _on_all_cores(lake, sales.count() * _SALE_BYTES):
+        concurrently(lake.spark, extend, tables)
 
 
 def update_gold(
