@@ -58,7 +58,7 @@ _TIMES = [
     for seconds in (0, 1800, 3600, 3600.000001, 5400.000002)
 ]
 _USERS = [*range(1, 13), -7, 2**62]
-_MONEY = list(map(Decimal, "0.00 0.01 -3.00 10.00 10.00 15.00 30.00 30.01 728.00 999999.99".split()))
+_MONEY = [*map(Decimal, "0.00 0.01 -3.00 10.00 10.00 15.00 30.00 30.01 728.00 999999.99".split())]
 _NAMES = ["Ann", "ann", "Ann ", "", "  ", "Zoë", "Zoë", "Ａ", "\U0001f3ab", "x" * 300]
 _STATES = ["QV", "qv", " JB", "", "jß", "JBX"]
 
@@ -117,8 +117,9 @@ def _upload_lines() -> list[str | None]:
         for place in range(len(fields))
         for odd in (*_ODD_FIELDS, *_ODD_TIMES, "9" * 18, "9" * 19)
     ]
-    whole = [None, "", " \r ", "\t", " listid\r", "LISTID|" * 7, "|" * 7, "1" + "|" * 7, "w" * 30_000]
-    return [SOUND_LINE, SOUND_LINE, SOUND_LINE + "|", SOUND_LINE[:9], *whole, *altered]
+    whole = [None, "", " \r ", "\t", " listid\r", "LISTID|" * 7, "|" * 7, "1" + "|" * 7]
+    wrong_length = [SOUND_LINE + "|", SOUND_LINE[:9], "w" * 30_000]
+    return [SOUND_LINE, SOUND_LINE, *wrong_length, *whole, *altered]
 
 
 def _draw_rows(name: str, columns: list[str], chance: random.Random) -> list[dict]:

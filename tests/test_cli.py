@@ -1,6 +1,7 @@
 """The command line, within the test session and as separate processes that share a metastore."""
 
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 import turnstile
 from tests.odd_tables import SOUND_LINE
 from tests.support import QUICK_START, run_cases
-from turnstile.cli import build_parser, execute
+from turnstile.cli import STREAMS, build_parser, execute
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import raw
 from turnstile.plans.publish import REPORTS
@@ -18,8 +19,8 @@ from turnstile.sources.extracts import read_extract
 
 
 def call(lake: Lake, *words: str) -> int:
-    args = build_parser().parse_args(["--lake-root", lake.root, "--database", lake.database, *words])
-    return execute(lake.spark, args)
+    naming = ["--lake-root", lake.root, "--database", lake.database]
+    return execute(lake.spark, build_parser().parse_args([*naming, *words]))
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +104,13 @@ def test_mistakes_are_explained_without_a_traceback(built, capsys, words, messag
     assert message in capsys.readouterr().err
 
 
+def test_the_guide_describes_every_command_report_and_stream():
+    guide = (Path(turnstile.__file__).parents[1] / "docs" / "jobs.md").read_text()
+    commands = re.findall(r"^    ([a-z-]+)", build_parser().format_help(), re.MULTILINE)
+    described = re.findall(r"^\| `([a-z_-]+)", guide, re.MULTILINE)
+    assert sorted(described) == sorted([*commands, *REPORTS, *STREAMS])
+
+
 def test_a_later_process_carries_on_from_the_metastore(odd_dir, tmp_path):
     environment = {
         **os.environ,

@@ -31,7 +31,7 @@ from turnstile.maintenance.erasure import closed_accounts, erase_users, folders_
 from turnstile.maintenance.event_snapshots import EVENT_CHANGES, merge_event_snapshot
 from turnstile.maintenance.incremental import load_new_sales
 from turnstile.maintenance.sale_changes import UNKNOWN_SALE_CHANGES, merge_sale_changes
-from turnstile.maintenance.user_changes import UNKNOWN_USER_CHANGES, merge_user_changes
+from turnstile.maintenance.user_changes import merge_user_changes
 from turnstile.plans.enrich import Dimensions
 from turnstile.plans.gold import build_gold, gold_rows, lake_with_gold, rearrange_by_category
 from turnstile.plans.loads import lake_with_silver
@@ -107,7 +107,7 @@ def test_changes_rewrite_only_the_months_they_touch(shop_lake, sale_log):
 @pytest.mark.parametrize(
     ("owner", "step", "call"), [(writes, "_alter", 2), (sale_changes, "replace", 1)]
 )
-def test_a_stopped_merge_is_completed_by_a_rerun(shop_lake, sale_log, monkeypatch, owner, step, call):
+def test_a_rerun_completes_a_stopped_merge(shop_lake, sale_log, monkeypatch, owner, step, call):
     old_sales = bag(shop_lake.read(SALES))
     stop_at_call(monkeypatch, owner, step, call)
     with pytest.raises(Stopped):

@@ -140,10 +140,10 @@ def test_exact_quantiles_are_order_statistics(spark, chance, hot_groups):
     rows = [(chance.choice(SKEWED_KEYS), chance.randrange(-40, 40)) for _ in range(400)]
     fractions = {"low": Fraction(1, 5), "median": Fraction(1, 2), "top": Fraction(1)}
     groups = defaultdict(list)
-    for key, value in rows:
+    for key, value in sorted(rows, key=lambda row: row[1]):
         groups[key].append(value)
     expected = [
-        (key, len(values), *[sorted(values)[math.ceil(len(values) * f) - 1] for f in fractions.values()])
+        (key, len(values), *[values[math.ceil(len(values) * f) - 1] for f in fractions.values()])
         for key, values in groups.items()
     ]
     source = frame(spark, "key int, value int", *rows, (1, None))

@@ -80,7 +80,8 @@ def statuses(lake):
 def test_extract_is_exact_and_balanced_for_any_number_of_connections(spark, shop, connections):
     with settings(spark, {"spark.turnstile.source.shop.connections": connections}):
         rows = DatabaseSource.from_settings(spark, "shop").read("SALES")
-    assert [kind for _, kind in rows.dtypes] == ["bigint", "smallint", "decimal(8,2)", "timestamp_ntz"]
+    kinds = [kind for _, kind in rows.dtypes]
+    assert kinds == ["bigint", "smallint", "decimal(8,2)", "timestamp_ntz"]
     assert bag(rows) == bag(SALES)
     loads = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(loads) == connections
@@ -152,12 +153,13 @@ def test_every_row_meets_exactly_one_predicate():
         ("postgresql", "FALSE", {"sslmode": "disable"}, '"app"."sales"'),
     ],
 )
-def test_settings_come_from_the_environment(spark, monkeypatch, kind, encrypt, expected, table_name):
+def test_settings_from_the_environment(spark, monkeypatch, kind, encrypt, expected, table_name):
     details = {"URL": f"jdbc:{kind}://db.example/x", "USER": "u", "PASSWORD": "p", "SCHEMA": "app"}
     for key, value in {**details, "ENCRYPT": encrypt}.items():
         monkeypatch.setenv(f"TURNSTILE_MAIN_{key}", value)
     source = DatabaseSource.from_settings(spark, "main")
-    assert source.connection_properties().items() >= {"user": "u", "password": "p", **expected}.items()
+    wanted = {"user": "u", "password": "p", **expected}
+    assert source.connection_properties().items() >= wanted.items()
     assert source.sql_name("sales") == table_name
 
 

@@ -73,7 +73,8 @@ def test_a_running_stream_takes_files_of_any_age(spark, lake, tmp_path):
 
 def test_copies_are_dropped_however_late_they_come(lake, feed):
     old, untimed, other = sale("2020-01-01T00:00:00"), sale(), sale(qtysold=2)
-    feed(layers.refine_distinct_sales, ticket_sales=[old, old, untimed, sale("2024-01-01T00:00:00")])
+    recent = sale("2024-01-01T00:00:00")
+    feed(layers.refine_distinct_sales, ticket_sales=[old, old, untimed, recent])
     feed(layers.refine_distinct_sales, ticket_sales=[old, untimed, other, other], stop=True)
     assert list(bag(lake.read(refined("sales"))).values()) == [1, 1, 1, 1]
 

@@ -170,7 +170,8 @@ SELECT 'raw_*' AS name_pattern, 'raw_' || entity AS table_name, width::INT AS co
 FROM entities
 UNION ALL
 SELECT 'refined_*', 'refined_' || entity,
-       (width + (entity = 'date')::INT - (entity = 'listing')::INT)::INT, NULL, NULL, NULL, row_count
+       (width + (entity = 'date')::INT - (entity = 'listing')::INT)::INT,
+       NULL, NULL, NULL, row_count
 FROM entities
 UNION ALL
 SELECT 'agg_*', 'agg_sales_by_category', 12, 'catgroup,catname', 'bucket_catname', 1, n FROM gold

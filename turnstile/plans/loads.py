@@ -27,7 +27,7 @@ def load_bronze(lake: Lake, entity: str, mode: str = "append") -> None:
 
 
 def refine(entity: str, rows: DataFrame) -> DataFrame:
-    """Bronze rows as silver holds them: listings lose a derivable total, days gain a month number."""
+    """Bronze rows as silver holds them: listings lose their total, days gain a month number."""
     if entity == "listing":
         return rows.drop("totalprice")
     if entity == "date":

@@ -44,9 +44,9 @@ def _ids(rows: DataFrame) -> DataFrame:
     return rows.select(rows.columns[0])
 
 
-def _count_orphans(references: DataFrame, ids: DataFrame) -> DataFrame:
-    """References and ids are stacked and counted per value, so a hot one shrinks to one row."""
-    used = references.toDF("value").withColumn("is_id", F.lit(False))
+def _count_orphans(foreign_keys: DataFrame, ids: DataFrame) -> DataFrame:
+    """Both sides are stacked and counted per value, so a hot key shrinks to one row."""
+    used = foreign_keys.toDF("value").withColumn("is_id", F.lit(False))
     existing = ids.toDF("value").withColumn("is_id", F.lit(True))
     values = (
         used.union(existing)
