@@ -11,7 +11,7 @@ from turnstile.lake.writes import in_partitions
 from turnstile.maintenance.drift import compare_partitions
 from turnstile.operators.changes import last_changes
 from turnstile.operators.copies import first_version
-from turnstile.operators.joins import lookup, rows_with_new_keys
+from turnstile.operators.joins import lookup, rows_matching, rows_with_new_keys
 from turnstile.plans.enrich import Dimensions, count_matches, enrich_sales, weighted_sales
 from turnstile.plans.gold import gold_rows, lake_with_gold, sales_in_partitions
 from turnstile.reports import audiences, buyers, categories, inventory, monthly, prices, revenue
@@ -40,11 +40,19 @@ def wide_sales(spark, data_dir):
     return enrich_sales(sales, Dimensions.from_extracts(spark, data_dir))
 
 
-def test_a_lookup_in_an_aggregated_table_splits_the_hot_key(spark, capsys):
+def with_hot_key(spark):
     number = F.col("id")
-    rows = spark.range(150_000, numPartitions=8).withColumn(
-        "key", F.when(F.pmod(number, 3) == 0, 1).otherwise(number)
-    )
+    key = F.when(F.pmod(number, 3) == 0, 1).otherwise(number)
+    return spark.range(150_000, numPartitions=8).withColumn("key", key)
+
+
+def test_grouping_by_the_join_key_does_not_keep_the_hot_key_together(spark, capsys):
+    matching = rows_matching(with_hot_key(spark), spark.range(50_000).toDF("key"), "key")
+    assert "skew=true" in final_plan(matching.groupBy("key").agg(F.sum("id")), capsys)
+
+
+def test_a_lookup_in_an_aggregated_table_splits_the_hot_key(spark, capsys):
+    number, rows = F.col("id"), with_hot_key(spark)
     totals = spark.range(50_000).groupBy(F.floor(number / 2).alias("key")).count()
     joined = lookup(rows, totals, "key").agg(F.sum("count"), F.sum("id"))
     assert "skew=true" in final_plan(joined, capsys)

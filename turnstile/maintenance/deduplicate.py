@@ -9,7 +9,7 @@ from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table, raw, refined
 from turnstile.lake.writes import replace
 from turnstile.operators.copies import first_version
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import forget_partitioning, lookup
 from turnstile.schemas import ENTITIES
 from turnstile.sources.extracts import read_extract
 
@@ -25,7 +25,7 @@ def deduplicate_users(lake: Lake) -> None:
     row = F.struct(*landed.columns)
     kept = lake.read(refined("users")).select("userid", row.alias("_kept"))
     differing = lookup(landed, kept, "userid", "inner").where(row != F.col("_kept"))
-    replace(lake, DISCARDED_USERS, differing.select(*landed.columns).distinct())
+    replace(lake, DISCARDED_USERS, forget_partitioning(differing).drop("_kept").distinct())
 
 
 def one_row_per_sale(

@@ -7,7 +7,7 @@ from turnstile.functions.money import money_total
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_CATEGORY, Table, refined
 from turnstile.lake.writes import replace
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import lookup, rows_matching
 from turnstile.plans.enrich import WIDE_SALES_SQL
 from turnstile.plans.gold import lake_with_gold, update_gold
 from turnstile.plans.loads import lake_with_silver
@@ -55,7 +55,7 @@ def merge_event_snapshot(lake: Lake, extract: DataFrame) -> DataFrame:
     if changes.isEmpty():
         return changes
     kept = lookup(stored, changes, "eventid", "left_anti")
-    taken = lookup(extract.select(*stored.columns), changes, "eventid", "left_semi")
+    taken = rows_matching(extract.select(*stored.columns), changes, "eventid")
     merged = kept.unionByName(taken)
     if lake.exists(refined("sales")):
         sales = lake.read(refined("sales"))

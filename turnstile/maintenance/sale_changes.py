@@ -8,7 +8,7 @@ from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_DATE, Table, refined
 from turnstile.lake.writes import append, replace
 from turnstile.operators.changes import apply_changes, last_changes, rows_after, unknown_changes
-from turnstile.operators.joins import lookup, split_by_file
+from turnstile.operators.joins import rows_matching, split_by_file
 from turnstile.plans.enrich import WIDE_SALES_SQL
 from turnstile.plans.gold import lake_with_gold, update_gold
 from turnstile.plans.loads import lake_with_silver
@@ -52,7 +52,7 @@ def merge_sale_changes(lake: Lake, log: DataFrame) -> None:
 
 
 def _rows_that_come_or_go(sales: DataFrame, deciding: DataFrame) -> DataFrame:
-    going = lookup(sales, deciding, "salesid", "left_semi").withColumn("_sign", F.lit(-1))
+    going = rows_matching(sales, deciding, "salesid").withColumn("_sign", F.lit(-1))
     coming = rows_after(deciding, like=sales).withColumn("_sign", F.lit(1))
     balance = going.unionByName(coming).groupBy(*sales.columns).agg(F.sum("_sign").alias("_net"))
     return balance.where(F.col("_net") != 0).drop("_net")

@@ -8,7 +8,7 @@ from turnstile.lake.tables import Table, refined
 from turnstile.lake.writes import append, replace
 from turnstile.maintenance.sale_changes import set_aside_unknown
 from turnstile.operators.changes import CHANGE_ORDER, apply_changes, last_changes
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import rows_matching
 from turnstile.plans.loads import lake_with_silver
 from turnstile.scratch import materialize, scratch_scope
 from turnstile.session import side_by_side
@@ -46,7 +46,7 @@ def _not_yet_applied(lake: Lake, log: DataFrame) -> DataFrame:
         return deciding
     position = F.struct(*CHANGE_ORDER)
     changed = log.select("userid").distinct()
-    applied = lookup(lake.read(APPLIED_USER_CHANGES), changed, "userid", "left_semi")
+    applied = rows_matching(lake.read(APPLIED_USER_CHANGES), changed, "userid")
     reached = applied.groupBy("userid").agg(F.max(position).alias("_reached"))
     return (
         deciding.join(reached, "userid", "left")

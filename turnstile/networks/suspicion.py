@@ -73,7 +73,7 @@ def _evidence(shown: Column, occasions: Column, usual_rate: float) -> Column:
 
 
 def suspicion_scores(sales: DataFrame, listings: DataFrame, users: DataFrame) -> DataFrame:
-    """The warning signs per seller, a ``score`` to sort by, and the ``main_reason`` for it.
+    """Sellers by falling ``score``, with their warning signs and the ``main_reason`` for it.
 
     The score adds up, over the signs, the evidence that the seller's rate exceeds that of the
     whole marketplace. So a large broker is not suspect for being large, and one incident weighs
@@ -88,8 +88,10 @@ def suspicion_scores(sales: DataFrame, listings: DataFrame, users: DataFrame) ->
         for sign, usual_rate in zip(SIGNS, usual_rates)
     ]
     reasons = [F.struct(weight, F.lit(sign).alias("sign")) for weight, sign in zip(evidence, SIGNS)]
-    return sellers.withColumn("score", sum(evidence)).withColumn(
-        "main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["sign"])
+    return (
+        sellers.withColumn("score", sum(evidence))
+        .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["sign"]))
+        .orderBy(F.desc("score"), "sellerid")
     )
 
 

@@ -8,18 +8,30 @@ from turnstile.scratch import materialize
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by a key.
+
+    Adaptive execution splits the hot partitions of a join only if both sides arrive straight from
+    a shuffle, and no later step relies on the join's partitioning. So use this between a join and
+    a grouping on the same key. The ``coalesce`` merges nothing and moves no row.
+    """
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left"
 ) -> DataFrame:
     """Join rows, of which one key may hold any share, to a table that has few rows per key.
 
-    Spark broadcasts the table if it measures it as small. Otherwise both sides are shuffled, and
-    adaptive execution splits the partitions of hot keys over many tasks. It does that only if
-    both sides arrive straight from a shuffle, which a table that was just aggregated by the join
-    key does not. The ``coalesce`` merges nothing; it makes Spark forget how the table is
-    partitioned, so that the table gets that shuffle.
+    Spark broadcasts the table if it measures it as small. Otherwise both sides are shuffled, even
+    a table that was just aggregated by the key, and hot keys are split over many tasks.
     """
-    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    return rows.join(forget_partitioning(table), on, how)
+
+
+def rows_matching(rows: DataFrame, keys: DataFrame, on: str | list[str] | Column) -> DataFrame:
+    """The rows that match one of some distinct keys. They may be grouped by that key next."""
+    return forget_partitioning(lookup(rows, keys, on, "left_semi"))
 
 
 def split_by_file(stored: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -29,7 +41,7 @@ def split_by_file(stored: DataFrame, wanted: DataFrame, key: str) -> tuple[DataF
     them, as recent ids do, the rest of the table can bypass a join with ``wanted``.
     """
     file = F.xxhash64("_metadata.file_name")
-    hits = lookup(stored.select(key, file.alias("file")), wanted, key, "left_semi")
+    hits = rows_matching(stored.select(key, file.alias("file")), wanted, key)
     # One number per file, which is less than Spark itself holds to plan the scan.
     is_hit = file.isin([hit.file for hit in hits.select("file").distinct().collect()])
     return stored.where(is_hit), stored.where(~is_hit)
@@ -56,4 +68,4 @@ def rows_with_new_keys(source: DataFrame, held: DataFrame, key: str) -> DataFram
     new_ids = materialize(distinct_except(source.select(key), held).toDF("_id"))
     least, greatest = new_ids.agg(F.min("_id"), F.max("_id")).first()
     in_range = source.where(F.col(key).between(least, greatest) | F.col(key).isNull())
-    return lookup(in_range, new_ids, F.col(key).eqNullSafe(F.col("_id")), "left_semi")
+    return rows_matching(in_range, new_ids, F.col(key).eqNullSafe(F.col("_id")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import lookup, rows_matching
 from turnstile.scratch import materialize
 
 
@@ -36,7 +36,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, block_size: int =
 
 def _with_activity(memberships: DataFrame, min_shared: int) -> DataFrame:
     large = memberships.groupBy("set_id").count().where(F.col("count") >= min_shared)
-    eligible = lookup(memberships, large, "set_id", "left_semi")
+    eligible = rows_matching(memberships, large, "set_id")
     activity = eligible.groupBy("member").agg(F.count("*").alias("activity"))
     return lookup(eligible, activity.where(F.col("activity") > 1), "member", "inner")
 

@@ -15,7 +15,7 @@ from turnstile.functions.text import full_name
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import refined
 from turnstile.operators.copies import COPIES_PER_CHUNK, count_copies, repeat_rows
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import lookup, rows_matching
 from turnstile.schemas import ENTITIES
 from turnstile.scratch import materialize
 from turnstile.session import concurrently
@@ -52,9 +52,9 @@ class Dimensions:
         traders = sales.select(F.explode(F.array("sellerid", "buyerid")).alias("userid"))
         return replace(
             self,
-            listings=lookup(self.listings, sales.select("listid").distinct(), "listid", "semi"),
-            users=lookup(self.users, traders.distinct(), "userid", "semi"),
-            events=lookup(self.events, sales.select("eventid").distinct(), "eventid", "semi"),
+            listings=rows_matching(self.listings, sales.select("listid").distinct(), "listid"),
+            users=rows_matching(self.users, traders.distinct(), "userid"),
+            events=rows_matching(self.events, sales.select("eventid").distinct(), "eventid"),
         )
 
 

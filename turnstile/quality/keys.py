@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.money import sum_or_zero
 from turnstile.operators.copies import count_copies
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import rows_matching
 from turnstile.schemas import ENTITIES
 from turnstile.scratch import materialize
 from turnstile.session import union_all
@@ -78,7 +78,7 @@ def audit_repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, rows in tables.items():
         own_id = F.col(rows.columns[0]).cast("bigint")
         own_repeats = repeated.where(F.col("table_name") == name)
-        suspects = lookup(rows, own_repeats, own_id == F.col("key_value"), "left_semi")
+        suspects = rows_matching(rows, own_repeats, own_id == F.col("key_value"))
         versions.append(count_copies(suspects, "_copies").select(F.lit(name), own_id, "_copies"))
     return (
         union_all(counted.toDF(*key, "copies") for counted in versions)

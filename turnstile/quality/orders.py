@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.dates import days_between
 from turnstile.operators.as_of import as_of_join
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import forget_partitioning, lookup, rows_matching
 from turnstile.operators.ordered import OrderedGroups
 from turnstile.scratch import materialize
 from turnstile.sources.extracts import read_extract, read_extracts
@@ -31,7 +31,7 @@ def unfillable_sales(sales: DataFrame, listings: DataFrame) -> DataFrame:
         .where(F.col("bought") > F.col("offered"))
         .drop("bought")
     )
-    queues = materialize(lookup(timed, at_risk, "listid", "inner").distinct())
+    queues = materialize(forget_partitioning(lookup(timed, at_risk, "listid", "inner")).distinct())
     left = F.greatest(F.col("offered") - F.col("sold_before"), F.lit(0))
     return (
         OrderedGroups.of(queues, ["listid"], ["saletime", "salesid", "qtysold", "buyerid"])
@@ -52,7 +52,7 @@ def trace_refunds(sales: DataFrame) -> DataFrame:
     orders = sales.select("salesid", *_ORDER, "saletime", "qtysold")
     refunds = materialize(orders.where(F.col("qtysold") < 0))
     timed_purchases = orders.where((F.col("qtysold") > 0) & F.col("saletime").isNotNull())
-    refunded = lookup(timed_purchases, refunds.select(*_ORDER).distinct(), _ORDER, "left_semi")
+    refunded = rows_matching(timed_purchases, refunds.select(*_ORDER).distinct(), _ORDER)
     purchases = materialize(refunded).select(
         *_ORDER,
         "saletime",

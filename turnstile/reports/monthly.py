@@ -59,8 +59,8 @@ def days_of_month(gold_by_date: DataFrame, year: int, month: str) -> DataFrame:
 def restated_months(sales: DataFrame, log: DataFrame) -> DataFrame:
     """The months whose totals a change log would alter, with the totals before and after.
 
-    Each stored sale counts as before, and as after unless the log replaces it. Only the files
-    that hold a changed sale are joined to the log.
+    Each stored sale counts as before, and as after unless the log replaces it. ``sales`` must be
+    read from files, because only those that hold a changed sale are joined to the log.
     """
     deciding = materialize(last_changes(log, "salesid"))
     touched, untouched = split_by_file(sales, deciding, "salesid")

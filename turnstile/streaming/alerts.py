@@ -12,7 +12,7 @@ from turnstile.functions.money import money_total_or_zero, sale_amount, sum_or_z
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table, refined
 from turnstile.lake.writes import partition_keys, replace, replace_partitions
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import forget_partitioning, lookup
 from turnstile.streaming.runner import Batch, read_latest, start_stream
 
 EVENT_DEMAND = Table("results", "event_demand", partition_by=("month_start",))
@@ -64,8 +64,9 @@ def track_oversold_listings(
     )
 
     def apply(batch: Batch) -> None:
+        offers = lookup(read_latest(lake, refined("listing")), batch.rows, "listid", "inner")
         oversold = (
-            lookup(read_latest(lake, refined("listing")), batch.rows, "listid", "inner")
+            forget_partitioning(offers)
             .groupBy("listid")
             .agg(F.max("numtickets").alias("offered"), F.max("sold").alias("sold"))
             .withColumn("excess", F.col("sold") - F.col("offered"))

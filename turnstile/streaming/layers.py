@@ -13,7 +13,7 @@ from turnstile.lake.formats import landing_format
 from turnstile.lake.tables import raw, refined
 from turnstile.lake.writes import append, replace
 from turnstile.maintenance.user_changes import merge_user_changes
-from turnstile.operators.joins import distinct_except, lookup
+from turnstile.operators.joins import distinct_except, rows_matching
 from turnstile.plans.enrich import DIMENSION_ENTITIES, Dimensions, weigh_sales
 from turnstile.plans.gold import append_to_gold
 from turnstile.reports.monthly import MONTHLY_REPORT, REPORT_MONTH, in_date_order, monthly_totals
@@ -43,7 +43,7 @@ def refine_distinct_sales(lake: Lake, sales: DataFrame, every: str | None = None
         if lake.exists(table):
             in_span = time.between(*time_span(batch.rows, "saletime")) | time.isNull()
             ids = batch.rows.select("salesid").distinct()
-            held = lookup(read_latest(lake, table).where(in_span), ids, "salesid", "left_semi")
+            held = rows_matching(read_latest(lake, table).where(in_span), ids, "salesid")
             fresh = distinct_except(batch.rows, held)
         else:
             fresh = batch.rows.distinct()
