@@ -122,6 +122,12 @@ def _upload_lines() -> list[str | None]:
     return [SOUND_LINE, SOUND_LINE, *wrong_length, *whole, *altered]
 
 
+def _pile_up() -> list[dict]:
+    """Unnamed events that crowd one venue, many of them at the same time."""
+    place = {"venueid": 1, "catid": 1, "dateid": 1}
+    return [{"eventid": 100 + n, **place, "starttime": _TIMES[n % 7]} for n in range(20)]
+
+
 def _draw_rows(name: str, columns: list[str], chance: random.Random) -> list[dict]:
     filled = {columns[0], *_FILLED.get(name, ())}
 
@@ -148,6 +154,8 @@ def write_odd_extracts(folder: Path, seed: int = 3) -> str:
             tables[name] = [{"lineid": n, "sourcefile": "a.txt", "rawline": s} for n, s in lines]
         else:
             tables[name] = _draw_rows(name, schema.names, chance)
+        if name == "ticket_events":
+            tables[name] += _pile_up()
         if name == "event_extract":
             tables[name] = tables[name][:6] + tables["ticket_events"][4:]
         pq.write_table(pa.Table.from_pylist(tables[name], schema), folder / f"{name}.parquet")

@@ -1,5 +1,7 @@
 """Writing tables, surviving stops, and deleting nothing that is not the process's own."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
@@ -14,7 +16,7 @@ from turnstile.lake.inventory import list_tables, measure_storage, stale_folders
 from turnstile.lake.journal import Journal
 from turnstile.lake.tables import Table
 from turnstile.lake.writes import SchemaConflict, append, replace, replace_partitions
-from turnstile.scratch import materialize, scratch_scope
+from turnstile.scratch import materialize, scratch_root, scratch_scope
 from turnstile.session import concurrently, settings
 
 FLAT = Table("silver", "things")
@@ -263,6 +265,12 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert stored() == 0
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_scratch_lake_leaves_nothing_behind_its_scope(spark):
     with pytest.raises(Stopped), scratch_scope():
         lake = Lake.scratch(spark)

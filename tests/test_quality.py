@@ -7,7 +7,9 @@ import pytest
 from tests.support import bag, table
 from turnstile.lake.tables import refined
 from turnstile.quality.declared import RULE_VIOLATIONS, check_declarations
+from turnstile.quality.events import name_variants, schedule_clashes
 from turnstile.quality.keys import audit_foreign_keys
+from turnstile.quality.orders import trace_refunds, unfillable_sales
 from turnstile.quality.profile import profile_columns
 from turnstile.quality.sales import REJECTED_SALES, listing_mismatches, refine_valid_sales
 from turnstile.schemas import ENTITIES
@@ -44,6 +46,43 @@ def test_any_version_of_a_listing_can_explain_a_sale(spark):
     assert sorted(row.salesid for row in flagged.collect()) == [0, 2, 4, 6]
 
 
+def order(salesid, hour, qtysold, buyerid=1):
+    time = f"2024-01-01T{hour:02}:00:00"
+    return dict(salesid=salesid, listid=1, buyerid=buyerid, saletime=time, qtysold=qtysold)
+
+
+def test_tickets_go_to_the_first_buyers_and_a_refund_frees_some(spark):
+    orders = [order(1, 1, 3), order(1, 1, 3), order(2, 2, 2), order(3, 3, -3), order(4, 4, 2)]
+    sales = table(spark, "ticket_sales", *orders, order(5, 5, 6))
+    short = unfillable_sales(sales, table(spark, "listings", {"listid": 1, "numtickets": 4}))
+    assert dict(short.select("salesid", "tickets_short").collect()) == {2: 1, 5: 6}
+
+
+def test_a_refund_needs_an_earlier_purchase_by_the_same_buyer(spark):
+    refunds = [order(2, 1, -1), order(3, 2, -2), order(4, 3, -3), order(5, 3, -1, buyerid=2)]
+    traced = trace_refunds(table(spark, "ticket_sales", order(1, 2, 2), *refunds))
+    findings = [finding for _, finding in sorted(traced.select("salesid", "finding").collect())]
+    assert findings == ["no_purchase", "covered", "too_many", "no_purchase"]
+
+
+def test_the_spelling_with_the_most_performances_is_the_usual_one(spark):
+    names = ["The Gala", "The Gala", "THE GALA", " The\n Gala", "TheGala", None]
+    events = [{"eventid": eventid, "eventname": name} for eventid, name in enumerate(names)]
+    variants = name_variants(table(spark, "ticket_events", *events), table(spark, "ticket_sales"))
+    found = dict(variants.select("eventname", "usual_name").collect())
+    assert found == {"THE GALA": "The Gala", " The\n Gala": "The Gala"}
+
+
+def test_events_clash_only_within_the_gap_and_at_the_same_venue(spark):
+    slots = [(1, "10:00"), (1, "12:00"), (1, "13:59"), (2, "13:59"), (1, "13:59")]
+    events = [
+        {"eventid": eventid, "venueid": venueid, "starttime": f"2024-01-01T{time}:00"}
+        for eventid, (venueid, time) in enumerate(slots)
+    ]
+    clashes = schedule_clashes(table(spark, "ticket_events", *events * 2))
+    assert bag(clashes.select("eventid", "previous_eventid")) == bag([(2, 1), (4, 2)])
+
+
 def test_audits_of_empty_tables_still_list_every_item(spark, lake):
     empty = {name: table(spark, name) for name in ENTITIES.values()}
     assert bag(audit_foreign_keys(empty).drop("table_name", "column_name")) == {(0, 0, 0, 0): 11}

@@ -7,14 +7,16 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import at, bag, stop_at_call, table
+from tests.support import at, bag, stop_at_call, stored_files, table
 from turnstile.lake import writes
-from turnstile.lake.tables import SALES_BY_DATE, raw, refined
+from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, raw, refined
 from turnstile.lake.writes import append
 from turnstile.maintenance.compaction import compact
 from turnstile.maintenance.user_changes import UNKNOWN_USER_CHANGES
 from turnstile.plans.enrich import DIMENSION_ENTITIES
+from turnstile.plans.gold import build_missing_gold
 from turnstile.reports.monthly import MONTHLY_REPORT
 from turnstile.schemas import ENTITIES
 from turnstile.streaming import alerts, layers, quick_sales, sessions
@@ -96,6 +98,21 @@ def test_gold_grows_by_old_and_new_partitions(lake, feed, dimensions):
     assert bag(lake.read(SALES_BY_DATE).select("month")) == {("JAN",): 1, ("FEB",): 3, (None,): 1}
 
 
+def test_several_tasks_write_a_crowded_partition(spark, lake, feed, dimensions, tmp_path):
+    append(lake, refined("sales"), table(spark, "ticket_sales"))
+    build_missing_gold(lake)
+    price = (F.pmod(F.hash("id"), 10**7) / 100).cast("decimal(8,2)")
+    crowd = spark.range(120_000, numPartitions=4).withColumns(
+        {"dateid": F.lit(1).cast("bigint"), "pricepaid": price, "commission": -price}
+    )
+    crowd.write.parquet(str(tmp_path / "ticket_sales"))
+
+    feed(layers.extend_gold, ticket_sales=[])
+
+    for gold in GOLD_TABLES:
+        assert lake.read(gold).count() == 120_000 and len(stored_files(lake, gold)) > 1
+
+
 def test_late_sales_correct_past_months_exactly_once(lake, feed, dimensions):
     job = layers.update_monthly_report
     feed(job, ticket_sales=[sale(dateid=1), sale(dateid=2, listid=7, commission=1)])

@@ -14,7 +14,7 @@ import dataclasses
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -128,13 +128,13 @@ def replace_partitions(
     lake.refresh(table)
 
 
-def file_size(lake: Lake, file_bytes: int) -> AbstractContextManager[None]:
+def file_size(spark: SparkSession, file_bytes: int) -> AbstractContextManager[None]:
     """Within a ``with`` block, a large partition is written as files of about this size.
 
     Each file has a task of its own, so this also decides how many tasks share a hot partition.
     """
     task_bytes = file_bytes * _SHUFFLE_EXPANSION
-    return settings(lake.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
+    return settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
 
 
 def partition_keys(table: Table, rows: DataFrame) -> list[PartitionKey]:

@@ -80,7 +80,7 @@ def _sort_into_ranges(lake: Lake, table: Table, column: str, ranges: int) -> Non
 
 def _rebalance_partitions(lake: Lake, table: Table, partitions: list[str], file_bytes: int) -> None:
     keys = [key_of_partition(lake, partition) for partition in partitions]
-    with file_size(lake, file_bytes):
+    with file_size(lake.spark, file_bytes):
         replace_partitions(lake, table, lake.read(table), keys)
 
 

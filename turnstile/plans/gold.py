@@ -42,15 +42,14 @@ _FILES_PER_CORE = 4
 _SALE_BYTES = 25
 
 
-def _on_all_cores(lake: Lake, sales_bytes: int | None = None) -> AbstractContextManager[None]:
-    """Size the files of a gold write so that one crowded month or category occupies many cores.
+def _on_all_cores(spark: SparkSession, sales_bytes: int) -> AbstractContextManager[None]:
+    """Size the files of a gold write so that one crowded month or category occupies many cores."""
+    share = sales_bytes // (_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return file_size(spark, min(max(share, _SMALLEST_FILE_BYTES), _LARGEST_FILE_BYTES))
 
-    ``sales_bytes`` is the size of the sales to write; by default that of all sales in silver.
-    """
-    if sales_bytes is None:
-        sales_bytes = folder_size(lake.spark, lake.describe(refined("sales")).location).total_bytes
-    share = sales_bytes // (_FILES_PER_CORE * lake.spark.sparkContext.defaultParallelism)
-    return file_size(lake, min(max(share, _SMALLEST_FILE_BYTES), _LARGEST_FILE_BYTES))
+
+def _silver_sales_bytes(lake: Lake) -> int:
+    return folder_size(lake.spark, lake.describe(refined("sales")).location).total_bytes
 
 
 def laid_out(table: Table, wide: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
     """
     if lake.exists(table) and not refresh:
         return False
-    with scratch_scope(), _on_all_cores(lake):
+    with scratch_scope(), _on_all_cores(lake.spark, _silver_sales_bytes(lake)):
         rows = gold_rows(table, lake.read(refined("sales")), Dimensions.from_silver(lake))
         replace(lake, table, rows)
     return True
@@ -80,7 +79,7 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
 
 def rearrange_by_category(lake: Lake) -> None:
     """Replace the table by category with the rows of the table by date, saving all the joins."""
-    with _on_all_cores(lake):
+    with _on_all_cores(lake.spark, _silver_sales_bytes(lake)):
         replace(lake, SALES_BY_CATEGORY, laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE)))
 
 
@@ -116,7 +115,8 @@ def append_to_gold(lake: Lake, sales: DataFrame, receipt: Callable[[Table], str]
     def extend(table: Table) -> None:
         append(lake, table, laid_out(table, wide), receipt(table))
 
-    with _on_all_cores(lake, sales.count() * _SALE_BYTES):
+    # A stream's batch comes with a session of its own.
+    with _on_all_cores(sales.sparkSession, sales.count() * _SALE_BYTES):
         concurrently(lake.spark, extend, tables)
 
 
