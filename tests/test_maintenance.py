@@ -20,13 +20,14 @@ from tests.support import (
 )
 from turnstile import files
 from turnstile.lake import writes
-from turnstile.lake.tables import ERASED_USERS, GOLD_TABLES, SALES_BY_DATE, raw, refined
+from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, raw, refined
 from turnstile.lake.writes import append, replace
 from turnstile.maintenance import sale_changes
 from turnstile.maintenance.addresses import address_versions, build_address_history
 from turnstile.maintenance.compaction import COMPACTIONS, compact
 from turnstile.maintenance.deduplicate import DISCARDED_USERS, build_unique_sales, deduplicate_users
 from turnstile.maintenance.drift import audit_gold, compare_partitions, repair_gold
+from turnstile.maintenance.erased import ERASED_USERS
 from turnstile.maintenance.erasure import closed_accounts, erase_users, folders_to_purge
 from turnstile.maintenance.event_snapshots import EVENT_CHANGES, merge_event_snapshot
 from turnstile.maintenance.incremental import load_new_sales
@@ -184,6 +185,23 @@ def test_erasure_leaves_no_trace_in_any_file(spark, shop_lake):
         assert bag(lake.read(gold).select("seller", "buyer")) == {("Sam Stay", None): 3}
 
 
+def test_an_old_change_log_does_not_bring_an_erased_account_back(spark, lake):
+    for layer in (raw, refined):
+        append(lake, layer("users"), table(spark, "ticket_users", LEAVER, STAYER))
+    append(lake, SALES, table(spark, "ticket_sales", {**sale(1, 1), "saletime": "2025-02-01"}))
+    erase_users(lake, table(spark, "ticket_users", LEAVER))
+    moves = [change(1, "U", 1, **LEAVER, userstate="Verov"), change(2, "U", 1, userid=2, phone="7")]
+    log = table(spark, "user_changes", *moves, change(3, "X", 1, **LEAVER))
+
+    merge_user_changes(lake, log)
+    build_address_history(lake, lake.read(raw("users")), log)
+    states = publish_report(lake, "sales_buyer_state_as_of", log=log)
+
+    assert files_mentioning(lake, "Verov") == []
+    assert bag(states.select("saletime", "basis")) == bag([(at("2025-02-01"), "unknown")])
+    assert bag(lake.read(refined("users")).select("userid", "phone")) == bag([(2, "7")])
+
+
 def test_erasure_names_every_earlier_folder_that_keeps_a_trace(spark, shop_lake, monkeypatch):
     as_new_process(monkeypatch)
     erase_users(shop_lake, table(spark, "ticket_users", LEAVER))

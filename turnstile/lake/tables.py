@@ -55,5 +55,3 @@ SALES_BY_DATE = Table(
 )
 # In the order of building: the table by date has all the columns that the other one needs.
 GOLD_TABLES = (SALES_BY_DATE, SALES_BY_CATEGORY)
-
-ERASED_USERS = Table("control", "erased_users")

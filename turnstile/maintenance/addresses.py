@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.lake.catalog import Lake
-from turnstile.lake.tables import Table
+from turnstile.lake.tables import Table, raw, refined
 from turnstile.lake.writes import replace
+from turnstile.maintenance.erased import without_erased
 from turnstile.operators.as_of import as_of_join
 from turnstile.operators.changes import CHANGE_ORDER, DELETE, known_changes
 from turnstile.operators.copies import first_version
@@ -51,7 +52,7 @@ def address_versions(original_users: DataFrame, log: DataFrame) -> DataFrame:
 
 def build_address_history(lake: Lake, original_users: DataFrame, log: DataFrame) -> None:
     """Store ``address_versions`` as ``refined_user_address_history``, replacing the earlier one."""
-    replace(lake, ADDRESS_HISTORY, address_versions(original_users, log))
+    replace(lake, ADDRESS_HISTORY, address_versions(original_users, without_erased(lake, log)))
 
 
 def buyer_states(sales: DataFrame, original_users: DataFrame, log: DataFrame) -> DataFrame:
@@ -80,6 +81,12 @@ def buyer_states(sales: DataFrame, original_users: DataFrame, log: DataFrame) ->
     )
 
 
+def stored_buyer_states(lake: Lake, log: DataFrame) -> DataFrame:
+    """Each stored sale with the state that its buyer lived in then, unless the buyer was erased."""
+    sales, original_users = lake.read(refined("sales")), lake.read(raw("users"))
+    return buyer_states(sales, original_users, without_erased(lake, log))
+
+
 def user_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address history as stored in a scratch lake from a folder of extracts."""
     lake = Lake.scratch(spark)

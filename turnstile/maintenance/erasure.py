@@ -5,18 +5,11 @@ from pyspark.sql import functions as F
 
 from turnstile.lake.catalog import Lake
 from turnstile.lake.inventory import stale_folders
-from turnstile.lake.tables import (
-    ERASED_USERS,
-    GOLD_TABLES,
-    SALES_BY_DATE,
-    Table,
-    arrivals,
-    raw,
-    refined,
-)
-from turnstile.lake.writes import append, as_stored, replace
+from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, Table, arrivals, raw, refined
+from turnstile.lake.writes import as_stored, replace
 from turnstile.maintenance.addresses import ADDRESS_HISTORY
 from turnstile.maintenance.deduplicate import DISCARDED_USERS, UNIQUE_SALES, build_unique_sales
+from turnstile.maintenance.erased import record_erased
 from turnstile.maintenance.user_changes import UNKNOWN_USER_CHANGES
 from turnstile.operators.changes import CHANGE_ORDER, DELETE, last_changes
 from turnstile.operators.joins import lookup
@@ -65,10 +58,7 @@ def erase_users(lake: Lake, userids: DataFrame) -> None:
     refresh_gold(lake)
     if lake.exists(UNIQUE_SALES):
         build_unique_sales(lake)
-
-    if lake.exists(ERASED_USERS):
-        erased = erased.join(lake.read(ERASED_USERS), "userid", "left_anti")
-    append(lake, ERASED_USERS, erased.withColumn("erased_at", F.current_timestamp()))
+    record_erased(lake, erased)
 
 
 def folders_to_purge(lake: Lake) -> list[str]:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from turnstile.lake.catalog import Lake, LakeError
 from turnstile.lake.formats import landing_format
 from turnstile.lake.journal import Journal
-from turnstile.lake.tables import ERASED_USERS, GOLD_TABLES, Table, arrivals, raw, refined
+from turnstile.lake.tables import GOLD_TABLES, Table, arrivals, raw, refined
 from turnstile.lake.writes import append, replace
+from turnstile.maintenance.erased import without_erased
 from turnstile.operators.joins import lookup, rows_with_new_keys
 from turnstile.plans.gold import append_to_gold
 from turnstile.plans.loads import refine
@@ -85,12 +86,11 @@ def _extend_layers(lake: Lake, entity: str, receipt: Callable[[Table], str]) ->
 def _new_at_source(lake: Lake, entity: str) -> DataFrame:
     """Source rows that bronze lacks. A change log may already have put some of them in silver."""
     key, source = key_of(entity), read_source(lake, source_entry(lake, entity))
-    held = lake.read(raw(entity)).select(key)
-    if entity == "users" and lake.exists(ERASED_USERS):
-        held = held.union(lake.read(ERASED_USERS).select(key))
+    new = rows_with_new_keys(source, lake.read(raw(entity)), key)
+    if entity == "users":
+        new = without_erased(lake, new)
     in_silver = lake.read(refined(entity)).select(key, F.lit(True).alias("in_silver")).distinct()
-    new = lookup(rows_with_new_keys(source, held, key), in_silver, key)
-    return new.fillna({"in_silver": False})
+    return lookup(new, in_silver, key).fillna({"in_silver": False})
 
 
 def _new_to_silver(lake: Lake, entity: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table, refined
 from turnstile.lake.writes import append, replace
+from turnstile.maintenance.erased import without_erased
 from turnstile.maintenance.sale_changes import set_aside_unknown
 from turnstile.operators.changes import CHANGE_ORDER, apply_changes, last_changes
 from turnstile.operators.joins import rows_matching
@@ -28,6 +29,7 @@ def merge_user_changes(lake: Lake, log: DataFrame) -> None:
     change nor reopens a closed account. The ledger is written last: after a stop, merging the same
     part again applies the same entries once more, which changes nothing.
     """
+    log = without_erased(lake, log)
     newer, _ = side_by_side(
         lake.spark,
         lambda: materialize(_not_yet_applied(lake, log)),

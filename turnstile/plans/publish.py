@@ -74,7 +74,7 @@ REPORTS = {
     "top_buyers": Report(buyers.biggest_buyers, [SALES, USERS]),
     "buyer_cohort_retention": Report(buyers.cohort_retention, [SALES]),
     "buyer_value_scores": Report(buyers.value_scores, [SALES]),
-    "sales_buyer_state_as_of": Report(addresses.buyer_states, [SALES, raw("users")]),
+    "sales_buyer_state_as_of": Report(addresses.stored_buyer_states, [_whole_lake]),
     "venue_occupancy": Report(audiences.occupancy, [VENUES, EVENTS, SALES]),
     "state_sales_flows": Report(audiences.state_flows, [SALES, USERS, EVENTS, VENUES]),
     "shows_bought_together": Report(audiences.shared_audiences, [SALES, EVENTS]),
