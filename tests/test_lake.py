@@ -57,6 +57,15 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, lake, stored):
     assert lake.table_names() == [stored.name]
 
 
+def test_rows_from_another_session_follow_a_table_that_has_moved(spark, lake):
+    other = spark.newSession()
+    for number in (1, 2):
+        append(lake, FLAT, things(other, (number, "a")))
+    replace(lake, FLAT, lake.read(FLAT))
+    append(lake, FLAT, things(other, (3, "a")))
+    assert bag(lake.read(FLAT).select("id")) == bag(zip([1, 2, 3]))
+
+
 def test_a_replacement_may_change_the_schema(spark, lake):
     replace(lake, FLAT, things(spark, (1, "a")))
     replace(lake, FLAT, frame(spark, "other string", ("x",)))

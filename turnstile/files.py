@@ -6,8 +6,9 @@ This is the only module that deletes anything, and it deletes only within folder
 
 import re
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timezone
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +20,11 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _visible_entries(spark: SparkSession, folder: str) -> dict:
+def _visible_entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, Any]]:
     file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return {}
-    entries = {status.getPath().getName(): status for status in file_system.listStatus(path)}
-    return {name: entries[name] for name in sorted(entries) if not name.startswith(("_", "."))}
+    for status in file_system.listStatus(path) if file_system.exists(path) else ():
+        if not (name := status.getPath().getName()).startswith(("_", ".")):
+            yield name, status
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -41,7 +41,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, without those that Spark treats as hidden; none if it is missing."""
-    return list(_visible_entries(spark, folder))
+    return sorted(name for name, _ in _visible_entries(spark, folder))
 
 
 class FolderSize(NamedTuple):
@@ -63,7 +63,7 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether there is a data file anywhere below a folder."""
     return any(
         status.isFile() or holds_data(spark, f"{folder}/{name}")
-        for name, status in _visible_entries(spark, folder).items()
+        for name, status in _visible_entries(spark, folder)
     )
 
 

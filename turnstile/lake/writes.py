@@ -56,6 +56,8 @@ def append(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None
     table = as_stored(lake, table)
     rows = _evolve_schema(lake, table, rows)
     if receipt is None and not table.partition_by:
+        # The rows may come from a stream's session, which remembers where the table used to be.
+        rows.sparkSession.catalog.refreshTable(lake.sql_name(table))
         formats.to_stored(rows, table.file_format).write.insertInto(lake.sql_name(table))
     elif draft := _write_draft(lake, table, rows, receipt):
         if table.partition_by:
@@ -71,7 +73,7 @@ def replace(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = Non
     """Make ``rows`` the whole content of a table, creating it if need be.
 
     An unpartitioned table that keeps its schema switches over in a single catalog change. Any
-    other is briefly absent between two of them, but never partly filled.
+    other is briefly absent between two of them (see ``Lake.swap``), but never partly filled.
     """
     draft = _write_draft(lake, table, rows, receipt)
     if not draft:

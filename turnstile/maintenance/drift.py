@@ -13,7 +13,7 @@ from turnstile.functions.money import sum_or_zero
 from turnstile.functions.text import empty_as_null
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, Table, refined
-from turnstile.lake.writes import PartitionKey, partition_keys, replace_partitions
+from turnstile.lake.writes import PartitionKey, partition_keys
 from turnstile.maintenance.user_changes import MERGED_USERS_SQL, merge_user_changes
 from turnstile.plans.enrich import Dimensions
 from turnstile.plans.gold import (
@@ -21,6 +21,7 @@ from turnstile.plans.gold import (
     gold_rows,
     laid_out,
     lake_with_gold,
+    rearrange_by_category,
     rebuild_partitions,
 )
 from turnstile.scratch import scratch_scope
@@ -78,9 +79,8 @@ def repair_gold(lake: Lake) -> dict[str, int]:
     for table in filter(lake.exists, GOLD_TABLES):
         if SALES_BY_DATE.name in repaired:
             expected = laid_out(table, lake.read(SALES_BY_DATE))
-            stale = _stale(table, compare_partitions(table, lake.read(table), expected))
-            if stale:
-                replace_partitions(lake, table, expected, stale)
+            if stale := _stale(table, compare_partitions(table, lake.read(table), expected)):
+                rearrange_by_category(lake, stale)
         elif stale := _stale(table, audit_gold(lake, table)):
             sales = lake.read(refined("sales"))
             rebuild_partitions(lake, table, stale, sales, Dimensions.from_silver(lake))

@@ -77,10 +77,14 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
     return True
 
 
-def rearrange_by_category(lake: Lake) -> None:
-    """Replace the table by category with the rows of the table by date, saving all the joins."""
+def rearrange_by_category(lake: Lake, keys: list[PartitionKey] | None = None) -> None:
+    """Fill the table by category, or some partitions of it, from the table by date: no joins."""
+    rows = laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE))
     with _on_all_cores(lake.spark, _silver_sales_bytes(lake)):
-        replace(lake, SALES_BY_CATEGORY, laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE)))
+        if keys is None:
+            replace(lake, SALES_BY_CATEGORY, rows)
+        else:
+            replace_partitions(lake, SALES_BY_CATEGORY, rows, keys)
 
 
 def build_missing_gold(lake: Lake) -> None:
@@ -144,7 +148,7 @@ def update_gold(
         if table == stored[0]:
             rebuild_partitions(lake, table, keys, sales, states[-1])
         else:
-            replace_partitions(lake, table, laid_out(table, lake.read(stored[0])), keys)
+            rearrange_by_category(lake, keys)
 
 
 @scratch_scope()
@@ -153,7 +157,8 @@ def rebuild_partitions(
 ) -> None:
     """Build some partitions of a gold table anew. The joins see only the sales that lie in them."""
     concerned = sales_in_partitions(table, keys, sales, dimensions)
-    replace_partitions(lake, table, gold_rows(table, concerned, dimensions), keys)
+    with _on_all_cores(lake.spark, _silver_sales_bytes(lake)):
+        replace_partitions(lake, table, gold_rows(table, concerned, dimensions), keys)
 
 
 def _places(table: Table, dimensions: Dimensions) -> DataFrame:

@@ -24,8 +24,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Sizes the files of partitioned tables: this much shuffle data is about 100 MB of Parquet.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # A gold table has a single bucket, so a bucketed scan would read all of it in one task.
     "spark.sql.sources.bucketing.enabled": "false",
     # Streams and iterative jobs repeat more stages than the default 100 entries keep compiled.
