@@ -77,18 +77,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, which appears whole or not at all."""
     unfinished = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
     file_system, hadoop_path = _locate(spark, unfinished)
     stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, unfinished, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """``write_bytes`` for text."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, hadoop_path = _locate(spark, path)

@@ -7,7 +7,7 @@ and no more.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import forget_partitioning, lookup
 from turnstile.scratch import materialize
 from turnstile.session import union_all
 
@@ -48,13 +48,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots get no row. In each phase every node attaches to its least neighbour, the resulting
     trees shrink to their roots, and only the edges between trees remain. The number of connected
-    nodes at least halves every two phases.
+    nodes at least halves in every phase, and a star is finished in one.
     """
     merges = []
     edges = _pointing_down(edges)
     while not merges or not edges.isEmpty():
-        links = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        roots = follow_to_roots(links).select("node", "root")
+        roots = follow_to_roots(_attachments(edges)).select("node", "root")
         merges.append(roots)
         for end in ("a", "b"):
             renamed = lookup(edges, roots.toDF(end, "root"), end)
@@ -65,6 +64,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return follow_to_roots(union_all(merges).toDF("node", "parent")).select("node", "root")
 
 
+def _attachments(edges: DataFrame) -> DataFrame:
+    """Link each node to its least neighbour, or to that one's least neighbour if it is less.
+
+    The second of these is never greater than the node itself, so the links form a forest.
+    """
+    both_ways = edges.union(edges.select("b", "a"))
+    least = both_ways.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("neighbour"))
+    links = lookup(forget_partitioning(least), least.toDF("neighbour", "beyond"), "neighbour")
+    parents = links.select("node", F.least("neighbour", "beyond").alias("parent"))
+    return materialize(parents.where(F.col("parent") < F.col("node")))
+
+
 def _pointing_down(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())

@@ -8,7 +8,7 @@ one row per slice carries what a slice needs to know about the others.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnstile.operators.frequent import frequent_values
@@ -24,6 +24,11 @@ _SLICES_PER_TASK = 4
 _UNSLICED = -1
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The size from which a group is shared among several tasks."""
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
 def _hot_groups(rows: DataFrame, keys: list[str], min_rows: int) -> dict[int, int]:
     """The hash and the approximate size of each group with at least ``min_rows`` rows."""
     hashes = rows.select(F.xxhash64(*keys).alias("groups"))
@@ -69,7 +74,7 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> "OrderedGroups":
         """Find the hot groups, which takes one pass over the key columns, and slice them."""
-        min_rows = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        min_rows = hot_group_rows(rows.sparkSession)
         sizes = _hot_groups(rows, keys, min_rows)
         if not sizes:
             return cls(rows, keys, order, sliced=False)
