@@ -79,8 +79,7 @@ class JaccardIndex:
 
         A group of n near copies has about n²/2 such pairs. ``groups`` avoids that cost.
         """
-        pairs = self._verified(self._remaining_pairs(materialize(_contested(self._postings()))))
-        return pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+        return self._verified(self._remaining_pairs(materialize(_contested(self._postings()))))
 
     def groups(self) -> DataFrame:
         """Per document: doc_id, n_shingles, ``component_id`` and ``copy_of``.
@@ -139,7 +138,8 @@ class JaccardIndex:
             & (y["size"] <= x["reach"])
             & self._is_similar(overlap_bound(x, y), x["size"] + y["size"])
         )
-        return pairs.select(x["doc_id"].alias("a"), y["doc_id"].alias("b")).distinct()
+        ends = x["doc_id"], y["doc_id"]
+        return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         for end in ("a", "b"):
