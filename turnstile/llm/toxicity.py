@@ -13,6 +13,7 @@ when only one word in fifty is offensive:
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ _PADDING = bytes(32)
 _DAMPING_CODES = 64
 # The savings in bytes from which a window counts; calibration picks one.
 _WINDOW_THRESHOLDS = (1, 2, 3, 4, 6)
+# A stretch is unusual if it saves more than the densest one in this share of ordinary texts.
+_ORDINARY_QUANTILE = 0.999
 
 _FOLDS = 5
 _COPY_MARKS = 3
@@ -96,7 +99,7 @@ class Dictionaries:
         return cls(codes[_typical(toxic, ordinary)].tobytes(), codes[_typical(ordinary, toxic)].tobytes())
 
     def evidence(self, texts: pa.Array, thresholds: tuple[int, ...]) -> np.ndarray:
-        """For each text and window threshold: its savings per code, and in its densest stretch."""
+        """For each text and window threshold: savings per 100 codes, and in its densest stretch."""
         codes = _codes(texts)
         counts = -(-codes.counts // _WINDOW_CODES)
         text, place = np.repeat(np.arange(len(texts)), counts), ranges(0 * counts, counts)
@@ -112,7 +115,35 @@ class Dictionaries:
             saved = bounds_of(savings * (savings >= threshold))
             found[:, column, 0] = 100 * np.diff(saved[bounds]) / (codes.counts + _DAMPING_CODES)
             np.maximum.at(found[:, column, 1], text, saved[stretch_ends] - saved[:-1])
-        return np.sqrt(found)
+        return found
+
+
+class Reading(NamedTuple):
+    """How to read evidence as a probability. All of it is fitted on texts with known labels."""
+
+    window_threshold: int
+    stretch_threshold: float
+    calibration: Calibration
+
+    @classmethod
+    def fit(
+        cls, window_threshold: int, evidence: np.ndarray, toxic: np.ndarray, importance: np.ndarray
+    ) -> "Reading":
+        """Fit to the evidence that one window threshold gives."""
+        stretch_threshold = float(np.quantile(evidence[toxic == 0, 1], _ORDINARY_QUANTILE))
+        scores = _scores(evidence, stretch_threshold)
+        return cls(window_threshold, stretch_threshold, Calibration.fit(scores, toxic, importance))
+
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        """The chance that each text is toxic."""
+        return self.calibration.probability(_scores(evidence, self.stretch_threshold))
+
+
+def _scores(evidence: np.ndarray, stretch_threshold: float) -> np.ndarray:
+    """What a stretch saves beyond the threshold counts as a text of its own, and is not diluted."""
+    density, peak = evidence.T
+    excess = 100 * (peak - stretch_threshold) / (_STRETCH_WINDOWS * _WINDOW_CODES + _DAMPING_CODES)
+    return np.sqrt(np.column_stack([np.maximum(density, excess), peak]))
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> DataFrame:
@@ -179,8 +210,7 @@ class ToxicityModel:
     """Two dictionaries of at most 64 kB each, and how to read the savings as a probability."""
 
     dictionaries: Dictionaries
-    window_threshold: int
-    calibration: Calibration
+    reading: Reading
 
     @classmethod
     def fit(
@@ -201,16 +231,15 @@ class ToxicityModel:
         evidence, toxic = _evidence_out_of_fold(sample, by_fold)
         dictionaries = Dictionaries.train(codes, in_all)
         if len(set(toxic)) < 2:
-            return cls(dictionaries, _WINDOW_THRESHOLDS[0], Calibration(np.zeros(2), -np.inf, 0.0))
+            return cls(dictionaries, Reading(1, 0.0, Calibration(np.zeros(2), -np.inf, 0.0)))
 
         sizes = dict(labels.groupBy("toxic").count().collect())
-        importance = np.array([max(sizes[label] / max_rows_per_class, 1) for label in (0, 1)])[toxic]
-        fits = {
-            threshold: Calibration.fit(evidence[:, column], toxic, importance / importance.mean())
+        weights = np.array([max(sizes[label] / max_rows_per_class, 1) for label in (0, 1)])[toxic]
+        readings = (
+            Reading.fit(threshold, evidence[:, column], toxic, weights / weights.mean())
             for column, threshold in enumerate(_WINDOW_THRESHOLDS)
-        }
-        best = min(fits, key=lambda threshold: fits[threshold].loss)
-        return cls(dictionaries, best, fits[best])
+        )
+        return cls(dictionaries, min(readings, key=lambda reading: reading.calibration.loss))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score``, the chance that ``text`` is toxic, and ``predicted``: 1 from the threshold on.
@@ -230,8 +259,8 @@ class ToxicityModel:
 
     def _probability(self, spark: SparkSession) -> Column:
         def probability(texts: pa.Array) -> list[np.ndarray]:
-            evidence = self.dictionaries.evidence(texts, (self.window_threshold,))
-            return [self.calibration.probability(evidence[:, 0])]
+            evidence = self.dictionaries.evidence(texts, (self.reading.window_threshold,))
+            return [self.reading.probability(evidence[:, 0])]
 
         return computed(spark, F.col("text"), probability, "score double")["score"]
 
