@@ -15,7 +15,7 @@ from tests.support import bag, frame
 from turnstile.operators.as_of import as_of_join
 from turnstile.operators.copies import count_copies, first_version, repeat_rows
 from turnstile.operators.graphs import connected_components, follow_to_roots, page_rank
-from turnstile.operators.joins import distinct_except, rows_with_new_keys, split_by_file
+from turnstile.operators.joins import distinct_except, near_ids, rows_with_new_keys
 from turnstile.operators.ordered import OrderedGroups
 from turnstile.operators.overlap import overlapping_sets
 from turnstile.operators.quantiles import exact_quantiles
@@ -45,15 +45,18 @@ def test_the_copies_of_a_single_row_can_be_spread_over_all_tasks(spark):
     assert sum(loads) == 200_000 and max(loads) < 60_000
 
 
-def test_only_files_with_a_wanted_key_count_as_touched(spark, tmp_path):
-    for ids in ([1, 2], [3, 3, None], [5, 6], [1]):
-        frame(spark, "id bigint", *zip(ids)).write.mode("append").parquet(str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path))
+def test_stragglers_do_not_widen_the_ranges_of_a_batch(spark):
+    recent = range(90_000, 90_500, 2)
+    wanted = frame(spark, "id bigint", *zip([None, 7, 40_000, *recent]))
+    near = {number for (number,) in spark.range(100_000).where(near_ids(wanted, "id")).collect()}
+    assert {7, 40_000, *recent} <= near <= {7, 40_000, *range(90_000, 90_500)}
+    assert spark.range(9).where(near_ids(wanted.limit(0), "id")).isEmpty()
 
-    touched, untouched = split_by_file(stored, frame(spark, "id bigint", (1,), (9,)), "id")
-    assert (bag(touched), bag(untouched)) == (bag(zip([1, 1, 2])), bag(zip([3, 3, None, 5, 6])))
-    touched, untouched = split_by_file(stored, frame(spark, "id bigint"), "id")
-    assert (bag(touched), bag(untouched)) == (bag([]), bag(stored))
+
+def test_extreme_and_scattered_ids_are_all_found_new(spark, chance):
+    ids = [-(2**63), 2**63 - 1, *range(-70, 70), *(chance.getrandbits(62) for _ in range(100))]
+    new = rows_with_new_keys(*(frame(spark, "id bigint", *zip(n)) for n in (ids, ids[2::3])), "id")
+    assert bag(new) == bag(zip(set(ids) - set(ids[2::3])))
 
 
 def test_distinct_except_equals_subtract(spark, chance):
@@ -106,6 +109,23 @@ def test_sliced_windows_equal_plain_windows(spark, chance, hot_groups):
     assert bag(sliced.rows()) == bag(plain)
 
 
+def test_every_hot_group_is_sliced_however_many_and_small_they_are(spark, hot_groups):
+    number = F.col("id")
+    key = F.when(number < 1200 * 12, number % 1200).otherwise(number).alias("key")
+    groups = OrderedGroups.of(spark.range(300_000).select(key, number), ["key"], ["id"])
+    assert groups.frame.where("_slice >= 0").agg(F.count_distinct("key")).first()[0] == 1200
+
+
+def test_a_balance_never_falls_below_zero(spark, chance, hot_groups):
+    rows = [(chance.choice(SKEWED_KEYS), place, chance.randint(-5, 4)) for place in range(300)]
+    balances, wanted = defaultdict(lambda: 3), []
+    for key, place, change in rows:
+        wanted.append((key, place, change, balances[key]))
+        balances[key] = max(balances[key] + change, 0)
+    groups = OrderedGroups.of(frame(spark, "key int, place int, change int", *rows), ["key"], ["place"])
+    assert bag(groups.with_balance_before("held", F.col("change"), F.lit(3)).rows()) == bag(wanted)
+
+
 def test_a_hot_group_of_equal_rows_is_spread_over_slices(spark, hot_groups):
     copies = spark.range(4000).select(F.lit(1).alias("key"), F.lit(1).alias("place"))
     slices = OrderedGroups.of(copies, ["key"], ["place"]).frame.groupBy("_slice").count()

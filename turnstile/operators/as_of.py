@@ -1,5 +1,8 @@
 """The as-of join: for each row, the latest thing that had happened to its key."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +25,14 @@ def as_of_join(
     entries = history.dropna(subset=keys).select(
         *keys, time, F.lit(-1 if inclusive else 1).alias("_turn"), entry.alias("_entry")
     )
-    timeline = rows.withColumn("_turn", F.lit(0)).unionByName(entries, allowMissingColumns=True)
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    asking = rows.where(has_key).withColumn("_turn", F.lit(0))
+    timeline = asking.unionByName(entries, allowMissingColumns=True)
     return (
         OrderedGroups.of(timeline, keys, [time, "_turn", "_entry"])
         .with_previous("latest", F.col("_entry"))
         .rows()
         .where(F.col("_turn") == 0)
         .select(*rows.columns, "latest")
+        .unionByName(rows.where(~has_key), allowMissingColumns=True)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.operators.copies import first_row
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import lookup, near_ids
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 CHANGE_ORDER = ["changetime", "changeid"]
@@ -42,6 +42,11 @@ def rows_after(deciding: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def apply_changes(rows: DataFrame, deciding: DataFrame, key: str) -> DataFrame:
-    """A table after the entries from ``last_changes``. Keys without an entry keep all rows."""
-    untouched = lookup(rows, deciding.select(key), key, "left_anti")
-    return untouched.select(*rows.columns).unionByName(rows_after(deciding, like=rows))
+    """A table after the entries from ``last_changes``. Keys without an entry keep all rows.
+
+    Only the rows near a changed id are joined to the entries; the others are not shuffled.
+    """
+    near = near_ids(deciding, key)
+    spared = lookup(rows.where(near), deciding.select(key), key, "left_anti")
+    far = rows.where(~near | F.col(key).isNull())
+    return far.unionByName(spared).unionByName(rows_after(deciding, like=rows))

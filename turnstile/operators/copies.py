@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 COPIES_PER_CHUNK = 4096
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of all columns, which copies of a row share."""
+    # Spark's hashes skip nulls, so without the flags a value could move between columns unnoticed.
+    return F.xxhash64(*rows.columns, *[F.col(name).isNull() for name in rows.columns])
+
+
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """Each distinct row once, with the number of times it occurs."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))

@@ -1,5 +1,10 @@
 """Joins that stay balanced when one key dominates, and that move no more rows than they must."""
 
+from collections.abc import Iterable
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +12,10 @@ from turnstile.scratch import materialize
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
+# Ids are summed up in this many bins, and the widest gaps between those separate the ranges.
+_ID_BINS = 4096
+MAX_ID_RANGES = 16
+
 
 def forget_partitioning(rows: DataFrame) -> DataFrame:
     """The same rows, of which Spark no longer knows that they are partitioned by a key.
@@ -34,17 +43,32 @@ def rows_matching(rows: DataFrame, keys: DataFrame, on: str | list[str] | Column
     return forget_partitioning(lookup(rows, keys, on, "left_semi"))
 
 
-def split_by_file(stored: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the files that hold any key of ``wanted``, and the rows of all other files.
+def in_ranges(key: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """True for ids in any of some inclusive ranges. Parquet files and databases apply it themselves."""
+    return reduce(or_, (F.col(key).between(*ends) for ends in ranges), F.lit(False))
+
+
+def near_ids(wanted: DataFrame, key: str) -> Column:
+    """``in_ranges`` for a few ranges that hold all ids of ``wanted``, and as few others as can be.
 
-    Finding the files reads and shuffles only the key column. When the keys cluster in a few of
-    them, as recent ids do, the rest of the table can bypass a join with ``wanted``.
+    Ids rise with time, so this lets a scan skip most of a table for a batch of recent rows, even if
+    the batch has some stragglers.
     """
-    file = F.xxhash64("_metadata.file_name")
-    hits = rows_matching(stored.select(key, file.alias("file")), wanted, key)
-    # One number per file, which is less than Spark itself holds to plan the scan.
-    is_hit = file.isin([hit.file for hit in hits.select("file").distinct().collect()])
-    return stored.where(is_hit), stored.where(~is_hit)
+    ids = wanted.select(key).dropna()
+    least, greatest = ids.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return F.lit(False)
+    bin_bits = ((greatest - least) // _ID_BINS).bit_length()
+    binned = ids.groupBy(F.shiftright(F.col(key).cast("long"), bin_bits)).agg(F.min(key), F.max(key))
+    gaps = [(below[2], above[1]) for below, above in pairwise(sorted(binned.collect()))]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_ID_RANGES - 1]
+    ends = sorted([least, greatest, *(end for gap in widest if gap[1] - gap[0] > 1 for end in gap)])
+    return in_ranges(key, zip(ends[::2], ends[1::2]))
+
+
+def rows_with_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose id occurs in a batch. Only the part near those is read."""
+    return rows_matching(rows.where(near_ids(wanted, key)), wanted.select(key).distinct(), key)
 
 
 def distinct_except(rows: DataFrame, held: DataFrame) -> DataFrame:
@@ -60,12 +84,27 @@ def distinct_except(rows: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def rows_with_new_keys(source: DataFrame, held: DataFrame, key: str) -> DataFrame:
-    """All rows of a source whose id ``held`` lacks. Null counts as an id like any other.
+    """All rows of a source whose integer id ``held`` lacks. Null counts as an id like any other.
 
-    The ids are compared on their own. Whole rows are then read only for the range of the new
-    ones, a filter that both Parquet files and databases apply themselves.
+    The id columns are compared on their own, as one 64-bit mask for 64 neighbouring ids, so that
+    little is left to shuffle. Whole rows are then read only near the new ids.
     """
-    new_ids = materialize(distinct_except(source.select(key), held).toDF("_id"))
-    least, greatest = new_ids.agg(F.min("_id"), F.max("_id")).first()
-    in_range = source.where(F.col(key).between(least, greatest) | F.col(key).isNull())
-    return rows_matching(in_range, new_ids, F.col(key).eqNullSafe(F.col("_id")))
+    number = F.col(key).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.zeroifnull(number % 64).cast("int"))
+    block = F.shiftright(number, 6).alias("block")
+    sides = source.select(block, bit.alias("offered")).unionByName(
+        held.select(block, bit.alias("held")), allowMissingColumns=True
+    )
+    lacking = F.bit_or("offered").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("held"))))
+    new_ids = materialize(
+        sides.groupBy("block")
+        .agg(lacking.alias("mask"))
+        .where(F.col("mask") != 0)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("mask", "place") == 1)
+        .select((F.col("block") * 64 + F.col("place")).alias(key))
+    )
+    near = near_ids(new_ids, key)
+    if not new_ids.where(F.col(key).isNull()).isEmpty():
+        near |= F.col(key).isNull()
+    return rows_matching(source.where(near), new_ids.toDF("_id"), number.eqNullSafe(F.col("_id")))

@@ -11,14 +11,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from turnstile.operators.frequent import frequent_values
+from turnstile.operators.joins import lookup
 from turnstile.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.turnstile.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 20_000
 
-# A group outside the thousand largest holds under 0.1% of the rows; a plain window takes it.
-_MAX_HOT_GROUPS = 1000
 # Slices go to tasks by their hash, which evens out only if there are several for each task.
 _SLICES_PER_TASK = 4
 _UNSLICED = -1
@@ -29,13 +27,6 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
-def _hot_groups(rows: DataFrame, keys: list[str], min_rows: int) -> dict[int, int]:
-    """The hash and the approximate size of each group with at least ``min_rows`` rows."""
-    hashes = rows.select(F.xxhash64(*keys).alias("groups"))
-    largest = frequent_values(hashes, _MAX_HOT_GROUPS).first()["groups"]
-    return {group: size for group, size in largest if size >= min_rows}
-
-
 def into_ranges(rows: DataFrame, columns: list[str], count: int) -> DataFrame:
     """``repartitionByRange`` that stays even when a third of the rows are equal.
 
@@ -73,15 +64,15 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> "OrderedGroups":
-        """Find the hot groups, which takes one pass over the key columns, and slice them."""
-        min_rows = hot_group_rows(rows.sparkSession)
-        sizes = _hot_groups(rows, keys, min_rows)
-        if not sizes:
+        """Count the groups, which takes one pass over the key columns, and slice all hot ones."""
+        min_rows, group = hot_group_rows(rows.sparkSession), F.xxhash64(*keys)
+        sizes = rows.groupBy(group.alias("_group")).agg(F.count("*").alias("_size"))
+        hot_groups = materialize(sizes.where(F.col("_size") >= min_rows))
+        if not (hot_rows := hot_groups.agg(F.sum("_size")).first()[0]):
             return cls(rows, keys, order, sliced=False)
-        is_hot = F.xxhash64(*keys).isin(*sizes)
-        wanted = sum(sizes.values()) // min_rows + 1
-        hot = _cut_into_slices(rows.where(is_hot), [*keys, *order], wanted)
-        others = rows.where(~is_hot).withColumn("_slice", F.lit(_UNSLICED))
+        hot, others = (lookup(rows, hot_groups, group == F.col("_group"), how) for how in ("semi", "anti"))
+        hot = _cut_into_slices(hot, [*keys, *order], hot_rows // min_rows + 1)
+        others = others.withColumn("_slice", F.lit(_UNSLICED))
         return cls(others.unionByName(hot), keys, order, sliced=True)
 
     def rows(self) -> DataFrame:
@@ -123,6 +114,22 @@ class OrderedGroups:
             merge=lambda within, carried: within + F.zeroifnull(carried),
         )
 
+    def with_balance_before(self, name: str, change: Column, opening: Column) -> "OrderedGroups":
+        """Add the balance that the group's earlier rows leave, if none can take it below zero.
+
+        That is the plain running balance, plus the deepest overdraft that it has reached.
+        """
+        plain = opening + F.col("_changed")
+        ordered = self.with_sum_before("_changed", change)._add(
+            "_lowest",
+            plain + change,
+            summary=F.min(plain + change),
+            scan=lambda column, window: F.min(column).over(_before(window)),
+            merge=F.least,
+        )
+        balanced = ordered.frame.withColumn(name, plain - F.least("_lowest", F.lit(0)))
+        return replace(ordered, frame=balanced.drop("_changed", "_lowest"))
+
     def with_total(self, name: str, value: Column) -> "OrderedGroups":
         """Add the sum over the whole group."""
         return self._add(
@@ -149,15 +156,14 @@ class OrderedGroups:
         frame = self.frame.withColumn(name, within)
         if self.sliced:
             across = scan(F.col("_summary"), Window.partitionBy(*self.keys).orderBy("_slice"))
-            carried = (
+            carried = materialize(
                 self.frame.where(F.col("_slice") != _UNSLICED)
                 .groupBy(*parts)
                 .agg(summary.alias("_summary"))
                 .select(F.struct(*parts).alias("_part"), across.alias("_carried"))
             )
-            # One row per slice, of which there are four per shuffle partition, and per hot group.
             frame = (
-                frame.join(F.broadcast(carried), F.struct(*parts) == F.col("_part"), "left")
+                lookup(frame, carried, F.struct(*parts) == F.col("_part"))
                 .withColumn(name, merge(F.col(name), F.col("_carried")))
                 .drop("_part", "_carried")
             )
