@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, run_sql, table
+from tests.support import bag, frame, run_sql, table
 from turnstile.lake.writes import replace
 from turnstile.models import forecast, listing_sale, recommendations, segments, ticket_price
 from turnstile.reports.common import EVENT_FACTS_SQL
@@ -192,3 +192,23 @@ def test_the_forecast_covers_every_day_and_ignores_later_sales(spark, odd_dir):
     assert bag(day[:3] for day in days) == bag(run_sql(odd_dir, expected).fetchall())
     assert all(0 <= day.forecast_orders < math.inf for day in days)
     assert [day[3] for day in blind] == pytest.approx([day[3] for day in days])
+
+
+def test_orders_placed_far_ahead_and_long_ago_shape_the_forecast(spark):
+    starts = ["2024-03-01T20:00:00", "2025-01-29T20:00:00"]
+    events = [{"eventid": n, "catid": 1, "starttime": start} for n, start in enumerate(starts)]
+    # All orders came 200 days ahead, which is where the second performance is on July 13.
+    sales = table(spark, "ticket_sales", *[{"eventid": 0, "saletime": "2023-08-14T12:00:00"}] * 5)
+    days = sorted(forecast.forecast_orders(sales, table(spark, "ticket_events", *events), CUTOFF).collect())
+    assert days[12].forecast_orders > 5 * days[5].forecast_orders > 0
+
+
+def test_a_far_higher_ask_is_less_likely_to_sell(spark, lake):
+    def offers(day, *premiums):
+        schema = "listid bigint, listed_on date, numtickets int, premium double, lead_days int"
+        return frame(spark, schema, *[(n, day, 2, premium, 30) for n, premium in enumerate(premiums)])
+
+    sales = table(spark, "ticket_sales", {"listid": 0, "saletime": "2024-01-02T00:00:00"})
+    listing_sale.train_listing_model(lake, offers("2024-01-01", -0.5, 0.5), sales, CUTOFF)
+    scored = listing_sale.score_listings(lake, offers("2024-08-01", 0.0, 1.0, 2.0, 6.0), CUTOFF)
+    assert [row.listid for row in scored.orderBy(F.desc("probability")).collect()] == [0, 1, 2, 3]

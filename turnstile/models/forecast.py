@@ -3,9 +3,10 @@
 Orders follow the event schedule, which is known in advance, and the day of the week. The model
 learns how orders spread over the days before a performance, and how they spread over the week.
 Together these give each category's *pull* on each day. A category's forecast is its pull times
-the orders that a unit of pull brought it in the months before the cutoff.
+the orders that a unit of pull has brought it, with recent days counting most.
 """
 
+import json
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,54 +19,65 @@ from turnstile.reports.common import event_facts
 from turnstile.scratch import materialize
 from turnstile.sources.extracts import read_extracts
 
-_LEAD_WEEKS = 16
-_CALIBRATION_DAYS = 56
+HALF_LIFE_DAYS = 28
 # Demand that the schedule does not explain, as a number of performances per day.
 _BACKGROUND_PULL = 0.02
 
 
-def _shares(history: DataFrame, bucket: Column, buckets: int) -> list[float]:
-    """The share of orders in each of the buckets 0, 1, ..., smoothed by one order each."""
-    counts = dict(history.groupBy(bucket).agg(F.sum("orders")).collect())
-    smoothed = [counts.get(number, 0) + 1 for number in range(buckets)]
-    return [count / sum(smoothed) for count in smoothed]
+def _orders_by(history: DataFrame, bucket: Column) -> dict[int, int]:
+    """The orders per weekday or per lead week. The calendar bounds their number."""
+    return dict(history.where(bucket >= 0).groupBy(bucket).agg(F.sum("orders")).collect())
 
 
-def _schedule_pull(events: DataFrame, lead_shares: list[float], days: Column) -> DataFrame:
-    """Per category and day, the performances on sale, weighted by how near they are."""
-    lead_week = F.floor(F.datediff("start_day", "day") / 7).cast("int")
-    pull = F.col("performances") * F.lit(lead_shares)[lead_week] / 7
+def _weekday_share(history: DataFrame) -> Column:
+    counts = _orders_by(history, F.weekday("day"))
+    smoothed = [counts.get(weekday, 0) + 1 for weekday in range(7)]
+    return F.lit([count / sum(smoothed) for count in smoothed])[F.weekday("day")]
+
+
+def _schedule_pull(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Per category and day, the performances ahead, weighted by the share of orders at that lead."""
+    counts = _orders_by(history, F.col("lead_week"))
+    total = sum(counts.values())
+    profile = [{"lead_week": week, "share": count / total} for week, count in counts.items()]
+    leads = F.from_json(F.lit(json.dumps(profile)), "array<struct<lead_week int, share double>>")
+    week_end = F.date_sub("start_day", 7 * F.col("lead_week"))
     return (
         events.groupBy("catid", day_of("starttime").alias("start_day"))
         .agg(F.count("*").alias("performances"))
-        .withColumn("day", F.explode(days))
-        .where(lead_week.between(0, _LEAD_WEEKS - 1))
-        .select("catid", "day", pull.alias("pull"))
+        .select("*", F.inline(leads))
+        .select(
+            "catid",
+            F.explode(F.sequence(F.date_sub(week_end, 6), week_end)).alias("day"),
+            (F.col("performances") * F.col("share") / 7).alias("pull"),
+        )
     )
 
 
 def forecast_orders(
-    sales: DataFrame, events: DataFrame, cutoff: date, horizon_days: int = 28
+    sales: DataFrame,
+    events: DataFrame,
+    cutoff: date,
+    horizon_days: int = 28,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
-    """The forecast for the days from ``cutoff`` on, next to the orders that came in so far."""
-    first_day = cutoff - timedelta(_CALIBRATION_DAYS)
+    """The forecast for the days from ``cutoff`` on, next to the orders that came in so far.
+
+    All history is used. In a category's level, a day counts half after ``half_life_days``.
+    """
     last_day = cutoff + timedelta(horizon_days - 1)
     events = event_facts(events, "catid", "starttime")
     lead_week = F.floor(days_between("saletime", "starttime") / 7)
     orders = materialize(
         lookup(sales.where(day_of("saletime") <= last_day), events, "eventid", "inner")
-        .groupBy(
-            "catid",
-            day_of("saletime").alias("day"),
-            F.when(lead_week.between(0, _LEAD_WEEKS - 1), lead_week).alias("lead_week"),
-        )
+        .groupBy("catid", day_of("saletime").alias("day"), lead_week.alias("lead_week"))
         .agg(F.count("*").alias("orders"))
     )
     is_past = F.col("day") < cutoff
     history = orders.where(is_past)
-    weekday_share = F.lit(_shares(history, F.weekday("day"), 7))[F.weekday("day")]
+    weekday_share, pulls = _weekday_share(history), _schedule_pull(events, history)
+    first_day = history.agg(F.min("day")).first()[0] or cutoff
     days = F.sequence(F.lit(first_day), F.lit(last_day))
-    pulls = _schedule_pull(events, _shares(history, F.col("lead_week"), _LEAD_WEEKS), days)
 
     grid = history.select("catid").distinct().withColumn("day", F.explode(days))
     daily = (
@@ -78,7 +90,8 @@ def forecast_orders(
     )
 
     def past_total(name: str) -> Column:
-        return F.sum(F.when(is_past, F.col(name))).over(Window.partitionBy("catid"))
+        weight = F.pow(0.5, F.datediff(F.lit(cutoff), "day") / half_life_days)
+        return F.sum(F.when(is_past, weight * F.col(name))).over(Window.partitionBy("catid"))
 
     return daily.select(
         "catid",

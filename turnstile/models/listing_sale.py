@@ -19,8 +19,9 @@ from turnstile.sources.extracts import read_extracts
 
 LISTING_SALE_MODEL = Table("models", "listing_sale")
 
-# Beyond this distance in log price from the event's level, an ask is taken for a typing error.
-_PLAUSIBLE_PREMIUM = 1.5
+# Beyond this distance in log price from the event's level, more of it matters less and less, so
+# that typing errors cannot dominate the fit.
+_PREMIUM_SCALE = 1.0
 _USUAL_LEAD_DAYS = 30
 _DAYS_TO_SELL = 7
 
@@ -58,7 +59,7 @@ def _features(cutoff: date) -> dict[str, Column]:
     A listing from just before the cutoff may be unsold only because it had no time to sell.
     ``little_time`` absorbs that in training, and is zero for the listings that are scored.
     """
-    premium = F.when(F.abs("premium") < _PLAUSIBLE_PREMIUM, F.col("premium"))
+    premium = F.atan(F.col("premium") / _PREMIUM_SCALE)
     lead_days = F.greatest(F.coalesce("lead_days", F.lit(_USUAL_LEAD_DAYS)), F.lit(0))
     age = F.datediff(F.lit(cutoff), "listed_on")
     return {
