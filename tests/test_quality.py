@@ -1,19 +1,22 @@
 """What the checks store, and how they fail."""
 
 import json
+from datetime import date
 
 import pytest
 
 from tests.support import bag, table
 from turnstile.lake.tables import refined
-from turnstile.quality.declared import RULE_VIOLATIONS, check_declarations
+from turnstile.quality.dates import calendar_faults, shifted_bookings
+from turnstile.quality.declared import DECLARED_RULES, RULE_VIOLATIONS, check_declarations, declared_schema_check
 from turnstile.quality.events import name_variants, schedule_clashes
 from turnstile.quality.keys import audit_foreign_keys
+from turnstile.quality.listings import underivable_totals
 from turnstile.quality.orders import trace_refunds, unfillable_sales
 from turnstile.quality.profile import profile_columns
 from turnstile.quality.sales import REJECTED_SALES, listing_mismatches, refine_valid_sales
 from turnstile.schemas import ENTITIES
-from turnstile.sources.extracts import read_extract
+from turnstile.sources.extracts import extract_path, read_extract
 
 
 def test_offending_rows_are_saved_with_each_rule_they_break(spark, lake):
@@ -27,9 +30,11 @@ def test_offending_rows_are_saved_with_each_rule_they_break(spark, lake):
     assert [json.loads(row.offending_row)["venuestate"] for row in saved] == ["QV ", "QV "]
 
 
-def test_a_missing_declared_column_is_named(spark, lake):
+def test_a_missing_declared_column_is_named(spark, tmp_path):
+    for name in DECLARED_RULES:
+        table(spark, name, {}).drop("venuecity").write.parquet(extract_path(str(tmp_path), name))
     with pytest.raises(ValueError, match="venues lacks declared columns: venuecity"):
-        check_declarations(lake, {"venues": table(spark, "venues").drop("venuecity")})
+        declared_schema_check(spark, str(tmp_path))
 
 
 def test_accepted_and_rejected_sales_together_are_the_source(spark, lake, odd_dir):
@@ -55,7 +60,28 @@ def test_tickets_go_to_the_first_buyers_and_a_refund_frees_some(spark):
     orders = [order(1, 1, 3), order(1, 1, 3), order(2, 2, 2), order(3, 3, -3), order(4, 4, 2)]
     sales = table(spark, "ticket_sales", *orders, order(5, 5, 6))
     short = unfillable_sales(sales, table(spark, "listings", {"listid": 1, "numtickets": 4}))
-    assert dict(short.select("salesid", "tickets_short").collect()) == {2: 1, 5: 6}
+    assert dict(short.select("salesid", "tickets_short").collect()) == {2: 1, 5: 5}
+
+
+def test_tickets_that_were_never_delivered_do_not_count_as_sold(spark):
+    orders = [order(1, 1, 4), order(2, 2, 4, buyerid=2), order(3, 3, -4), order(4, 4, 2, buyerid=3)]
+    offer = table(spark, "listings", {"listid": 1, "numtickets": 4})
+    short = unfillable_sales(table(spark, "ticket_sales", *orders), offer)
+    assert short.select("salesid", "tickets_left", "tickets_short").collect() == [(2, 0, 4)]
+
+
+@pytest.mark.parametrize(
+    ("quantities", "expected"),
+    [
+        ([2, -2, -2], [(2, "covered"), (0, "too_many")]),
+        ([4, 1, -4], [(5, "covered")]),
+        ([1, -3, 2, -2], [(1, "too_many"), (2, "covered")]),
+    ],
+)
+def test_refunds_draw_on_all_tickets_that_the_buyer_still_holds(spark, quantities, expected):
+    orders = [order(number, number, tickets) for number, tickets in enumerate(quantities)]
+    traced = trace_refunds(table(spark, "ticket_sales", *orders * 2)).orderBy("salesid")
+    assert traced.select("tickets_held", "finding").collect() == expected
 
 
 def test_a_refund_needs_an_earlier_purchase_by_the_same_buyer(spark):
@@ -83,6 +109,35 @@ def test_events_clash_only_within_the_gap_and_at_the_same_venue(spark):
     assert bag(clashes.select("eventid", "previous_eventid")) == bag([(2, 1), (4, 2)])
 
 
+def test_each_calendar_fault_is_named_with_the_revenue_it_affects(spark):
+    sound = {"caldate": "2024-03-01", "year": 2024, "month": "MAR"}
+    days = {1: sound, 2: sound, 3: {}, 4: {**sound, "year": 2023, "month": "mar"}}
+    calendar = table(spark, "calendar_days", *({"dateid": n, **days[n]} for n in (1, 2, 2, 3, 4)))
+    sales = [{"dateid": n, "qtysold": 2, "pricepaid": 10} for n in (1, 2, 2, 3, 4, 5, None)]
+    assert sorted(calendar_faults(table(spark, "ticket_sales", *sales), calendar).collect()) == [
+        (2, "repeated", 2, 40),
+        (3, "undated", 1, 20),
+        (4, "wrong_month", 1, 20),
+        (4, "wrong_year", 1, 20),
+        (5, "missing", 1, 20),
+    ]
+
+
+def test_only_a_booking_in_another_month_shifts_revenue(spark):
+    calendar = [{"dateid": 1, "caldate": day} for day in ("2024-02-02", "2024-03-09")]
+    times = ["2024-01-31T23:59:00", "2024-01-03T00:00:00", "2024-02-01T00:00:00", None]
+    sales = [{"dateid": 1, "saletime": time, "qtysold": 1, "pricepaid": 7} for time in times]
+    shifts = shifted_bookings(table(spark, "ticket_sales", *sales), table(spark, "calendar_days", *calendar))
+    assert shifts.collect() == [(date(2024, 1, 1), date(2024, 2, 1), 2, 14, 30)]
+
+
+def test_a_total_is_lost_only_if_price_times_tickets_does_not_give_it(spark):
+    names = ("listid", "numtickets", "priceperticket", "totalprice")
+    rows = [(1, 2, 5, 10), (2, 2, 5, 9), (3, None, 5, 10), (4, 2, 5, None)]
+    lost = underivable_totals(table(spark, "listings", *(dict(zip(names, row)) for row in rows)))
+    assert dict(lost.select("listid", "derived_total").collect()) == {2: 10, 3: None}
+
+
 def test_audits_of_empty_tables_still_list_every_item(spark, lake):
     empty = {name: table(spark, name) for name in ENTITIES.values()}
     assert bag(audit_foreign_keys(empty).drop("table_name", "column_name")) == {(0, 0, 0, 0): 11}

@@ -10,7 +10,7 @@ from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table
 from turnstile.lake.writes import replace
 from turnstile.session import union_all
-from turnstile.sources.extracts import read_extract
+from turnstile.sources.extracts import extract_path
 
 RULE_VIOLATIONS = Table("quarantine", "rule_violations")
 
@@ -93,7 +93,8 @@ def _tally(name: str, rows: DataFrame) -> DataFrame:
 
 def declared_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """``check_declarations`` for a folder of extracts, with the quarantine in a scratch lake."""
-    extracts = {name: read_extract(spark, data_dir, name) for name in DECLARED_RULES}
+    # The files' own schemas are read, because the declared one would fill in a missing column.
+    extracts = {name: spark.read.parquet(extract_path(data_dir, name)) for name in DECLARED_RULES}
     return check_declarations(Lake.scratch(spark), extracts)
 
 

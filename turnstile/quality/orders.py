@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import days_between
-from turnstile.operators.as_of import as_of_join
 from turnstile.operators.joins import forget_partitioning, lookup, rows_matching
 from turnstile.operators.ordered import OrderedGroups
 from turnstile.scratch import materialize
@@ -17,8 +16,8 @@ def unfillable_sales(sales: DataFrame, listings: DataFrame) -> DataFrame:
     """The sales for which their listing had too few tickets left, first come first served.
 
     ``tickets_left`` is what remained before the sale, and ``tickets_short`` what the buyer cannot
-    get. Refunds put tickets back, and copies of a sale count once. Only listings whose purchases
-    exceed their offer are put in time order.
+    get. A sale takes only the tickets that are there, every refund puts its tickets back, and copies
+    of a sale count once. Only listings whose purchases exceed their offer are put in time order.
     """
     timed = sales.select("salesid", *_ORDER, "saletime", "qtysold").dropna(
         subset=["listid", "saletime", "qtysold"]
@@ -32,43 +31,48 @@ def unfillable_sales(sales: DataFrame, listings: DataFrame) -> DataFrame:
         .drop("bought")
     )
     queues = materialize(forget_partitioning(lookup(timed, at_risk, "listid", "inner")).distinct())
-    left = F.greatest(F.col("offered") - F.col("sold_before"), F.lit(0))
+    stock = F.greatest("offered", F.lit(0))
     return (
         OrderedGroups.of(queues, ["listid"], ["saletime", "salesid", "qtysold", "buyerid"])
-        .with_sum_before("sold_before", F.col("qtysold"))
+        .with_balance_before("tickets_left", -F.col("qtysold").cast("long"), opening=stock)
         .rows()
-        .select(*timed.columns, left.alias("tickets_left"))
+        .select(*timed.columns, "tickets_left")
         .withColumn("tickets_short", F.col("qtysold") - F.col("tickets_left"))
         .where(F.col("tickets_short") > 0)
     )
 
 
 def trace_refunds(sales: DataFrame) -> DataFrame:
-    """Each refund with the buyer's last purchase from the same listing up to its time.
+    """Each refund with the ``tickets_held`` by its buyer from the same listing at its time.
 
-    The ``finding`` is ``no_purchase`` if there is none or the refund lacks a buyer, listing or
-    time, ``too_many`` if it returns more tickets than that purchase had, and otherwise ``covered``.
+    Those are the earlier purchases less the earlier refunds; copies of a sale count once. The
+    ``finding`` is ``no_purchase`` if nothing was bought before or the refund lacks a buyer, listing
+    or time, ``too_many`` if it returns more tickets than are held, and otherwise ``covered``. The
+    buyer's latest purchase is named too.
     """
     orders = sales.select("salesid", *_ORDER, "saletime", "qtysold")
-    refunds = materialize(orders.where(F.col("qtysold") < 0))
-    timed_purchases = orders.where((F.col("qtysold") > 0) & F.col("saletime").isNotNull())
-    refunded = rows_matching(timed_purchases, refunds.select(*_ORDER).distinct(), _ORDER)
-    purchases = materialize(refunded).select(
-        *_ORDER,
-        "saletime",
-        F.col("salesid").alias("purchase_salesid"),
-        F.col("qtysold").alias("purchased"),
-        F.col("saletime").alias("purchase_time"),
+    tickets, is_refund = F.col("qtysold"), F.col("qtysold") < 0
+    traceable = F.least(*(F.col(name).isNotNull() for name in (*_ORDER, "saletime")))
+    refunds = materialize(orders.where(is_refund).distinct())
+    concerned = rows_matching(orders.where(traceable & (tickets != 0)), refunds[_ORDER].distinct(), _ORDER)
+    histories = materialize(concerned.distinct().withColumn("is_refund", is_refund))
+    traced = (
+        OrderedGroups.of(histories, _ORDER, ["saletime", "is_refund", "salesid", "qtysold"])
+        .with_balance_before("tickets_held", tickets, opening=F.lit(0))
+        .with_previous("purchase", F.when(~is_refund, F.struct("salesid", "saletime")))
+        .rows()
+        .where(is_refund)
     )
     finding = (
-        F.when(F.col("latest").isNull(), "no_purchase")
-        .when(F.col("latest.purchased") + F.col("qtysold") < 0, "too_many")
+        F.when(F.col("purchase").isNull(), "no_purchase")
+        .when(F.col("tickets_held") + tickets < 0, "too_many")
         .otherwise("covered")
     )
-    return as_of_join(refunds, purchases, _ORDER, "saletime", inclusive=True).select(
-        *refunds.columns,
-        "latest.purchase_salesid",
-        days_between("latest.purchase_time", "saletime").alias("days_after_purchase"),
+    return traced.unionByName(refunds.where(~traceable), allowMissingColumns=True).select(
+        *orders.columns,
+        F.zeroifnull("tickets_held").alias("tickets_held"),
+        F.col("purchase.salesid").alias("purchase_salesid"),
+        days_between("purchase.saletime", "saletime").alias("days_after_purchase"),
         finding.alias("finding"),
     )
 
@@ -83,26 +87,46 @@ def refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_refunds(read_extract(spark, data_dir, "ticket_sales"))
 
 
+# Both statements replay the earlier orders one by one, rather than using running sums.
 UNFILLABLE_SALES_SQL = """
-SELECT * EXCLUDE (offered),
-       greatest(offered - (sum(qtysold) OVER queue - qtysold), 0)::BIGINT AS tickets_left,
-       qtysold - tickets_left AS tickets_short
-FROM (SELECT DISTINCT salesid, listid, buyerid, saletime, qtysold FROM ticket_sales)
-JOIN (SELECT listid, max(numtickets) AS offered FROM listings GROUP BY listid) USING (listid)
-WHERE saletime IS NOT NULL AND offered IS NOT NULL
-WINDOW queue AS (PARTITION BY listid ORDER BY saletime, salesid, qtysold, buyerid NULLS FIRST)
-QUALIFY tickets_short > 0
+WITH queued AS (
+    SELECT *, list(qtysold::BIGINT) OVER (
+        PARTITION BY listid ORDER BY saletime, salesid, qtysold, buyerid NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+    FROM (SELECT DISTINCT salesid, listid, buyerid, saletime, qtysold FROM ticket_sales)
+    JOIN (SELECT listid, max(numtickets) AS offered FROM listings GROUP BY listid) USING (listid)
+    WHERE saletime IS NOT NULL AND qtysold IS NOT NULL AND offered IS NOT NULL
+), stocked AS (
+    SELECT * EXCLUDE (offered, earlier),
+           list_reduce(list_prepend(greatest(offered, 0)::BIGINT, earlier),
+                       lambda stock, sold: greatest(stock - sold, 0)) AS tickets_left
+    FROM queued
+)
+SELECT *, qtysold - tickets_left AS tickets_short FROM stocked WHERE qtysold > tickets_left
 """
 
 TRACED_REFUNDS_SQL = """
-SELECT r.salesid, r.listid, r.buyerid, r.saletime, r.qtysold, p.salesid AS purchase_salesid,
+WITH orders AS (SELECT DISTINCT salesid, listid, buyerid, saletime, qtysold FROM ticket_sales),
+refunds AS (
+    SELECT *, (
+        SELECT list(qtysold::BIGINT ORDER BY saletime, qtysold < 0, salesid, qtysold) FROM orders
+        WHERE listid = r.listid AND buyerid = r.buyerid AND qtysold <> 0 AND saletime <= r.saletime
+          AND (saletime, qtysold < 0, salesid, qtysold) < (r.saletime, true, r.salesid, r.qtysold)
+    ) AS earlier
+    FROM orders AS r WHERE qtysold < 0
+), balanced AS (
+    SELECT * EXCLUDE (earlier),
+           list_reduce(list_prepend(0::BIGINT, earlier),
+                       lambda held, bought: greatest(held + bought, 0)) AS tickets_held
+    FROM refunds
+)
+SELECT r.*, p.salesid AS purchase_salesid,
        (r.saletime::DATE - p.saletime::DATE)::INT AS days_after_purchase,
        CASE WHEN p.salesid IS NULL THEN 'no_purchase'
-            WHEN -r.qtysold::INT > p.qtysold THEN 'too_many' ELSE 'covered' END AS finding
-FROM ticket_sales AS r LEFT JOIN LATERAL (
-    SELECT * FROM ticket_sales
+            WHEN tickets_held + r.qtysold < 0 THEN 'too_many' ELSE 'covered' END AS finding
+FROM balanced AS r LEFT JOIN LATERAL (
+    SELECT * FROM orders
     WHERE listid = r.listid AND buyerid = r.buyerid AND saletime <= r.saletime AND qtysold > 0
-    ORDER BY saletime DESC, salesid DESC, qtysold DESC LIMIT 1
+    ORDER BY saletime DESC, salesid DESC LIMIT 1
 ) AS p ON true
-WHERE r.qtysold < 0
 """

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.money import sale_amount
 from turnstile.lake.catalog import Lake
-from turnstile.lake.tables import Table, refined
+from turnstile.lake.tables import Table
 from turnstile.lake.writes import write
 from turnstile.operators.joins import lookup
-from turnstile.session import concurrently
+from turnstile.plans.loads import write_silver
+from turnstile.session import side_by_side
 from turnstile.sources.extracts import read_extract, read_extracts
 
 REJECTED_SALES = Table("quarantine", "sales")
@@ -34,11 +35,12 @@ def rejection_reason() -> Column:
 def refine_valid_sales(lake: Lake, sales: DataFrame, mode: str = "append") -> None:
     """Write valid sales to ``refined_sales``, and all others with their reason to quarantine."""
     judged = sales.withColumn("reason", rejection_reason())
-    loads = [
-        (refined("sales"), judged.where(F.col("reason").isNull()).drop("reason")),
-        (REJECTED_SALES, judged.where(F.col("reason").isNotNull())),
-    ]
-    concurrently(lake.spark, lambda load: write(lake, *load, mode), loads)
+    is_valid = F.col("reason").isNull()
+    side_by_side(
+        lake.spark,
+        lambda: write_silver(lake, "sales", judged.where(is_valid).drop("reason"), mode),
+        lambda: write(lake, REJECTED_SALES, judged.where(~is_valid), mode),
+    )
 
 
 def listing_mismatches(sales: DataFrame, listings: DataFrame) -> DataFrame:
