@@ -10,17 +10,18 @@ from itertools import product
 
 import duckdb
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.odd_tables import SOUND_LINE
 from tests.support import at, bag, frame
 from turnstile import files
-from turnstile.lake.catalog import LakeError
+from turnstile.lake.catalog import Lake, LakeError
 from turnstile.lake.tables import SALES_BY_CATEGORY, raw
 from turnstile.maintenance.incremental import update_lake
 from turnstile.plans.full_run import run_lake
 from turnstile.plans.loads import load_bronze
+from turnstile.plans.sql import query
 from turnstile.session import settings
 from turnstile.sources.database import DatabaseSource, split_predicates
 from turnstile.sources.extracts import FileSource
@@ -97,8 +98,7 @@ def test_database_tables_are_registered_without_their_password(spark, lake, shop
 
     described = spark.sql(f"DESCRIBE EXTENDED {lake.sql_name('source_sales')}").collect()
     assert "made-up-secret" not in f"{described} {source}"
-    with pytest.raises(SparkRuntimeException, match="read it with read_source"):
-        lake.read("source_sales").count()
+    assert lake.read("source_sales").dtypes == lake.read(raw("sales")).dtypes
 
     shop("ALTER TABLE shop.sales ADD COLUMN note VARCHAR(10)")
     shop("DROP TABLE shop.venue")
@@ -106,6 +106,17 @@ def test_database_tables_are_registered_without_their_password(spark, lake, shop
     assert statuses(lake) == {"source_sales": "updated", "source_venue": "deprecated"}
 
 
+def test_a_later_session_queries_a_registered_table_live(spark, lake, shop):
+    register(lake, DatabaseSource.from_settings(spark, "shop"))
+    later = spark.newSession()
+    described = {key: value for key, value in spark.conf.getAll.items() if ".source.shop." in key}
+    with settings(later, described):
+        reopened = Lake.open(later, lake.root, lake.database)
+        shop("DELETE FROM shop.sales WHERE pricepaid > 0")
+        prices = query(reopened, "SELECT pricepaid FROM source_sales WHERE salesid = 7")
+        assert prices.collect() == [(Decimal("-5.50"),)] * 2
+
+
 def test_a_lake_is_built_and_updated_from_two_databases_with_their_own_types(spark, lake):
     sale_columns = (
         "salesid INT, listid INT, sellerid INT, buyerid INT, eventid INT, dateid SMALLINT, "
@@ -163,6 +174,40 @@ def test_settings_from_the_environment(spark, monkeypatch, kind, encrypt, expect
     assert source.sql_name("sales") == table_name
 
 
+@pytest.mark.parametrize(
+    ("kind", "verified", "own_schema", "extract", "probe"),
+    [
+        (
+            "mysql",
+            {"sslMode": "VERIFY_IDENTITY"},
+            "DATABASE()",
+            "SELECT `id`, CAST(`at` AS CHAR) `at` FROM `sales`",
+            "SELECT id FROM `sales` WHERE id IS NOT NULL ORDER BY RAND() LIMIT 1600",
+        ),
+        (
+            "postgresql",
+            {"sslmode": "verify-full"},
+            "current_schema()",
+            """SELECT "id", to_char("at", 'YYYY-MM-DD HH24:MI:SS.US') "at" FROM "sales\"""",
+            'SELECT id FROM "sales" WHERE id IS NOT NULL '
+            "ORDER BY RANDOM() FETCH FIRST 1600 ROWS ONLY",
+        ),
+    ],
+)
+def test_what_is_sent_to_a_server(spark, monkeypatch, kind, verified, own_schema, extract, probe):
+    monkeypatch.setenv("TURNSTILE_MAIN_URL", f"jdbc:{kind}://db.example/x")
+    monkeypatch.setenv("TURNSTILE_MAIN_VERIFY", "true")
+    source = DatabaseSource.from_settings(spark, "main")
+    assert source.connection_properties().items() >= verified.items()
+    assert source.listing_statement() == (
+        "SELECT table_name FROM information_schema.tables "
+        f"WHERE table_type = 'BASE TABLE' AND table_schema = {own_schema}"
+    )
+    columns = StructType.fromDDL("id bigint, at timestamp_ntz").fields
+    assert source.extract_statement("sales", columns) == extract
+    assert source.probe_statement("sales", "id") == probe
+
+
 def test_a_source_without_an_address_is_refused(spark):
     with pytest.raises(ValueError, match="needs a JDBC url"):
         DatabaseSource.from_settings(spark, "nowhere")

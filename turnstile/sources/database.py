@@ -8,14 +8,17 @@ up as ``spark.turnstile.source.<name>.<setting>`` and then as the environment va
     user         the account
     password     its password
     encrypt      ``true`` (default) or ``false``
+    verify       ``true`` to check the server's certificate and host name; ``false`` by default
     schema       where the tables are; the connection's own schema by default
     connections  how many connections may read one table at once; 8 by default
 """
 
 import os
+import zlib
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +30,21 @@ from turnstile.lake import ddl
 _FETCH_ROWS = 10_000
 _PROBES_PER_CONNECTION = 200
 
+# The properties of a catalog entry that name its source, and the Spark catalog that leads there.
+SOURCE_PROPERTY, CATALOG_PROPERTY = "turnstile.source", "turnstile.catalog"
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
 
 @dataclass(frozen=True)
 class Dialect:
     """How one kind of database spells the few things that an extract asks of it."""
 
     quote: str
-    random: str
+    random_rows: str
     own_schema: str
     list_tables: str
     time_as_text: str
+    verified: Mapping[str, str]
     encrypted: Mapping[str, str]
     unencrypted: Mapping[str, str]
 
@@ -49,26 +57,28 @@ _STANDARD_TABLE_LIST = (
 DIALECTS = {
     "mysql": Dialect(
         quote="`",
-        random="RAND()",
+        random_rows="ORDER BY RAND() LIMIT {}",
         own_schema="DATABASE()",
         list_tables=_STANDARD_TABLE_LIST,
         time_as_text="CAST({0} AS CHAR)",
         # Without a cursor, the MySQL client reads a whole result into memory.
+        verified={"sslMode": "VERIFY_IDENTITY", "useCursorFetch": "true"},
         encrypted={"sslMode": "REQUIRED", "useCursorFetch": "true"},
         unencrypted={"sslMode": "DISABLED", "useCursorFetch": "true"},
     ),
     "postgresql": Dialect(
         quote='"',
-        random="RANDOM()",
+        random_rows="ORDER BY RANDOM() FETCH FIRST {} ROWS ONLY",
         own_schema="current_schema()",
         list_tables=_STANDARD_TABLE_LIST,
         time_as_text="to_char({0}, 'YYYY-MM-DD HH24:MI:SS.US')",
+        verified={"sslmode": "verify-full"},
         encrypted={"sslmode": "require"},
         unencrypted={"sslmode": "disable"},
     ),
     "derby": Dialect(
         quote='"',
-        random="RANDOM()",
+        random_rows="ORDER BY RANDOM() FETCH FIRST {} ROWS ONLY",
         own_schema="CURRENT SCHEMA",
         list_tables=(
             "SELECT tablename FROM sys.systables JOIN sys.sysschemas USING (schemaid) "
@@ -78,6 +88,7 @@ DIALECTS = {
             "CAST(DATE({0}) AS CHAR(10)) || ' ' || CAST(TIME({0}) AS CHAR(8)) "
             "|| SUBSTR(CAST({0} AS VARCHAR(29)), 20)"
         ),
+        verified={},
         encrypted={},
         unencrypted={},
     ),
@@ -94,6 +105,7 @@ class DatabaseSource:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     encrypt: bool = True
+    verify: bool = False
     schema_name: str | None = None
     connections: int = 8
 
@@ -102,15 +114,13 @@ class DatabaseSource:
             raise ValueError(f"source {self.name} needs a JDBC url for one of {list(DIALECTS)}")
         if self.connections < 1:
             raise ValueError(f"source {self.name} needs at least one connection")
+        if self.verify and not self.encrypt:
+            raise ValueError(f"source {self.name} cannot verify its server without encryption")
 
     @classmethod
     def from_settings(cls, spark: SparkSession, name: str) -> "DatabaseSource":
         """The database that the settings describe under ``name``."""
-
-        def setting(key: str, default: str | None = None) -> str | None:
-            configured = spark.conf.get(f"spark.turnstile.source.{name}.{key}", None)
-            return configured or os.environ.get(f"TURNSTILE_{name}_{key}".upper(), default)
-
+        setting = partial(_setting, spark, name)
         return cls(
             spark,
             name,
@@ -118,6 +128,7 @@ class DatabaseSource:
             user=setting("user"),
             password=setting("password"),
             encrypt=setting("encrypt", "true").lower() != "false",
+            verify=setting("verify", "false").lower() != "false",
             schema_name=setting("schema"),
             connections=int(setting("connections", str(cls.connections))),
         )
@@ -130,9 +141,10 @@ class DatabaseSource:
     def connection_properties(self) -> dict[str, str]:
         """Everything but the url that Spark's JDBC reader is given."""
         account = {"user": self.user, "password": self.password}
+        secured = self.dialect.verified if self.verify else self.dialect.encrypted
         return {
             **{key: value for key, value in account.items() if value is not None},
-            **(self.dialect.encrypted if self.encrypt else self.dialect.unencrypted),
+            **(secured if self.encrypt else self.dialect.unencrypted),
             "fetchsize": str(_FETCH_ROWS),
             "preferTimestampNTZ": "true",
         }
@@ -143,10 +155,7 @@ class DatabaseSource:
 
     def tables(self) -> dict[str, str]:
         """Each table's name in lower case, and as the database spells it."""
-        schema = self.dialect.own_schema
-        if self.schema_name:
-            schema = "'" + self.schema_name.replace("'", "''") + "'"
-        listed = self._query(self.dialect.list_tables.format(schema)).collect()
+        listed = self._query(self.listing_statement()).collect()
         return {name.lower(): name for (name,) in listed}
 
     def schema(self, origin: str) -> StructType:
@@ -161,15 +170,10 @@ class DatabaseSource:
         transaction, so extract from a replica or snapshot that is not being written to.
         """
         columns = self._columns(table)
-        selected = []
-        for column in columns:
-            name = self._quoted(column.name)
-            as_text = isinstance(column.dataType, TimestampNTZType)
-            selected.append(f"{self.dialect.time_as_text.format(name)} {name}" if as_text else name)
         ids = [self._quoted(c.name) for c in columns if isinstance(c.dataType, IntegralType)]
         probes = self._probe(table, ids[0]) if ids and self.connections > 1 else []
         predicates = split_predicates(ids, probes, self.connections)
-        rows = self._query(f"SELECT {', '.join(selected)} FROM {self.sql_name(table)}", predicates)
+        rows = self._query(self.extract_statement(table, columns), predicates)
         return rows.select(
             *[
                 F.col(ddl.identifier(name)).cast(wanted.dataType).alias(wanted.name)
@@ -177,17 +181,57 @@ class DatabaseSource:
             ]
         )
 
-    def _probe(self, table: str, key: str) -> list[int]:
-        """A few hundred random ids per connection, from which to plan parts of equal size.
+    def listing_statement(self) -> str:
+        """The SQL that lists the tables of the source's schema."""
+        schema = self.dialect.own_schema
+        if self.schema_name:
+            schema = "'" + self.schema_name.replace("'", "''") + "'"
+        return self.dialect.list_tables.format(schema)
 
-        Equal steps between the least and greatest id would leave nearly all rows to one
-        connection as soon as a single id is extreme.
+    def extract_statement(self, table: str, columns: list[StructField]) -> str:
+        """The SQL that selects all rows of a table, with zone-less times as text."""
+        selected = []
+        for column in columns:
+            name = self._quoted(column.name)
+            as_text = isinstance(column.dataType, TimestampNTZType)
+            selected.append(f"{self.dialect.time_as_text.format(name)} {name}" if as_text else name)
+        return f"SELECT {', '.join(selected)} FROM {self.sql_name(table)}"
+
+    def probe_statement(self, table: str, key: str) -> str:
+        """The SQL that draws a few hundred random ids per connection, in one pass over the ids.
+
+        Parts of equal size are planned from these. Equal steps between the least and greatest id
+        would leave nearly all rows to one connection as soon as a single id is extreme.
         """
-        source = f"FROM {self.sql_name(table)} WHERE {key} IS NOT NULL"
-        size = self._query(f"SELECT COUNT(*) AS row_total {source}").collect()[0][0]
-        chance = min(1.0, _PROBES_PER_CONNECTION * self.connections / max(size, 1))
-        probes = self._query(f"SELECT {key} {source} AND {self.dialect.random} < {chance:.15f}")
-        return [value for (value,) in probes.collect()]
+        sample = self.dialect.random_rows.format(_PROBES_PER_CONNECTION * self.connections)
+        return f"SELECT {key} FROM {self.sql_name(table)} WHERE {key} IS NOT NULL {sample}"
+
+    @property
+    def catalog(self) -> str:
+        """A name for the database among Spark's catalogs, of which a session never changes one."""
+        return f"turnstile_{zlib.crc32(f'{self.name} {self.url}'.encode()):08x}"
+
+    def connect(self, catalog: str) -> None:
+        """Make the database a catalog of this session. The password stays in the session."""
+        # The database might group text by other rules than Spark.
+        options = {"url": self.url, "pushDownAggregate": "false", **self.connection_properties()}
+        self.spark.conf.set(f"spark.sql.catalog.{catalog}", _JDBC_CATALOG)
+        for option, value in options.items():
+            self.spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", value)
+
+    def view_query(self, table: str) -> str:
+        """The Spark SQL that reads a table live over one connection, with the columns of ``read``."""
+        columns = [
+            f"CAST({ddl.identifier(column.name)} AS {wanted.dataType.simpleString()}) "
+            f"AS {ddl.identifier(wanted.name)}"
+            for column in self._columns(table)
+            for wanted in [_lake_field(column)]
+        ]
+        path = (ddl.identifier(part) for part in (self.catalog, self.schema_name, table) if part)
+        return f"SELECT {', '.join(columns)} FROM {'.'.join(path)}"
+
+    def _probe(self, table: str, key: str) -> list[int]:
+        return [value for (value,) in self._query(self.probe_statement(table, key)).collect()]
 
     def _columns(self, table: str) -> list[StructField]:
         return self._query(f"SELECT * FROM {self.sql_name(table)}").schema.fields
@@ -202,6 +246,18 @@ class DatabaseSource:
         return quote + name.replace(quote, quote * 2) + quote
 
 
+def connect_view(spark: SparkSession, properties: Mapping[str, str]) -> None:
+    """Let a session read a registered database table, if it has the settings of its source."""
+    if CATALOG_PROPERTY in properties and _setting(spark, properties[SOURCE_PROPERTY], "url"):
+        source = DatabaseSource.from_settings(spark, properties[SOURCE_PROPERTY])
+        source.connect(properties[CATALOG_PROPERTY])
+
+
+def _setting(spark: SparkSession, name: str, key: str, default: str | None = None) -> str | None:
+    configured = spark.conf.get(f"spark.turnstile.source.{name}.{key}", None)
+    return configured or os.environ.get(f"TURNSTILE_{name}_{key}".upper(), default)
+
+
 def split_predicates(id_columns: list[str], probes: list[int], parts: int) -> list[str]:
     """SQL conditions of which every row meets exactly one, whatever its ids, null included.
 

@@ -1,4 +1,4 @@
-"""Registering source tables in a lake's catalog, so that loads can read them by name.
+"""Registering source tables in a lake's catalog, so that loads and queries can read them by name.
 
 Registration copies no rows. Run it again whenever a source may have changed: it adds new tables,
 updates changed ones, and marks vanished ones as deprecated instead of deleting them, so that
@@ -6,6 +6,7 @@ their last known schema stays on record.
 """
 
 from fnmatch import fnmatchcase
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,15 +16,14 @@ from turnstile.lake.catalog import Lake, LakeError
 from turnstile.lake.inventory import with_row_counts
 from turnstile.schemas import ENTITIES
 from turnstile.session import concurrently, literal_rows
-from turnstile.sources.database import DatabaseSource
-from turnstile.sources.extracts import FileSource, extract_path
+from turnstile.sources.database import CATALOG_PROPERTY, SOURCE_PROPERTY, DatabaseSource
+from turnstile.sources.extracts import FileSource
 
 Source = FileSource | DatabaseSource
 
 SOURCE_PREFIX = "source_"
 NEW, UPDATED, UNCHANGED, DEPRECATED = "new", "updated", "unchanged", "deprecated"
 
-_SOURCE = "turnstile.source"
 _ORIGIN = "turnstile.origin"
 _STATUS = "turnstile.status"
 _NEW_COLUMNS = "turnstile.new_columns"
@@ -59,7 +59,7 @@ def register(lake: Lake, source: Source, pattern: str = "*") -> list[str]:
     entries = lake.table_names(f"{SOURCE_PREFIX}*")
     for entry in entries:
         vanished = entry not in origins and covered(entry.removeprefix(SOURCE_PREFIX))
-        if vanished and lake.describe(entry).properties.get(_SOURCE) == source.name:
+        if vanished and lake.describe(entry).properties.get(SOURCE_PROPERTY) == source.name:
             _mark(lake, entry, DEPRECATED)
     return entries
 
@@ -72,7 +72,7 @@ def read_source(lake: Lake, entry: str) -> DataFrame:
     if described.location:
         lake.refresh(entry)
         return lake.read(entry)
-    database = DatabaseSource.from_settings(lake.spark, described.properties[_SOURCE])
+    database = DatabaseSource.from_settings(lake.spark, described.properties[SOURCE_PROPERTY])
     return database.read(described.properties[_ORIGIN])
 
 
@@ -99,7 +99,7 @@ def source_columns(lake: Lake) -> DataFrame:
                 "table_status": properties.get(_STATUS),
                 "is_new_column": name in properties.get(_NEW_COLUMNS, "").split(","),
             }
-            for ordinal, (name, kind) in enumerate(lake.read(entry).dtypes, start=1)
+            for ordinal, (name, kind) in enumerate(_registered_types(lake, entry), start=1)
         ]
     return literal_rows(lake.spark, columns, _DESCRIPTION)
 
@@ -110,6 +110,12 @@ def describe_sources(lake: Lake) -> DataFrame:
     return with_row_counts(source_columns(lake), {name: read_source(lake, name) for name in live})
 
 
+def _registered_types(lake: Lake, entry: str) -> list[tuple[str, str]]:
+    """The columns on record, which the source may no longer have."""
+    described = lake.spark.sql(f"DESCRIBE {lake.sql_name(entry)}").collect()
+    return [row[:2] for row in takewhile(lambda row: not row.col_name.startswith("# "), described)]
+
+
 def _is_live(lake: Lake, entry: str) -> bool:
     return lake.describe(entry).properties.get(_STATUS) != DEPRECATED
 
@@ -120,22 +126,25 @@ def _update(lake: Lake, source: Source, entry: str, origin: str) -> None:
     if lake.exists(entry):
         known = lake.describe(entry)
         if known.properties.get(_STATUS) != DEPRECATED:
-            if known.properties.get(_SOURCE) != source.name:
+            if known.properties.get(SOURCE_PROPERTY) != source.name:
                 raise LakeError(f"{entry} exists and does not belong to source {source.name}")
-            same_schema = lake.read(entry).schema.simpleString() == schema.simpleString()
+            types = [(field.name, field.dataType.simpleString()) for field in schema]
+            same_schema = _registered_types(lake, entry) == types
             if same_schema and origin in (known.location, known.properties[_ORIGIN]):
                 _mark(lake, entry, UNCHANGED)
                 return
         status, known_columns = UPDATED, known.columns
         lake.spark.sql(f"DROP {_kind(lake, entry)} {lake.sql_name(entry)}")
     properties = {
-        _SOURCE: source.name,
+        SOURCE_PROPERTY: source.name,
         _ORIGIN: origin,
         _STATUS: status,
         _NEW_COLUMNS: ",".join(name for name in schema.names if name not in known_columns),
     }
-    declare = _declare_files if isinstance(source, FileSource) else _declare_database_table
-    declare(lake, entry, schema, properties)
+    if isinstance(source, FileSource):
+        _declare_files(lake, entry, schema, properties)
+    else:
+        _declare_database_table(lake, entry, source, properties)
 
 
 def _declare_files(lake: Lake, entry: str, schema: StructType, properties: dict) -> None:
@@ -147,17 +156,12 @@ def _declare_files(lake: Lake, entry: str, schema: StructType, properties: dict)
     )
 
 
-def _declare_database_table(lake: Lake, entry: str, schema: StructType, properties: dict) -> None:
-    """A JDBC table would store its password in the catalog, so a view stands in for it."""
-    columns = ", ".join(
-        f"CAST(NULL AS {field.dataType.simpleString()}) AS {ddl.identifier(field.name)}"
-        for field in schema
-    )
-    advice = ddl.literal(f"{entry} is in a database; read it with read_source")
-    lake.spark.sql(
-        f"CREATE VIEW {lake.sql_name(entry)} TBLPROPERTIES {ddl.properties(properties)} "
-        f"AS SELECT {columns} WHERE raise_error({advice}) IS NULL"
-    )
+def _declare_database_table(lake: Lake, entry: str, source: DatabaseSource, properties: dict) -> None:
+    """A JDBC table would store its password. This view gets it from each session's settings."""
+    source.connect(source.catalog)
+    stored = ddl.properties({**properties, CATALOG_PROPERTY: source.catalog})
+    query = source.view_query(properties[_ORIGIN])
+    lake.spark.sql(f"CREATE VIEW {lake.sql_name(entry)} TBLPROPERTIES {stored} AS {query}")
 
 
 def _mark(lake: Lake, entry: str, status: str) -> None:
@@ -177,18 +181,7 @@ def source_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_sources(lake).drop("table_status", "is_new_column")
 
 
-def source_reregister_after_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register a source before and after one table changes, one vanishes and one appears."""
-    lake = Lake.scratch(spark)
-    before = {"event": "ticket_events", "venue": "venues", "listing": "listings"}
-    after = {"event": "event_extract", "category": "categories", "listing": "listings"}
-    for tables in (before, after):
-        paths = {name: extract_path(data_dir, extract) for name, extract in tables.items()}
-        register(lake, FileSource(spark, paths))
-    return describe_sources(lake).drop("data_type")
-
-
-_ROW_COUNTS_SQL = " UNION ALL ".join(
+ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
     for name in (*ENTITIES.values(), "event_extract")
 )
@@ -198,17 +191,6 @@ SELECT 'source_' || table_name AS table_name, ordinal_position::INT AS ordinal,
        CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
             WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
        row_count
-FROM information_schema.columns JOIN ({_ROW_COUNTS_SQL}) USING (table_name)
+FROM information_schema.columns JOIN ({ROW_COUNTS_SQL}) USING (table_name)
 WHERE table_name <> 'event_extract'
 """
-
-DRIFTED_SOURCE_COLUMNS_SQL = f"""
-WITH entries(table_name, entry, table_status) AS (VALUES
-    ('event_extract', 'source_event', 'updated'), ('venues', 'source_venue', 'deprecated'),
-    ('categories', 'source_category', 'new'), ('listings', 'source_listing', 'unchanged'))
-SELECT entry AS table_name, ordinal_position::INT AS ordinal, column_name, table_status,
-       table_status = 'new' OR column_name IN ('eventstatus', 'eventnotes') AS is_new_column,
-       CASE WHEN table_status <> 'deprecated' THEN row_count END AS row_count
-FROM entries JOIN information_schema.columns USING (table_name)
-JOIN ({_ROW_COUNTS_SQL}) USING (table_name)
-"""
