@@ -201,11 +201,12 @@ def test_files_of_earlier_processes_are_listed_but_never_deleted(spark, lake, mo
 
     replace(lake, FLAT, things(spark, (2, "b")))
     assert stale_folders(lake) == [first_version]
-    lake.reset()
+    state = lake.state_folder()
+    assert lake.reset() == [first_version, state]
     append(lake, FLAT, things(spark, (3, "c")))
 
     assert bag(lake.read(FLAT)) == bag([(3, "c")])
-    assert stale_folders(lake) == [first_version]
+    assert stale_folders(lake) == [first_version, state]
 
 
 def test_only_own_folders_can_be_removed(spark, tmp_path):
@@ -243,13 +244,14 @@ def test_tables_are_listed_by_pattern_with_their_layout(spark, lake):
 def test_storage_is_measured_as_the_file_system_sees_it(spark, lake):
     avro, empty = Table("bronze", "things", BUNDLED_AVRO), Table("silver", "nothing")
     rows = things(spark, (1, "a"), (1, "a"), (2, None), (3, "b/c"))
-    expected = [(empty.name, 0, 0, 0, None, 0)]
-    replace(lake, empty, things(spark))
-    for stored in (avro, FLAT, PARTED):
-        append(lake, stored, rows)
-        append(lake, stored, rows)
+    without_files = Table("gold", "nothing", partition_by=("kind",))
+    expected = [(without_files.name, 0, 0, 0, None, 0)]
+    replace(lake, without_files, things(spark))
+    for stored, count in ((avro, 8), (FLAT, 8), (PARTED, 8), (empty, 0)):
+        append(lake, stored, rows.limit(count))
+        append(lake, stored, rows.limit(count))
         sizes = [file.stat().st_size for file in local(lake.folder(stored)).rglob("part-*")]
-        expected.append((stored.name, len(sizes), len(sizes), sum(sizes), max(sizes), 8))
+        expected.append((stored.name, len(sizes), len(sizes), sum(sizes), max(sizes), count))
     assert bag(measure_storage(lake)) == bag(expected)
 
 

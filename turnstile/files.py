@@ -104,9 +104,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_latest_text(spark: SparkSession, folder: str) -> str | None:
+    """The content of the last of a folder's files that have a ``unique_name``, if there is one."""
+    names = list_names(spark, folder)
+    return read_text(spark, f"{folder}/{names[-1]}") if names else None
+
+
 def unique_name() -> str:
     """A name that nothing else has, and that sorts by the time it was made."""
-    return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
+    now = datetime.now(timezone.utc)
+    return f"{now:%Y%m%d_%H%M%S}_{now.microsecond:05x}{uuid.uuid4().hex[:7]}"
 
 
 def is_unique_name(name: str) -> bool:

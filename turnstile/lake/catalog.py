@@ -16,12 +16,16 @@ from turnstile.lake import ddl
 from turnstile.lake.formats import from_stored
 from turnstile.lake.tables import LAYER_PREFIXES, Table
 from turnstile.scratch import at_scope_end, scratch_folder
+from turnstile.session import concurrently
+from turnstile.sources.database import connect_view
 
 DEFAULT_DATABASE = "ticket_lake"
 DESCRIPTION = "Ticket marketplace lake: sources, bronze, silver and gold"
 
 # Next to the layers, this holds the database's own folder and the streams' checkpoints.
 STATE_FOLDER = "state"
+# A state folder with this file belongs to tables that were dropped on purpose.
+_RESET_MARK = "_reset"
 
 # Entries that exist only while a table is being written: its next contents, and its last.
 DRAFT_PREFIX = "draft_"
@@ -70,6 +74,7 @@ class Lake:
             raise LakeError(f"database {database} exists and is not the lake at {lake.root}")
         else:
             lake._undo_stopped_swaps()
+            lake._connect_views()
         return lake
 
     @classmethod
@@ -79,16 +84,44 @@ class Lake:
         at_scope_end(lake._drop_database)
         return lake
 
-    def reset(self) -> None:
+    def reset(self) -> list[str]:
         """Drop the database, delete the data that this process stored, and start afresh.
 
-        What earlier processes stored is never read again; ``stale_folders`` lists it.
+        Returns the folders in which earlier processes have stored data. They are never read again,
+        but the reset is complete only once whoever operates the storage has deleted them.
         """
         self._drop_database()
         for top in (*LAYER_PREFIXES, STATE_FOLDER):
             for folder in files.made_folders(f"{self.root}/{top}"):
                 files.remove_made(self.spark, folder)
+        for state in self.states_since_reset():
+            files.write_text(self.spark, f"{state}/{_RESET_MARK}", "")
+        remaining = [folder for folder in self.versions() if files.holds_data(self.spark, folder)]
         self._create_database()
+        return remaining
+
+    def versions(self) -> list[str]:
+        """All version folders of tables and of the lake's state, whether in use or not."""
+        parents = [
+            f"{self.root}/{layer}/{subject}"
+            for layer in LAYER_PREFIXES
+            for subject in files.list_names(self.spark, f"{self.root}/{layer}")
+        ]
+        return [folder for parent in (*parents, self._states) for folder in self._versions_in(parent)]
+
+    def states_since_reset(self) -> list[str]:
+        """The state folders that no reset has ended, oldest first. Several mean a lost catalog."""
+        states = self._versions_in(self._states)
+        return [state for state in states if not files.exists(self.spark, f"{state}/{_RESET_MARK}")]
+
+    def return_to(self, state: str) -> None:
+        """Declare the database anew, without entries, on an earlier state folder."""
+        self._drop_database()
+        self._create_database(state)
+
+    def _versions_in(self, parent: str) -> list[str]:
+        names = filter(files.is_unique_name, files.list_names(self.spark, parent))
+        return [f"{parent}/{name}" for name in names]
 
     @property
     def _states(self) -> str:
@@ -101,8 +134,8 @@ class Lake:
         elif (owner := files.read_text(self.spark, marker)) != self.database:
             raise LakeError(f"{self.root} is the root of database {owner}")
 
-    def _create_database(self) -> None:
-        state = files.make_folder(self.spark, self._states)
+    def _create_database(self, state: str | None = None) -> None:
+        state = state or files.make_folder(self.spark, self._states)
         self.spark.sql(
             f"CREATE DATABASE {ddl.identifier(self.database)} COMMENT {ddl.literal(DESCRIPTION)} "
             f"LOCATION {ddl.literal(f'{state}/database')}"
@@ -164,6 +197,11 @@ class Lake:
             if not self.exists(name := outgoing.removeprefix(OUTGOING_PREFIX)):
                 self.rename(outgoing, name)
 
+    def _connect_views(self) -> None:
+        for view in self.spark.sql(f"SHOW VIEWS IN {ddl.identifier(self.database)}").collect():
+            if not view.isTemporary:
+                connect_view(self.spark, self.describe(view.viewName).properties)
+
     def table_names(self, pattern: str = "*") -> list[str]:
         """The tables that match a pattern, where ``*`` is any text and ``|`` separates choices."""
         listed = self.spark.sql(
@@ -176,6 +214,12 @@ class Lake:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}")
         return [row.partition for row in listed.collect()]
 
+    def partition_folders(self, table: Table | str) -> dict[str, str]:
+        """The folder of each of a table's partitions."""
+        names = self.partitions(table)
+        folders = concurrently(self.spark, lambda name: self.describe(table, name).location, names)
+        return dict(zip(names, folders))
+
     def describe(self, table: Table | str, partition: str | None = None) -> CatalogEntry:
         """A table's catalog entry. Given a partition, ``location`` is that partition's."""
         clause = ddl.partition_clause(partition) if partition else ""

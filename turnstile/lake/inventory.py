@@ -1,5 +1,6 @@
 """What a lake holds: its tables with their layout and size, and the folders it no longer uses."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -8,9 +9,8 @@ from pyspark.sql import functions as F
 
 from turnstile import files
 from turnstile.functions.money import sum_or_zero
-from turnstile.lake.catalog import DRAFT_PREFIX, OUTGOING_PREFIX, STATE_FOLDER, Lake, LakeError
-from turnstile.lake.tables import LAYER_PREFIXES, LAYER_TABLES
-from turnstile.operators.copies import count_copies
+from turnstile.lake.catalog import DRAFT_PREFIX, OUTGOING_PREFIX, Lake, LakeError
+from turnstile.lake.tables import LAYER_TABLES, Table
 from turnstile.session import concurrently, literal_rows, union_all
 
 # Below this size, opening a file costs about as much as reading it.
@@ -49,33 +49,34 @@ def with_row_counts(listing: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     return counted.select(*listing.columns, row_count.alias("row_count"))
 
 
-def measure_storage(lake: Lake, pattern: str = LAYER_TABLES) -> DataFrame:
-    """The files, bytes and rows of each table, to see what it costs and whether to compact it.
+def list_files(lake: Lake, table: Table | str) -> DataFrame:
+    """The ``partition`` (empty if there are none) and ``bytes`` of each file. None is opened."""
+    entry = lake.describe(table)
+    depth = len(entry.partition_columns)
+    folders = list(lake.partition_folders(table).values()) if depth else [entry.location]
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in folders if folder]
+    listed = lake.spark.read.load(literal_paths, "binaryFile", recursiveFileLookup=True)
+    partition = F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/")
+    return listed.select(partition.alias("partition"), F.col("length").alias("bytes"))
 
-    The executors count the rows of each file, reading none of its columns. Files without rows
-    are not counted.
-    """
+
+def measure_storage(lake: Lake, pattern: str = LAYER_TABLES) -> DataFrame:
+    """The files, bytes and rows of each table, to see what it costs and whether to compact it."""
     names = lake.table_names(pattern)
     if not names:
         raise LakeError(f"{lake.database} has no table like {pattern}")
-    file = [F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("bytes")]
-    rows = union_all(
-        lake.spark.table(lake.sql_name(name)).select(F.lit(name).alias("table_name"), *file)
-        for name in names
-    )
-    tables = literal_rows(lake.spark, [{"table_name": name} for name in names], "table_name string")
-    return (
-        count_copies(rows, "rows")
-        .unionByName(tables, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(
-            F.count("file_path").alias("file_count"),
+
+    def measure(name: str) -> DataFrame:
+        return list_files(lake, name).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("file_count"),
             F.count_if(F.col("bytes") < SMALL_FILE_BYTES).alias("small_files"),
             sum_or_zero("bytes").alias("total_bytes"),
             F.max("bytes").alias("largest_file_bytes"),
-            sum_or_zero("rows").alias("row_count"),
         )
-    )
+
+    sizes = union_all(concurrently(lake.spark, measure, names))
+    return with_row_counts(sizes, {name: lake.read(name) for name in names})
 
 
 def stale_folders(lake: Lake) -> list[str]:
@@ -86,16 +87,11 @@ def stale_folders(lake: Lake) -> list[str]:
     or waiting to be restarted, because the drafts of unfinished writes count as stale.
     """
     in_use = _partitions_in_use(lake)
-    parents = [
-        f"{lake.root}/{layer}/{subject}"
-        for layer in LAYER_PREFIXES
-        for subject in files.list_names(lake.spark, f"{lake.root}/{layer}")
+    return [
+        folder
+        for version in lake.versions()
+        for folder in _unused(lake, version, in_use[version.split("/")[-1]])
     ]
-    stale = []
-    for parent in (*parents, f"{lake.root}/{STATE_FOLDER}"):
-        for version in filter(files.is_unique_name, files.list_names(lake.spark, parent)):
-            stale += _unused(lake, f"{parent}/{version}", in_use[version])
-    return stale
 
 
 def _partitions_in_use(lake: Lake) -> dict[str, list[list[str]]]:
@@ -106,9 +102,10 @@ def _partitions_in_use(lake: Lake) -> dict[str, list[list[str]]]:
         if name.startswith((DRAFT_PREFIX, OUTGOING_PREFIX)):
             continue
         entry = lake.describe(name)
-        for partition in lake.partitions(name) if entry.partition_columns else ():
+        folders = lake.partition_folders(name) if entry.partition_columns else {}
+        for partition, folder in folders.items():
             path = partition.split("/")
-            in_use[lake.describe(name, partition).location.split("/")[-len(path) - 1]].append(path)
+            in_use[folder.split("/")[-len(path) - 1]].append(path)
         if entry.location and not entry.partition_columns:
             in_use[entry.location.split("/")[-1]].append([])
     return in_use

@@ -26,8 +26,10 @@ class Journal:
     def note(self, lake: Lake, **entry: object) -> None:
         """Add an entry, stamped with the time. It is stored for good when this returns."""
         line = json.dumps({**entry, "noted_at": datetime.now(timezone.utc).isoformat()})
-        folder = lake.describe(self._table(lake)).location
+        table = self._table(lake)
+        folder = lake.describe(table).location
         files.write_text(lake.spark, f"{folder}/{files.unique_name()}.json", f"{line}\n")
+        lake.refresh(table)
 
     def read(self, lake: Lake) -> DataFrame:
         """All entries since the lake's last reset."""

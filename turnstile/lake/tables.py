@@ -43,10 +43,15 @@ def refined(entity: str) -> Table:
 
 
 def arrivals(entity: str) -> Table:
-    """The rows of an entity that the latest update of the lake found new at the source."""
+    """The rows of an entity that the latest update of the lake brought into silver."""
     return Table("control", f"new_{entity}")
 
 
+def applied_changes(entity: str) -> Table:
+    """The ledger of the change log entries that an entity's silver table reflects."""
+    return Table("control", f"applied_{entity.removesuffix('s')}_changes")
+
+
 SALES_BY_CATEGORY = Table(
     "gold", "sales_by_category", partition_by=("catgroup", "catname"), bucket_by="bucket_catname"
 )

@@ -22,6 +22,7 @@ from turnstile import files
 from turnstile.functions.text import empty_as_null
 from turnstile.lake import ddl, formats
 from turnstile.lake.catalog import DRAFT_PREFIX, Lake, LakeError
+from turnstile.lake.entries import add_partitions, declare, draft_name, save_entry
 from turnstile.lake.tables import Table
 from turnstile.session import concurrently, settings
 
@@ -59,7 +60,7 @@ def append(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None
         # The rows may come from a stream's session, which remembers where the table used to be.
         rows.sparkSession.catalog.refreshTable(lake.sql_name(table))
         formats.to_stored(rows, table.file_format).write.insertInto(lake.sql_name(table))
-    elif draft := _write_draft(lake, table, rows, receipt):
+    elif draft := write_draft(lake, table, rows, receipt):
         if table.partition_by:
             _append_partitions(lake, table, draft)
         else:
@@ -75,22 +76,32 @@ def replace(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = Non
     An unpartitioned table that keeps its schema switches over in a single catalog change. Any
     other is briefly absent between two of them (see ``Lake.swap``), but never partly filled.
     """
-    draft = _write_draft(lake, table, rows, receipt)
-    if not draft:
-        return
+    if draft := write_draft(lake, table, rows, receipt):
+        publish(lake, table, draft)
+
+
+def publish(lake: Lake, table: Table, draft: str) -> None:
+    """The second half of ``replace``, for a job that wants to look at its draft first."""
+    current = lake.describe(draft).location
     if not lake.exists(table):
         lake.rename(draft, table)
-        return
-    current = lake.describe(draft).location
-    if not table.partition_by and _same_definition(lake, table, draft):
+    elif not table.partition_by and _same_definition(lake, table, draft):
         _alter(lake, table, f"SET LOCATION {ddl.literal(current)}")
         _drop(lake, draft)
     else:
         lake.swap(draft, table)
+    save_entry(lake, table, _folders_in(current, lake.partitions(table) if table.partition_by else ()))
     for version in _own_versions_except(lake, table, current):
         files.remove_made(lake.spark, version)
 
 
+def discard(lake: Lake, table: Table, draft: str) -> None:
+    """Give up a draft that this process has written, with its files."""
+    version = lake.describe(draft).location.rpartition("/")[2]
+    _drop(lake, draft)
+    files.remove_made(lake.spark, f"{lake.folder(table)}/{version}")
+
+
 def replace_partitions(
     lake: Lake,
     table: Table,
@@ -106,7 +117,7 @@ def replace_partitions(
     if not lake.exists(table):
         replace(lake, table, rows.where(in_partitions(table, keys)), receipt)
         return
-    draft = _write_draft(lake, table, rows.where(in_partitions(table, keys)), receipt)
+    draft = write_draft(lake, table, rows.where(in_partitions(table, keys)), receipt)
     if not draft:
         return
     current = lake.describe(draft).location
@@ -120,11 +131,15 @@ def replace_partitions(
             _alter(lake, table, f"DROP {clause}")
         else:
             _alter(lake, table, f"{clause} SET LOCATION {ddl.literal(f'{current}/{partition}')}")
+
+    def remove_superseded(partition: str) -> None:
         for version in superseded:
             files.remove_made(lake.spark, version, partition)
 
-    _add_partitions(lake, table, written - stored, current)
+    add_partitions(lake, table, _folders_in(current, written - stored))
     concurrently(lake.spark, switch_over, (written & stored) | emptied)
+    save_entry(lake, table, lake.partition_folders(table))
+    concurrently(lake.spark, remove_superseded, (written & stored) | emptied)
     _drop(lake, draft)
     _remove_emptied_versions(lake, table)
     lake.refresh(table)
@@ -139,9 +154,14 @@ def file_size(spark: SparkSession, file_bytes: int) -> AbstractContextManager[No
     return settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
 
 
+def partition_key(table: Table) -> Column:
+    """The partition that a row belongs in, as an array of texts."""
+    return F.array(*[empty_as_null(F.col(name).cast("string")) for name in table.partition_by])
+
+
 def partition_keys(table: Table, rows: DataFrame) -> list[PartitionKey]:
     """The partitions of a table that the given rows belong in."""
-    return [tuple(row[0]) for row in rows.select(_partition_key(table)).distinct().collect()]
+    return [tuple(row[0]) for row in rows.select(partition_key(table)).distinct().collect()]
 
 
 def key_of_partition(lake: Lake, partition: str) -> PartitionKey:
@@ -153,7 +173,7 @@ def key_of_partition(lake: Lake, partition: str) -> PartitionKey:
 def in_partitions(table: Table, keys: Iterable[PartitionKey]) -> Column:
     """True for rows that belong in the given partitions. On the stored table it prunes the scan."""
     constants = [F.lit(list(key)).cast("array<string>") for key in keys]
-    return _partition_key(table).isin(constants) if constants else F.lit(False)
+    return partition_key(table).isin(constants) if constants else F.lit(False)
 
 
 def as_stored(lake: Lake, table: Table) -> Table:
@@ -161,32 +181,17 @@ def as_stored(lake: Lake, table: Table) -> Table:
     return dataclasses.replace(table, file_format=lake.describe(table).file_format)
 
 
-def create_empty(lake: Lake, table: Table, schema: StructType, name: str | None = None) -> str:
-    """Register a table, or a draft of it called ``name``, on a new version folder; return that."""
-    version = files.make_folder(lake.spark, lake.folder(table))
-    _declare(lake, name or table.name, table, schema, version)
-    return version
-
+def create_empty(lake: Lake, table: Table, schema: StructType) -> None:
+    """Register a table without rows, on a new version folder."""
+    declare(lake, table.name, table, schema, files.make_folder(lake.spark, lake.folder(table)))
+    save_entry(lake, table, {})
 
-def _declare(lake: Lake, name: str, table: Table, schema: StructType, version: str) -> None:
-    clauses = [
-        f"CREATE TABLE {lake.sql_name(name)} {ddl.columns(schema)}",
-        f"USING {table.file_format} OPTIONS {ddl.properties(formats.options(table.file_format))}",
-        f"LOCATION {ddl.literal(version)}",
-    ]
-    if table.partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(ddl.identifier, table.partition_by))})")
-    if table.bucket_by:
-        clauses.append(f"CLUSTERED BY ({ddl.identifier(table.bucket_by)}) INTO 1 BUCKETS")
-    lake.spark.sql(" ".join(clauses))
 
+def write_draft(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None) -> str | None:
+    """Write the next contents of a table where its readers do not see them; return the draft's name.
 
-def _draft_name(table: Table) -> str:
-    return f"{DRAFT_PREFIX}{table.name}_{files.unique_name()}"
-
-
-def _write_draft(lake: Lake, table: Table, rows: DataFrame, receipt: str | None) -> str | None:
-    """The name of the draft to publish, or None if the receipt's draft is published already."""
+    With a receipt whose draft is published already, the result is None.
+    """
     if receipt and files.exists(lake.spark, receipt):
         draft = files.read_text(lake.spark, receipt)
         return draft if lake.exists(draft) else None
@@ -197,13 +202,12 @@ def _write_draft(lake: Lake, table: Table, rows: DataFrame, receipt: str | None)
         # Rebalancing gathers each small partition into one file and splits large ones by size.
         ordered = [name for name in rows.columns if name not in table.partition_by]
         rows = rows.select(*ordered, *table.partition_by).hint("rebalance", *table.partition_by)
-    draft = _draft_name(table)
-    version = create_empty(lake, table, rows.schema, draft)
+    draft = draft_name(table)
+    declare(lake, draft, table, rows.schema, files.make_folder(lake.spark, lake.folder(table)))
     try:
         rows.write.insertInto(lake.sql_name(draft))
     except Exception:
-        _drop(lake, draft)
-        files.remove_made(lake.spark, version)
+        discard(lake, table, draft)
         raise
     if receipt:
         files.write_text(lake.spark, receipt, draft)
@@ -224,6 +228,7 @@ def _evolve_schema(lake: Lake, table: Table, rows: DataFrame) -> DataFrame:
     schema = formats.to_stored(rows, table.file_format).schema
     if added := [field for field in schema if field.name.lower() not in stored]:
         _add_columns(lake, table, added)
+        save_entry(lake, table, lake.partition_folders(table) if table.partition_by else {})
     return rows.select(
         *[
             F.col(ddl.identifier(name)) if name in loaded else F.lit(None).cast(kind).alias(name)
@@ -237,8 +242,8 @@ def _add_columns(lake: Lake, table: Table, added: list[StructField]) -> None:
     if not formats.is_avro(table.file_format):
         _alter(lake, table, f"ADD COLUMNS {ddl.columns(added)}")
         return
-    wider, stored = _draft_name(table), lake.spark.table(lake.sql_name(table)).schema
-    _declare(lake, wider, table, StructType([*stored, *added]), lake.describe(table).location)
+    wider, stored = draft_name(table), lake.spark.table(lake.sql_name(table)).schema
+    declare(lake, wider, table, StructType([*stored, *added]), lake.describe(table).location)
     lake.swap(wider, table)
 
 
@@ -247,19 +252,16 @@ def _append_partitions(lake: Lake, table: Table, draft: str) -> None:
     stored, written = set(lake.partitions(table)), set(lake.partitions(draft))
 
     def extend(partition: str) -> None:
-        _move_files(lake, f"{version}/{partition}", lake.describe(table, partition).location)
+        _move_files(lake, f"{version}/{partition}", folders[partition])
 
-    _add_partitions(lake, table, written - stored, version)
+    add_partitions(lake, table, _folders_in(version, written - stored))
+    folders = lake.partition_folders(table)
+    save_entry(lake, table, folders)
     concurrently(lake.spark, extend, written & stored)
 
 
-def _add_partitions(lake: Lake, table: Table, partitions: Iterable[str], version: str) -> None:
-    additions = [
-        f"{ddl.partition_clause(name)} LOCATION {ddl.literal(f'{version}/{name}')}"
-        for name in partitions
-    ]
-    if additions:
-        _alter(lake, table, f"ADD {' '.join(additions)}")
+def _folders_in(version: str, partitions: Iterable[str]) -> dict[str, str]:
+    return {partition: f"{version}/{partition}" for partition in partitions}
 
 
 def _move_files(lake: Lake, source: str, target: str) -> None:
@@ -272,19 +274,15 @@ def _move_files(lake: Lake, source: str, target: str) -> None:
         concurrently(lake.spark, move, files.list_names(lake.spark, source))
 
 
-def _partition_key(table: Table) -> Column:
-    return F.array(*[empty_as_null(F.col(name).cast("string")) for name in table.partition_by])
-
-
 def _same_definition(lake: Lake, table: Table, draft: str) -> bool:
     return as_stored(lake, table) == table and lake.read(table).dtypes == lake.read(draft).dtypes
 
 
 def _own_versions_except(lake: Lake, table: Table, current: str) -> list[str]:
     """This process's folders of a table, but not those of drafts that may still be published."""
-    drafts = lake.table_names(f"{DRAFT_PREFIX}{table.name}_*")
-    spared = {current, *(lake.describe(draft).location for draft in drafts)}
-    return [version for version in files.made_folders(lake.folder(table)) if version not in spared]
+    others = set(files.made_folders(lake.folder(table))) - {current}
+    drafts = lake.table_names(f"{DRAFT_PREFIX}{table.name}_*") if others else []
+    return sorted(others - {lake.describe(draft).location for draft in drafts})
 
 
 def _remove_emptied_versions(lake: Lake, table: Table) -> None:
