@@ -20,6 +20,7 @@ from tests.support import (
 )
 from turnstile import files
 from turnstile.lake import writes
+from turnstile.lake.inventory import measure_storage
 from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, raw, refined
 from turnstile.lake.writes import append, replace
 from turnstile.maintenance import sale_changes
@@ -204,8 +205,7 @@ def test_an_old_change_log_does_not_bring_an_erased_account_back(spark, lake):
 
 def test_erasure_names_every_earlier_folder_that_keeps_a_trace(spark, shop_lake, monkeypatch):
     as_new_process(monkeypatch)
-    erase_users(shop_lake, table(spark, "ticket_users", LEAVER))
-    to_purge = set(map(local, folders_to_purge(shop_lake)))
+    to_purge = set(map(local, erase_users(shop_lake, table(spark, "ticket_users", LEAVER))))
     traces = files_mentioning(shop_lake, "Verov")
     assert traces and all(to_purge.intersection(file.parents) for file in traces)
     for name in shop_lake.table_names():
@@ -233,6 +233,18 @@ def test_compaction_merges_files_up_to_the_target_size(spark, lake, odd_dir, mon
     assert COMPACTIONS.read(lake).agg(F.max("files_before"), F.count("*")).first() == (12, 3)
 
 
+def test_small_and_empty_files_beside_full_ones_are_counted_and_merged(spark, lake):
+    for rows, count in [(80_000, 4), (3, 3), (0, 1), (0, 1)]:
+        append(lake, SALES, spark.range(rows, numPartitions=count).select(F.xxhash64("id").alias("n")))
+    stored = measure_storage(lake).first()
+    assert (stored.file_count, stored.row_count) == (9, 80_003)
+
+    entry = compact(lake, SALES, stored.largest_file_bytes)
+
+    assert (entry["files_before"], entry["files_after"]) == (9, 5)
+    assert lake.read(SALES).count() == 80_003
+
+
 def test_sorting_gives_even_files_with_ranges_of_their_own(spark, lake):
     number = F.col("id")
     ids = spark.range(30_000).select(F.when(F.pmod(number, 3) > 0, F.hash(number)).otherwise(0))

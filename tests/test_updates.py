@@ -1,18 +1,26 @@
-"""Updating a built lake from its sources. All users here are made up for the tests."""
+"""Updates, and other jobs that follow each other on one lake. All users here are made up."""
 
 import pytest
 
 from tests.support import Stopped, bag, stop_at_call, stored_files, table
 from turnstile.lake.catalog import LakeError
 from turnstile.lake.tables import GOLD_TABLES, LAYER_TABLES, arrivals, raw, refined
-from turnstile.maintenance.drift import audit_gold
+from turnstile.maintenance.deduplicate import deduplicate_users
+from turnstile.maintenance.drift import audit_gold, repair_gold
 from turnstile.maintenance.erasure import erase_users
-from turnstile.maintenance.incremental import update_lake
+from turnstile.maintenance.incremental import load_new_sales, update_lake
 from turnstile.maintenance.sale_changes import merge_sale_changes
+from turnstile.maintenance.user_changes import merge_user_changes
 from turnstile.plans import gold
+from turnstile.plans.enrich import Dimensions
 from turnstile.plans.full_run import run_lake
+from turnstile.plans.loads import load_silver
+from turnstile.quality.sales import refine_valid_sales
+from turnstile.reports import monthly
 from turnstile.session import concurrently
 from turnstile.sources.extracts import FileSource, extract_path
+from turnstile.streaming import layers
+from turnstile.streaming.runner import read_inbox
 
 
 def sale(salesid, buyerid=1, dateid=1):
@@ -90,3 +98,74 @@ def test_an_update_undoes_neither_an_erasure_nor_a_merged_change(spark, lake, ad
 def test_an_unbuilt_lake_cannot_be_updated(lake):
     with pytest.raises(LakeError, match="lacks raw_sales"):
         update_lake(lake)
+
+
+def assert_like_a_fresh_build(lake, *sales):
+    wanted = table(lake.spark, "ticket_sales", *sales)
+    assert bag(lake.read(refined("sales"))) == bag(wanted)
+    wide = gold.enrich_sales(wanted, Dimensions.from_silver(lake))
+    for stored in GOLD_TABLES:
+        assert bag(lake.read(stored)) == bag(gold.laid_out(stored, wide))
+    assert bag(monthly.refresh_monthly_report(lake)) == bag(monthly.monthly_totals(wide))
+
+
+def log_of(spark, name, changeid, changetype, row):
+    position = {"changeid": changeid, "changetime": "2025-01-01T00:00:00"}
+    return table(spark, name, {**position, "changetype": changetype, **row})
+
+
+@pytest.mark.parametrize(
+    "streams",
+    [
+        [layers.extend_gold],
+        [layers.refine_distinct_sales, layers.extend_gold],
+        [layers.extend_gold, layers.refine_distinct_sales],
+    ],
+)
+def test_streamed_sales_survive_a_rebuild_exactly_once(spark, lake, add_to_source, tmp_path, streams):
+    inbox = str(tmp_path / "inbox")
+    for batch in ([sale(5), sale(6), sale(6)], [sale(6)]):
+        table(spark, "ticket_sales", *batch).write.mode("append").parquet(inbox)
+        for stream in streams:
+            stream(lake, read_inbox(spark, inbox, "ticket_sales")).awaitTermination()
+    assert set(repair_gold(lake).values()) == {0}
+    erase_users(lake, table(spark, "ticket_users", user(99)))
+    assert_like_a_fresh_build(lake, *map(sale, [5, 5, 6, 6, 6]))
+
+
+def test_an_old_log_does_not_revive_a_cancelled_sale(spark, lake, add_to_source):
+    corrected = log_of(spark, "sale_changes", 1, "U", sale(5, buyerid=2))
+    cancelled = log_of(spark, "sale_changes", 2, "D", {"salesid": 5})
+    for log in (corrected, cancelled, corrected):
+        merge_sale_changes(lake, log)
+    update_lake(lake)
+    assert_like_a_fresh_build(lake)
+
+
+def test_an_update_takes_what_other_jobs_landed_but_not_what_they_refused(spark, lake, add_to_source):
+    add_to_source(ticket_sales=[sale(6), sale(7), sale(8)])
+    load_new_sales(lake, table(spark, "ticket_sales", sale(6), sale(7)))
+    refine_valid_sales(lake, table(spark, "ticket_sales", sale(7)))
+    update_lake(lake)
+    assert_like_a_fresh_build(lake, sale(5), sale(6), sale(8))
+
+
+def test_an_update_reads_only_the_months_of_gold_that_changed(lake, add_to_source, monkeypatch):
+    read, totals = [], monthly.monthly_totals
+    monkeypatch.setattr(monthly, "monthly_totals", lambda *given: read.append(given[0]) or totals(*given))
+    add_to_source(ticket_sales=[sale(6, dateid=2)], calendar_days=[day(2, "FEB")])
+    assert bag(update_lake(lake)) == bag([(2024, 1, 10, None, 1), (2024, 2, 10, None, 1)])
+    assert [bag(rows.select("month")) for rows in read] == [{("FEB",): 1}]
+
+
+def test_a_closed_account_stays_closed_when_silver_users_are_rebuilt(spark, lake, add_to_source):
+    closing = log_of(spark, "user_changes", 1, "D", {"userid": 1})
+    merge_user_changes(lake, closing)
+    deduplicate_users(lake)
+    assert lake.read(refined("users")).isEmpty()
+
+    load_silver(lake, "users", "replace")
+    merge_user_changes(lake, closing)
+    repair_gold(lake)
+    assert lake.read(refined("users")).isEmpty()
+    assert_like_a_fresh_build(lake, sale(5))

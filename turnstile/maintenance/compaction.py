@@ -2,8 +2,11 @@
 
 import math
 
-from turnstile.files import FolderSize, folder_size
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
 from turnstile.lake.catalog import Lake
+from turnstile.lake.inventory import list_files
 from turnstile.lake.journal import Journal
 from turnstile.lake.tables import Table
 from turnstile.lake.writes import (
@@ -14,7 +17,7 @@ from turnstile.lake.writes import (
     replace_partitions,
 )
 from turnstile.operators.ordered import into_ranges
-from turnstile.session import concurrently, settings
+from turnstile.session import settings
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 
@@ -31,22 +34,19 @@ def compact(
 ) -> dict:
     """Rewrite a table into files of up to about the target size; return its journal entry.
 
-    A table or partition whose number of files cannot be halved is left alone. With ``sort_by``, an
-    unpartitioned table is rewritten in any case, each file holding one range of that column. Scans
-    and merges that concern a range, such as the last weeks, then skip the other files.
+    A file is small if it is under half the target. A table or partition is rewritten if it has two
+    small files, however many large ones lie beside them. With ``sort_by``, an unpartitioned table is
+    rewritten in any case, each file holding one range of that column. Scans and merges that concern
+    a range, such as the last weeks, then skip the other files.
     """
     if target_file_bytes < 1:
         raise ValueError("the target file size must be positive")
     if sort_by and table.partition_by:
         raise ValueError(f"{table.name} is partitioned, and cannot be sorted as well")
-    folders = _folder_sizes(lake, table)
-    crowded = [
-        partition
-        for partition, size in folders.items()
-        if size.file_count >= 2 * _files_needed(size, target_file_bytes)
-    ]
-    if sort_by:
-        ranges = _files_needed(folders[None], target_file_bytes)
+    folders = _folder_sizes(lake, table, target_file_bytes)
+    crowded = [folder.partition for folder in folders if folder.small_files > 1]
+    if sort_by and folders:
+        ranges = math.ceil(folders[0].total_bytes / target_file_bytes)
         _sort_into_ranges(lake, table, sort_by, ranges)
     elif crowded and table.partition_by:
         _rebalance_partitions(lake, table, crowded, target_file_bytes)
@@ -55,8 +55,8 @@ def compact(
     entry = {
         "table_name": table.name,
         "target_file_bytes": target_file_bytes,
-        "files_before": sum(size.file_count for size in folders.values()),
-        "files_after": sum(size.file_count for size in _folder_sizes(lake, table).values()),
+        "files_before": sum(folder.file_count for folder in folders),
+        "files_after": list_files(lake, table).count(),
     }
     COMPACTIONS.note(lake, **entry)
     return entry
@@ -84,15 +84,15 @@ def _rebalance_partitions(lake: Lake, table: Table, partitions: list[str], file_
         replace_partitions(lake, table, lake.read(table), keys)
 
 
-def _files_needed(size: FolderSize, file_bytes: int) -> int:
-    return max(1, math.ceil(size.total_bytes / file_bytes))
-
-
-def _folder_sizes(lake: Lake, table: Table) -> dict[str | None, FolderSize]:
-    """The size of each partition. An unpartitioned table has the single partition None."""
-
-    def size(partition: str | None) -> FolderSize:
-        return folder_size(lake.spark, lake.describe(table, partition).location)
-
-    partitions = lake.partitions(table) if table.partition_by else [None]
-    return dict(zip(partitions, concurrently(lake.spark, size, partitions)))
+def _folder_sizes(lake: Lake, table: Table, file_bytes: int) -> list[Row]:
+    """One row for each partition that has files, or for a whole unpartitioned table."""
+    return (
+        list_files(lake, table)
+        .groupBy("partition")
+        .agg(
+            F.count("*").alias("file_count"),
+            F.count_if(2 * F.col("bytes") < file_bytes).alias("small_files"),
+            F.sum("bytes").alias("total_bytes"),
+        )
+        .collect()
+    )

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from turnstile.functions.money import sale_amount
 from turnstile.functions.text import full_name
 from turnstile.lake.catalog import Lake
-from turnstile.lake.tables import Table, raw, refined
+from turnstile.lake.tables import Table, applied_changes, raw, refined
 from turnstile.lake.writes import replace
 from turnstile.operators.copies import first_version
 from turnstile.operators.joins import forget_partitioning, lookup
 from turnstile.schemas import ENTITIES
+from turnstile.scratch import materialize, scratch_scope
 from turnstile.sources.extracts import read_extract
 
 DISCARDED_USERS = Table("quarantine", "user_versions")
@@ -18,12 +19,22 @@ UNIQUE_SALES = Table("gold", "sales_deduplicated")
 UNIQUE_SALES_INPUTS = ("sales", "users", "event", "category", "date")
 
 
+@scratch_scope()
 def deduplicate_users(lake: Lake) -> None:
-    """Replace ``refined_users`` by one row per user in bronze, and save the versions that lost."""
-    landed = lake.read(raw("users"))
-    replace(lake, refined("users"), first_version(landed, "userid"))
+    """Replace ``refined_users`` by one row per user in bronze, and save the versions that lost.
+
+    A user to whom a change log has been applied stays as it left them: changed, new or closed.
+    """
+    landed, silver = lake.read(raw("users")), refined("users")
+    current = unique = materialize(first_version(landed, "userid"))
+    if lake.exists(ledger := applied_changes("users")):
+        changed = lake.read(ledger).select("userid").distinct()
+        current = lookup(unique, changed, "userid", "left_anti").unionByName(
+            lookup(lake.read(silver), changed, "userid", "left_semi"), allowMissingColumns=True
+        )
+    replace(lake, silver, current)
     row = F.struct(*landed.columns)
-    kept = lake.read(refined("users")).select("userid", row.alias("_kept"))
+    kept = unique.select("userid", row.alias("_kept"))
     differing = lookup(landed, kept, "userid", "inner").where(row != F.col("_kept"))
     replace(lake, DISCARDED_USERS, forget_partitioning(differing).drop("_kept").distinct())
 

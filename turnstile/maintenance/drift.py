@@ -6,7 +6,7 @@ tables. Here each partition is summed up into a fingerprint, as stored and as si
 now, and only those that differ are written again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.money import sum_or_zero
@@ -15,6 +15,7 @@ from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, Table, refined
 from turnstile.lake.writes import PartitionKey, partition_keys
 from turnstile.maintenance.user_changes import MERGED_USERS_SQL, merge_user_changes
+from turnstile.operators.copies import row_hash
 from turnstile.plans.enrich import Dimensions
 from turnstile.plans.gold import (
     SALES_BY_DATE_SQL,
@@ -52,16 +53,11 @@ def _fingerprints(table: Table, rows: DataFrame, side: str) -> DataFrame:
         .groupBy(*table.partition_by)
         .agg(
             F.count("*").alias(f"{side}_rows"),
-            F.sum(_row_hash(rows.columns).cast("decimal(20,0)")).alias(f"{side}_hashes"),
+            F.sum(row_hash(rows).cast("decimal(20,0)")).alias(f"{side}_hashes"),
         )
     )
 
 
-def _row_hash(columns: list[str]) -> Column:
-    # Spark's hashes skip nulls, so without the flags a value could move between columns unnoticed.
-    return F.xxhash64(*columns, *[F.col(name).isNull() for name in columns])
-
-
 def audit_gold(lake: Lake, table: Table = SALES_BY_DATE) -> DataFrame:
     """``compare_partitions`` for a stored gold table and the silver layer as it is now."""
     expected = gold_rows(table, lake.read(refined("sales")), Dimensions.from_silver(lake))

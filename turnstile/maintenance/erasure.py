@@ -40,12 +40,12 @@ def closed_accounts(log: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def erase_users(lake: Lake, userids: DataFrame) -> None:
+def erase_users(lake: Lake, userids: DataFrame) -> list[str]:
     """Remove some users' details from all tables, and their names from gold; record their ids.
 
     Gold holds names but no ids, and may be older than silver, so only a rebuild is sure to reach
     every name: erase accounts in batches. Running the job again completes one that stopped. Files
-    of earlier processes are out of the library's hands: see ``folders_to_purge``.
+    of earlier processes are out of the library's hands, so it returns ``folders_to_purge``.
     """
     erased = materialize(userids.select("userid").distinct())
 
@@ -59,6 +59,7 @@ def erase_users(lake: Lake, userids: DataFrame) -> None:
     if lake.exists(UNIQUE_SALES):
         build_unique_sales(lake)
     record_erased(lake, erased)
+    return folders_to_purge(lake)
 
 
 def folders_to_purge(lake: Lake) -> list[str]:

@@ -10,19 +10,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile import files
 from turnstile.lake.catalog import Lake, LakeError
 from turnstile.lake.formats import landing_format
 from turnstile.lake.journal import Journal
-from turnstile.lake.tables import GOLD_TABLES, Table, arrivals, raw, refined
+from turnstile.lake.tables import GOLD_TABLES, Table, applied_changes, arrivals, raw, refined
 from turnstile.lake.writes import append, replace
-from turnstile.maintenance.erased import without_erased
-from turnstile.operators.joins import lookup, rows_with_new_keys
+from turnstile.maintenance.erased import ERASED_USERS
+from turnstile.operators.joins import rows_with_new_keys
 from turnstile.plans.gold import append_to_gold
 from turnstile.plans.loads import refine
-from turnstile.reports.monthly import publish_monthly_report
+from turnstile.quality.sales import REJECTED_SALES
+from turnstile.reports.monthly import refresh_monthly_report
 from turnstile.schemas import ENTITIES, key_of
-from turnstile.scratch import scratch_scope
-from turnstile.session import concurrently
+from turnstile.scratch import materialize, scratch_scope
+from turnstile.session import concurrently, union_all
 from turnstile.sources.registry import read_source, source_entry
 
 SALES_LOADS = Journal("sales_loads", "run_number int")
@@ -50,9 +52,11 @@ def load_new_sales(lake: Lake, source: DataFrame) -> int:
 def update_lake(lake: Lake) -> DataFrame:
     """Carry the sources' new rows through all layers of a built lake; return the monthly report.
 
-    This is the daily alternative to a full run: what it writes and joins grows with the new rows,
-    not with the lake. A run that stops is completed by the next call, with the same rows. Old gold
-    rows are not revisited when their buyer or event turns up later; ``repair_gold`` does that.
+    This is the daily alternative to a full run. It scans the id columns, but what it joins and
+    writes grows only with the new rows. Each layer takes what it lacks from the one before, so rows
+    that other jobs have landed in bronze come along. A run that stops is completed by the next call,
+    with the same rows. Old gold rows are not revisited when their buyer or event turns up later;
+    ``repair_gold`` does that.
     """
     needed = [*map(raw, ENTITIES), *map(refined, ENTITIES), *GOLD_TABLES]
     if missing := [table.name for table in needed if not lake.exists(table)]:
@@ -63,11 +67,11 @@ def update_lake(lake: Lake) -> DataFrame:
         return f"{lake.state_folder()}/updates/{run}/{table.name}"
 
     concurrently(lake.spark, lambda entity: _extend_layers(lake, entity, receipt), ENTITIES)
-    new_sales = _new_to_silver(lake, "sales")
+    new_sales = lake.read(arrivals("sales"))
     if not new_sales.isEmpty():
         append_to_gold(lake, new_sales, receipt)
     UPDATES.note(lake, run_number=run)
-    return publish_monthly_report(lake)
+    return refresh_monthly_report(lake)
 
 
 def _next_run(lake: Lake, finished_runs: Journal) -> int:
@@ -75,24 +79,22 @@ def _next_run(lake: Lake, finished_runs: Journal) -> int:
 
 
 def _extend_layers(lake: Lake, entity: str, receipt: Callable[[Table], str]) -> None:
-    """Store an entity's new rows once, so that every layer gets the same ones, and append them."""
-    replace(lake, arrivals(entity), _new_at_source(lake, entity), receipt(arrivals(entity)))
-    arrived = lake.read(arrivals(entity))
-    if not arrived.isEmpty():
-        append(lake, raw(entity), arrived.drop("in_silver"), receipt(raw(entity)))
-        append(lake, refined(entity), _new_to_silver(lake, entity), receipt(refined(entity)))
-
-
-def _new_at_source(lake: Lake, entity: str) -> DataFrame:
-    """Source rows that bronze lacks. A change log may already have put some of them in silver."""
-    key, source = key_of(entity), read_source(lake, source_entry(lake, entity))
-    new = rows_with_new_keys(source, lake.read(raw(entity)), key)
-    if entity == "users":
-        new = without_erased(lake, new)
-    in_silver = lake.read(refined(entity)).select(key, F.lit(True).alias("in_silver")).distinct()
-    return lookup(new, in_silver, key).fillna({"in_silver": False})
-
-
-def _new_to_silver(lake: Lake, entity: str) -> DataFrame:
-    arrived = lake.read(arrivals(entity))
-    return refine(entity, arrived.where(~F.col("in_silver")).drop("in_silver"))
+    """Extend bronze and then silver. Silver's new rows are stored, so that gold gets the same."""
+    bronze, silver = raw(entity), refined(entity)
+    erased = [ERASED_USERS] if entity == "users" else []
+    rejected = [REJECTED_SALES] if entity == "sales" else []
+
+    def unknown_to(tables: list[Table], rows: DataFrame) -> DataFrame:
+        key = key_of(entity)
+        held = union_all(lake.read(table).select(key) for table in tables if lake.exists(table))
+        return rows_with_new_keys(rows, held, key)
+
+    landing = materialize(unknown_to([bronze, *erased], read_source(lake, source_entry(lake, entity))))
+    if files.exists(lake.spark, receipt(bronze)) or not landing.isEmpty():
+        append(lake, bronze, landing, receipt(bronze))
+
+    # Silver has also dealt with the ids that it has deleted or refused.
+    new = unknown_to([silver, applied_changes(entity), *erased, *rejected], lake.read(bronze))
+    replace(lake, arrivals(entity), refine(entity, new.drop("load_run")), receipt(arrivals(entity)))
+    if not (arrived := lake.read(arrivals(entity))).isEmpty():
+        append(lake, silver, arrived, receipt(silver))

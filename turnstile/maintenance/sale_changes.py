@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from turnstile.functions.money import money_total
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_DATE, Table, refined
-from turnstile.lake.writes import append, replace
-from turnstile.operators.changes import apply_changes, last_changes, rows_after, unknown_changes
-from turnstile.operators.joins import rows_matching, split_by_file
+from turnstile.lake.writes import replace
+from turnstile.maintenance.ledger import changes_to_apply, record_applied
+from turnstile.operators.changes import apply_changes, rows_after
+from turnstile.operators.joins import rows_with_ids
 from turnstile.plans.enrich import WIDE_SALES_SQL
 from turnstile.plans.gold import lake_with_gold, update_gold
 from turnstile.plans.loads import lake_with_silver
@@ -20,39 +21,32 @@ SALES = refined("sales")
 UNKNOWN_SALE_CHANGES = Table("quarantine", "sale_changes")
 
 
-def set_aside_unknown(lake: Lake, quarantine: Table, log: DataFrame) -> None:
-    """Quarantine a log's entries of unknown type, each once however often it is delivered."""
-    unknown = unknown_changes(log).distinct()
-    if lake.exists(quarantine):
-        unknown = unknown.join(lake.read(quarantine), "changeid", "left_anti")
-    append(lake, quarantine, unknown)
-
-
 @scratch_scope()
 def merge_sale_changes(lake: Lake, log: DataFrame) -> None:
-    """Apply a change log to ``refined_sales`` and to whichever gold tables exist.
+    """Apply a change log, or any part of one, to ``refined_sales`` and the gold tables that exist.
 
-    In silver, only the files that hold a changed sale are joined to the log; the others are just
-    copied. In gold, only the partitions that a changed sale enters or leaves are rewritten. A job
-    that stopped at any point is completed by running it again. A log that changes nothing, such as
-    one that was merged before, rewrites nothing.
+    In silver, only the rows near a changed id are joined to the log; the others are just copied. In
+    gold, only the partitions that a changed sale enters or leaves are rewritten. A job that stopped
+    at any point is completed by running it again. A log that changes nothing, such as one that was
+    merged before, rewrites nothing.
     """
-    deciding, _ = side_by_side(
+    deciding = changes_to_apply(lake, "sales", log, UNKNOWN_SALE_CHANGES)
+    if deciding.isEmpty():
+        return
+    stored = lake.read(SALES)
+    moving, merged = side_by_side(
         lake.spark,
-        lambda: materialize(last_changes(log, "salesid")),
-        lambda: set_aside_unknown(lake, UNKNOWN_SALE_CHANGES, log),
+        lambda: materialize(_rows_that_come_or_go(stored, deciding)),
+        lambda: apply_changes(stored, deciding, "salesid"),
     )
-    touched, untouched = split_by_file(lake.read(SALES), deciding, "salesid")
-    moving = materialize(_rows_that_come_or_go(touched, deciding))
-    if moving.isEmpty():
-        return
-    merged = apply_changes(touched, deciding, "salesid").unionByName(untouched)
-    update_gold(lake, merged, affected=moving)
-    replace(lake, SALES, merged)
+    if not moving.isEmpty():
+        update_gold(lake, merged, affected=moving)
+        replace(lake, SALES, merged)
+    record_applied(lake, "sales", deciding)
 
 
 def _rows_that_come_or_go(sales: DataFrame, deciding: DataFrame) -> DataFrame:
-    going = rows_matching(sales, deciding, "salesid").withColumn("_sign", F.lit(-1))
+    going = rows_with_ids(sales, deciding, "salesid").withColumn("_sign", F.lit(-1))
     coming = rows_after(deciding, like=sales).withColumn("_sign", F.lit(1))
     balance = going.unionByName(coming).groupBy(*sales.columns).agg(F.sum("_sign").alias("_net"))
     return balance.where(F.col("_net") != 0).drop("_net")

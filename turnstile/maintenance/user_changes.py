@@ -1,60 +1,28 @@
 """Keeping silver users current from parts of a change log that arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table, refined
-from turnstile.lake.writes import append, replace
+from turnstile.lake.writes import replace
 from turnstile.maintenance.erased import without_erased
-from turnstile.maintenance.sale_changes import set_aside_unknown
-from turnstile.operators.changes import CHANGE_ORDER, apply_changes, last_changes
-from turnstile.operators.joins import rows_matching
+from turnstile.maintenance.ledger import changes_to_apply, record_applied
+from turnstile.operators.changes import apply_changes
 from turnstile.plans.loads import lake_with_silver
-from turnstile.scratch import materialize, scratch_scope
-from turnstile.session import side_by_side
+from turnstile.scratch import scratch_scope
 from turnstile.sources.extracts import read_extract
 
 USERS = refined("users")
 UNKNOWN_USER_CHANGES = Table("quarantine", "user_changes")
-APPLIED_USER_CHANGES = Table("control", "applied_user_changes")
 
 
 @scratch_scope()
 def merge_user_changes(lake: Lake, log: DataFrame) -> None:
-    """Apply a part of the change log to ``refined_users``.
-
-    A ledger keeps the position of every applied entry, and no account details. An entry that is
-    not newer than its user's last applied one is ignored, so a straggler neither undoes a later
-    change nor reopens a closed account. The ledger is written last: after a stop, merging the same
-    part again applies the same entries once more, which changes nothing.
-    """
-    log = without_erased(lake, log)
-    newer, _ = side_by_side(
-        lake.spark,
-        lambda: materialize(_not_yet_applied(lake, log)),
-        lambda: set_aside_unknown(lake, UNKNOWN_USER_CHANGES, log),
-    )
-    if newer.isEmpty():
-        return
-    replace(lake, USERS, apply_changes(lake.read(USERS), newer, "userid"))
-    append(lake, APPLIED_USER_CHANGES, newer.select("userid", *CHANGE_ORDER))
-
-
-def _not_yet_applied(lake: Lake, log: DataFrame) -> DataFrame:
-    """Each user's deciding entry, unless the ledger holds that one or a later one."""
-    deciding = last_changes(log, "userid")
-    if not lake.exists(APPLIED_USER_CHANGES):
-        return deciding
-    position = F.struct(*CHANGE_ORDER)
-    changed = log.select("userid").distinct()
-    applied = rows_matching(lake.read(APPLIED_USER_CHANGES), changed, "userid")
-    reached = applied.groupBy("userid").agg(F.max(position).alias("_reached"))
-    return (
-        deciding.join(reached, "userid", "left")
-        .where(F.col("_reached").isNull() | (position > F.col("_reached")))
-        .drop("_reached")
-    )
+    """Apply a part of the change log to ``refined_users``. Erased accounts stay erased."""
+    deciding = changes_to_apply(lake, "users", without_erased(lake, log), UNKNOWN_USER_CHANGES)
+    if not deciding.isEmpty():
+        replace(lake, USERS, apply_changes(lake.read(USERS), deciding, "userid"))
+        record_applied(lake, "users", deciding)
 
 
 def users_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
