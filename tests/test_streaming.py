@@ -4,12 +4,13 @@ All users here are made up for the tests.
 """
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, stop_at_call, stored_files, table
+from tests.support import at, bag, local, stop_at_call, stored_files, table
 from turnstile.lake import writes
 from turnstile.lake.tables import GOLD_TABLES, SALES_BY_DATE, raw, refined
 from turnstile.lake.writes import append
@@ -19,6 +20,7 @@ from turnstile.plans.enrich import DIMENSION_ENTITIES
 from turnstile.plans.gold import build_missing_gold
 from turnstile.reports.monthly import MONTHLY_REPORT
 from turnstile.schemas import ENTITIES
+from turnstile.session import settings
 from turnstile.streaming import alerts, layers, quick_sales, sessions
 from turnstile.streaming.runner import read_inbox
 
@@ -157,9 +159,9 @@ def test_a_refund_takes_a_listing_off_the_oversold_list(spark, lake, feed):
     append(lake, refined("listing"), table(spark, "listings", *offers))
     job = alerts.track_oversold_listings
     feed(job, ticket_sales=[sale(listid=1, qtysold=3), sale(listid=2), sale(listid=3, qtysold=9)])
-    assert bag(lake.read(alerts.OVERSOLD_LISTINGS)) == bag([(1, 2, 3, 1), (3, 2, 9, 7)])
+    assert bag(lake.read(alerts.OVERSOLD_LISTINGS).drop("id_block")) == bag([(1, 2, 3, 1), (3, 2, 9, 7)])
     feed(job, ticket_sales=[sale(listid=1, qtysold=-1), sale(listid=2, qtysold=2)], stop=True)
-    assert bag(lake.read(alerts.OVERSOLD_LISTINGS)) == bag([(2, 2, 3, 1), (3, 2, 9, 7)])
+    assert bag(lake.read(alerts.OVERSOLD_LISTINGS).drop("id_block")) == bag([(2, 2, 3, 1), (3, 2, 9, 7)])
 
 
 def test_a_late_sale_joins_two_sessions_across_months(lake, feed):
@@ -188,3 +190,51 @@ def test_sales_and_listings_meet_whichever_comes_first(lake, feed):
     feed(job, listings=[listing(2), listing(3)], ticket_sales=sales_from(1), stop=True)
     matches = lake.read(quick_sales.QUICK_SALES).select("listid", "salesid")
     assert bag(matches) == {(1, 1): 1, (1, 2): 1, (2, 1): 1, (2, 2): 1, (3, 1): 2, (3, 2): 2}
+
+
+def spoil(lake, stored, partition):
+    """Corrupt a partition's files on purpose, so that a job that reads it fails."""
+    spoilt = {name for name in stored_files(lake, stored) if partition in name}
+    assert spoilt
+    for name in spoilt:
+        local(name).write_bytes(b"not parquet")
+    return spoilt
+
+
+def test_sessions_far_from_a_batch_are_neither_read_nor_rewritten(lake, feed):
+    job, stored = sessions.track_buyer_sessions, sessions.BUYER_SESSIONS
+    start = at("2024-05-29 00:00")
+    endless = [sale((start + timedelta(minutes=30 * n)).isoformat(), buyerid=1) for n in range(481)]
+    feed(job, ticket_sales=[sale("2024-02-10T00:00:00", buyerid=1), *endless[:-1]])
+    february = spoil(lake, stored, "2024-02")
+
+    feed(job, ticket_sales=[endless[-1], sale("2023-11-10T00:00:00", buyerid=1)])
+
+    assert february < stored_files(lake, stored)
+    assert lake.read(stored).where("month_start > '2024-03'").select("orders").collect() == [(481,)]
+
+
+def test_quick_sales_read_no_month_between_a_batch_and_its_straggler(lake, feed):
+    times = [f"2024-{month}-15T10:00:00" for month in ("01", "04", "08")]
+    job = quick_sales.match_quick_sales
+    feed(job, listings=[{"listid": 1, "listtime": time} for time in times], ticket_sales=[])
+    spoil(lake, quick_sales.SEEN, "2024-04")
+    feed(job, listings=[], ticket_sales=[sale(time, listid=1) for time in times[::2]])
+    assert lake.read(quick_sales.QUICK_SALES).count() == 2
+
+
+def test_a_batch_rewrites_only_its_own_block_of_the_oversold_list(spark, lake, feed):
+    old, recent = 1, 2**40
+    offers = [{"listid": listid, "numtickets": 0} for listid in (old, recent)]
+    append(lake, refined("listing"), table(spark, "listings", *offers))
+    feed(alerts.track_oversold_listings, ticket_sales=[sale(listid=old), sale(listid=recent)])
+    before = stored_files(lake, alerts.OVERSOLD_LISTINGS)
+    feed(alerts.track_oversold_listings, ticket_sales=[sale(listid=recent, qtysold=-1)])
+    assert set() < stored_files(lake, alerts.OVERSOLD_LISTINGS) < before
+
+
+def test_state_has_as_many_partitions_as_the_session_shuffles_into(spark, lake, feed):
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        feed(alerts.track_event_demand, ticket_sales=[sale("2024-01-01T00:00:00", eventid=1)])
+    state = local(lake.state_folder()) / "checkpoints" / "track_event_demand" / "state" / "0"
+    assert sorted(folder.name for folder in state.glob("[0-9]*")) == ["0", "1", "2"]

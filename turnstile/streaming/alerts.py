@@ -3,7 +3,7 @@
 Spark's state store keeps the running totals and hands over those that a batch changed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,12 +11,23 @@ from turnstile.functions.dates import month_start
 from turnstile.functions.money import money_total_or_zero, sale_amount, sum_or_zero
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table, refined
-from turnstile.lake.writes import partition_keys, replace, replace_partitions
-from turnstile.operators.joins import forget_partitioning, lookup
+from turnstile.lake.writes import partition_keys, replace_partitions
+from turnstile.operators.joins import forget_partitioning, lookup, near_ids
+from turnstile.scratch import materialize
 from turnstile.streaming.runner import Batch, read_latest, start_stream
 
 EVENT_DEMAND = Table("results", "event_demand", partition_by=("month_start",))
-OVERSOLD_LISTINGS = Table("results", "oversold_listings")
+OVERSOLD_LISTINGS = Table("results", "oversold_listings", partition_by=("id_block",))
+
+# A block of listids spans about a million of them, or a thirtieth of their size if that is more.
+# So recent listings lie in a few blocks, and even ids that are spread thinly make few.
+_MIN_BLOCK_BITS, _SIGNIFICANT_BITS = 20, 5
+
+
+def _id_block(listid: Column) -> Column:
+    size = F.floor(F.log2(F.abs(listid.cast("double"))))
+    dropped = F.greatest(size - _SIGNIFICANT_BITS, F.lit(_MIN_BLOCK_BITS)).cast("int")
+    return F.call_function("shiftleft", F.call_function("shiftright", listid, dropped), dropped)
 
 
 def track_event_demand(
@@ -55,7 +66,8 @@ def track_oversold_listings(
 ) -> StreamingQuery:
     """Keep the listings in ``refined_listing`` that have sold more tickets than they offer.
 
-    A listing is judged anew whenever it has a sale, so a refund can take it off the list.
+    A listing is judged anew whenever it has a sale, so a refund can take it off the list. A batch
+    reads only the listings near its own, and rewrites only the blocks of the list that it changes.
     """
     totals = (
         sales.where(F.col("listid").isNotNull())
@@ -64,17 +76,22 @@ def track_oversold_listings(
     )
 
     def apply(batch: Batch) -> None:
-        offers = lookup(read_latest(lake, refined("listing")), batch.rows, "listid", "inner")
-        oversold = (
+        near = near_ids(batch.rows, "listid")
+        listings = read_latest(lake, refined("listing")).where(near)
+        offers = lookup(listings, batch.rows, "listid", "inner")
+        current = changed = materialize(
             forget_partitioning(offers)
             .groupBy("listid")
             .agg(F.max("numtickets").alias("offered"), F.max("sold").alias("sold"))
             .withColumn("excess", F.col("sold") - F.col("offered"))
             .where(F.col("excess") > 0)
+            .withColumn("id_block", _id_block(F.col("listid")))
         )
         if lake.exists(OVERSOLD_LISTINGS):
-            unchanged = lake.read(OVERSOLD_LISTINGS).join(batch.rows, "listid", "left_anti")
-            oversold = oversold.unionByName(unchanged)
-        replace(lake, OVERSOLD_LISTINGS, oversold, batch.receipt(OVERSOLD_LISTINGS))
+            stored = lake.read(OVERSOLD_LISTINGS)
+            current = current.unionByName(stored.join(batch.rows, "listid", "left_anti"))
+            changed = changed.unionByName(stored.where(near).join(batch.rows, "listid", "left_semi"))
+        blocks = partition_keys(OVERSOLD_LISTINGS, changed)
+        replace_partitions(lake, OVERSOLD_LISTINGS, current, blocks, batch.receipt(OVERSOLD_LISTINGS))
 
     return start_stream(lake, "track_oversold_listings", totals, apply, every, stateful=True)

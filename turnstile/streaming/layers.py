@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnstile.functions.money import money_total
 from turnstile.lake.catalog import Lake
 from turnstile.lake.formats import landing_format
-from turnstile.lake.tables import raw, refined
+from turnstile.lake.tables import Table, raw, refined
 from turnstile.lake.writes import append, replace
 from turnstile.maintenance.user_changes import merge_user_changes
-from turnstile.operators.joins import distinct_except, rows_matching
+from turnstile.operators.copies import row_hash
+from turnstile.operators.joins import distinct_except, rows_with_ids
 from turnstile.plans.enrich import DIMENSION_ENTITIES, Dimensions, weigh_sales
 from turnstile.plans.gold import append_to_gold
-from turnstile.reports.monthly import MONTHLY_REPORT, REPORT_MONTH, in_date_order, monthly_totals
-from turnstile.streaming.runner import Batch, read_latest, start_stream, time_span
+from turnstile.reports.monthly import MONTHLY_REPORT, added_up, in_date_order, monthly_totals
+from turnstile.scratch import materialize
+from turnstile.streaming.runner import Batch, read_latest, start_stream
+
+SILVER_SALES = refined("sales")
+# Sales that the silver stream has stored (balance 1), and that the gold stream has met since (-1).
+AHEAD_OF_GOLD = Table("control", "sales_ahead_of_gold")
 
 
 def land_sales(lake: Lake, sales: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -34,33 +39,53 @@ def refine_distinct_sales(lake: Lake, sales: DataFrame, every: str | None = None
     """Append to ``refined_sales`` each arriving row that it does not hold yet.
 
     The table itself is the memory of what has been seen, so a copy is recognised however much
-    later it comes. Only stored rows with the batch's times and ids are compared.
+    later it comes. Only the stored rows near the batch's ids are read.
     """
-    table = refined("sales")
-    time = F.col("saletime")
 
     def apply(batch: Batch) -> None:
-        if lake.exists(table):
-            in_span = time.between(*time_span(batch.rows, "saletime")) | time.isNull()
-            ids = batch.rows.select("salesid").distinct()
-            held = rows_matching(read_latest(lake, table).where(in_span), ids, "salesid")
-            fresh = distinct_except(batch.rows, held)
-        else:
-            fresh = batch.rows.distinct()
-        append(lake, table, fresh, batch.receipt(table))
+        held = batch.rows.limit(0)
+        if lake.exists(SILVER_SALES):
+            held = rows_with_ids(read_latest(lake, SILVER_SALES), batch.rows, "salesid")
+        fresh = materialize(distinct_except(batch.rows, held))
+        # Silver goes last, because a repeated batch finds its fresh rows there again.
+        append(lake, AHEAD_OF_GOLD, _balance_entries(fresh, 1), batch.receipt(AHEAD_OF_GOLD))
+        append(lake, SILVER_SALES, fresh, batch.receipt(SILVER_SALES))
 
     return start_stream(lake, "refine_distinct_sales", sales, apply, every)
 
 
+def _balance_entries(sales: DataFrame, balance: int) -> DataFrame:
+    return sales.select("salesid", row_hash(sales).alias("row_hash"), F.lit(balance).alias("balance"))
+
+
+def _add_to_silver(lake: Lake, batch: Batch) -> None:
+    """Append a batch to silver, but for the rows that the silver stream has put there for it."""
+    if not lake.exists(AHEAD_OF_GOLD):
+        append(lake, SILVER_SALES, batch.rows, batch.receipt(SILVER_SALES))
+        return
+    sale = ["salesid", "row_hash"]
+    entries = rows_with_ids(read_latest(lake, AHEAD_OF_GOLD), batch.rows, "salesid")
+    ahead = entries.groupBy(*sale).agg(F.sum("balance").alias("balance")).where("balance > 0")
+    distinct = batch.rows.distinct().withColumn("row_hash", row_hash(batch.rows))
+    stored = materialize(distinct.join(ahead, sale, "left_semi").select(*batch.rows.columns))
+    append(lake, SILVER_SALES, batch.rows.exceptAll(stored), batch.receipt(SILVER_SALES))
+    append(lake, AHEAD_OF_GOLD, _balance_entries(stored, -1), batch.receipt(AHEAD_OF_GOLD))
+
+
 def _refresh_dimensions(lake: Lake) -> None:
     for entity in DIMENSION_ENTITIES:
         lake.refresh(refined(entity))
 
 
 def extend_gold(lake: Lake, sales: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Enrich arriving sales from the silver dimensions and append them to gold."""
+    """Enrich arriving sales from the silver dimensions and append them to gold.
+
+    They are added to ``refined_sales`` as well, from which merges, repairs and erasures rebuild gold.
+    ``refine_distinct_sales`` may take the same files before or after this, but not at the same time.
+    """
 
     def apply(batch: Batch) -> None:
+        _add_to_silver(lake, batch)
         _refresh_dimensions(lake)
         append_to_gold(lake, batch.rows, batch.receipt)
 
@@ -73,17 +98,9 @@ def update_monthly_report(lake: Lake, sales: DataFrame, every: str | None = None
     def apply(batch: Batch) -> None:
         _refresh_dimensions(lake)
         dimensions = Dimensions.from_silver(lake).needed_by(batch.rows)
-        report = monthly_totals(weigh_sales(batch.rows, dimensions))
+        report = monthly_totals(weigh_sales(batch.rows, dimensions), orders=F.sum("copies"))
         if lake.exists(MONTHLY_REPORT):
-            report = (
-                report.unionByName(read_latest(lake, MONTHLY_REPORT))
-                .groupBy(*REPORT_MONTH)
-                .agg(
-                    money_total("sum_sales").alias("sum_sales"),
-                    money_total("sum_commission").alias("sum_commission"),
-                    F.sum("order_volume").alias("order_volume"),
-                )
-            )
+            report = added_up(report.unionByName(read_latest(lake, MONTHLY_REPORT)))
         replace(lake, MONTHLY_REPORT, in_date_order(report), batch.receipt(MONTHLY_REPORT))
 
     return start_stream(lake, "update_monthly_report", sales, apply, every)

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnstile.functions.dates import time_slot
+from turnstile.functions.dates import month_start, time_slot
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table
 from turnstile.lake.writes import append
+from turnstile.operators.joins import rows_with_ids
+from turnstile.scratch import materialize
 from turnstile.session import union_all
-from turnstile.streaming.runner import Batch, start_stream, time_span
+from turnstile.streaming.runner import Batch, months_around, start_stream
 
 QUICK_SALES = Table("results", "quick_sales")
-SEEN = Table("control", "quick_sale_candidates")
+SEEN = Table("control", "quick_sale_candidates", partition_by=("month_start",))
 
 _WITHIN_MINUTES = 60
 _WITHIN = timedelta(minutes=_WITHIN_MINUTES)
@@ -52,24 +54,29 @@ def _matches(listings_in: DataFrame, sales_in: DataFrame) -> DataFrame:
     return purchases.join(offers, ["listid", "hour"]).where(in_time).select(*_MATCH)
 
 
+def seen_near(seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The remembered rows of a batch's listings, from the months that its times can match."""
+    months = months_around(arrived, "time", _WITHIN, _WITHIN)
+    return rows_with_ids(seen.where(F.col("month_start").isin(months)), arrived, "listid")
+
+
 def match_quick_sales(
     lake: Lake, listings: DataFrame, sales: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append every pair of a listing and a sale from it within the hour, whichever arrives first.
 
     A stream-to-stream join without a watermark would keep both streams whole in the state store.
-    They are kept in a Parquet table instead, of which a batch reads only its own span of time.
+    They are kept in a Parquet table instead, of which a batch reads only what is within reach.
     """
 
     def apply(batch: Batch) -> None:
         found = [_matches(batch.rows, batch.rows)]
         if lake.exists(SEEN):
-            earliest, latest = time_span(batch.rows, "time")
-            in_reach = F.col("time").between(earliest - _WITHIN, latest + _WITHIN)
-            seen = lake.read(SEEN).where(in_reach)
+            seen = materialize(seen_near(lake.read(SEEN), batch.rows))
             found += [_matches(seen, batch.rows), _matches(batch.rows, seen)]
         # The matches go first: they must be worked out before the batch counts as seen.
         append(lake, QUICK_SALES, union_all(found), batch.receipt(QUICK_SALES))
-        append(lake, SEEN, batch.rows, batch.receipt(SEEN))
+        dated = batch.rows.withColumn("month_start", month_start("time"))
+        append(lake, SEEN, dated, batch.receipt(SEEN))
 
     return start_stream(lake, "match_quick_sales", _stacked(listings, sales), apply, every)

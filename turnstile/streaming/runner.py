@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,10 +80,10 @@ def start_stream(
 
 
 def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, object]:
-    """State is never repartitioned, so its partition count is a setting of its own."""
-    one_per_core = str(spark.sparkContext.defaultParallelism)
+    """State keeps the partitions of its first start: the session's, unless a setting names others."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
     return {
-        "spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, one_per_core),
+        "spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, usual),
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
@@ -99,8 +100,8 @@ def read_latest(lake: Lake, table: Table) -> DataFrame:
     return lake.read(table)
 
 
-def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
-    """A batch's earliest and latest time as constants, with which a scan can skip old files."""
-    ends = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    earliest, latest = (F.lit(end).cast("timestamp_ntz") for end in ends)
-    return earliest, latest
+def months_around(rows: DataFrame, time: str, before: timedelta, after: timedelta) -> list[date]:
+    """The months within reach of a batch's times. A straggler adds its own, not those in between."""
+    first, last = (F.trunc((F.col(time) + shift).cast("date"), "month") for shift in (-before, after))
+    months = rows.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+    return [month for (month,) in months.distinct().collect()]

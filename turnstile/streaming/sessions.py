@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnstile.functions.dates import month_start, time_slot
+from turnstile import files
+from turnstile.functions.dates import days_between, month_start, time_slot
 from turnstile.functions.money import money_total_or_zero, sale_amount
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table
-from turnstile.lake.writes import partition_keys, replace, replace_partitions
+from turnstile.lake.writes import partition_keys, replace_partitions
 from turnstile.operators.joins import lookup
 from turnstile.scratch import materialize
-from turnstile.streaming.runner import Batch, start_stream, time_span
+from turnstile.streaming.runner import Batch, months_around, start_stream
 
 BUYER_SESSIONS = Table("results", "buyer_sessions", partition_by=("month_start",))
 
@@ -59,14 +60,14 @@ def join_up(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _sessions_near(stored: DataFrame, sales: DataFrame) -> DataFrame:
-    """The stored sessions that some new sales may extend or connect."""
-    earliest, latest = time_span(sales, "saletime")
+def sessions_near(stored: DataFrame, sales: DataFrame, longest: timedelta) -> DataFrame:
+    """The stored sessions, none longer than ``longest``, that some new sales may extend or connect."""
+    months = months_around(sales, "saletime", before=longest + _GAP, after=_GAP)
     first, last = F.col("first_sale"), F.col("last_sale")
     spans = sales.groupBy("buyerid").agg(
         (F.min("saletime") - _GAP).alias("since"), (F.max("saletime") + _GAP).alias("until")
     )
-    recent = stored.where((last >= earliest - _GAP) & (first <= latest + _GAP))
+    recent = stored.where(F.col("month_start").isin(months))
     near = (last >= F.col("since")) & (first <= F.col("until"))
     return lookup(recent, spans, "buyerid", "inner").where(near).select(*stored.columns)
 
@@ -80,15 +81,18 @@ def track_buyer_sessions(lake: Lake, sales: DataFrame, every: str | None = None)
     """
 
     def apply(batch: Batch) -> None:
-        arrived, receipt = session_pieces(batch.rows), batch.receipt(BUYER_SESSIONS)
-        if not lake.exists(BUYER_SESSIONS):
-            replace(lake, BUYER_SESSIONS, join_up(arrived), receipt)
-            return
-        stored = lake.read(BUYER_SESSIONS)
-        pieces = materialize(arrived.unionByName(_sessions_near(stored, batch.rows)))
-        untouched = stored.join(pieces, ["buyerid", "first_sale"], "left_anti")
-        sessions = join_up(pieces).unionByName(untouched)
+        records = f"{batch.checkpoint}/longest_days"
+        longest_days = int(files.read_latest_text(lake.spark, records) or 1)
+        pieces = session_pieces(batch.rows)
+        stored = lake.read(BUYER_SESSIONS) if lake.exists(BUYER_SESSIONS) else pieces.limit(0)
+        near = sessions_near(stored, batch.rows, timedelta(longest_days))
+        pieces = materialize(pieces.unionByName(near))
+        joined = materialize(join_up(pieces))
+        days = joined.agg(F.max(days_between("first_sale", "last_sale")) + 1).first()[0]
+        if days and days > longest_days:
+            files.write_text(lake.spark, f"{records}/{files.unique_name()}", str(days))
+        sessions = joined.unionByName(stored.join(pieces, ["buyerid", "first_sale"], "left_anti"))
         months = partition_keys(BUYER_SESSIONS, pieces)
-        replace_partitions(lake, BUYER_SESSIONS, sessions, months, receipt)
+        replace_partitions(lake, BUYER_SESSIONS, sessions, months, batch.receipt(BUYER_SESSIONS))
 
     return start_stream(lake, "track_buyer_sessions", sales, apply, every)
