@@ -24,6 +24,7 @@ _TYPES = {
     "string": pa.string(),
 }
 _SIZES = {
+    "sales_extract": 600,
     "ticket_sales": 500,
     "listings": 40,
     "ticket_users": 18,

@@ -27,6 +27,9 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 _CASES_AT_ONCE = 4
 
+# DuckDB's names for the types that Spark calls otherwise.
+_SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+
 
 class Stopped(Exception):
     """Stands for a job that dies at an awkward moment."""
@@ -60,9 +63,10 @@ def run_sql(data_dir: str | Path, sql: str) -> duckdb.DuckDBPyRelation:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """The same columns and rows in any order; exactly, but for rounding error in doubles."""
+    """The same columns, types and rows in any order; exactly, but for rounding error in doubles."""
     expected = run_sql(data_dir, sql)
-    assert result.columns == list(expected.columns)
+    kinds = [str(kind).lower() for kind in expected.types]
+    assert result.dtypes == [(n, _SPARK_TYPES.get(k, k)) for n, k in zip(expected.columns, kinds)]
     inexact = [kind == "double" for _, kind in result.dtypes]
 
     def parts(rows: Iterable[tuple]) -> tuple[list, list]:

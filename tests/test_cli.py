@@ -10,12 +10,16 @@ import pytest
 
 import turnstile
 from tests.odd_tables import SOUND_LINE
-from tests.support import QUICK_START, run_cases
+from tests.support import QUICK_START, as_new_process, bag, run_cases
 from turnstile.cli import STREAMS, build_parser, execute
 from turnstile.lake.catalog import Lake
-from turnstile.lake.tables import raw
+from turnstile.lake.tables import GOLD_TABLES, raw, refined
+from turnstile.maintenance.drift import audit_gold
+from turnstile.maintenance.erasure import closed_accounts
+from turnstile.operators.changes import apply_changes, last_changes
 from turnstile.plans.publish import REPORTS
-from turnstile.sources.extracts import read_extract
+from turnstile.quality.sales import rejection_reason
+from turnstile.sources.extracts import read_extract, read_extracts
 
 
 def call(lake: Lake, *words: str) -> int:
@@ -79,15 +83,34 @@ def test_a_lake_is_built_and_maintained_step_by_step(spark, lake, odd_dir, tmp_p
         ["compact", "raw_sales"],
         ["compact", "refined_sales", "--sort-by", "saletime"],
         ["repair-gold"],
+        ["release"],
+        ["recover"],
         ["sql", "SELECT catgroup FROM agg_sales_by_date", "--save-as", "groups"],
         ["storage"],
         ["tables", "agg_*"],
     ]
     assert [call(lake, *step) for step in steps] == [0] * len(steps)
     assert lake.read(raw("sales")).count() == 2 * sales.count()
+    sale_log, user_log = read_extracts(spark, odd_dir, "sale_changes", "user_changes")
+    valid = sales.where(rejection_reason().isNull())
+    merged = apply_changes(valid, last_changes(sale_log, "salesid"), "salesid")
+    assert bag(lake.read(refined("sales")).drop("load_run")) == bag(merged)
+    assert lake.read(refined("users")).join(closed_accounts(user_log), "userid").isEmpty()
+    assert all(audit_gold(lake, gold).where("NOT is_current").isEmpty() for gold in GOLD_TABLES)
     assert (call(lake, "reset"), lake.table_names()) == (0, [])
 
 
+def test_commands_own_up_to_the_folders_they_may_not_delete(lake, odd_dir, monkeypatch, capsys, caplog):
+    assert call(lake, "run", "--extracts", odd_dir) == 0
+    first_users = lake.describe(raw("users")).location
+    as_new_process(monkeypatch)
+    for words in (["erase-closed-accounts", f"{odd_dir}/user_changes.parquet"], ["reset"]):
+        assert call(lake, *words) == 1
+        assert first_users in capsys.readouterr().out.splitlines()
+    assert call(lake, "run", "--extracts", odd_dir) == 0
+    assert first_users in caplog.text
+
+
 @pytest.mark.parametrize(
     ("words", "message"),
     [

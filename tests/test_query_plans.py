@@ -5,16 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import final_plan, table
 from turnstile.lake.tables import SALES_BY_DATE
 from turnstile.lake.writes import in_partitions
 from turnstile.maintenance.drift import compare_partitions
 from turnstile.operators.changes import last_changes
 from turnstile.operators.copies import first_version
 from turnstile.operators.joins import lookup, rows_matching, rows_with_new_keys
-from turnstile.plans.enrich import Dimensions, count_matches, enrich_sales, weighted_sales
+from turnstile.plans.enrich import Dimensions, count_matches, enrich_sales
 from turnstile.plans.gold import gold_rows, lake_with_gold, sales_in_partitions
-from turnstile.reports import audiences, buyers, categories, inventory, monthly, prices, revenue
+from turnstile.reports import audiences, buyers, categories, inventory, monthly, prices, restatement, revenue
 from turnstile.session import settings
 from turnstile.sources.extracts import read_extract, read_extracts
 
@@ -62,11 +62,10 @@ def test_a_lookup_in_an_aggregated_table_splits_the_hot_key(spark, capsys):
     "job",
     [
         wide_sales,
-        weighted_sales,
         audiences.shows_bought_together,
         audiences.state_sales_flows,
         buyers.buyer_value_scores,
-        monthly.monthly_totals_restatement,
+        restatement.monthly_totals_restatement,
         prices.sale_price_outliers,
         revenue.daily_revenue_trend,
     ],
@@ -95,6 +94,21 @@ def test_rebuilding_some_months_filters_before_the_large_joins(spark, odd_dir, c
     assert max(large_joins) < plan.rindex("Join [dateid") < plan.index("NOV")
 
 
+@pytest.mark.parametrize("keys", [[("2024", "NOV")], [("2024", "NOV"), (None, None)]])
+def test_the_days_of_rebuilt_months_reach_the_sales_scan(spark, samples, capsys, keys):
+    sales = read_extract(spark, str(samples / "sf0.001"), "ticket_sales")
+    dimensions = Dimensions.from_extracts(spark, str(samples / "sf0.001"))
+    plan = final_plan(sales_in_partitions(SALES_BY_DATE, keys, sales, dimensions), capsys)
+    assert re.search(r"ticket_sales.*PushedFilters: .*Than\w*\(dateid", plan)
+
+
+def test_a_batch_reads_only_the_dimension_rows_near_its_ids(spark, odd_dir, capsys):
+    batch = table(spark, "ticket_sales", {"listid": 3, "sellerid": 5, "buyerid": 900, "eventid": 7})
+    needed = Dimensions.from_extracts(spark, odd_dir).needed_by(batch)
+    assert "LessThanOrEqual(listid,3)" in final_plan(needed.listings, capsys)
+    assert re.search(r"LessThanOrEqual\(userid,5\).*\(userid,900\)", final_plan(needed.users, capsys))
+
+
 def test_one_row_per_key_is_chosen_before_the_shuffle(spark, odd_dir, capsys):
     users, log = read_extracts(spark, odd_dir, "ticket_users", "user_changes")
     for chosen in (first_version(users, "userid"), last_changes(log, "userid")):

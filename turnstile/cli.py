@@ -11,8 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.lake.catalog import DEFAULT_DATABASE, Lake, LakeError
+from turnstile.lake.entries import recover_catalog
 from turnstile.lake.inventory import list_tables, measure_storage, stale_folders
-from turnstile.lake.tables import GOLD_TABLES, LAYER_TABLES, raw, refined
+from turnstile.lake.tables import GOLD_TABLES, LAYER_TABLES, applied_changes, raw, refined
 from turnstile.lake.writes import WRITE_MODES
 from turnstile.maintenance import (
     addresses,
@@ -29,9 +30,10 @@ from turnstile.plans.full_run import run_lake
 from turnstile.plans.gold import build_missing_gold, refresh_gold
 from turnstile.plans.loads import JOB_NAMES, run_load
 from turnstile.plans.publish import REPORTS, publish_report
+from turnstile.plans.release import DEFAULT_MAX_CHANGE, release_gold
 from turnstile.plans.sql import RESULT_FORMATS, query, save_query
 from turnstile.quality import declared, sales
-from turnstile.reports.monthly import publish_monthly_report
+from turnstile.reports.monthly import refresh_monthly_report
 from turnstile.schemas import ENTITIES
 from turnstile.scratch import scratch_scope
 from turnstile.session import session_builder
@@ -65,7 +67,8 @@ _COMPACTABLE = {
         *GOLD_TABLES,
         quick_sales.QUICK_SALES,
         quick_sales.SEEN,
-        user_changes.APPLIED_USER_CHANGES,
+        layers.AHEAD_OF_GOLD,
+        *map(applied_changes, ("sales", "users")),
     )
 }
 
@@ -111,6 +114,12 @@ def _sources(lake: Lake, args: Namespace) -> list[registry.Source]:
     return sources
 
 
+def _require_deletion(job: str, folders: list[str]) -> None:
+    if folders:
+        print(*folders, sep="\n")
+        raise LakeError(f"the {job} is complete only once the folders listed are deleted")
+
+
 @command({**_SOURCES, "--resume": {"action": "store_true", "help": "finish a run that stopped"}})
 def run(lake: Lake, args: Namespace) -> DataFrame:
     """Reset the lake, then build all layers and the monthly report."""
@@ -125,9 +134,15 @@ def update(lake: Lake, args: Namespace) -> DataFrame:
 
 @command()
 def reset(lake: Lake, args: Namespace) -> None:
-    """Drop all tables, and list the folders that are left to delete."""
-    lake.reset()
-    stale(lake, args)
+    """Drop all tables. Fails, listing them, while folders of earlier processes remain."""
+    _require_deletion("reset", lake.reset())
+
+
+@command()
+def recover(lake: Lake, args: Namespace) -> None:
+    """Register the stored tables again after the catalog was lost, and list them."""
+    for name in recover_catalog(lake.spark, lake.root, lake.database):
+        print(name)
 
 
 @command({**_SOURCES, "--pattern": {"default": registry.entity_pattern(), "help": "like 'a*|b'"}})
@@ -151,7 +166,17 @@ def gold(lake: Lake, args: Namespace) -> DataFrame:
     if args.refresh:
         refresh_gold(lake)
     build_missing_gold(lake)
-    return publish_monthly_report(lake)
+    return refresh_monthly_report(lake)
+
+
+@command({"--max-change": {"type": float, "default": DEFAULT_MAX_CHANGE, "metavar": "SHARE"}})
+def release(lake: Lake, args: Namespace) -> DataFrame:
+    """Rebuild gold, and publish it only if no month's rows change by too large a share."""
+    checks = release_gold(lake, args.max_change).orderBy("month_start")
+    if not (failed := checks.where("NOT passed")).isEmpty():
+        failed.show(_ROWS_SHOWN)
+        raise LakeError("gold was left as it is, because the months shown would change too much")
+    return checks
 
 
 @command()
@@ -265,11 +290,9 @@ def address_history(lake: Lake, args: Namespace) -> None:
 
 @command(_LOG)
 def erase_closed_accounts(lake: Lake, args: Namespace) -> None:
-    """Erase closed accounts from all tables, and list the old folders that must still go."""
-    erasure.erase_users(lake, erasure.closed_accounts(lake.spark.read.parquet(args.log)))
-    if folders := erasure.folders_to_purge(lake):
-        print(*folders, sep="\n")
-        print("The erasure is complete only once these folders are deleted.", file=sys.stderr)
+    """Erase closed accounts from all tables. Fails, listing them, while old folders hold any."""
+    closed = erasure.closed_accounts(lake.spark.read.parquet(args.log))
+    _require_deletion("erasure", erasure.erase_users(lake, closed))
 
 
 @command(

@@ -5,9 +5,9 @@ key repeats in a dimension appears once per match. That includes the listings, a
 no column. ``quality.fan_out`` finds such sales; ``maintenance.deduplicate`` avoids them.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.money import PRICE, TOTAL, commission_percent, sale_amount
@@ -15,7 +15,7 @@ from turnstile.functions.text import full_name
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import refined
 from turnstile.operators.copies import COPIES_PER_CHUNK, count_copies, repeat_rows
-from turnstile.operators.joins import lookup, rows_matching
+from turnstile.operators.joins import lookup, rows_with_ids
 from turnstile.schemas import ENTITIES
 from turnstile.scratch import materialize
 from turnstile.session import concurrently
@@ -48,14 +48,15 @@ class Dimensions:
         return cls(*[read_extract(spark, data_dir, ENTITIES[name]) for name in DIMENSION_ENTITIES])
 
     def needed_by(self, sales: DataFrame) -> "Dimensions":
-        """Only the rows that a small batch of sales refers to, to shuffle no whole table."""
+        """Only the rows that some sales refer to, so that no whole table is read or shuffled."""
         traders = sales.select(F.explode(F.array("sellerid", "buyerid")).alias("userid"))
-        return replace(
-            self,
-            listings=rows_matching(self.listings, sales.select("listid").distinct(), "listid"),
-            users=rows_matching(self.users, traders.distinct(), "userid"),
-            events=rows_matching(self.events, sales.select("eventid").distinct(), "eventid"),
-        )
+        lookups = [
+            (self.listings, sales, "listid"),
+            (self.users, traders, "userid"),
+            (self.events, sales, "eventid"),
+        ]
+        narrowed = concurrently(sales.sparkSession, lambda each: rows_with_ids(*each), lookups)
+        return Dimensions(*narrowed, self.categories, self.calendar)
 
 
 def category_pairs(events: DataFrame, categories: DataFrame) -> DataFrame:
@@ -154,17 +155,6 @@ def weigh_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def count_gold_rows(gold: DataFrame) -> Column:
-    """The aggregate that counts gold rows, whether they are stored or come from ``weigh_sales``."""
-    return F.sum("copies") if "copies" in gold.columns else F.count("*")
-
-
-def weighted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``weigh_sales`` for a folder of extracts, to report on them without storing gold."""
-    sales = read_extract(spark, data_dir, "ticket_sales")
-    return weigh_sales(sales, Dimensions.from_extracts(spark, data_dir))
-
-
 def event_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories under which each event in a folder of extracts is reported."""
     dimensions = Dimensions.from_extracts(spark, data_dir)

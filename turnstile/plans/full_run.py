@@ -25,7 +25,7 @@ from turnstile.lake.tables import (
 from turnstile.plans.enrich import WIDE_SALES_SQL
 from turnstile.plans.gold import build_gold, rearrange_by_category
 from turnstile.plans.loads import load_bronze, load_silver
-from turnstile.reports.monthly import publish_monthly_report
+from turnstile.reports.monthly import refresh_monthly_report
 from turnstile.schemas import ENTITIES
 from turnstile.session import concurrently, described_as, union_all
 from turnstile.sources.extracts import FileSource
@@ -47,8 +47,9 @@ class Run:
 
     @classmethod
     def start(cls, lake: Lake) -> "Run":
-        """Empty the lake and begin run 1."""
-        lake.reset()
+        """Empty the lake and begin run 1. Each folder that the reset must leave is logged."""
+        for folder in lake.reset():
+            log.warning("an earlier process left data to delete in %s", folder)
         RUN_JOURNAL.note(lake, run_number=1)
         return cls(lake, 1, frozenset())
 
@@ -123,7 +124,7 @@ def run_lake(
     lake = Lake.open(spark, lake_root, database)
     run = Run.resume(lake) if resume else Run.start(lake)
     run.build(sources)
-    return publish_monthly_report(lake)
+    return refresh_monthly_report(lake)
 
 
 def lake_with_all_layers(

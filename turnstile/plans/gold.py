@@ -7,6 +7,7 @@ that is empty text reads back as null; the bucket column, a copy of it, keeps th
 import dataclasses
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from turnstile.lake.writes import (
     replace,
     replace_partitions,
 )
-from turnstile.operators.joins import lookup
+from turnstile.operators.joins import MAX_ID_RANGES, in_ranges, lookup, near_ids
 from turnstile.plans.enrich import (
     GOLD_ENTITIES,
     WIDE_SALES_SQL,
@@ -48,8 +49,10 @@ def _on_all_cores(spark: SparkSession, sales_bytes: int) -> AbstractContextManag
     return file_size(spark, min(max(share, _SMALLEST_FILE_BYTES), _LARGEST_FILE_BYTES))
 
 
-def _silver_sales_bytes(lake: Lake) -> int:
-    return folder_size(lake.spark, lake.describe(refined("sales")).location).total_bytes
+def gold_file_size(lake: Lake) -> AbstractContextManager[None]:
+    """Within a ``with`` block, gold is written in files that suit the size of silver's sales."""
+    silver = folder_size(lake.spark, lake.describe(refined("sales")).location)
+    return _on_all_cores(lake.spark, silver.total_bytes)
 
 
 def laid_out(table: Table, wide: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
     """
     if lake.exists(table) and not refresh:
         return False
-    with scratch_scope(), _on_all_cores(lake.spark, _silver_sales_bytes(lake)):
+    with scratch_scope(), gold_file_size(lake):
         rows = gold_rows(table, lake.read(refined("sales")), Dimensions.from_silver(lake))
         replace(lake, table, rows)
     return True
@@ -80,7 +83,7 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
 def rearrange_by_category(lake: Lake, keys: list[PartitionKey] | None = None) -> None:
     """Fill the table by category, or some partitions of it, from the table by date: no joins."""
     rows = laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE))
-    with _on_all_cores(lake.spark, _silver_sales_bytes(lake)):
+    with gold_file_size(lake):
         if keys is None:
             replace(lake, SALES_BY_CATEGORY, rows)
         else:
@@ -155,10 +158,11 @@ def update_gold(
 def rebuild_partitions(
     lake: Lake, table: Table, keys: list[PartitionKey], sales: DataFrame, dimensions: Dimensions
 ) -> None:
-    """Build some partitions of a gold table anew. The joins see only the sales that lie in them."""
-    concerned = sales_in_partitions(table, keys, sales, dimensions)
-    with _on_all_cores(lake.spark, _silver_sales_bytes(lake)):
-        replace_partitions(lake, table, gold_rows(table, concerned, dimensions), keys)
+    """Build some partitions of a gold table anew, from only the sales and dimension rows in them."""
+    concerned = materialize(sales_in_partitions(table, keys, sales, dimensions))
+    rows = gold_rows(table, concerned, dimensions.needed_by(concerned))
+    with gold_file_size(lake):
+        replace_partitions(lake, table, rows, keys)
 
 
 def _places(table: Table, dimensions: Dimensions) -> DataFrame:
@@ -180,8 +184,20 @@ def sales_in_partitions(
     places = _places(table, dimensions)
     key = places.columns[0]
     wanted = places.groupBy(key).agg(F.bool_or(in_partitions(table, keys)).alias("_wanted"))
-    is_wanted = F.coalesce("_wanted", F.lit((None, None) in keys))
-    return lookup(sales, wanted, key).where(is_wanted).drop("_wanted")
+    unknown_wanted = (None, None) in keys
+    if not unknown_wanted:
+        sales = sales.where(near_ids(wanted.where("_wanted"), key))
+    elif table == SALES_BY_DATE:
+        other_days = [day[key] for day in wanted.dropna().where(~F.col("_wanted")).collect()]
+        sales = sales.where(F.col(key).isNull() | ~in_ranges(key, _longest_runs(other_days)))
+    return lookup(sales, wanted, key).where(F.coalesce("_wanted", F.lit(unknown_wanted))).drop("_wanted")
+
+
+def _longest_runs(ids: list[int]) -> list[tuple[int, int]]:
+    """A few ranges of consecutive ids, between which no unknown id can hide."""
+    numbered = groupby(enumerate(sorted(ids)), key=lambda placed: placed[1] - placed[0])
+    runs = sorted(([number for _, number in run] for _, run in numbered), key=len)
+    return [(run[0], run[-1]) for run in runs[-MAX_ID_RANGES:]]
 
 
 def lake_with_gold(spark: SparkSession, data_dir: str, table: Table) -> Lake:

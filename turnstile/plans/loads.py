@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from turnstile.functions.dates import month_number
 from turnstile.lake.catalog import DEFAULT_DATABASE, Lake
 from turnstile.lake.formats import landing_format
-from turnstile.lake.tables import raw, refined
-from turnstile.lake.writes import append, write
+from turnstile.lake.tables import applied_changes, raw, refined
+from turnstile.lake.writes import append, replace, write
 from turnstile.schemas import ENTITIES
 from turnstile.session import concurrently, described_as
 from turnstile.sources.extracts import FileSource, read_extract
@@ -35,9 +35,16 @@ def refine(entity: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def write_silver(lake: Lake, entity: str, rows: DataFrame, mode: str) -> None:
+    """Write rows from bronze to silver. They reflect no change log, so all can be merged anew."""
+    if lake.exists(ledger := applied_changes(entity)):
+        replace(lake, ledger, lake.read(ledger).limit(0))
+    write(lake, refined(entity), rows, mode)
+
+
 def load_silver(lake: Lake, entity: str, mode: str = "append") -> None:
     """Refine an entity's whole bronze table into silver."""
-    write(lake, refined(entity), refine(entity, lake.read(raw(entity))), mode)
+    write_silver(lake, entity, refine(entity, lake.read(raw(entity))), mode)
 
 
 _LOADS = {"bronze": load_bronze, "silver": load_silver}

@@ -32,6 +32,7 @@ from turnstile.reports import (
     inventory,
     monthly,
     prices,
+    restatement,
     revenue,
     sketches,
 )
@@ -64,7 +65,7 @@ EVENTS, VENUES, CALENDAR = refined("event"), refined("venue"), refined("date")
 
 REPORTS = {
     "gold_one_month_report": Report(monthly.days_of_month, [SALES_BY_DATE]),
-    "monthly_totals_restatement": Report(monthly.restated_months, [SALES]),
+    "monthly_totals_restatement": Report(restatement.restated_months, [SALES]),
     "category_revenue_rollup": Report(categories.category_totals, [SALES_BY_CATEGORY]),
     "top_shows_by_category": Report(categories.best_selling_shows, [SALES_BY_CATEGORY]),
     "category_month_growth": Report(categories.group_growth, [SALES_BY_CATEGORY]),

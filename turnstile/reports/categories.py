@@ -10,7 +10,8 @@ from turnstile.functions.dates import month_start
 from turnstile.functions.money import money_total, money_total_or_zero, sum_or_zero
 from turnstile.functions.text import empty_as_null
 from turnstile.operators.subtotals import by_grain
-from turnstile.plans.enrich import WIDE_SALES_SQL, count_gold_rows, weighted_sales
+from turnstile.plans.enrich import WIDE_SALES_SQL
+from turnstile.plans.gold import gold_sales_by_category
 
 CATEGORY = ["catgroup", "catname"]
 
@@ -22,7 +23,7 @@ def _category_columns() -> list[Column]:
 def category_totals(gold: DataFrame) -> DataFrame:
     """Orders, tickets, revenue and commission per ``category``, per ``group`` and in ``total``."""
     categories = gold.groupBy(*_category_columns()).agg(
-        count_gold_rows(gold).alias("orders"),
+        F.count("*").alias("orders"),
         *[F.sum(name).alias(name) for name in ("qtysold", "sale_amount", "commission")],
     )
     return by_grain(categories, CATEGORY, ["total", "group", "category"]).agg(
@@ -77,18 +78,18 @@ def group_growth(gold: DataFrame) -> DataFrame:
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_totals`` for a folder of extracts."""
-    return category_totals(weighted_sales(spark, data_dir))
+    """``category_totals`` of the gold table in a scratch lake built from a folder of extracts."""
+    return category_totals(gold_sales_by_category(spark, data_dir))
 
 
 def top_shows_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``best_selling_shows`` for a folder of extracts."""
-    return best_selling_shows(weighted_sales(spark, data_dir))
+    """``best_selling_shows`` of the gold table in a scratch lake built from a folder of extracts."""
+    return best_selling_shows(gold_sales_by_category(spark, data_dir))
 
 
 def category_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``group_growth`` for a folder of extracts."""
-    return group_growth(weighted_sales(spark, data_dir))
+    """``group_growth`` of the gold table in a scratch lake built from a folder of extracts."""
+    return group_growth(gold_sales_by_category(spark, data_dir))
 
 
 _GOLD_SQL = f"""

@@ -1,34 +1,47 @@
-"""The monthly revenue report, its drill-down into one month, and later restatements of it."""
+"""The monthly revenue report, and its drill-down into one month."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import month_start
-from turnstile.functions.money import money_total, money_total_or_zero, sale_amount
+from turnstile import files
+from turnstile.functions.money import TOTAL, money_total
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, Table
-from turnstile.lake.writes import replace
-from turnstile.maintenance.sale_changes import MERGED_SALES_SQL
-from turnstile.operators.changes import last_changes, rows_after
-from turnstile.operators.joins import lookup, split_by_file
-from turnstile.plans.enrich import WIDE_SALES_SQL, count_gold_rows
+from turnstile.lake.writes import PartitionKey, in_partitions, key_of_partition, partition_key, replace
+from turnstile.plans.enrich import WIDE_SALES_SQL
 from turnstile.plans.gold import lake_with_gold
-from turnstile.scratch import materialize
-from turnstile.session import union_all
-from turnstile.sources.extracts import read_extracts
+from turnstile.session import concurrently, literal_rows
 
 MONTHLY_REPORT = Table("results", "monthly_sales_report", file_format="csv")
 REPORT_MONTH = ["sales_year", "sales_month"]
 
+_REPORT_COLUMNS = (
+    f"sales_year int, sales_month int, sum_sales {TOTAL}, sum_commission {TOTAL}, order_volume long"
+)
+
 
-def monthly_totals(gold: DataFrame) -> DataFrame:
-    """Revenue, commission and orders per calendar month. Undated sales form a row of their own."""
+def monthly_totals(gold: DataFrame, *also_by: Column, orders: Column | None = None) -> DataFrame:
+    """Revenue, commission and orders per calendar month. Undated sales form a row of their own.
+
+    ``orders`` is the aggregate that counts them, where a row stands for several.
+    """
     return gold.groupBy(
-        F.year("caldate").alias("sales_year"), F.month("caldate").alias("sales_month")
+        *also_by, F.year("caldate").alias("sales_year"), F.month("caldate").alias("sales_month")
     ).agg(
         money_total("sale_amount").alias("sum_sales"),
         money_total("commission").alias("sum_commission"),
-        count_gold_rows(gold).alias("order_volume"),
+        (F.count("*") if orders is None else orders).alias("order_volume"),
+    )
+
+
+def added_up(subtotals: DataFrame) -> DataFrame:
+    """The monthly totals of some sales, from those of their parts."""
+    return subtotals.groupBy(*REPORT_MONTH).agg(
+        money_total("sum_sales").alias("sum_sales"),
+        money_total("sum_commission").alias("sum_commission"),
+        F.sum("order_volume").alias("order_volume"),
     )
 
 
@@ -43,6 +56,37 @@ def publish_monthly_report(lake: Lake) -> DataFrame:
     return in_date_order(lake.read(MONTHLY_REPORT))
 
 
+def refresh_monthly_report(lake: Lake) -> DataFrame:
+    """``publish_monthly_report`` that reads only the months of gold whose files have changed.
+
+    Each partition's totals are remembered with the folder, number and size of the files that gave
+    them, so it does not matter which job has changed gold since.
+    """
+    memory = f"{lake.state_folder()}/month_totals"
+    known = json.loads(files.read_latest_text(lake.spark, memory) or "{}")
+    states = _partition_states(lake)
+    totals = {state: known.get(state, []) for state in states.values()}
+    changed = [key for key, state in states.items() if state not in known]
+    gold = lake.read(SALES_BY_DATE).where(in_partitions(SALES_BY_DATE, changed))
+    found = monthly_totals(gold, partition_key(SALES_BY_DATE).alias("key"))
+    for key, record in found.select("key", F.to_json(F.struct(*found.columns[1:]))).collect():
+        totals[states[tuple(key)]].append(json.loads(record))
+    files.write_text(lake.spark, f"{memory}/{files.unique_name()}", json.dumps(totals))
+
+    records = [record for own in totals.values() for record in own]
+    replace(lake, MONTHLY_REPORT, in_date_order(added_up(literal_rows(lake.spark, records, _REPORT_COLUMNS))))
+    return in_date_order(lake.read(MONTHLY_REPORT))
+
+
+def _partition_states(lake: Lake) -> dict[PartitionKey, str]:
+    def state(located: tuple[str, str]) -> tuple[PartitionKey, str]:
+        partition, folder = located
+        return key_of_partition(lake, partition), f"{folder} {files.folder_size(lake.spark, folder)}"
+
+    lake.refresh(SALES_BY_DATE)
+    return dict(concurrently(lake.spark, state, lake.partition_folders(SALES_BY_DATE).items()))
+
+
 def days_of_month(gold_by_date: DataFrame, year: int, month: str) -> DataFrame:
     """One month by day and category group. Of the stored table, only that partition is read."""
     return (
@@ -56,40 +100,6 @@ def days_of_month(gold_by_date: DataFrame, year: int, month: str) -> DataFrame:
     )
 
 
-def restated_months(sales: DataFrame, log: DataFrame) -> DataFrame:
-    """The months whose totals a change log would alter, with the totals before and after.
-
-    Each stored sale counts as before, and as after unless the log replaces it. ``sales`` must be
-    read from files, because only those that hold a changed sale are joined to the log.
-    """
-    deciding = materialize(last_changes(log, "salesid"))
-    touched, untouched = split_by_file(sales, deciding, "salesid")
-    staying = untouched.withColumns({"before": F.lit(True), "after": F.lit(True)})
-    at_stake = lookup(touched, deciding.select("salesid", "changeid"), "salesid").withColumns(
-        {"before": F.lit(True), "after": F.col("changeid").isNull()}
-    )
-    arriving = rows_after(deciding, like=sales).withColumns(
-        {"before": F.lit(False), "after": F.lit(True)}
-    )
-    measures = {
-        "orders": F.count_if,
-        "sales": lambda side: money_total_or_zero(F.when(side, sale_amount())),
-        "commission": lambda side: money_total_or_zero(F.when(side, F.col("commission"))),
-    }
-    totals = [
-        measure(F.col(side)).alias(f"{name}_{side}")
-        for name, measure in measures.items()
-        for side in ("before", "after")
-    ]
-    differences = [F.col(f"{name}_before") != F.col(f"{name}_after") for name in measures]
-    return (
-        union_all([staying, at_stake.drop("changeid"), arriving])
-        .groupBy(month_start("saletime").alias("month_start"))
-        .agg(*totals)
-        .where(F.greatest(*differences))
-    )
-
-
 def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report as published in a scratch lake built from a folder of extracts."""
     return publish_monthly_report(lake_with_gold(spark, data_dir, SALES_BY_CATEGORY))
@@ -103,11 +113,6 @@ def gold_one_month_report(
     return days_of_month(lake.read(SALES_BY_DATE), year, month)
 
 
-def monthly_totals_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``restated_months`` for a folder of extracts."""
-    return restated_months(*read_extracts(spark, data_dir, "ticket_sales", "sale_changes"))
-
-
 MONTHLY_TOTALS_SQL = f"""
 SELECT year(caldate)::INT AS sales_year, month(caldate)::INT AS sales_month,
        sum(pricepaid * qtysold)::DECIMAL(26, 2) AS sum_sales,
@@ -120,22 +125,3 @@ SELECT caldate, catgroup, count(*) AS order_volume, sum(qtysold)::BIGINT AS tick
        sum(sale_amount)::DECIMAL(26, 2) AS sum_sales
 FROM ({WIDE_SALES_SQL}) WHERE year = 2024 AND month = 'NOV' GROUP BY ALL
 """
-
-_MONTHS_SQL = """
-SELECT date_trunc('month', saletime)::DATE AS month_start, count(*) AS orders,
-       sum(pricepaid * qtysold) AS sales, sum(commission) AS commission
-"""
-
-RESTATED_MONTHS_SQL = f"""
-SELECT coalesce(b.month_start, a.month_start) AS month_start,
-       coalesce(b.orders, 0) AS orders_before, coalesce(a.orders, 0) AS orders_after,
-       coalesce(b.sales, 0)::DECIMAL(26, 2) AS sales_before,
-       coalesce(a.sales, 0)::DECIMAL(26, 2) AS sales_after,
-       coalesce(b.commission, 0)::DECIMAL(26, 2) AS commission_before,
-       coalesce(a.commission, 0)::DECIMAL(26, 2) AS commission_after
-FROM ({_MONTHS_SQL} FROM ticket_sales GROUP BY 1) AS b
-FULL JOIN ({_MONTHS_SQL} FROM ({MERGED_SALES_SQL}) GROUP BY 1) AS a
-    ON a.month_start IS NOT DISTINCT FROM b.month_start
-WHERE orders_before <> orders_after OR sales_before <> sales_after
-   OR commission_before <> commission_after
-"""

@@ -43,6 +43,7 @@ SCHEMAS = {
     "sale_changes": f"{_CHANGE}, {_SALES}",
     "user_changes": f"{_CHANGE}, {_USERS}",
     "listing_uploads": "lineid bigint, sourcefile string, rawline string",
+    "sales_extract": _SALES,
 }
 
 
