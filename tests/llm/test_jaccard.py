@@ -10,17 +10,28 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, rows_of, sample_column, with_columns_named
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    prose,
+    rows_of,
+    sample_column,
+    with_columns_named,
+)
 from tests.support import bag
 from turnstile.llm.jaccard import join
 from turnstile.llm.jaccard.join import JaccardIndex, drop_near_duplicates, near_duplicate_groups
-from turnstile.llm.jaccard.shingles import shingle_sets
 from turnstile.llm.jaccard.signatures import PrefixScheme
+from turnstile.llm.words import shingle_sets
 
 
 def shingles(text, size=5):
     words = (text or "").encode().lower().split()
-    return frozenset(tuple(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1) if words)
+    return frozenset(
+        tuple(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1) if words
+    )
 
 
 def all_links(sets, percent=75):
@@ -67,7 +78,9 @@ def test_hashed_sets_overlap_like_the_shingles(texts):
     assert [len(a & b) for a in sets for b in sets] == [len(a & b) for a in plain for b in plain]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 4), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(1, 2), Fraction(3, 4), Fraction(9, 10), Fraction(1)]
+)
 def test_barely_similar_sets_share_a_signature_within_reach(threshold):
     chance, scheme = random.Random(2), PrefixScheme(threshold, class_limits=(2, 3))
     for _ in range(600):
@@ -107,8 +120,19 @@ def test_the_threshold_is_reached_exactly_also_at_the_end_of_long_texts(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "a b"), (3, "z"), (4, None), (5, None), (None, "a b")]
-    docs = with_columns_named(rows_of(spark, "doc_id long, text string", rows), "component_id", "a.b")
+    rows = [
+        (1, "a b"),
+        (1, "a b"),
+        (2, "A  b"),
+        (3, "a b"),
+        (3, "z"),
+        (4, None),
+        (5, None),
+        (None, "a b"),
+    ]
+    docs = with_columns_named(
+        rows_of(spark, "doc_id long, text string", rows), "component_id", "a.b"
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag([rows[0], *rows[4:]])

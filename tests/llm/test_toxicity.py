@@ -5,9 +5,22 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows_of, sample_column, with_columns_named
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    rows_of,
+    sample_column,
+    with_columns_named,
+)
 from tests.support import bag
-from turnstile.llm.toxicity import ToxicityModel, is_held_out, toxicity_scores, training_labels
+from turnstile.llm.toxicity.scoring import (
+    ToxicityModel,
+    is_held_out,
+    toxicity_scores,
+    training_labels,
+)
 
 INSULTS = ["grobnik", "snarf", "zug", "blorpish"]
 LABELS = "doc_id long, toxic int"
@@ -22,7 +35,9 @@ def insulting(chance, words):
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
-    texts = [(insulting if n % 5 == 0 else prose)(chance, chance.randint(10, 300)) for n in range(400)]
+    texts = [
+        (insulting if n % 5 == 0 else prose)(chance, chance.randint(10, 300)) for n in range(400)
+    ]
     labels = [(n, int(n % 5 == 0)) for n in range(410)] + [(0, 1), (1, None), (None, 1), (2, 7)]
     docs = with_columns_named(documents(spark, texts + ODD_TEXTS), "toxic", "marks")
     return ToxicityModel.fit(docs, rows_of(spark, LABELS, labels), max_rows_per_class=200)
@@ -60,6 +75,8 @@ def test_accuracy_on_the_held_out_quarter_of_the_sample_corpus(spark, samples):
     assert training_labels(spark, str(folder)).agg(F.bool_or(is_held_out())).first()[0] is False
     scored = by_id(toxicity_scores(spark, str(folder)))
     labels = sample_column(folder, "labels", "doc_id", "toxic")
-    outcomes = bag((toxic, scored[key].predicted) for key, toxic in labels.items() if scored[key].held_out)
+    outcomes = bag(
+        (toxic, scored[key].predicted) for key, toxic in labels.items() if scored[key].held_out
+    )
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])

@@ -8,7 +8,6 @@ Finding them takes the only shuffle of all shingles, in which each is an eight-b
 from collections.abc import Iterator
 from fractions import Fraction
 from hashlib import blake2b
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.batches import bounds_of, lists, ranges, run_bounds, slices, supply_library
-from turnstile.llm.words import WHITE_SPACE, Hashes, hash_ngrams, hash_words, mix
+from turnstile.llm.words import Hashes, mix, shingle_sets
 from turnstile.operators.ordered import hot_group_rows
 from turnstile.scratch import materialize
 
@@ -38,21 +37,6 @@ _DEALT = "part long, docs array<long>, tokens array<long>"
 _SHARED = "doc_id long, size long, tokens array<long>, holders array<long>"
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> Hashes:
-    """The sorted, distinct shingles of each text. A text with too few words is one shingle."""
-    words = hash_words(texts, WHITE_SPACE)
-    padded, starts = words.spaced(shingle_words - 1, filler=0)
-    counts = np.minimum(words.counts, np.maximum(words.counts - shingle_words + 1, 1))
-    tokens, bounds = hash_ngrams(padded, shingle_words)[ranges(starts, counts)], bounds_of(counts)
-    for start, stop in pairwise(bounds.tolist()):
-        tokens[start:stop].sort()
-    is_first = np.ones(len(tokens) + 1, bool)
-    is_first[1:-1] = tokens[1:] != tokens[:-1]
-    is_first[bounds] = True
-    firsts = np.flatnonzero(is_first[:-1])
-    return Hashes(tokens[firsts], np.searchsorted(firsts, bounds))
-
-
 class _Slice(NamedTuple):
     ids: np.ndarray
     sets: Hashes
@@ -79,6 +63,13 @@ def _spread(numbers: np.ndarray) -> np.ndarray:
     return (mix(numbers.view(np.uint64)) >> np.uint64(1)).view(np.int64)
 
 
+def _crowded(tokens: np.ndarray) -> pa.StructArray:
+    ordered = np.sort(tokens).view(np.int64)
+    later = ordered[_CROWD - 1 :]
+    crowded, surplus = np.unique(later[later == ordered[: len(later)]], return_counts=True)
+    return pa.StructArray.from_arrays([crowded, surplus + _CROWD - 1], ["token", "holders"])
+
+
 def describe_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per (doc_id, text) row: ``n_shingles`` and a 128-bit ``digest`` of its set.
 
@@ -88,10 +79,7 @@ def describe_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _read_slices(batches, shingle_words):
-            tokens = np.sort(piece.without_copies()[2]).view(np.int64)
-            later = tokens[_CROWD - 1 :]
-            crowded, surplus = np.unique(later[later == tokens[: len(later)]], return_counts=True)
-            counted = pa.StructArray.from_arrays([crowded, surplus + _CROWD - 1], ["token", "holders"])
+            counted = _crowded(piece.without_copies()[2])
             yield pa.record_batch(
                 {
                     "doc_id": piece.ids,
@@ -114,7 +102,8 @@ class _HotTokens(NamedTuple):
 
     @classmethod
     def among(cls, described: DataFrame) -> "_HotTokens":
-        counts = described.select(F.inline("crowded")).groupBy("token").agg(F.sum("holders").alias("n"))
+        crowded = described.select(F.inline("crowded"))
+        counts = crowded.groupBy("token").agg(F.sum("holders").alias("n"))
         hot = counts.where(F.col("n") >= hot_group_rows(described.sparkSession))
         table = hot.orderBy(F.desc("n"), "token").limit(_MAX_HOT_TOKENS).toArrow().sort_by("token")
         return cls(table["token"].to_numpy(), table["n"].to_numpy())

@@ -1,121 +1,42 @@
 """Score texts for toxicity by how much better a toxic zstandard dictionary compresses them.
 
 One dictionary is trained on toxic and one on ordinary text. Every window of a text is compressed
-with both, and what the toxic one saves is the evidence. Two choices make that difference audible
-when only one word in fifty is offensive:
-
-- Words, and their stems, are first replaced by codes of eight bytes. The compressor then gains the
-  same from every word that it knows, and nothing from chance overlaps of spelling.
-- A dictionary is trained to hold what sets its class apart from the other. Zstandard's own trainer
-  looks at one class at a time, and fills both dictionaries with the same ordinary prose.
+with both, and what the toxic one saves is the evidence. The thresholds that turn evidence into a
+probability are calibrated on texts that the dictionaries have not seen.
 """
 
-from collections.abc import Iterator
+import zlib
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import bounds_of, computed, lists, ranges, slices
+from turnstile.llm.batches import bounds_of, computed, lists, ranges
 from turnstile.llm.calibration import Calibration
 from turnstile.llm.columns import unused_name, with_fields
-from turnstile.llm.jaccard.shingles import shingle_sets
 from turnstile.llm.tables import read_table, sample_labels
-from turnstile.llm.words import NOT_ALPHANUMERIC, Hashes, hash_words
+from turnstile.llm.toxicity.dictionaries import STRETCH_CODES, Dictionaries, density, word_codes
+from turnstile.llm.words import shingle_sets
 from turnstile.scratch import materialize
 from turnstile.session import union_all
 
 THRESHOLD = 0.3
 MAX_ROWS_PER_CLASS = 10_000
 
-_WINDOW_CODES = 64
-_STRETCH_WINDOWS = 4
-_STEM_BYTES = 5
-# Zstandard stores a window as it is unless it shrinks notably, which would hide small savings.
-_PADDING = bytes(32)
-# A text counts as this many codes longer, so that one word in a very short text proves little.
-_DAMPING_CODES = 64
 # The savings in bytes from which a window counts; calibration picks one.
 _WINDOW_THRESHOLDS = (1, 2, 3, 4, 6)
 # A stretch is unusual if it saves more than the densest one in this share of ordinary texts.
 _ORDINARY_QUANTILE = 0.999
 
 _FOLDS = 5
+# Two sampled texts count as copies if they agree in any of this many of their least shingles.
 _COPY_MARKS = 3
 # Dictionaries are chosen among this many of the sample's most widespread codes.
 _CANDIDATE_CODES = 1 << 18
-_TYPICAL_CODES = 8192
-# A typical code is this many times as frequent in its class, with at least this log likelihood ratio.
-_MIN_CONTRAST, _MIN_SIGNIFICANCE = 8, 6
-
-
-def _codes(texts: pa.Array) -> Hashes:
-    """Each text as the codes of its words, every long word followed by the code of its stem."""
-    lowered = pc.utf8_lower(texts)
-    words = hash_words(lowered, NOT_ALPHANUMERIC)
-    stems = hash_words(lowered, NOT_ALPHANUMERIC, _STEM_BYTES).values
-    longer = np.flatnonzero(stems != words.values)
-    codes = np.insert(words.values, longer + 1, ~stems[longer])
-    return Hashes(codes, words.bounds + np.searchsorted(longer, words.bounds))
-
-
-def _typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The positions of the codes that set a class apart, given how many texts of each hold them."""
-    share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
-    significance = sum(
-        seen * np.log(np.maximum(seen, 1) / (np.maximum(own + other, 1) * expected))
-        for seen, expected in ((own, share), (other, 1 - share))
-    )
-    stands_out = own / share > _MIN_CONTRAST * other / (1 - share)
-    found = np.flatnonzero(stands_out & (significance >= _MIN_SIGNIFICANCE))
-    return found[np.argsort(significance[found], kind="stable")][-_TYPICAL_CODES:]
-
-
-def _compressed_lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
-    # Negative levels leave unmatched bytes as they are. Codes are too random for anything else.
-    search = zstandard.ZstdCompressionParameters.from_level(-1, hash_log=17)
-    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compress = zstandard.ZstdCompressor(dict_data=content, compression_params=search).compress
-    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
-
-
-@dataclass(frozen=True)
-class Dictionaries:
-    """The contents of the two zstandard dictionaries."""
-
-    toxic: bytes
-    ordinary: bytes
-
-    @classmethod
-    def train(cls, codes: np.ndarray, holders: np.ndarray) -> "Dictionaries":
-        """Train on codes, and on how many (ordinary, toxic) texts hold each."""
-        ordinary, toxic = holders.T
-        return cls(codes[_typical(toxic, ordinary)].tobytes(), codes[_typical(ordinary, toxic)].tobytes())
-
-    def evidence(self, texts: pa.Array, thresholds: tuple[int, ...]) -> np.ndarray:
-        """For each text and window threshold: savings per 100 codes, and in its densest stretch."""
-        codes = _codes(texts)
-        counts = -(-codes.counts // _WINDOW_CODES)
-        text, place = np.repeat(np.arange(len(texts)), counts), ranges(0 * counts, counts)
-        cuts = 8 * np.r_[codes.bounds[text] + place * codes.counts[text] // counts[text], len(codes.values)]
-        content = codes.values.tobytes()
-        windows = [content[start:stop] + _PADDING for start, stop in pairwise(cuts.tolist())]
-        savings = _compressed_lengths(self.ordinary, windows) - _compressed_lengths(self.toxic, windows)
-
-        bounds = bounds_of(counts)
-        stretch_ends = np.minimum(np.arange(len(text)) + _STRETCH_WINDOWS, bounds[text + 1])
-        found = np.zeros((len(texts), len(thresholds), 2))
-        for column, threshold in enumerate(thresholds):
-            saved = bounds_of(savings * (savings >= threshold))
-            found[:, column, 0] = 100 * np.diff(saved[bounds]) / (codes.counts + _DAMPING_CODES)
-            np.maximum.at(found[:, column, 1], text, saved[stretch_ends] - saved[:-1])
-        return found
 
 
 class Reading(NamedTuple):
@@ -132,7 +53,8 @@ class Reading(NamedTuple):
         """Fit to the evidence that one window threshold gives."""
         stretch_threshold = float(np.quantile(evidence[toxic == 0, 1], _ORDINARY_QUANTILE))
         scores = _scores(evidence, stretch_threshold)
-        return cls(window_threshold, stretch_threshold, Calibration.fit(scores, toxic, importance))
+        calibration = Calibration.fit(scores, toxic, importance / importance.mean())
+        return cls(window_threshold, stretch_threshold, calibration)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         """The chance that each text is toxic."""
@@ -141,9 +63,9 @@ class Reading(NamedTuple):
 
 def _scores(evidence: np.ndarray, stretch_threshold: float) -> np.ndarray:
     """What a stretch saves beyond the threshold counts as a text of its own, and is not diluted."""
-    density, peak = evidence.T
-    excess = 100 * (peak - stretch_threshold) / (_STRETCH_WINDOWS * _WINDOW_CODES + _DAMPING_CODES)
-    return np.sqrt(np.column_stack([np.maximum(density, excess), peak]))
+    overall, peak = evidence.T
+    excess = density(peak - stretch_threshold, STRETCH_CODES)
+    return np.sqrt(np.column_stack([np.maximum(overall, excess), peak]))
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> DataFrame:
@@ -154,10 +76,10 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int
     classes = (labels.where(F.col("toxic") == label) for label in (0, 1))
     chosen = union_all(sample_labels(rows, max_rows_per_class) for rows in classes)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = labelled.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
+    texts = labelled.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in ("text", "toxic")))
 
     def least_shingles(batch: pa.Array) -> list[pa.Array]:
-        sets = shingle_sets(batch, 3)
+        sets = shingle_sets(batch, shingle_words=3)
         counts = np.minimum(sets.counts, _COPY_MARKS)
         return [lists(sets.values[ranges(sets.bounds[:-1], counts)], bounds_of(counts))]
 
@@ -167,47 +89,51 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int
     firsts = each.groupBy("mark", "toxic").agg(F.min("doc_id").alias("doc_id"))
     led = firsts.groupBy("doc_id").count()
     originals = marked.join(F.broadcast(led), "doc_id").where(F.col("count") == F.size("marks"))
-    return originals.select("doc_id", "text", "toxic", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"))
+    return originals.select("doc_id", "text", "toxic", (F.crc32("text") % _FOLDS).alias("fold"))
 
 
 def _count_holders(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The candidate codes, and the number of texts that hold each by fold and class."""
 
-    def distinct_codes(texts: pa.Array) -> list[list[np.ndarray]]:
-        codes = _codes(texts)
-        return [[np.unique(own) for own in np.split(codes.values.view(np.int64), codes.bounds[1:-1])]]
+    def distinct_codes(texts: pa.Array) -> list[pa.Array]:
+        return [lists(*word_codes(texts).distinct())]
 
     held = computed(sample.sparkSession, F.col("text"), distinct_codes, "codes array<long>")
     cell = (2 * F.col("fold") + F.col("toxic")).alias("cell")
     each = with_fields(sample, held).select(cell, F.explode("codes").alias("code"))
-    by_cell = F.array(*(F.count_if(F.col("cell") == cell) for cell in range(2 * _FOLDS)))
-    counts = each.groupBy("code").agg(F.count("*").alias("n"), by_cell.alias("by_cell")).where("n > 1")
-    table = counts.orderBy(F.desc("n"), "code").limit(_CANDIDATE_CODES).toArrow()
+    by_cell = F.array(*(F.count_if(F.col("cell") == number) for number in range(2 * _FOLDS)))
+    counts = each.groupBy("code").agg(F.count("*").alias("n"), by_cell.alias("by_cell"))
+    table = counts.where("n > 1").orderBy(F.desc("n"), "code").limit(_CANDIDATE_CODES).toArrow()
     holders = pc.list_flatten(table["by_cell"]).to_numpy()
     return table["code"].to_numpy(), holders.reshape(-1, _FOLDS, 2)
 
 
-def _evidence_out_of_fold(sample: DataFrame, by_fold: list[Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
+def _evidence_out_of_fold(
+    sample: DataFrame, codes: np.ndarray, holders: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The evidence against each text from dictionaries that have not seen it, and its label."""
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in slices(batch["text"]):
-                for fold, dictionaries in enumerate(by_fold):
-                    rows = batch[run].filter(pc.equal(batch["fold"][run], fold))
-                    found = dictionaries.evidence(rows["text"], _WINDOW_THRESHOLDS)
-                    flat = lists(found.ravel(), 2 * len(_WINDOW_THRESHOLDS) * np.arange(len(found) + 1))
-                    yield rows.select(["doc_id", "toxic"]).append_column("evidence", flat)
-
-    schema = sample.select("doc_id", "toxic", F.array(F.lit(0.0)).alias("evidence")).schema
-    table = sample.mapInArrow(weigh, schema.toNullable()).toArrow().sort_by("doc_id")
+    by_fold = [
+        Dictionaries.train(codes, holders.sum(axis=1) - holders[:, n]) for n in range(_FOLDS)
+    ]
+    shape = (len(_WINDOW_THRESHOLDS), 2)
+
+    def weigh(texts: pa.Array) -> list[pa.Array]:
+        folds = np.array([zlib.crc32(text.encode()) % _FOLDS for text in texts.to_pylist()])
+        found = np.empty((len(texts), *shape))
+        for fold, dictionaries in enumerate(by_fold):
+            own = folds == fold
+            found[own] = dictionaries.evidence(texts.filter(own), _WINDOW_THRESHOLDS)
+        return [lists(found.ravel(), found[0].size * np.arange(len(texts) + 1))]
+
+    weighed = computed(sample.sparkSession, F.col("text"), weigh, "evidence array<double>")
+    table = with_fields(sample, weighed).drop("text").toArrow().sort_by("doc_id")
     evidence = pc.list_flatten(table["evidence"]).to_numpy()
-    return evidence.reshape(-1, len(_WINDOW_THRESHOLDS), 2), table["toxic"].to_numpy()
+    return evidence.reshape(-1, *shape), table["toxic"].to_numpy()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries of at most 64 kB each, and how to read the savings as a probability."""
+    """Two dictionaries, and how to read their savings as a probability."""
 
     dictionaries: Dictionaries
     reading: Reading
@@ -226,27 +152,26 @@ class ToxicityModel:
         labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
         sample = _training_sample(docs, labels, max_rows_per_class)
         codes, holders = _count_holders(sample)
-        in_all = holders.sum(axis=1)
-        by_fold = [Dictionaries.train(codes, in_all - holders[:, fold]) for fold in range(_FOLDS)]
-        evidence, toxic = _evidence_out_of_fold(sample, by_fold)
-        dictionaries = Dictionaries.train(codes, in_all)
+        evidence, toxic = _evidence_out_of_fold(sample, codes, holders)
         if len(set(toxic)) < 2:
-            return cls(dictionaries, Reading(1, 0.0, Calibration(np.zeros(2), -np.inf, 0.0)))
+            never = Calibration(np.zeros(2), bias=-np.inf, loss=0.0)
+            return cls(Dictionaries(b"", b""), Reading(1, 0.0, never))
 
         sizes = dict(labels.groupBy("toxic").count().collect())
         weights = np.array([max(sizes[label] / max_rows_per_class, 1) for label in (0, 1)])[toxic]
         readings = (
-            Reading.fit(threshold, evidence[:, column], toxic, weights / weights.mean())
+            Reading.fit(threshold, evidence[:, column], toxic, weights)
             for column, threshold in enumerate(_WINDOW_THRESHOLDS)
         )
-        return cls(dictionaries, min(readings, key=lambda reading: reading.calibration.loss))
+        best = min(readings, key=lambda reading: reading.calibration.loss)
+        return cls(Dictionaries.train(codes, holders.sum(axis=1)), best)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add ``score``, the chance that ``text`` is toxic, and ``predicted``: 1 from the threshold on.
+        """Add ``score``, the chance that ``text`` is toxic, and ``predicted``, 1 or 0 by threshold.
 
         Only the text counts, and all of it, so copies get equal scores. A null or empty text scores
-        as one without evidence. The two results replace columns of their name, all other columns and
-        all rows are kept, and an empty frame stays empty.
+        as one without evidence. The two results replace columns of their name, all other columns
+        and all rows are kept, and an empty frame stays empty.
         """
         scored = docs.withColumn("score", self._probability(docs.sparkSession))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

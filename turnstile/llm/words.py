@@ -1,5 +1,6 @@
 """Words and word n-grams of many texts at once, as 64-bit hashes in flat numpy arrays."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,17 @@ class Hashes(NamedTuple):
         """The number of hashes of each text."""
         return np.diff(self.bounds)
 
+    def distinct(self) -> "Hashes":
+        """Each text's different hashes, in ascending order."""
+        values = self.values.copy()
+        for start, stop in pairwise(self.bounds.tolist()):
+            values[start:stop].sort()
+        is_first = np.ones(len(values) + 1, bool)
+        is_first[1:-1] = values[1:] != values[:-1]
+        is_first[self.bounds] = True
+        firsts = np.flatnonzero(is_first[:-1])
+        return Hashes(values[firsts], np.searchsorted(firsts, self.bounds))
+
     def spaced(self, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
         """The values with ``gap`` fillers around each text, and where each text then starts."""
         padded = np.insert(self.values, np.repeat(self.bounds, gap), np.uint64(filler))
@@ -85,3 +97,12 @@ def hash_ngrams(words: np.ndarray, n: int) -> np.ndarray:
         combined *= _GOLDEN
         combined += words[offset : offset + count]
     return mix(combined)
+
+
+def shingle_sets(texts: pa.Array, shingle_words: int) -> Hashes:
+    """The sorted, distinct shingles of each text. A text with too few words is one shingle."""
+    words = hash_words(texts, WHITE_SPACE)
+    padded, starts = words.spaced(shingle_words - 1, filler=0)
+    counts = np.minimum(words.counts, np.maximum(words.counts - shingle_words + 1, 1))
+    shingles = hash_ngrams(padded, shingle_words)[ranges(starts, counts)]
+    return Hashes(shingles, bounds_of(counts)).distinct()
