@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from turnstile.llm.batches import arrow_schema
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "\x00", "ÄÖ é\u0301 İ ΣΑΣ 漢字 🙂\u00a0x\u2028y", "a" * 50_000]
+ODD_TEXTS = [
+    None, "", " \t\r\n", "one", "\x00", "ÄÖ é\u0301 İ ΣΑΣ 漢字 🙂\u00a0x\u2028y", "a" * 50_000
+]
 
 
 def rows_of(spark: SparkSession, schema: str, rows: list[tuple], partitions: int = 2) -> DataFrame:

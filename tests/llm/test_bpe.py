@@ -12,12 +12,37 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, physical_plan, rows_of, sample_column, with_columns_named
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    physical_plan,
+    rows_of,
+    sample_column,
+    with_columns_named,
+)
 from turnstile.llm.bpe.backtracking import BacktrackingEncoder
 from turnstile.llm.bpe.codec import TextDecoder, TextEncoder, check_supported
 from turnstile.llm.bpe.tokenize import DEFAULT_TOKENIZER, BytePairTokenizer, token_digests
 
-PIECES = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>", "'s", "'LL", " ", "  ", "\n", "\x85", "\x1c", "\u00a0", "\u0301", "Σ", "12", "the"]
+PIECES = [
+    "<|endoftext|>",
+    "<|ENDOFTEXT|>",
+    "<|startoftext|>",
+    "</w>",
+    "'s",
+    "'LL",
+    " ",
+    "  ",
+    "\n",
+    "\x85",
+    "\x1c",
+    "\u00a0",
+    "\u0301",
+    "Σ",
+    "12",
+    "the",
+]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=12).map("".join)
 
 
@@ -35,7 +60,9 @@ def assert_like_package(request):
         wanted = [each.ids for each in package.encode_batch(texts, add_special_tokens=False)]
         ids = encoder.encode(pa.array(texts, pa.string()))
         assert ids.to_pylist() == wanted
-        assert decoder.decode(ids).to_pylist() == package.decode_batch(wanted, skip_special_tokens=False)
+        assert decoder.decode(ids).to_pylist() == package.decode_batch(
+            wanted, skip_special_tokens=False
+        )
 
     return check
 
@@ -81,7 +108,9 @@ def test_encoding_and_decoding_frames(spark):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    rows = rows_of(spark, "n long, token_ids array<long>", [(0, None), (1, [-1, 0, None, 10**9, 1])])
+    rows = rows_of(
+        spark, "n long, token_ids array<long>", [(0, None), (1, [-1, 0, None, 10**9, 1])]
+    )
     decoded = BytePairTokenizer.load(spark).decode(rows).orderBy("n")
     assert [row.decoded for row in decoded.collect()] == ["", '! "']
 

@@ -2,7 +2,13 @@
 
 import random
 
-from tests.llm.corpus import assert_runs_no_python, by_id, rows_of, sample_column, with_columns_named
+from tests.llm.corpus import (
+    assert_runs_no_python,
+    by_id,
+    rows_of,
+    sample_column,
+    with_columns_named,
+)
 from tests.support import bag
 from turnstile.llm.chat import ChatTemplate, format_conversations, formatted_conversations
 from turnstile.llm.tables import SCHEMAS
@@ -20,10 +26,18 @@ def test_only_maximal_conversations_are_rendered_and_long_ones_in_parts(spark, h
     logs = [chance.choices(options, k=chance.randint(1, 5)) for _ in range(150)]
     endless = chance.choices(options, k=300)
     logs += [endless[:299], endless, endless[1:]]
-    rows = [(key, 10 * at - key, *turn) for key, log in enumerate(logs) for at, turn in enumerate(log)]
+    rows = [
+        (key, 10 * at - key, *turn) for key, log in enumerate(logs) for at, turn in enumerate(log)
+    ]
 
     wanted = [
-        (key, at // 4, len(log[at : at + 4]), logs.count(log), "".join(f"<{r}>{t};" for r, t in log[at : at + 4]))
+        (
+            key,
+            at // 4,
+            len(log[at : at + 4]),
+            logs.count(log),
+            "".join(f"<{r}>{t};" for r, t in log[at : at + 4]),
+        )
         for key, log in enumerate(logs)
         if logs.index(log) == key and not any(other[: len(log)] == log != other for other in logs)
         for at in range(0, len(log), 4)
@@ -35,7 +49,9 @@ def test_only_maximal_conversations_are_rendered_and_long_ones_in_parts(spark, h
 def test_nulls_ties_and_trained_spans(spark):
     tied = [(0, "user", "x"), (0, "user", "y")]
     rows = [(1, 2, "assistant", "é🙂"), (1, None, None, None), (1, 1, "user", "q" * 100_000)]
-    rows += [(2, *turn) for turn in tied] + [(3, *turn) for turn in reversed(tied)] + [(None, 0, "user", "z")]
+    rows += [(2, *turn) for turn in tied] + [
+        (3, *turn) for turn in reversed(tied)
+    ] + [(None, 0, "user", "z")]
     turns = with_columns_named(turns_of(spark, rows), "part", "position", "digest")
     found = by_id(format_conversations(turns, PLAIN), "conv_id")
     assert {key: row.n_copies for key, row in found.items()} == {1: 1, 2: 2}
@@ -52,4 +68,6 @@ def test_sample_corpus(spark, samples):
     assert_runs_no_python(result)
     everything = "".join(row.text for row in result.collect())
     texts = sample_column(samples / "sf0.001", "conversations", "text", "role")
-    assert all(f"<|im_start|>{role}\n{text}<|im_end|>\n" in everything for text, role in texts.items())
+    assert all(
+        f"<|im_start|>{role}\n{text}<|im_end|>\n" in everything for text, role in texts.items()
+    )

@@ -23,19 +23,29 @@ def write_corpus(spark, folder, texts):
         "benchmark": [(0, QUESTION)],
     }
     for name, rows in tables.items():
-        table = with_columns_named(rows_of(spark, SCHEMAS[name], rows), "score", "component_id", "spans")
+        table = with_columns_named(
+            rows_of(spark, SCHEMAS[name], rows), "score", "component_id", "spans"
+        )
         table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [*CLEAN, PRIVATE, *TOXIC, *UNWANTED]))
+    result = corpus_pipeline.run(
+        spark, write_corpus(spark, tmp_path, [*CLEAN, PRIVATE, *TOXIC, *UNWANTED])
+    )
     found = by_id(result)
-    assert {key: row.text for key, row in found.items()} == dict(enumerate([*CLEAN, "write to [EMAIL]"]))
+    assert {key: row.text for key, row in found.items()} == dict(
+        enumerate([*CLEAN, "write to [EMAIL]"])
+    )
     for row in found.values():
-        assert (row.source, row.score, row.component_id, row.spans) == ("web", "extra", "extra", "extra")
+        assert (row.source, row.score, row.component_id, row.spans) == (
+            "web", "extra", "extra", "extra"
+        )
         assert row.n_chars == (None if row.text is None else len(row.text))
-        assert row.n_tokens == len(row.token_ids) and bool(row.n_tokens) == bool((row.text or "").strip())
+        assert row.n_tokens == len(row.token_ids) and bool(row.n_tokens) == bool(
+            (row.text or "").strip()
+        )
 
 
 def test_an_empty_corpus(spark, tmp_path):

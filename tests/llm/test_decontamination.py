@@ -8,9 +8,22 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows_of, sample_column, with_columns_named
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    rows_of,
+    sample_column,
+    with_columns_named,
+)
 from tests.support import bag
-from turnstile.llm.decontamination import benchmark_contamination, drop_contaminated, find_contamination, winnow
+from turnstile.llm.decontamination import (
+    benchmark_contamination,
+    drop_contaminated,
+    find_contamination,
+    winnow,
+)
 from turnstile.llm.tables import SCHEMAS
 
 
@@ -27,7 +40,12 @@ def searched(texts, items, window=10):
             owners[words[at : at + window]].add(item_id)
     widths = {len(key) for key in owners}
     for words in map(words_of, texts):
-        hits = [(at, n) for n in widths for at in range(len(words) - n + 1) if words[at : at + n] in owners]
+        hits = [
+            (at, n)
+            for n in widths
+            for at in range(len(words) - n + 1)
+            if words[at : at + n] in owners
+        ]
         found = {item for at, n in hits for item in owners[words[at : at + n]]} - {None}
         yield len(words), sorted({at + step for at, n in hits for step in range(n)}), sorted(found)
 
@@ -45,14 +63,22 @@ def test_every_occurrence_of_every_window_is_found(spark, window):
     items += [(30, " ".join(passage)), (30, " ".join(passage)), (31, None), (32, "?!"), (33, "ONE")]
     items += [(None, "漢字, 🙂\u00a0x\u2028y"), (34, "x " * 30)]
     texts = [prose(chance, chance.randint(0, 80), vocabulary=4) for _ in range(80)]
-    texts += [f"z {'-'.join(passage[at : at + n])} z".upper() for at in range(0, 32, 3) for n in (9, 10, 11)]
+    texts += [
+        f"z {'-'.join(passage[at : at + n])} z".upper()
+        for at in range(0, 32, 3)
+        for n in (9, 10, 11)
+    ]
     texts += [*ODD_TEXTS, "x " * 500, " ".join(["y"] * 100_000 + passage[-10:])]
 
-    found = find_contamination(documents(spark, texts), rows_of(spark, SCHEMAS["benchmark"], items), window)
+    found = find_contamination(
+        documents(spark, texts), rows_of(spark, SCHEMAS["benchmark"], items), window
+    )
     rows = [row for _, row in sorted(by_id(found).items())]
     positions = [[at for span in row.spans for at in range(*span)] for row in rows]
     assert [row.n_hit for row in rows] == list(map(len, positions))
-    assert [(r.n_words, hit, r.item_ids) for r, hit in zip(rows, positions)] == list(searched(texts, items, window))
+    assert [(r.n_words, hit, r.item_ids) for r, hit in zip(rows, positions)] == list(
+        searched(texts, items, window)
+    )
 
 
 def test_only_contaminated_rows_go_whatever_their_ids(spark):
@@ -76,7 +102,14 @@ def test_sample_corpus(spark, samples):
     texts = sample_column(folder, "documents", "doc_id", "text")
     items = sample_column(folder, "benchmark", "item_id", "text")
     wanted = [
-        (key, n, len(hit), len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hit))
+        (
+            key,
+            n,
+            len(hit),
+            len(ids),
+            sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(),
+            bool(hit),
+        )
         for key, (n, hit, ids) in zip(texts, searched(texts.values(), items.items()))
     ]
     assert any(row[-1] for row in wanted)

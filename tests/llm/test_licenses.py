@@ -6,7 +6,17 @@ from itertools import pairwise
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, assert_runs_no_python, by_id, documents, edited, physical_plan, prose, sample_column, with_columns_named
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_runs_no_python,
+    by_id,
+    documents,
+    edited,
+    physical_plan,
+    prose,
+    sample_column,
+    with_columns_named,
+)
 from turnstile.llm.licenses.scan import document_licenses, scan_licenses
 from turnstile.llm.licenses.templates import TEMPLATES, Template
 
@@ -20,18 +30,25 @@ def dice(one, other):
 def test_the_bounds_lose_no_match(spark, min_dice):
     chance = random.Random(0)
     templates = [Template(f"L{n}", "made up", prose(chance, n)) for n in (2, 3, 5, 8, 20, 21, 60)]
-    texts = [edited(chance, chance.choice(templates).text, chance.randint(0, 8)) for _ in range(400)]
+    texts = [
+        edited(chance, chance.choice(templates).text, chance.randint(0, 8)) for _ in range(400)
+    ]
     found = by_id(scan_licenses(documents(spark, texts), templates, min_dice))
     for key, text in enumerate(texts):
         best = max((dice(text, template.text), template.license) for template in templates)
-        assert (found[key].dice, found[key].license) == (best if best[0] >= min_dice else (None, None))
+        assert (found[key].dice, found[key].license) == (
+            best if best[0] >= min_dice else (None, None)
+        )
 
 
 def test_every_template_is_recognised_in_a_source_file(spark):
     def as_comment(text):
         return textwrap.indent(textwrap.fill(text.upper(), 50), "# ")
 
-    texts = [f"# Copyright Nobody\n#\n{as_comment(each.text)}\n\n{'run(it) ' * 300}" for each in TEMPLATES]
+    texts = [
+        f"# Copyright Nobody\n#\n{as_comment(each.text)}\n\n{'run(it) ' * 300}"
+        for each in TEMPLATES
+    ]
     found = scan_licenses(documents(spark, texts)).orderBy("doc_id")
     assert found.select("license", "terms", "dice").collect() == [(*t[:2], 1.0) for t in TEMPLATES]
 
@@ -39,7 +56,9 @@ def test_every_template_is_recognised_in_a_source_file(spark):
 def test_several_licences_and_one_at_the_end_of_a_long_text(spark):
     filler = prose(random.Random(1), 50_000)
     bsd = next(t.text for t in TEMPLATES if t.license == "BSD-3-Clause").replace(" 2. ", "\n\n2. ")
-    texts = [f"All rights reserved.\n\n{bsd}\n\n{filler}", f"{filler}. Released under the MIT licence"]
+    texts = [
+        f"All rights reserved.\n\n{bsd}\n\n{filler}", f"{filler}. Released under the MIT licence"
+    ]
     found = by_id(scan_licenses(documents(spark, texts)))
     assert (found[0].license, found[1].licenses) == ("BSD-3-Clause", ["MIT"])
     assert found[0].licenses == ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]

@@ -19,7 +19,9 @@ def digits(value):
 
 
 def is_card(value):
-    total = sum(n if at % 2 == 0 else 2 * n - 9 * (n > 4) for at, n in enumerate(digits(value)[::-1]))
+    total = sum(
+        n if at % 2 == 0 else 2 * n - 9 * (n > 4) for at, n in enumerate(digits(value)[::-1])
+    )
     return 13 <= len(digits(value)) <= 19 and total % 10 == 0
 
 
@@ -66,12 +68,19 @@ def test_context_decides_what_is_redacted(spark):
         "é🙂 jo@mail.example.com, 10.0.0.1": "é🙂 [EMAIL], [IP]",
         "ring +1 (212) 555-0147 now": "ring [PHONE] now",
         "Please call 212-555-0147.": "Please call [LOCAL_PHONE].",
-        "paid by 4111 1111 1111 1111 12 28": "paid by [GROUPED_CARD] 12 28",
+        "paid by 4111 1111 1111 1111 12 28": "paid by [CARD_NUMBER] 12 28",
+        "+1 (212) 555-0147 4111111111111111 10.0.0.1": "+1 [LOCAL_PHONE] [CARD_NUMBER] [IP]",
         "use password=9f2c41d07be35a68c1 there": "use password=[SECRET] there",
         "mail jo [at] example [dot] org": "mail [SPELLED_EMAIL]",
     }
-    harmless = ["see order 212-555-0147", "commit 9f2c41d07be35a68c19f2c41d07be35a68c1aa07", "on 2024-05-17 at 10:30:00"]
-    harmless += [*ODD_TEXTS, *ODD_TEXTS, "7" * 200_000, "a" * 200_000 + "@", "1." * 2 + "1 " * 50_000]
+    harmless = [
+        "see order 212-555-0147",
+        "commit 9f2c41d07be35a68c19f2c41d07be35a68c1aa07",
+        "on 2024-05-17 at 10:30:00",
+    ]
+    harmless += [
+        *ODD_TEXTS, *ODD_TEXTS, "7" * 200_000, "a" * 200_000 + "@", "1." * 2 + "1 " * 50_000
+    ]
     docs = with_columns_named(documents(spark, [*changed, *harmless]), "spans", "a.b")
     redacted = PersonalDataModel.default().redact(docs).orderBy("doc_id")
     assert redacted.columns == docs.columns

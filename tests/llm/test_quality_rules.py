@@ -6,7 +6,16 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, assert_runs_no_python, by_id, documents, physical_plan, prose, sample_column, with_columns_named
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_runs_no_python,
+    by_id,
+    documents,
+    physical_plan,
+    prose,
+    sample_column,
+    with_columns_named,
+)
 from turnstile.llm.quality import QualityModel, quality_verdicts
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -17,7 +26,9 @@ def measured(text):
     words, lines = word.findall(text), [line for line in text.split("\n") if word.search(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(8)})
+    repeated = len(
+        {at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(8)}
+    )
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     symbols = sum(map(text.count, "#*$%&|<>"))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed

@@ -18,9 +18,13 @@ def winner(rules, host, path):
     def fits(rule):
         site, slash, rest = rule.pattern.partition("/")
         on_site = not site or fnmatchcase(host, site) or fnmatchcase(host, f"*.{site}")
-        return on_site and fnmatchcase(path, slash + (rest[:-1] if rest.endswith("$") else f"{rest}*"))
+        return on_site and fnmatchcase(
+            path, slash + (rest[:-1] if rest.endswith("$") else f"{rest}*")
+        )
 
-    ranked = sorted(filter(fits, rules), key=lambda r: (-len(r.pattern), r.verdict == ALLOW, r.pattern))
+    ranked = sorted(
+        filter(fits, rules), key=lambda r: (-len(r.pattern), r.verdict == ALLOW, r.pattern)
+    )
     return (ranked[0].pattern, ranked[0].verdict) if ranked else (None, ALLOW)
 
 
@@ -31,10 +35,14 @@ def test_hundreds_of_globs_across_many_words(spark):
         return "".join(chance.choices(alphabet, k=chance.randint(0, most)))
 
     patterns = [f"{drawn('aab.é*?', 5)}/{drawn('aab/🙂*?', 6)}{drawn('$', 1)}" for _ in range(300)]
-    rules = [Rule(chance.choice([ALLOW, BLOCK]), text) for text in [*patterns, "ab", "b/" + "a" * 150]]
+    rules = [
+        Rule(chance.choice([ALLOW, BLOCK]), text) for text in [*patterns, "ab", "b/" + "a" * 150]
+    ]
     places = [(drawn("ab.é", 6), chance.choice(["", "/" + drawn("ab/🙂", 8)])) for _ in range(1500)]
     places += [("b", "/" + "a" * count) for count in (149, 150)]
-    judged = by_id(judge_urls(pages(spark, [f"x://{h}{p}" for h, p in places]), rules, ()), "page_id")
+    judged = by_id(
+        judge_urls(pages(spark, [f"x://{h}{p}" for h, p in places]), rules, ()), "page_id"
+    )
     wanted = [winner(rules, *place) for place in places]
     assert len(set(wanted)) > 30
     assert [(judged[key].rule, judged[key].verdict) for key in range(len(places))] == wanted
@@ -50,8 +58,12 @@ def test_hosts_paths_and_precedence(spark):
         "http://Ä.NET/X\ny?q=/z#f": ("Ä.net", "/X\ny", "net/", None, BLOCK),
         "http://a.com?u=http://b.net/": ("a.com", "", None, None, ALLOW),
         "http://a.com/b.net/": ("a.com", "/b.net/", None, None, ALLOW),
-        "http://m.example.net/en/a.zip": ("m.example.net", "/en/a.zip", "example.net/en/", None, ALLOW),
-        f"http://a.org/{'b' * 20_000}.zip": ("a.org", f"/{'b' * 20_000}.zip", None, "/*.zip$", BLOCK),
+        "http://m.example.net/en/a.zip": (
+            "m.example.net", "/en/a.zip", "example.net/en/", None, ALLOW
+        ),
+        f"http://a.org/{'b' * 20_000}.zip": (
+            "a.org", f"/{'b' * 20_000}.zip", None, "/*.zip$", BLOCK
+        ),
     }
     rows = with_columns_named(pages(spark, [*cases, *cases]), "rule", "host", "a.b")
     judged = judge_urls(rows, SITE_RULES).collect()

@@ -9,12 +9,21 @@ from pyspark.errors import PythonException
 from tests.llm.corpus import ODD_TEXTS, by_id, rows_of, sample_column, with_columns_named
 from tests.support import bag, local
 from turnstile.llm.tables import SCHEMAS
-from turnstile.llm.warc.archive import archived_pages, measure_payloads, read_index, read_records, write_archive
+from turnstile.llm.warc.archive import (
+    archived_pages,
+    measure_payloads,
+    read_index,
+    read_records,
+    write_archive,
+)
 from turnstile.llm.warc.ranges import Extent, coalesce
 
 FORGED = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4
 HTML = [*ODD_TEXTS, FORGED, "é" * 50, "x" * 99, "long " * 1_000_000] * 2
-PAGES = [(key, [None, f"http://a.test/{key}", "é\r\nPage-ID: 7"][key % 3], html) for key, html in enumerate(HTML)]
+PAGES = [
+    (key, [None, f"http://a.test/{key}", "é\r\nPage-ID: 7"][key % 3], html)
+    for key, html in enumerate(HTML)
+]
 
 
 def expected(pages):
@@ -22,12 +31,16 @@ def expected(pages):
     for key, payload in payloads:
         first = min(other for other, content in payloads if content == payload)
         revisit = len(payload) >= 100 and first != key
-        yield key, len(payload), sha256(payload).hexdigest(), *(("revisit", first) if revisit else ("response", None))
+        yield key, len(payload), sha256(payload).hexdigest(), *(
+            ("revisit", first) if revisit else ("response", None)
+        )
 
 
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
-    pages = with_columns_named(rows_of(spark, SCHEMAS["pages"], PAGES), "payload", "capture", "file")
+    pages = with_columns_named(
+        rows_of(spark, SCHEMAS["pages"], PAGES), "payload", "capture", "file"
+    )
     return write_archive(pages, str(tmp_path_factory.mktemp("web archives")), max_file_bytes=1500)
 
 
@@ -38,7 +51,9 @@ def test_every_payload_reads_back(spark, archive):
 def test_the_index_covers_the_files_with_whole_records(spark, archive):
     entries = read_index(spark, archive).collect()
     stored = list(local(archive).glob("*.warc.gz"))
-    assert len(stored) > 2 and sum(e.length for e in entries) == sum(f.stat().st_size for f in stored)
+    assert len(stored) > 2 and sum(e.length for e in entries) == sum(
+        f.stat().st_size for f in stored
+    )
     for entry in entries:
         record = gzip.decompress(local(entry.file).read_bytes()[entry.offset :][: entry.length])
         assert record.startswith(f"WARC/1.1\r\nWARC-Type: {entry.record_type}\r\n".encode())
@@ -46,8 +61,12 @@ def test_the_index_covers_the_files_with_whole_records(spark, archive):
 
 
 def test_only_selected_records_are_returned(spark, archive):
-    found = by_id(read_records(read_index(spark, archive).where("page_id IN (3, 7, 18)")), "page_id")
-    assert {key: row.payload for key, row in found.items()} == {3: b"one", 7: FORGED.encode(), 18: b""}
+    found = by_id(
+        read_records(read_index(spark, archive).where("page_id IN (3, 7, 18)")), "page_id"
+    )
+    assert {key: row.payload for key, row in found.items()} == {
+        3: b"one", 7: FORGED.encode(), 18: b""
+    }
     assert (found[18].refers_to_record, found[3].target_uri) == (found[7].record_id, "about:blank")
 
 

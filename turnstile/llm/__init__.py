@@ -1 +1 @@
-"""Operators that prepare text for training language models. Nothing else in the library uses them."""
+"""Operators that prepare text for training language models. No other package depends on them."""

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,7 +39,8 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        path = f"{files.make_folder(spark, scratch_root(spark))}/turnstile_{files.unique_name()}.zip"
+        folder = files.make_folder(spark, scratch_root(spark))
+        path = f"{folder}/turnstile_{files.unique_name()}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied.add(spark.sparkContext)
@@ -50,6 +51,11 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """One or more rows as an Arrow batch."""
+    return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut strings or lists into runs of about ``SLICE_BYTES``. No single value is cut."""
     if pa.types.is_list(values.type) or pa.types.is_large_list(values.type):

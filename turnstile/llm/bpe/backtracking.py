@@ -53,12 +53,13 @@ class BacktrackingEncoder:
                 dead_end[position] = True
                 undone = tokens.pop()
                 position, token = position - length[undone], shorter[undone]
-            elif dead_end[position + length[token]] or (tokens and not compatible(tokens[-1], token)):
+                continue
+            end = position + length[token]
+            if dead_end[end] or (tokens and not compatible(tokens[-1], token)):
                 token = shorter[token]
             else:
                 tokens.append(token)
-                position += length[token]
-                token = longest[position]
+                position, token = end, longest[end]
         return tokens
 
     def _spell_tokens(self, symbols: Mapping[str, int]) -> dict[int, str]:

@@ -39,7 +39,7 @@ def check_supported(definition: dict) -> None:
 
 
 def _flat_map(nested: pa.ListArray, expand: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """Replace each element of some lists by its expansion, which is computed once for equal ones."""
+    """Replace each element of some lists by its expansion, computed once for equal ones."""
     coded = nested.flatten().dictionary_encode()
     expanded = expand(coded.dictionary).take(coded.indices)
     bounds = bounds_of(expanded.value_lengths().to_numpy())
@@ -61,8 +61,11 @@ class TextEncoder:
         }
         rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
         merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in rules]
-        self._encoder, self._splitter = BacktrackingEncoder(symbols, merges), WordSplitter(definition)
-        self._added = {added_word(token["content"]): token["id"] for token in definition["added_tokens"]}
+        self._encoder = BacktrackingEncoder(symbols, merges)
+        self._splitter = WordSplitter(definition)
+        self._added = {
+            added_word(token["content"]): token["id"] for token in definition["added_tokens"]
+        }
         self._remembered = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

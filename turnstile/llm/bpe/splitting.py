@@ -13,7 +13,7 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-# In a vocabulary, printable bytes stand for themselves, and the others take code points from 256 on.
+# In a vocabulary, printable bytes stand for themselves. The others take code points from 256 on.
 _SYMBOLS = set(ByteLevel.alphabet())
 _BYTE_OF_SYMBOL = dict(enumerate((byte for byte in range(256) if chr(byte) not in _SYMBOLS), 256))
 
@@ -42,7 +42,8 @@ def added_word(content: str) -> str:
 def _word_pattern(definition: dict) -> regex.Pattern | None:
     """The pattern whose matches are the words, if that is all that the file does to Latin text."""
     normalizer = definition.get("normalizer") or {"normalizers": []}
-    if any(step not in _CHARACTERWISE_STEPS for step in normalizer.get("normalizers", [normalizer])):
+    steps = normalizer.get("normalizers", [normalizer])
+    if any(step not in _CHARACTERWISE_STEPS for step in steps):
         return None
     match definition["pre_tokenizer"].get("pretokenizers"):
         case [
@@ -61,7 +62,8 @@ class WordSplitter:
         steps = Tokenizer.from_str(json.dumps(definition | {"added_tokens": [], "model": model}))
         self._normalize = str if steps.normalizer is None else steps.normalizer.normalize_str
         self._pre_tokenize = steps.pre_tokenizer.pre_tokenize_str
-        self._added = sorted((token["content"] for token in definition["added_tokens"]), reverse=True)
+        added = (token["content"] for token in definition["added_tokens"])
+        self._added = sorted(added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, self._added)) or '(?!)'})")
         self._drops_white_space = self._words_of("a \n b") == ["a", "b"]
         self._latin_words = _word_pattern(definition)
@@ -74,7 +76,7 @@ class WordSplitter:
         return pa.array(map(_BEFORE_LONE_SPACE.split, texts.to_pylist()), _WORD_LISTS)
 
     def words(self, chunks: pa.Array) -> pa.ListArray:
-        """The words of each chunk. Latin chunks take a short cut that is five times as fast."""
+        """The words of each chunk. Latin chunks take a faster way to the same result."""
         texts = chunks.to_numpy(zero_copy_only=False)
         if not self._latin_words:
             return pa.array(map(self._words_of, texts), _WORD_LISTS)

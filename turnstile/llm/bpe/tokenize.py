@@ -63,7 +63,8 @@ class BytePairTokenizer:
         def encode(texts: pa.Array) -> list[pa.Array]:
             return [self.vocabulary.value.encoder.encode(texts)]
 
-        return with_fields(rows, computed(rows.sparkSession, F.col(text), encode, "token_ids array<int>"))
+        encoded = computed(rows.sparkSession, F.col(text), encode, "token_ids array<int>")
+        return with_fields(rows, encoded)
 
     def decode(self, rows: DataFrame, ids: str = "token_ids") -> DataFrame:
         """Add the ``decoded`` text of a column of ids.
@@ -89,7 +90,7 @@ class BytePairTokenizer:
 
 def _default_path() -> str:
     if not (folder := os.environ.get("TOKENIZER_DIR")):
-        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to where {DEFAULT_TOKENIZER} is")
+        raise ValueError(f"name a file, or set TOKENIZER_DIR to the folder of {DEFAULT_TOKENIZER}")
     located = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
     return f"{located}/{DEFAULT_TOKENIZER}"
 

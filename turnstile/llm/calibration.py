@@ -23,7 +23,7 @@ class Calibration(NamedTuple):
     def fit(
         cls, scores: np.ndarray, labels: np.ndarray, importance: np.ndarray | float = 1.0
     ) -> "Calibration":
-        """Fit rows of scores to labels of 0 or 1. A light penalty keeps separable classes finite."""
+        """Fit rows of scores to labels of 0 or 1. A light penalty keeps the weights finite."""
         inputs = np.column_stack([scores, np.ones(len(scores))])
         penalty = np.r_[np.full(scores.shape[1], 0.1), 0.001]
 
@@ -36,8 +36,8 @@ class Calibration(NamedTuple):
         for _ in range(_NEWTON_STEPS):
             chance = sigmoid(inputs @ weights)
             slope = inputs.T @ (importance * (chance - labels)) + penalty * weights
-            curvature = (inputs.T * (importance * chance * (1 - chance))) @ inputs + np.diag(penalty)
-            step = np.linalg.solve(curvature, slope)
+            curvature = (inputs.T * (importance * chance * (1 - chance))) @ inputs
+            step = np.linalg.solve(curvature + np.diag(penalty), slope)
             weights = min((weights - step / 4**cuts for cuts in range(3)), key=loss)
             if np.abs(step).max() < 1e-6:
                 break

@@ -53,15 +53,16 @@ def _numbered(turns: DataFrame) -> OrderedGroups:
 
 def _rolling_hashes(turns: DataFrame) -> DataFrame:
     """Per turn: its position, and the hashes of its conversation ``before`` and ``through`` it."""
-    own = {lane: F.shiftright(F.xxhash64(F.lit(lane), "position", "role", "digest"), 32) for lane in _LANES}
+
+    def own(lane: str) -> Column:
+        return F.shiftright(F.xxhash64(F.lit(lane), "position", "role", "digest"), 32)
+
     ordered = _numbered(turns.drop("text"))
-    for lane, value in own.items():
-        ordered = ordered.with_sum_before(lane, value)
+    for lane in _LANES:
+        ordered = ordered.with_sum_before(lane, own(lane))
+    through = F.struct(*((F.col(lane) + own(lane)).alias(lane) for lane in _LANES))
     return ordered.rows().select(
-        "conv_id",
-        "position",
-        F.struct(*_LANES).alias("before"),
-        F.struct(*((F.col(lane) + value).alias(lane) for lane, value in own.items())).alias("through"),
+        "conv_id", "position", F.struct(*_LANES).alias("before"), through.alias("through")
     )
 
 
@@ -102,7 +103,8 @@ def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
         return F.struct(end.alias("length"), spans.alias("spans"))
 
     nothing = F.array().cast("array<struct<start int, end int>>")
-    return F.aggregate(turns, F.struct(F.lit(0).alias("length"), nothing.alias("spans")), advance)["spans"]
+    at_first = F.struct(F.lit(0).alias("length"), nothing.alias("spans"))
+    return F.aggregate(turns, at_first, advance)["spans"]
 
 
 def format_conversations(
@@ -122,16 +124,17 @@ def format_conversations(
     """
     parts = F.explode(F.sequence(F.lit(0), F.ceil(F.col("n_turns") / turns_per_part) - 1))
     wanted = maximal_conversations(turns).select("conv_id", parts.alias("part"), "n_copies")
+    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct(*_ORDER, "text"))))
     gathered = (
         _in_parts(_normalised(turns), turns_per_part)
         .join(wanted, ["conv_id", "part"])
         .groupBy("conv_id", "part", "n_copies")
-        .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct(*_ORDER, "text")))).alias("turns"))
+        .agg(in_order.alias("turns"))
     )
 
     def rendered(turn: Column) -> Column:
-        opening, divider, closing = map(F.lit, (template.opening, template.divider, template.closing))
-        return F.concat(opening, turn["role"], divider, turn["text"], closing)
+        header = F.concat(F.lit(template.opening), turn["role"], F.lit(template.divider))
+        return F.concat(header, turn["text"], F.lit(template.closing))
 
     return gathered.select(
         "conv_id",

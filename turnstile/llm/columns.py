@@ -20,7 +20,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_following(values: Column, step: int, combine: Callable[[Column, Column], Column]) -> Column:
+def with_following(
+    values: Column, step: int, combine: Callable[[Column, Column], Column]
+) -> Column:
     """Combine each element of an array with the one ``step`` places on, as far as there is one."""
 
     def combined(array: Column) -> Column:

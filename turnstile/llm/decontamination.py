@@ -61,7 +61,7 @@ def gram_words(width: int) -> int:
 
 
 def winnow(grams: np.ndarray, windows: np.ndarray, choices: int) -> np.ndarray:
-    """The distinct positions of the first least hash among the ``choices`` from each window's start."""
+    """The distinct positions of each window's first least hash. A window has ``choices`` hashes."""
     offset_bits = np.uint64((1 << choices.bit_length()) - 1)
     ranks, count = grams & ~offset_bits, max(len(grams) - choices + 1, 0)
     least = ranks[:count].copy()
@@ -129,11 +129,12 @@ def _document_marks(docs: DataFrame, item_marks: DataFrame) -> DataFrame:
 
     def mark(texts: pa.Array) -> list:
         words = hash_words(texts, NOT_ALPHANUMERIC)
-        found = (
-            _fingerprints(words, width, (words.counts - width + 1).clip(0), _DOCUMENT_EDGE, sieve.value)
-            for width in counts or [WINDOW_WORDS]
-        )
-        return [words.counts, _by_text(found, len(texts))]
+
+        def of_width(width: int) -> tuple[np.ndarray, pa.StructArray]:
+            windows = np.maximum(words.counts - width + 1, 0)
+            return _fingerprints(words, width, windows, _DOCUMENT_EDGE, sieve.value)
+
+        return [words.counts, _by_text(map(of_width, counts or [WINDOW_WORDS]), len(texts))]
 
     marked = computed(spark, F.col("text"), mark, f"n_words long, {_MARKS}").alias("marked")
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), marked).select(
@@ -154,7 +155,9 @@ def _runs(positions: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS
+) -> DataFrame:
     """For each (doc_id, text) row, the words that lie in a window of an (item_id, text) row.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, and are
@@ -163,8 +166,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WI
     exclusive), and the sorted, distinct ``item_ids``.
 
     A null or empty text has no words; long texts are taken whole. Repeated documents each get their
-    row, and repeated items count once. An item without an id marks words, but is not listed. Without
-    items nothing is hit. Other columns are ignored.
+    row, and repeated items count once. An item without an id marks words, but is not listed.
+    Without items nothing is hit. Other columns are ignored.
     """
     if window_words < 1:
         raise ValueError("a window must have a word")
@@ -172,14 +175,18 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WI
     # Storing the marks also fixes the row numbers, whatever task is run again later.
     marked = materialize(_document_marks(docs, item_marks))
 
-    met = lookup(marked.select("row", F.inline("marks")), item_marks, ["width", "fingerprint"], "inner")
+    document_marks = marked.select("row", F.inline("marks"))
+    met = lookup(document_marks, item_marks, ["width", "fingerprint"], "inner")
     start = F.col("position") - _common_start("before", "item_before")
     end = F.col("position") + _common_start("onward", "item_onward")
     covered = F.array_distinct(F.flatten(F.collect_set(F.sequence(start, end - 1))))
     hits = (
         met.where(end - start >= F.col("width"))
         .groupBy("row")
-        .agg(F.sort_array(covered).alias("words"), F.sort_array(F.collect_set("item_id")).alias("ids"))
+        .agg(
+            F.sort_array(covered).alias("words"),
+            F.sort_array(F.collect_set("item_id")).alias("ids"),
+        )
     )
     words = F.coalesce("words", F.array())
     return lookup(marked.drop("marks"), hits, "row").select(
@@ -192,7 +199,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WI
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
     key = unused_name(docs)
     found = find_contamination(docs, items, window_words).where("n_hit > 0")
@@ -202,7 +211,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WIN
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document in a corpus folder stems from its benchmark, and from which items."""
+    """How much of every document in a corpus folder stems from which items of its benchmark."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, items).select(

@@ -55,9 +55,10 @@ class JaccardIndex:
 
         Words are the runs between ASCII white space, with A-Z lower-cased. A text with fewer words
         than a shingle is one shingle. A null or blank text has none and is similar to nothing.
-        Texts of any length are taken whole, and shingles are compared by 64-bit hashes. Rows without
-        an id are left out. Rows that share an id are one document, with the greatest of their texts.
-        An empty frame gives an empty index. ``class_limits`` affects the work, never the result.
+        Texts of any length are taken whole, and shingles are compared by 64-bit hashes. Rows
+        without an id are left out. Rows that share an id are one document, with the greatest of
+        their texts. An empty frame gives an empty index. ``class_limits`` affects the work, never
+        the result.
         """
         share = Fraction(threshold).limit_denominator(10_000)
         if not 0 < share <= 1 or shingle_words < 1:
@@ -90,10 +91,12 @@ class JaccardIndex:
         """
         with settings(self.sets.sparkSession, _FREE_SHUFFLE_FILES):
             roots = self._roots().toDF("copy_of", "root")
-        component = F.coalesce("root", "copy_of").alias("component_id")
-        return lookup(self.members, roots, "copy_of").select("doc_id", "n_shingles", component, "copy_of")
+        return lookup(self.members, roots, "copy_of").select(
+            "doc_id", "n_shingles", F.coalesce("root", "copy_of").alias("component_id"), "copy_of"
+        )
 
     def _roots(self) -> DataFrame:
+        """Compare with hubs while that halves the pairs that remain, and then try all of those."""
         postings, pairs_before = self._postings(), inf
         roots = postings.select("doc_id", "root").limit(0)
         while True:
@@ -108,11 +111,12 @@ class JaccardIndex:
             if is_last:
                 return roots
             postings = lookup(postings.select(*_POSTING), roots.toDF("doc_id", "root"), "doc_id")
-            postings, pairs_before = postings.withColumn("root", F.coalesce("root", "doc_id")), pairs
+            postings = postings.withColumn("root", F.coalesce("root", "doc_id"))
+            pairs_before = pairs
 
     def _postings(self) -> DataFrame:
-        postings = self.signed.select("doc_id", "size", F.inline(F.arrays_zip("signature", "reach")))
-        return postings.withColumn("root", F.col("doc_id"))
+        signatures = F.inline(F.arrays_zip("signature", "reach"))
+        return self.signed.select("doc_id", "size", signatures, F.col("doc_id").alias("root"))
 
     def _is_similar(self, overlap: Column, sizes: Column) -> Column:
         return overlap * self.threshold.denominator >= (sizes - overlap) * self.threshold.numerator

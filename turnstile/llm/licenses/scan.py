@@ -30,6 +30,8 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 _SENTENCE_BREAK = r"[.!?]\s"
 # A licence within a longer text is found if it spans at most this many paragraphs.
 _RUN_PARAGRAPHS = 8
+# Each template with the least and the most bigrams that a matching passage can have.
+_CATALOGUE = "array<struct<license string, terms string, bigrams array<long>, least int, most int>>"
 
 
 def _words(text: Column) -> Column:
@@ -42,26 +44,36 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(hashed_pairs(words))
 
 
-def _passages(text: Column) -> Column:
-    """The whole text, its lines, its sentences, and its runs of paragraphs."""
+def _paragraph_runs(paragraphs: Column) -> Column:
+    def starting_at(_: Column, skipped: Column) -> Column:
+        longest = F.least(F.size(paragraphs) - skipped, F.lit(_RUN_PARAGRAPHS))
+        return F.transform(
+            F.sequence(F.lit(1), longest),
+            lambda length: F.concat_ws(" ", F.slice(paragraphs, skipped + 1, length)),
+        )
 
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, skipped: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.size(paragraphs) - skipped, F.lit(_RUN_PARAGRAPHS)))
-            return F.transform(lengths, lambda n: F.concat_ws(" ", F.slice(paragraphs, skipped + 1, n)))
+    return F.flatten(F.transform(paragraphs, starting_at))
 
-        return F.flatten(F.transform(paragraphs, starting_at))
 
-    pieces = (F.split(text, "\n"), F.split(text, _SENTENCE_BREAK))
-    return F.array_distinct(F.concat(F.array(text), *pieces, let(F.split(text, _PARAGRAPH_BREAK), runs)))
+def _passages(text: Column) -> Column:
+    """The whole text, its lines, its sentences, and its runs of paragraphs."""
+    lines, sentences = F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)
+    runs = let(F.split(text, _PARAGRAPH_BREAK), _paragraph_runs)
+    return F.array_distinct(F.concat(F.array(text), lines, sentences, runs))
 
 
 def _normalised(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
+    """The templates' words and bigrams, from the very expressions that passages go through."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARS} characters; scan for them in parts")
-    rows = literal_rows(spark, map(Template._asdict, templates), "license string, terms string, text string")
-    worded = rows.withColumn("words", _words(F.col("text")))
-    return worded.withColumn("bigrams", _bigrams(F.col("words"))).where("size(bigrams) > 0").collect()
+        raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
+    schema = "license string, terms string, text string"
+    return (
+        literal_rows(spark, map(Template._asdict, templates), schema)
+        .withColumn("words", _words(F.col("text")))
+        .withColumn("bigrams", _bigrams(F.col("words")))
+        .where("size(bigrams) > 0")
+        .collect()
+    )
 
 
 def _telling_words(words: list[str], share: Fraction) -> set[str]:
@@ -106,9 +118,7 @@ def scan_licenses(
         }
         for row in known
     ]
-    catalogue = constant(
-        sized, "array<struct<license string, terms string, bigrams array<long>, least int, most int>>"
-    )
+    catalogue = constant(sized, _CATALOGUE)
 
     def may_match(text: Column) -> Column:
         return F.arrays_overlap(_words(text), constant(telling, "array<string>"))
@@ -124,7 +134,7 @@ def scan_licenses(
         return F.array_max(F.transform(candidates, compared))
 
     def summary(matches: Column) -> Column:
-        weighed = F.transform(matches, lambda match: F.struct(match["common"], match.alias("match")))
+        weighed = F.transform(matches, lambda one: F.struct(one["common"], one.alias("match")))
         main = F.array_max(weighed)["match"]
         licenses = F.coalesce(F.sort_array(F.array_distinct(matches["license"])), F.array())
         fields = (main[name].alias(name) for name in ("license", "terms", "dice"))

@@ -70,6 +70,8 @@ _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozill
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+_UNLICENSE = "This is free and unencumbered software released into the public domain."
+
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
@@ -97,7 +99,10 @@ _NAMES = (
     Template("Apache-2.0", PERMISSIVE, "the Apache License, Version 2.0"),
     Template("MPL-2.0", COPYLEFT, "the Mozilla Public License 2.0"),
     Template("CC0-1.0", PERMISSIVE, "CC0 1.0 Universal"),
-    *(Template(f"{key}-only", COPYLEFT, f"the {name}, version {n}") for key, name, n in _GNU_LICENSES),
+    *(
+        Template(f"{key}-only", COPYLEFT, f"the {name}, version {n}")
+        for key, name, n in _GNU_LICENSES
+    ),
     *(
         Template(f"CC-{code}-4.0", terms, name)
         for code, title, terms in _CREATIVE_COMMONS
@@ -112,11 +117,15 @@ TEMPLATES = (
     Template("BSD-3-Clause", PERMISSIVE, f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     Template("Apache-2.0", PERMISSIVE, _APACHE_HEADER),
     Template("MPL-2.0", COPYLEFT, _MOZILLA_HEADER),
-    Template("Unlicense", PERMISSIVE, "This is free and unencumbered software released into the public domain."),
+    Template("Unlicense", PERMISSIVE, _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved."),
     *(
         Template(f"{key}-or-later", COPYLEFT, _GNU_HEADER.format(name=name, version=version))
         for key, name, version in _GNU_LICENSES
     ),
-    *(name._replace(text=f"{opening} {name.text}.") for name in _NAMES for opening in _NOTICE_OPENINGS),
+    *(
+        name._replace(text=f"{opening} {name.text}.")
+        for name in _NAMES
+        for opening in _NOTICE_OPENINGS
+    ),
 )

@@ -29,7 +29,9 @@ class Tree(NamedTuple):
         return self.leaves[node - len(self.cut)]
 
 
-def _grow(binned: np.ndarray, cuts: np.ndarray, slope: np.ndarray, bend: np.ndarray, depth: int) -> Tree:
+def _grow(
+    binned: np.ndarray, cuts: np.ndarray, slope: np.ndarray, bend: np.ndarray, depth: int
+) -> Tree:
     """Split level by level where the loss, by its first and second derivative, falls most."""
     count, width = binned.shape
     node, features, bins = np.zeros(count, np.int64), [], []
@@ -47,7 +49,8 @@ def _grow(binned: np.ndarray, cuts: np.ndarray, slope: np.ndarray, bend: np.ndar
         features.append(feature)
         bins.append(last_bin)
         node = 2 * node + (binned[np.arange(count), feature[node]] > last_bin[node])
-    leaves = -np.bincount(node, slope, 2**depth) / (np.bincount(node, bend, 2**depth) + _LEAF_PENALTY)
+    slopes, bends = (np.bincount(node, values, 2**depth) for values in (slope, bend))
+    leaves = -slopes / (bends + _LEAF_PENALTY)
     feature = np.concatenate(features)
     return Tree(feature, cuts[feature, np.concatenate(bins)], leaves)
 
@@ -59,7 +62,12 @@ class BoostedTrees(NamedTuple):
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, rounds: int = 60, depth: int = 4, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        rounds: int = 60,
+        depth: int = 4,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Add one tree per round, each fitted to the logistic loss that the others leave."""
         cuts = np.quantile(rows, np.arange(_BINS) / _BINS, axis=0, method="lower").T

@@ -17,6 +17,10 @@ from turnstile.llm.pii.rules import Span, digits_of, is_card
 # Whatever a rule or a generator finds holds a match of this, so other texts need no closer look.
 TRIGGER = r"[0-9@=:]|[\[(](?:at|AT)[\])]"
 
+_AT = r" ?[\[(](?:at|AT)[\])] ?"
+_DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?|\.)"
+_LABEL = r"[\w-]{1,63}"
+
 _CONTEXT_CHARS = 32
 # The beginnings that well-known services give their access keys.
 _KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
@@ -54,7 +58,7 @@ class Generator(NamedTuple):
 
 GENERATORS = {
     "spelled_email": Generator(
-        (r"\b([\w.+-]{1,64} ?[\[(](?:at|AT)[\])] ?[\w-]{1,63}(?:(?: ?[\[(](?:dot|DOT)[\])] ?|\.)[\w-]{1,63})+)",),
+        (rf"\b([\w.+-]{{1,64}}{_AT}{_LABEL}(?:{_DOT}{_LABEL})+)",),
         _shaped(r".*\W[A-Za-z]{2,6}"),
         "contact email mail reach write",
     ),
@@ -63,8 +67,8 @@ GENERATORS = {
         _is_ipv6,
         "address client from host ip",
     ),
-    "grouped_card": Generator(
-        (r"\b(?=(\d{4}([ .-])\d{4}\2\d{4}\2\d{4})\b)",),
+    "card_number": Generator(
+        (r"\b(?=(\d{4}([ .-]?)\d{4}\2\d{4}\2\d{4})\b)",),
         is_card,
         "amex card credit debit mastercard visa",
     ),
@@ -126,7 +130,8 @@ def _nearness(words_before: list[str], cues: str) -> float:
 def features(text: str, span: Span) -> list[float]:
     """A candidate's kind, its form, and what stands around it."""
     value, generator = text[span.start : span.end], GENERATORS[span.kind]
-    before, after = text[max(span.start - _CONTEXT_CHARS, 0) : span.start], text[span.end : span.end + 2]
+    before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
+    after = text[span.end : span.end + 2]
     words_before = _CONTEXT_WORD.findall(before.lower())
     classes = [_character_class(character) for character in value]
     return [

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import computed, supply_library
+from turnstile.llm.batches import arrow_schema, computed, record_batch, supply_library
 from turnstile.llm.calibration import Calibration
 from turnstile.llm.columns import with_fields
 from turnstile.llm.pii.boosting import BoostedTrees
@@ -44,7 +44,8 @@ def _labelled_candidates(text: str, marked: list[Span]) -> Iterable[Labelled]:
 def _threshold(chances: np.ndarray, labels: np.ndarray, min_precision: float) -> float:
     """The lowest cut above which held-out candidates are right often enough."""
     order = np.argsort(-chances, kind="stable")[: np.count_nonzero(chances > _MIN_PROBABILITY)]
-    precise = np.flatnonzero(np.cumsum(labels[order]) >= min_precision * np.arange(1, len(order) + 1))
+    precision = np.cumsum(labels[order]) / np.arange(1, len(order) + 1)
+    precise = np.flatnonzero(precision >= min_precision)
     accepted = precise[-1] + 1 if len(precise) else 0
     return float(np.r_[chances[order], _MIN_PROBABILITY][accepted])
 
@@ -91,15 +92,16 @@ class PersonalDataModel:
 
         The trees are fitted on a sample of at most ``max_candidates`` of the texts' candidates.
         """
+        schema = "kind string, features array<double>, label boolean"
+        columns = arrow_schema(schema)
 
         def label(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 marked = [Span(**span) for span in row["spans"] or ()]
                 if found := list(_labelled_candidates(row["text"] or "", marked)):
-                    yield pa.record_batch(list(map(list, zip(*found))), ["kind", "features", "label"])
+                    yield record_batch(found, columns)
 
         supply_library(annotated.sparkSession)
-        schema = "kind string, features array<double>, label boolean"
         candidates = annotated.select("text", "spans").mapInArrow(label, schema)
         sample = candidates.orderBy(F.xxhash64("features"), "label").limit(max_candidates)
         return cls._train(sample.collect(), min_precision)
@@ -109,27 +111,33 @@ class PersonalDataModel:
     def default(cls) -> "PersonalDataModel":
         """A model that is trained on made-up sentences, the same in every run."""
         examples = made_up_examples(_MADE_UP_EXAMPLES, seed=0)
-        return cls._train([c for each in examples for c in _labelled_candidates(*each)], MIN_PRECISION)
+        candidates = [found for example in examples for found in _labelled_candidates(*example)]
+        return cls._train(candidates, MIN_PRECISION)
 
     @classmethod
     def _train(cls, candidates: list[Labelled], min_precision: float) -> "PersonalDataModel":
         """Grow the trees on three quarters of the candidates, and calibrate on the others."""
         if len({label for _, _, label in candidates}) < 2:
-            raise ValueError("training needs candidates that are personal data, and some that are not")
+            raise ValueError("training needs both right and wrong candidates")
         kinds, rows, labels = map(np.array, zip(*candidates))
         held_out = np.arange(len(rows)) % 4 == 0
         trees = BoostedTrees.fit(rows[~held_out], labels[~held_out])
-        kinds, margins, labels = kinds[held_out], trees.margins(rows[held_out])[:, None], labels[held_out]
+        margins = trees.margins(rows[held_out])[:, None]
+        kinds, labels = kinds[held_out], labels[held_out]
         calibration = Calibration.fit(margins, labels)
         chances = calibration.probability(margins)
-        cuts = {k: _threshold(chances[kinds == k], labels[kinds == k], min_precision) for k in GENERATORS}
-        return cls(trees, calibration, cuts)
+        thresholds = {
+            kind: _threshold(chances[kinds == kind], labels[kinds == kind], min_precision)
+            for kind in GENERATORS
+        }
+        return cls(trees, calibration, thresholds)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, ``spans``: the (kind, start, end) of the personal data in ``text``.
 
-        They are in code points with the end exclusive, ordered by kind and then by start. The rules'
-        kinds come first. Spans may overlap, but the model adds none that lies within another.
+        They are in code points with the end exclusive, ordered by kind and then by start. The
+        rules' kinds come first. Spans may overlap, but the model adds none that lies within
+        another.
         """
 
         def spans_of(texts: pa.Array) -> list[list]:
@@ -151,7 +159,8 @@ class PersonalDataModel:
                 result[row] = _redacted(result[row], spans)
             return [result]
 
-        return with_fields(docs, computed(docs.sparkSession, F.col("text"), without_spans, "text string"))
+        redacted = computed(docs.sparkSession, F.col("text"), without_spans, "text string")
+        return with_fields(docs, redacted)
 
     def _search(self, texts: pa.Array) -> dict[int, list[Span]]:
         suspects = pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER))
@@ -167,7 +176,10 @@ class PersonalDataModel:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    def spelled(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, spelled), ",")
 
 
 def _of_kinds(*kinds: str) -> Column:
@@ -175,8 +187,9 @@ def _of_kinds(*kinds: str) -> Column:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in every document of a corpus folder, with counts of what the rules found."""
-    return PersonalDataModel.default().find(read_table(spark, data_dir, "documents")).select(
+    """The personal data in every document of a corpus folder, and the rules' counts."""
+    found = PersonalDataModel.default().find(read_table(spark, data_dir, "documents"))
+    return found.select(
         "doc_id",
         *(F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(_listed(_of_kinds(*KINDS)), 256).alias("base_sha256"),

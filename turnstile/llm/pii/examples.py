@@ -9,7 +9,7 @@ import string
 from collections.abc import Iterator
 
 from turnstile.llm.pii.candidates import iban_remainder
-from turnstile.llm.pii.rules import Span, is_card
+from turnstile.llm.pii.rules import Span, certain_spans, is_card
 
 # In the forms below, each of these characters is replaced by a random one of its alphabet.
 _ALPHABETS = {
@@ -26,7 +26,8 @@ _CREDENTIAL_LEADS = ("password=", "pwd: ", 'token = "', "api_key='", "SECRET=",
 _PERSONAL = (
     ("spelled_email", ("~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~##(at)~~~~.org"), ("", "write to ")),
     ("hex_ip", ("2&&&:&&&&:&&&:&&&&:&&:&&&&:&&&&:&&&", "2&&&:&&&::&&&&"), ("", "client ")),
-    ("grouped_card", ("4###.####.####.####", "5### #### #### ####"), ("", "card ", "Visa: ")),
+    ("card_number", ("4###.####.####.####", "5### #### #### ####"), ("", "card ", "Visa: ")),
+    ("card_number", ("4###############", "5###-####-####-####"), ("", "paid 12 ", "card ")),
     ("local_phone", ("(%##) %##-####", "%##-%##-####", "%##.%##.####"), ("", "call ", "Tel: ")),
     ("local_phone", ("0## #### ####", "0# ## ## ## ##", "%#########"), ("phone ", "call me on ")),
     ("ssn", ("1##-%#-%###", "4##-%#-%###"), ("", "SSN: ", "social security number ")),
@@ -45,15 +46,15 @@ _HARMLESS = (
     (None, ("%##-%##-####", "1##-%#-%###"), ("order ", "part no. ", "invoice #", "ISBN 0-")),
     (None, ("AB##^^^^^^^^^^", "XK## #### ####"), ("", "model ")),
     (None, (40 * "&", 32 * "&", "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&"), ("", "commit ", "id=")),
-    (None, ("~~~~~~~~", "~~~~~_~~~~~~~_v#", "~~~~~~-~~~~~-20##"), ("", "note: ", "mode=", 'name = "')),
-    (None, ("required", "~~~~~~~", "os.environ[", "get_~~~~~()"), ("password: ", "token = ", "key: ")),
+    (None, ("~~~~~~~~", "~~~~~_~~~~~~~_v#", "~~~~~~-~~~~~-20##"), ("", "note: ", "x=", 'n = "')),
+    (None, ("required", "~~~~~~~", "os.environ[", "get_~~~~~()"), ("password: ", "token = ")),
     (None, ("//~~~~~.org/~~/####", "~~~~~##"), ("https:", "page=")),
 )
-_FILLER = "a after and at but for from here in it new of on our see so that the then to was with".split()
+_FILLER = "a and at but for from here in it new of on our see so that the to was with".split()
 
 
 def _with_check_digits(kind: str | None, value: str) -> str:
-    if kind == "grouped_card":
+    if kind == "card_number":
         return next(value[:-1] + digit for digit in string.digits if is_card(value[:-1] + digit))
     if kind == "iban":
         return f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + value[4:]):02}{value[4:]}"
@@ -61,7 +62,7 @@ def _with_check_digits(kind: str | None, value: str) -> str:
 
 
 def made_up_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
-    """Sentences, each with the spans of its personal data."""
+    """Up to ``count`` sentences, each with the spans of its personal data."""
     chance = random.Random(seed)
 
     def filler() -> str:
@@ -73,4 +74,6 @@ def made_up_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
         value, before = _with_check_digits(kind, drawn), f"{filler()} {chance.choice(leads)}"
         closing = before[-1] if before[-1] in "'\"" else chance.choice(("", ",", ";"))
         spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
-        yield f"{before}{value}{closing} {filler()}", spans
+        # A look-alike that passes a strict rule by chance is no example of a harmless value.
+        if kind or not certain_spans(value):
+            yield f"{before}{value}{closing} {filler()}", spans

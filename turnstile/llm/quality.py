@@ -7,12 +7,20 @@ Language Models via Importance Resampling", 2023. Everything here runs in the JV
 """
 
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.columns import constant, hashed_pairs, let, text_or_empty, with_fields, with_following
+from turnstile.llm.columns import (
+    constant,
+    hashed_pairs,
+    let,
+    text_or_empty,
+    with_fields,
+    with_following,
+)
 from turnstile.llm.tables import read_table, sample_labels
 
 MIN_WORDS = 20
@@ -107,10 +115,16 @@ class QualityModel:
         texts get equal verdicts. The results replace columns of their name; all other columns and
         all rows are kept, and an empty frame stays empty.
         """
-        text = text_or_empty("text")
+        n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
+        failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+        verdicts = {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)}
+        return with_fields(docs, self._measures(text_or_empty("text"))).withColumns(verdicts)
+
+    def _measures(self, text: Column) -> Column:
+        """A struct of all measures, for which the text is split and hashed only once."""
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
 
-        def measures(words: Column, hashes: Column, pairs: Column) -> Column:
+        def of_pairs(words: Column, hashes: Column, pairs: Column) -> Column:
             counts = {
                 "n_words": F.size(words),
                 "word_chars": F.length(F.concat_ws("", words)),
@@ -121,20 +135,16 @@ class QualityModel:
             log_ratio = let(F.concat(hashes, pairs), self._mean_log_ratio).alias("log_ratio")
             return F.struct(*(n.cast("long").alias(name) for name, n in counts.items()), log_ratio)
 
-        def of_words(words: Column) -> Column:
-            return let(
-                _word_hashes(words),
-                lambda hashes: let(hashed_pairs(hashes), lambda pairs: measures(words, hashes, pairs)),
-            )
+        def of_hashes(words: Column, hashes: Column) -> Column:
+            return let(hashed_pairs(hashes), partial(of_pairs, words, hashes))
 
-        n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
-        failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-        verdicts = {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)}
-        return with_fields(docs, let(_words(text), of_words)).withColumns(verdicts)
+        return let(_words(text), lambda words: let(_word_hashes(words), partial(of_hashes, words)))
 
     def _mean_log_ratio(self, grams: Column) -> Column:
         table, buckets = constant(self.log_ratios, "array<double>"), len(self.log_ratios)
-        total = F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + table[_bucket(gram, buckets)])
+        total = F.aggregate(
+            grams, F.lit(0.0), lambda so_far, gram: so_far + table[_bucket(gram, buckets)]
+        )
         return total / F.greatest(F.size(grams), F.lit(1))
 
 
@@ -145,8 +155,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    trusted = docs.join(F.broadcast(sample_labels(good, MAX_TRUSTED_DOCUMENTS)), "doc_id", "left_semi")
-    return QualityModel.fit(trusted, docs).assess(docs).select(
+    chosen = F.broadcast(sample_labels(good, MAX_TRUSTED_DOCUMENTS))
+    model = QualityModel.fit(trusted=docs.join(chosen, "doc_id", "left_semi"), raw=docs)
+    return model.assess(docs).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -31,7 +31,7 @@ def _word_and_mask(bit: int) -> tuple[int, np.uint64]:
 
 
 class ShiftAnd:
-    """Patterns that must match a whole string. The first step of each is entered before any byte."""
+    """Patterns that must match a whole string. Their first steps take no byte to enter."""
 
     def __init__(self, patterns: Sequence[Sequence[Step]]) -> None:
         self._bounds = bounds_of(np.array([len(steps) for steps in patterns]))
@@ -75,4 +75,5 @@ class ShiftAnd:
     def _first_accepted(self, states: np.ndarray) -> np.ndarray:
         accepted = (states & self._final).astype("<u8").view(np.uint8)
         lowest = np.unpackbits(accepted, axis=1, bitorder="little").argmax(axis=1)
-        return np.where(accepted.any(axis=1), np.searchsorted(self._bounds, lowest, "right") - 1, -1)
+        pattern = np.searchsorted(self._bounds, lowest, "right") - 1
+        return np.where(accepted.any(axis=1), pattern, -1)

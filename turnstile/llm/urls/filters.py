@@ -92,9 +92,9 @@ def judge_urls(
     longest of ``general_rules`` does, given as ``general_rule``; and otherwise ``default``. Between
     equally long patterns, blocking wins.
 
-    A URL that is null or has no ``://`` has an empty host and path. Long URLs are read to their end.
-    Each row, repeated or not, is judged by itself without a shuffle, and an empty frame stays empty.
-    The five results replace columns of their name; all other columns are kept.
+    A URL that is null or has no ``://`` has an empty host and path. Long URLs are read to their
+    end. Each row, repeated or not, is judged by itself without a shuffle, and an empty frame stays
+    empty. The five results replace columns of their name; all other columns are kept.
     """
     ranked = [*_by_precedence(rules), *_by_precedence(general_rules)]
     patterns = [rule.pattern for rule in ranked]

@@ -5,17 +5,19 @@ offset, length, URL and digest. The index is what makes a file part of the archi
 of a task writes files of its own, and Spark commits the index rows of just one attempt.
 """
 
+import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import files
-from turnstile.llm.batches import SLICE_BYTES, arrow_schema, slices, supply_library
+from turnstile.llm.batches import SLICE_BYTES, arrow_schema, record_batch, slices, supply_library
 from turnstile.llm.columns import text_or_empty
 from turnstile.llm.tables import read_table
 from turnstile.llm.warc.ranges import Extent, fetch, locate
@@ -40,48 +42,65 @@ _RECORDS = (
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """(capture, payload, original): copies are found on digests, and then joined back one to one."""
+    """(capture, payload, original). Copies are found on digests alone, and joined back one to one.
+
+    So the payloads of a page that has very many copies never meet in one task.
+    """
     payload = text_or_empty("html").cast("binary")
-    capture = F.struct(F.col("page_id").cast("long").alias("page_id"), "url", F.sha2(payload, 256).alias("digest"))
+    page_id, digest = F.col("page_id").cast("long"), F.sha2(payload, 256)
+    capture = F.struct(page_id.alias("page_id"), "url", digest.alias("digest"))
     captured = pages.select(capture.alias("capture"), payload.alias("payload"))
+
     large = captured.where(F.length("payload") >= min_revisit_bytes)
     digests = materialize(large.select("capture")).select("capture", "capture.digest")
-    firsts = digests.groupBy("digest").agg(F.min("capture").alias("original"), F.count("*").alias("n"))
-    copies = lookup(digests, firsts.where("n > 1"), "digest", "inner").where("capture != original")
-    return lookup(captured, materialize(copies.select("capture", "original").distinct()), "capture")
+    firsts = digests.groupBy("digest").agg(
+        F.min("capture").alias("original"), F.count("*").alias("pages")
+    )
+    paired = lookup(digests, firsts.where("pages > 1"), "digest", "inner")
+    copies = paired.where("capture != original").select("capture", "original").distinct()
+    return lookup(captured, materialize(copies), "capture")
+
+
+class _Member(NamedTuple):
+    capture: Capture
+    record_type: str
+    content: bytes
 
 
-def _members(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[tuple[Capture, str, bytes]]:
-    for batch in batches:
-        for row in chain.from_iterable(batch[run].to_pylist() for run in slices(batch["payload"])):
-            capture, original = Capture(**row["capture"]), row["original"] and Capture(**row["original"])
-            member = write_record(capture, date, row["payload"], original)
-            yield capture, REVISIT if original else RESPONSE, member
+def _members(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[_Member]:
+    pieces = (batch[run] for batch in batches for run in slices(batch["payload"]))
+    for row in chain.from_iterable(piece.to_pylist() for piece in pieces):
+        capture = Capture(**row["capture"])
+        original = Capture(**row["original"]) if row["original"] else None
+        content = write_record(capture, date, row["payload"], original)
+        yield _Member(capture, REVISIT if original else RESPONSE, content)
 
 
-def _store(members: Iterator[tuple[Capture, str, bytes]], folder: str, max_bytes: int) -> Iterator[tuple]:
+def _store(members: Iterator[_Member], folder: str, max_bytes: int) -> Iterator[tuple]:
     """Append records to one file after another, and yield their index rows."""
     for first in members:
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
         file_system, path = locate(f"{folder}/{name}")
         with file_system.open_output_stream(f"{path}.open", None, buffer_size=SLICE_BYTES) as sink:
-            for capture, record_type, member in chain([first], members):
-                sink.write(member)
-                yield (*capture, record_type, name, offset, len(member))
-                offset += len(member)
+            for capture, record_type, content in chain([first], members):
+                sink.write(content)
+                yield (*capture, record_type, name, offset, len(content))
+                offset += len(content)
                 if offset >= max_bytes:
                     break
         file_system.move(f"{path}.open", path)
 
 
-def _in_batches(sized_rows: Iterable[tuple[tuple, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for row, row_size in chain(sized_rows, [(None, SLICE_BYTES)]):
-        if rows and size + row_size >= SLICE_BYTES:
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
-            rows, size = [], 0
-        rows.append(row)
-        size += row_size
+def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= SLICE_BYTES:
+            yield record_batch(batch, schema)
+            batch, size = [], 0
+    if batch:
+        yield record_batch(batch, schema)
 
 
 def write_archive(
@@ -107,10 +126,10 @@ def write_archive(
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _store(_members(batches, date), folder, max_file_bytes)
-        return _in_batches(((entry, entry[-1]) for entry in entries), schema)
+        return _in_batches(_store(_members(batches, date), folder, max_file_bytes), schema)
 
-    _with_originals(pages, min_revisit_bytes).mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+    index = _with_originals(pages, min_revisit_bytes).mapInArrow(write, _INDEX)
+    index.write.parquet(f"{folder}/index")
     return folder
 
 
@@ -130,22 +149,22 @@ def read_records(selected: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extents = (Extent(**row) for batch in batches for row in batch.to_pylist())
-        records = ((read_record(member), len(member)) for member in fetch(extents))
-        return _in_batches(((record, size + len(record.payload)) for record, size in records), schema)
+        return _in_batches(map(read_record, fetch(extents)), schema)
 
     places = selected.select(*Extent._fields)
     # Spark would size the tasks by the index, which is tiny beside the bytes that it points to.
     total = places.agg(F.zeroifnull(F.sum("length"))).first()[0]
     tasks = max(total // _TASK_BYTES, spark.sparkContext.defaultParallelism)
-    ordered = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
-    return ordered.mapInArrow(read, _RECORDS)
+    shared_out = places.repartitionByRange(tasks, "file", "offset")
+    return shared_out.sortWithinPartitions("file", "offset").mapInArrow(read, _RECORDS)
 
 
 def measure_payloads(index: DataFrame) -> DataFrame:
     """Read a whole archive, and measure each page's payload on the bytes that are stored for it.
 
-    The result has page_id, ``payload_bytes``, ``payload_digest``, ``record_type``, and for a revisit
-    the page that it ``refers_to``. The measures of a revisit whose response is missing are null.
+    The result has page_id, ``payload_bytes``, ``payload_digest``, ``record_type``, and for a
+    revisit the page that it ``refers_to``. The measures of a revisit whose response is missing are
+    null.
     """
     records = materialize(
         read_records(index).select(
@@ -157,9 +176,10 @@ def measure_payloads(index: DataFrame) -> DataFrame:
         )
     )
     responses = records.where(F.col("record_type") == RESPONSE)
-    revisits = records.where(F.col("record_type") == REVISIT).select("page_id", "record_type", "holder")
+    revisits = records.where(F.col("record_type") == REVISIT)
     holders = responses.withColumnRenamed("page_id", "refers_to").drop("record_type").distinct()
-    return responses.unionByName(lookup(revisits, holders, "holder"), allowMissingColumns=True).drop("holder")
+    resolved = lookup(revisits.select("page_id", "record_type", "holder"), holders, "holder")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("holder")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ RESPONSE, REVISIT = "response", "revisit"
 _VERSION = "WARC/1.1"
 _BLANK_LINE = b"\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _GZIP_LEVEL = 4
 
 
@@ -25,7 +27,8 @@ class Capture(NamedTuple):
     @property
     def record_id(self) -> str:
         """An id that a revisit can work out without having seen the record."""
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{self.page_id} {self.target} {self.digest}').urn}>"
+        name = f"{self.page_id} {self.target} {self.digest}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
     @property
     def target(self) -> str:
@@ -65,7 +68,9 @@ def write_record(capture: Capture, date: str, payload: bytes, original: Capture
             "WARC-Refers-To-Target-URI": original.target,
             "WARC-Refers-To-Date": date,
         }
-    lines = [_VERSION, *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
+    lines = [
+        _VERSION, *(f"{name}: {value}" for name, value in headers.items() if value is not None)
+    ]
     content = "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
     return gzip.compress(content, _GZIP_LEVEL, mtime=0)
 
