@@ -17,7 +17,7 @@ from turnstile.llm.decontamination import drop_contaminated
 from turnstile.llm.jaccard.join import drop_near_duplicates
 from turnstile.llm.pii.detect import PersonalDataModel
 from turnstile.llm.tables import read_table
-from turnstile.llm.toxicity import ToxicityModel, training_labels
+from turnstile.llm.toxicity.scoring import ToxicityModel, training_labels
 from turnstile.scratch import scratch_folder, scratch_scope
 from turnstile.session import described_as, session_builder
 
