@@ -24,7 +24,6 @@ _TYPES = {
     "string": pa.string(),
 }
 _SIZES = {
-    "sales_extract": 600,
     "ticket_sales": 500,
     "listings": 40,
     "ticket_users": 18,
@@ -35,6 +34,9 @@ _SIZES = {
     "event_extract": 16,
     "sale_changes": 80,
     "user_changes": 120,
+    "sales_extract": 600,
+    "listing_extract": 60,
+    "user_extract": 30,
 }
 _FILLED = {
     "ticket_events": {"venueid", "catid", "dateid"},

@@ -100,7 +100,9 @@ def test_a_lake_is_built_and_maintained_step_by_step(spark, lake, odd_dir, tmp_p
     assert (call(lake, "reset"), lake.table_names()) == (0, [])
 
 
-def test_commands_own_up_to_the_folders_they_may_not_delete(lake, odd_dir, monkeypatch, capsys, caplog):
+def test_commands_own_up_to_the_folders_they_may_not_delete(
+    lake, odd_dir, monkeypatch, capsys, caplog
+):
     assert call(lake, "run", "--extracts", odd_dir) == 0
     first_users = lake.describe(raw("users")).location
     as_new_process(monkeypatch)

@@ -235,7 +235,9 @@ def test_compaction_merges_files_up_to_the_target_size(spark, lake, odd_dir, mon
 
 def test_small_and_empty_files_beside_full_ones_are_counted_and_merged(spark, lake):
     for rows, count in [(80_000, 4), (3, 3), (0, 1), (0, 1)]:
-        append(lake, SALES, spark.range(rows, numPartitions=count).select(F.xxhash64("id").alias("n")))
+        append(
+            lake, SALES, spark.range(rows, numPartitions=count).select(F.xxhash64("id").alias("n"))
+        )
     stored = measure_storage(lake).first()
     assert (stored.file_count, stored.row_count) == (9, 80_003)
 

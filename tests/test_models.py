@@ -199,14 +199,18 @@ def test_orders_placed_far_ahead_and_long_ago_shape_the_forecast(spark):
     events = [{"eventid": n, "catid": 1, "starttime": start} for n, start in enumerate(starts)]
     # All orders came 200 days ahead, which is where the second performance is on July 13.
     sales = table(spark, "ticket_sales", *[{"eventid": 0, "saletime": "2023-08-14T12:00:00"}] * 5)
-    days = sorted(forecast.forecast_orders(sales, table(spark, "ticket_events", *events), CUTOFF).collect())
+    days = sorted(
+        forecast.forecast_orders(sales, table(spark, "ticket_events", *events), CUTOFF).collect()
+    )
     assert days[12].forecast_orders > 5 * days[5].forecast_orders > 0
 
 
 def test_a_far_higher_ask_is_less_likely_to_sell(spark, lake):
     def offers(day, *premiums):
         schema = "listid bigint, listed_on date, numtickets int, premium double, lead_days int"
-        return frame(spark, schema, *[(n, day, 2, premium, 30) for n, premium in enumerate(premiums)])
+        return frame(
+            spark, schema, *[(n, day, 2, premium, 30) for n, premium in enumerate(premiums)]
+        )
 
     sales = table(spark, "ticket_sales", {"listid": 0, "saletime": "2024-01-02T00:00:00"})
     listing_sale.train_listing_model(lake, offers("2024-01-01", -0.5, 0.5), sales, CUTOFF)

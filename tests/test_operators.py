@@ -122,7 +122,9 @@ def test_a_balance_never_falls_below_zero(spark, chance, hot_groups):
     for key, place, change in rows:
         wanted.append((key, place, change, balances[key]))
         balances[key] = max(balances[key] + change, 0)
-    groups = OrderedGroups.of(frame(spark, "key int, place int, change int", *rows), ["key"], ["place"])
+    groups = OrderedGroups.of(
+        frame(spark, "key int, place int, change int", *rows), ["key"], ["place"]
+    )
     assert bag(groups.with_balance_before("held", F.col("change"), F.lit(3)).rows()) == bag(wanted)
 
 

@@ -8,7 +8,12 @@ import pytest
 from tests.support import bag, table
 from turnstile.lake.tables import refined
 from turnstile.quality.dates import calendar_faults, shifted_bookings
-from turnstile.quality.declared import DECLARED_RULES, RULE_VIOLATIONS, check_declarations, declared_schema_check
+from turnstile.quality.declared import (
+    DECLARED_RULES,
+    RULE_VIOLATIONS,
+    check_declarations,
+    declared_schema_check,
+)
 from turnstile.quality.events import name_variants, schedule_clashes
 from turnstile.quality.keys import audit_foreign_keys
 from turnstile.quality.listings import underivable_totals
@@ -127,7 +132,9 @@ def test_only_a_booking_in_another_month_shifts_revenue(spark):
     calendar = [{"dateid": 1, "caldate": day} for day in ("2024-02-02", "2024-03-09")]
     times = ["2024-01-31T23:59:00", "2024-01-03T00:00:00", "2024-02-01T00:00:00", None]
     sales = [{"dateid": 1, "saletime": time, "qtysold": 1, "pricepaid": 7} for time in times]
-    shifts = shifted_bookings(table(spark, "ticket_sales", *sales), table(spark, "calendar_days", *calendar))
+    shifts = shifted_bookings(
+        table(spark, "ticket_sales", *sales), table(spark, "calendar_days", *calendar)
+    )
     assert shifts.collect() == [(date(2024, 1, 1), date(2024, 2, 1), 2, 14, 30)]
 
 

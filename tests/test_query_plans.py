@@ -14,7 +14,16 @@ from turnstile.operators.copies import first_version
 from turnstile.operators.joins import lookup, rows_matching, rows_with_new_keys
 from turnstile.plans.enrich import Dimensions, count_matches, enrich_sales
 from turnstile.plans.gold import gold_rows, lake_with_gold, sales_in_partitions
-from turnstile.reports import audiences, buyers, categories, inventory, monthly, prices, restatement, revenue
+from turnstile.reports import (
+    audiences,
+    buyers,
+    categories,
+    inventory,
+    monthly,
+    prices,
+    restatement,
+    revenue,
+)
 from turnstile.session import settings
 from turnstile.sources.extracts import read_extract, read_extracts
 
@@ -106,7 +115,9 @@ def test_a_batch_reads_only_the_dimension_rows_near_its_ids(spark, odd_dir, caps
     batch = table(spark, "ticket_sales", {"listid": 3, "sellerid": 5, "buyerid": 900, "eventid": 7})
     needed = Dimensions.from_extracts(spark, odd_dir).needed_by(batch)
     assert "LessThanOrEqual(listid,3)" in final_plan(needed.listings, capsys)
-    assert re.search(r"LessThanOrEqual\(userid,5\).*\(userid,900\)", final_plan(needed.users, capsys))
+    assert re.search(
+        r"LessThanOrEqual\(userid,5\).*\(userid,900\)", final_plan(needed.users, capsys)
+    )
 
 
 def test_one_row_per_key_is_chosen_before_the_shuffle(spark, odd_dir, capsys):

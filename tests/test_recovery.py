@@ -26,7 +26,9 @@ def lose_catalog(lake):
 
 def everything(lake):
     names = [name for name in lake.table_names() if not name.startswith("draft_")]
-    return {name: (lake.describe(name), lake.read(name).dtypes, bag(lake.read(name))) for name in names}
+    return {
+        name: (lake.describe(name), lake.read(name).dtypes, bag(lake.read(name))) for name in names
+    }
 
 
 def test_every_table_returns_as_it_was_last_published(spark, lake, monkeypatch):

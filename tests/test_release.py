@@ -11,12 +11,16 @@ from turnstile.schemas import ENTITIES
 
 
 def test_one_failing_month_keeps_everything_as_it_was(spark, lake):
-    days = [{"dateid": n, "caldate": f"2024-0{n}-01", "year": 2024, "month": str(n)} for n in (1, 2)]
+    days = [
+        {"dateid": n, "caldate": f"2024-0{n}-01", "year": 2024, "month": str(n)} for n in (1, 2)
+    ]
     for entity in DIMENSION_ENTITIES:
         replace(lake, refined(entity), table(spark, ENTITIES[entity], *days * (entity == "date")))
 
     def release(*dateids, **options):
-        replace(lake, refined("sales"), table(spark, "ticket_sales", *({"dateid": n} for n in dateids)))
+        replace(
+            lake, refined("sales"), table(spark, "ticket_sales", *({"dateid": n} for n in dateids))
+        )
         return [row[2:] for row in release_gold(lake, **options).orderBy("month_start").collect()]
 
     def published_files():
@@ -31,5 +35,7 @@ def test_one_failing_month_keeps_everything_as_it_was(spark, lake):
     assert release(1, 1, 1, None) == [(1, 1, True), (2, 3, True)]
     assert bag(lake.read(MONTHLY_REPORT).select("order_volume")) == bag(zip([1, 3]))
     for gold in GOLD_TABLES:
-        assert (lake.read(gold).count(), lake.describe(gold).bucket_columns) == (4, [gold.bucket_by])
+        assert (
+            lake.read(gold).count(), lake.describe(gold).bucket_columns
+        ) == (4, [gold.bucket_by])
     assert bag(lake.read(GOLD_CHECKS).select("attempt").distinct()) == bag(zip([1, 2, 3, 4]))

@@ -159,9 +159,13 @@ def test_a_refund_takes_a_listing_off_the_oversold_list(spark, lake, feed):
     append(lake, refined("listing"), table(spark, "listings", *offers))
     job = alerts.track_oversold_listings
     feed(job, ticket_sales=[sale(listid=1, qtysold=3), sale(listid=2), sale(listid=3, qtysold=9)])
-    assert bag(lake.read(alerts.OVERSOLD_LISTINGS).drop("id_block")) == bag([(1, 2, 3, 1), (3, 2, 9, 7)])
+    assert bag(lake.read(alerts.OVERSOLD_LISTINGS).drop("id_block")) == bag(
+        [(1, 2, 3, 1), (3, 2, 9, 7)]
+    )
     feed(job, ticket_sales=[sale(listid=1, qtysold=-1), sale(listid=2, qtysold=2)], stop=True)
-    assert bag(lake.read(alerts.OVERSOLD_LISTINGS).drop("id_block")) == bag([(2, 2, 3, 1), (3, 2, 9, 7)])
+    assert bag(lake.read(alerts.OVERSOLD_LISTINGS).drop("id_block")) == bag(
+        [(2, 2, 3, 1), (3, 2, 9, 7)]
+    )
 
 
 def test_a_late_sale_joins_two_sessions_across_months(lake, feed):

@@ -122,7 +122,9 @@ def log_of(spark, name, changeid, changetype, row):
         [layers.extend_gold, layers.refine_distinct_sales],
     ],
 )
-def test_streamed_sales_survive_a_rebuild_exactly_once(spark, lake, add_to_source, tmp_path, streams):
+def test_streamed_sales_survive_a_rebuild_exactly_once(
+    spark, lake, add_to_source, tmp_path, streams
+):
     inbox = str(tmp_path / "inbox")
     for batch in ([sale(5), sale(6), sale(6)], [sale(6)]):
         table(spark, "ticket_sales", *batch).write.mode("append").parquet(inbox)
@@ -142,7 +144,9 @@ def test_an_old_log_does_not_revive_a_cancelled_sale(spark, lake, add_to_source)
     assert_like_a_fresh_build(lake)
 
 
-def test_an_update_takes_what_other_jobs_landed_but_not_what_they_refused(spark, lake, add_to_source):
+def test_an_update_takes_what_other_jobs_landed_but_not_what_they_refused(
+    spark, lake, add_to_source
+):
     add_to_source(ticket_sales=[sale(6), sale(7), sale(8)])
     load_new_sales(lake, table(spark, "ticket_sales", sale(6), sale(7)))
     refine_valid_sales(lake, table(spark, "ticket_sales", sale(7)))
@@ -152,7 +156,9 @@ def test_an_update_takes_what_other_jobs_landed_but_not_what_they_refused(spark,
 
 def test_an_update_reads_only_the_months_of_gold_that_changed(lake, add_to_source, monkeypatch):
     read, totals = [], monthly.monthly_totals
-    monkeypatch.setattr(monthly, "monthly_totals", lambda *given: read.append(given[0]) or totals(*given))
+    monkeypatch.setattr(
+        monthly, "monthly_totals", lambda *given: read.append(given[0]) or totals(*given)
+    )
     add_to_source(ticket_sales=[sale(6, dateid=2)], calendar_days=[day(2, "FEB")])
     assert bag(update_lake(lake)) == bag([(2024, 1, 10, None, 1), (2024, 2, 10, None, 1)])
     assert [bag(rows.select("month")) for rows in read] == [{("FEB",): 1}]

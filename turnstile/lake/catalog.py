@@ -107,7 +107,8 @@ class Lake:
             for layer in LAYER_PREFIXES
             for subject in files.list_names(self.spark, f"{self.root}/{layer}")
         ]
-        return [folder for parent in (*parents, self._states) for folder in self._versions_in(parent)]
+        parents.append(self._states)
+        return [folder for parent in parents for folder in self._versions_in(parent)]
 
     def states_since_reset(self) -> list[str]:
         """The state folders that no reset has ended, oldest first. Several mean a lost catalog."""

@@ -50,26 +50,30 @@ def add_partitions(lake: Lake, table: Table | str, folders: Mapping[str, str]) -
 
 
 def save_entry(lake: Lake, table: Table, partition_folders: Mapping[str, str]) -> None:
-    """Copy a table's entry into the lake. It names versions, not paths, so the lake may be moved."""
+    """Copy a table's entry into the lake. It names versions, not paths, so the lake may move."""
     depth = len(table.partition_by)
     entry = {
         "table": dataclasses.asdict(table),
         "schema": lake.spark.table(lake.sql_name(table)).schema.jsonValue(),
         "version": lake.describe(table).location.split("/")[-1],
-        "partitions": {name: path.split("/")[-depth - 1] for name, path in partition_folders.items()},
+        "partitions": {
+            name: path.split("/")[-depth - 1] for name, path in partition_folders.items()
+        },
     }
     path = f"{lake.state_folder()}/{_COPIES}/{table.name}/{files.unique_name()}"
     files.write_text(lake.spark, path, json.dumps(entry))
 
 
-def recover_catalog(spark: SparkSession, lake_root: str, database: str = DEFAULT_DATABASE) -> list[str]:
+def recover_catalog(
+    spark: SparkSession, lake_root: str, database: str = DEFAULT_DATABASE
+) -> list[str]:
     """Register every stored table that the catalog lacks, as it was last published; list those.
 
     No data file is read or changed, and streams go on from their checkpoints. Tables from before a
     reset stay dropped. Sources are not stored in the lake, so they must be registered again.
     """
     lake = Lake.open(spark, lake_root, database)
-    states = [state for state in lake.states_since_reset() if files.exists(spark, f"{state}/{_COPIES}")]
+    states = [s for s in lake.states_since_reset() if files.exists(spark, f"{s}/{_COPIES}")]
     if not states:
         return []
     if lake.state_folder() != states[-1]:

@@ -90,7 +90,8 @@ def publish(lake: Lake, table: Table, draft: str) -> None:
         _drop(lake, draft)
     else:
         lake.swap(draft, table)
-    save_entry(lake, table, _folders_in(current, lake.partitions(table) if table.partition_by else ()))
+    partitions = lake.partitions(table) if table.partition_by else []
+    save_entry(lake, table, _folders_in(current, partitions))
     for version in _own_versions_except(lake, table, current):
         files.remove_made(lake.spark, version)
 
@@ -187,8 +188,10 @@ def create_empty(lake: Lake, table: Table, schema: StructType) -> None:
     save_entry(lake, table, {})
 
 
-def write_draft(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None) -> str | None:
-    """Write the next contents of a table where its readers do not see them; return the draft's name.
+def write_draft(
+    lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None
+) -> str | None:
+    """Write a table's next contents where its readers do not see them; return the draft's name.
 
     With a receipt whose draft is published already, the result is None.
     """

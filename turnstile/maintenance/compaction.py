@@ -35,9 +35,9 @@ def compact(
     """Rewrite a table into files of up to about the target size; return its journal entry.
 
     A file is small if it is under half the target. A table or partition is rewritten if it has two
-    small files, however many large ones lie beside them. With ``sort_by``, an unpartitioned table is
-    rewritten in any case, each file holding one range of that column. Scans and merges that concern
-    a range, such as the last weeks, then skip the other files.
+    small files, however many large ones lie beside them. With ``sort_by``, an unpartitioned table
+    is rewritten in any case, each file holding one range of that column. Scans and merges that
+    concern a range, such as the last weeks, then skip the other files.
     """
     if target_file_bytes < 1:
         raise ValueError("the target file size must be positive")

@@ -7,7 +7,7 @@ side. Rows of an id that is already held are skipped; corrections come through t
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import files
@@ -18,14 +18,16 @@ from turnstile.lake.tables import GOLD_TABLES, Table, applied_changes, arrivals,
 from turnstile.lake.writes import append, replace
 from turnstile.maintenance.erased import ERASED_USERS
 from turnstile.operators.joins import rows_with_new_keys
+from turnstile.plans.full_run import lake_with_all_layers
 from turnstile.plans.gold import append_to_gold
 from turnstile.plans.loads import refine
 from turnstile.quality.sales import REJECTED_SALES
-from turnstile.reports.monthly import refresh_monthly_report
-from turnstile.schemas import ENTITIES, key_of
+from turnstile.reports.monthly import MONTHLY_TOTALS_SQL, refresh_monthly_report
+from turnstile.schemas import ENTITIES, NEXT_EXTRACTS, key_of
 from turnstile.scratch import materialize, scratch_scope
 from turnstile.session import concurrently, union_all
-from turnstile.sources.registry import read_source, source_entry
+from turnstile.sources.extracts import FileSource, extract_path
+from turnstile.sources.registry import read_source, register, source_entry
 
 SALES_LOADS = Journal("sales_loads", "run_number int")
 UPDATES = Journal("updates", "run_number int")
@@ -54,9 +56,9 @@ def update_lake(lake: Lake) -> DataFrame:
 
     This is the daily alternative to a full run. It scans the id columns, but what it joins and
     writes grows only with the new rows. Each layer takes what it lacks from the one before, so rows
-    that other jobs have landed in bronze come along. A run that stops is completed by the next call,
-    with the same rows. Old gold rows are not revisited when their buyer or event turns up later;
-    ``repair_gold`` does that.
+    that other jobs have landed in bronze come along. A run that stops is completed by the next
+    call, with the same rows. Old gold rows are not revisited when their buyer or event turns up
+    later; ``repair_gold`` does that.
     """
     needed = [*map(raw, ENTITIES), *map(refined, ENTITIES), *GOLD_TABLES]
     if missing := [table.name for table in needed if not lake.exists(table)]:
@@ -89,7 +91,8 @@ def _extend_layers(lake: Lake, entity: str, receipt: Callable[[Table], str]) ->
         held = union_all(lake.read(table).select(key) for table in tables if lake.exists(table))
         return rows_with_new_keys(rows, held, key)
 
-    landing = materialize(unknown_to([bronze, *erased], read_source(lake, source_entry(lake, entity))))
+    source = read_source(lake, source_entry(lake, entity))
+    landing = materialize(unknown_to([bronze, *erased], source))
     if files.exists(lake.spark, receipt(bronze)) or not landing.isEmpty():
         append(lake, bronze, landing, receipt(bronze))
 
@@ -98,3 +101,32 @@ def _extend_layers(lake: Lake, entity: str, receipt: Callable[[Table], str]) ->
     replace(lake, arrivals(entity), refine(entity, new.drop("load_run")), receipt(arrivals(entity)))
     if not (arrived := lake.read(arrivals(entity))).isEmpty():
         append(lake, silver, arrived, receipt(silver))
+
+
+def lake_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report of a scratch lake, after an update from the folder's later extracts."""
+    lake = lake_with_all_layers(spark, data_dir)
+    later = {name: extract_path(data_dir, extract) for name, extract in NEXT_EXTRACTS.items()}
+    register(lake, FileSource(spark, later), pattern="|".join(later))
+    return update_lake(lake)
+
+
+UPDATED_MONTHLY_TOTALS_SQL = f"""
+WITH added AS (
+    WITH ticket_sales AS (FROM sales_extract ANTI JOIN main.ticket_sales USING (salesid)),
+    listings AS (
+        FROM main.listings UNION ALL FROM listing_extract ANTI JOIN main.listings USING (listid)
+    ), ticket_users AS (
+        FROM main.ticket_users
+        UNION ALL FROM user_extract ANTI JOIN main.ticket_users USING (userid)
+    ), ticket_events AS (
+        FROM main.ticket_events
+        UNION ALL BY NAME FROM event_extract ANTI JOIN main.ticket_events USING (eventid)
+    )
+    FROM ({MONTHLY_TOTALS_SQL})
+)
+SELECT sales_year, sales_month, sum(sum_sales)::DECIMAL(26, 2) AS sum_sales,
+       sum(sum_commission)::DECIMAL(26, 2) AS sum_commission,
+       sum(order_volume)::BIGINT AS order_volume
+FROM (FROM ({MONTHLY_TOTALS_SQL}) UNION ALL FROM added) GROUP BY sales_year, sales_month
+"""

@@ -36,7 +36,7 @@ def _weekday_share(history: DataFrame) -> Column:
 
 
 def _schedule_pull(events: DataFrame, history: DataFrame) -> DataFrame:
-    """Per category and day, the performances ahead, weighted by the share of orders at that lead."""
+    """Per category and day, the performances ahead, weighted by their lead's share of orders."""
     counts = _orders_by(history, F.col("lead_week"))
     total = sum(counts.values())
     profile = [{"lead_week": week, "share": count / total} for week, count in counts.items()]

@@ -44,7 +44,7 @@ def rows_matching(rows: DataFrame, keys: DataFrame, on: str | list[str] | Column
 
 
 def in_ranges(key: str, ranges: Iterable[tuple[int, int]]) -> Column:
-    """True for ids in any of some inclusive ranges. Parquet files and databases apply it themselves."""
+    """True for ids in any of some inclusive ranges. This filter reaches files and databases."""
     return reduce(or_, (F.col(key).between(*ends) for ends in ranges), F.lit(False))
 
 
@@ -59,8 +59,9 @@ def near_ids(wanted: DataFrame, key: str) -> Column:
     if least is None:
         return F.lit(False)
     bin_bits = ((greatest - least) // _ID_BINS).bit_length()
-    binned = ids.groupBy(F.shiftright(F.col(key).cast("long"), bin_bits)).agg(F.min(key), F.max(key))
-    gaps = [(below[2], above[1]) for below, above in pairwise(sorted(binned.collect()))]
+    binned = ids.groupBy(F.shiftright(F.col(key).cast("long"), bin_bits))
+    bins = sorted(binned.agg(F.min(key).alias("least"), F.max(key).alias("greatest")).collect())
+    gaps = [(below.greatest, above.least) for below, above in pairwise(bins)]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_ID_RANGES - 1]
     ends = sorted([least, greatest, *(end for gap in widest if gap[1] - gap[0] > 1 for end in gap)])
     return in_ranges(key, zip(ends[::2], ends[1::2]))

@@ -70,7 +70,8 @@ class OrderedGroups:
         hot_groups = materialize(sizes.where(F.col("_size") >= min_rows))
         if not (hot_rows := hot_groups.agg(F.sum("_size")).first()[0]):
             return cls(rows, keys, order, sliced=False)
-        hot, others = (lookup(rows, hot_groups, group == F.col("_group"), how) for how in ("semi", "anti"))
+        is_hot = group == F.col("_group")
+        hot, others = (lookup(rows, hot_groups, is_hot, how) for how in ("semi", "anti"))
         hot = _cut_into_slices(hot, [*keys, *order], hot_rows // min_rows + 1)
         others = others.withColumn("_slice", F.lit(_UNSLICED))
         return cls(others.unionByName(hot), keys, order, sliced=True)

@@ -158,7 +158,7 @@ def update_gold(
 def rebuild_partitions(
     lake: Lake, table: Table, keys: list[PartitionKey], sales: DataFrame, dimensions: Dimensions
 ) -> None:
-    """Build some partitions of a gold table anew, from only the sales and dimension rows in them."""
+    """Build some partitions of a gold table anew, from only their sales and dimension rows."""
     concerned = materialize(sales_in_partitions(table, keys, sales, dimensions))
     rows = gold_rows(table, concerned, dimensions.needed_by(concerned))
     with gold_file_size(lake):
@@ -190,7 +190,8 @@ def sales_in_partitions(
     elif table == SALES_BY_DATE:
         other_days = [day[key] for day in wanted.dropna().where(~F.col("_wanted")).collect()]
         sales = sales.where(F.col(key).isNull() | ~in_ranges(key, _longest_runs(other_days)))
-    return lookup(sales, wanted, key).where(F.coalesce("_wanted", F.lit(unknown_wanted))).drop("_wanted")
+    is_wanted = F.coalesce("_wanted", F.lit(unknown_wanted))
+    return lookup(sales, wanted, key).where(is_wanted).drop("_wanted")
 
 
 def _longest_runs(ids: list[int]) -> list[tuple[int, int]]:

@@ -42,8 +42,8 @@ def release_gold(lake: Lake, max_change: float = DEFAULT_MAX_CHANGE) -> DataFram
 
     That is a share of the month's published rows. If all months pass, both gold tables and the
     monthly report are replaced; otherwise none of them is touched. Either way, the attempt's
-    ``compare_months`` is added to ``result_gold_checks``, and returned. A job that stops between the
-    two tables is completed by running it again.
+    ``compare_months`` is added to ``result_gold_checks``, and returned. A job that stops between
+    the two tables is completed by running it again.
     """
     if max_change < 0:
         raise ValueError("the allowed change cannot be negative")

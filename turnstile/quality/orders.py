@@ -16,8 +16,9 @@ def unfillable_sales(sales: DataFrame, listings: DataFrame) -> DataFrame:
     """The sales for which their listing had too few tickets left, first come first served.
 
     ``tickets_left`` is what remained before the sale, and ``tickets_short`` what the buyer cannot
-    get. A sale takes only the tickets that are there, every refund puts its tickets back, and copies
-    of a sale count once. Only listings whose purchases exceed their offer are put in time order.
+    get. A sale takes only the tickets that are there, every refund puts its tickets back, and
+    copies of a sale count once. Only listings whose purchases exceed their offer are put in time
+    order.
     """
     timed = sales.select("salesid", *_ORDER, "saletime", "qtysold").dropna(
         subset=["listid", "saletime", "qtysold"]
@@ -54,7 +55,8 @@ def trace_refunds(sales: DataFrame) -> DataFrame:
     tickets, is_refund = F.col("qtysold"), F.col("qtysold") < 0
     traceable = F.least(*(F.col(name).isNotNull() for name in (*_ORDER, "saletime")))
     refunds = materialize(orders.where(is_refund).distinct())
-    concerned = rows_matching(orders.where(traceable & (tickets != 0)), refunds[_ORDER].distinct(), _ORDER)
+    refunded = refunds.select(*_ORDER).distinct()
+    concerned = rows_matching(orders.where(traceable & (tickets != 0)), refunded, _ORDER)
     histories = materialize(concerned.distinct().withColumn("is_refund", is_refund))
     traced = (
         OrderedGroups.of(histories, _ORDER, ["saletime", "is_refund", "salesid", "qtysold"])

@@ -78,17 +78,17 @@ def group_growth(gold: DataFrame) -> DataFrame:
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_totals`` of the gold table in a scratch lake built from a folder of extracts."""
+    """``category_totals`` of stored gold, in a scratch lake built from a folder of extracts."""
     return category_totals(gold_sales_by_category(spark, data_dir))
 
 
 def top_shows_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``best_selling_shows`` of the gold table in a scratch lake built from a folder of extracts."""
+    """``best_selling_shows`` of stored gold, in a scratch lake built from a folder of extracts."""
     return best_selling_shows(gold_sales_by_category(spark, data_dir))
 
 
 def category_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``group_growth`` of the gold table in a scratch lake built from a folder of extracts."""
+    """``group_growth`` of stored gold, in a scratch lake built from a folder of extracts."""
     return group_growth(gold_sales_by_category(spark, data_dir))
 
 

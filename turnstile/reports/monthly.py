@@ -9,7 +9,13 @@ from turnstile import files
 from turnstile.functions.money import TOTAL, money_total
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, Table
-from turnstile.lake.writes import PartitionKey, in_partitions, key_of_partition, partition_key, replace
+from turnstile.lake.writes import (
+    PartitionKey,
+    in_partitions,
+    key_of_partition,
+    partition_key,
+    replace,
+)
 from turnstile.plans.enrich import WIDE_SALES_SQL
 from turnstile.plans.gold import lake_with_gold
 from turnstile.session import concurrently, literal_rows
@@ -52,8 +58,7 @@ def in_date_order(report: DataFrame) -> DataFrame:
 
 def publish_monthly_report(lake: Lake) -> DataFrame:
     """Save the monthly totals of the stored gold table as CSV, and return them in date order."""
-    replace(lake, MONTHLY_REPORT, in_date_order(monthly_totals(lake.read(SALES_BY_CATEGORY))))
-    return in_date_order(lake.read(MONTHLY_REPORT))
+    return _saved(lake, monthly_totals(lake.read(SALES_BY_CATEGORY)))
 
 
 def refresh_monthly_report(lake: Lake) -> DataFrame:
@@ -74,14 +79,19 @@ def refresh_monthly_report(lake: Lake) -> DataFrame:
     files.write_text(lake.spark, f"{memory}/{files.unique_name()}", json.dumps(totals))
 
     records = [record for own in totals.values() for record in own]
-    replace(lake, MONTHLY_REPORT, in_date_order(added_up(literal_rows(lake.spark, records, _REPORT_COLUMNS))))
+    return _saved(lake, added_up(literal_rows(lake.spark, records, _REPORT_COLUMNS)))
+
+
+def _saved(lake: Lake, report: DataFrame) -> DataFrame:
+    replace(lake, MONTHLY_REPORT, in_date_order(report))
     return in_date_order(lake.read(MONTHLY_REPORT))
 
 
 def _partition_states(lake: Lake) -> dict[PartitionKey, str]:
     def state(located: tuple[str, str]) -> tuple[PartitionKey, str]:
         partition, folder = located
-        return key_of_partition(lake, partition), f"{folder} {files.folder_size(lake.spark, folder)}"
+        count, size = files.folder_size(lake.spark, folder)
+        return key_of_partition(lake, partition), f"{count} files of {size} bytes in {folder}"
 
     lake.refresh(SALES_BY_DATE)
     return dict(concurrently(lake.spark, state, lake.partition_folders(SALES_BY_DATE).items()))

@@ -10,12 +10,23 @@ ENTITIES = {
     "category": "categories",
     "date": "calendar_days",
 }
+# The later extracts that take the place of some source tables.
+NEXT_EXTRACTS = {
+    "ticket_sales": "sales_extract",
+    "listings": "listing_extract",
+    "ticket_users": "user_extract",
+    "ticket_events": "event_extract",
+}
 
 _SALES = (
     "salesid bigint, listid bigint, sellerid bigint, buyerid bigint, eventid bigint, "
     "dateid bigint, qtysold smallint, pricepaid decimal(8,2), commission decimal(8,2), "
     "saletime timestamp_ntz"
 )
+_LISTINGS = (
+    "listid bigint, sellerid bigint, eventid bigint, dateid bigint, numtickets smallint, "
+    "priceperticket decimal(8,2), totalprice decimal(8,2), listtime timestamp_ntz"
+)
 _USERS = (
     "userid bigint, username string, firstname string, lastname string, usercity string, "
     "userstate string, email string, phone string"
@@ -28,10 +39,7 @@ _CHANGE = "changeid bigint, changetype string, changetime timestamp_ntz"
 
 SCHEMAS = {
     "ticket_sales": _SALES,
-    "listings": (
-        "listid bigint, sellerid bigint, eventid bigint, dateid bigint, numtickets smallint, "
-        "priceperticket decimal(8,2), totalprice decimal(8,2), listtime timestamp_ntz"
-    ),
+    "listings": _LISTINGS,
     "ticket_users": _USERS,
     "ticket_events": _EVENTS,
     "venues": (
@@ -44,6 +52,8 @@ SCHEMAS = {
     "user_changes": f"{_CHANGE}, {_USERS}",
     "listing_uploads": "lineid bigint, sourcefile string, rawline string",
     "sales_extract": _SALES,
+    "listing_extract": _LISTINGS,
+    "user_extract": _USERS,
 }
 
 

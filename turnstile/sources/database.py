@@ -220,7 +220,7 @@ class DatabaseSource:
             self.spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", value)
 
     def view_query(self, table: str) -> str:
-        """The Spark SQL that reads a table live over one connection, with the columns of ``read``."""
+        """The Spark SQL that reads a table live, over one connection, as ``read`` would."""
         columns = [
             f"CAST({ddl.identifier(column.name)} AS {wanted.dataType.simpleString()}) "
             f"AS {ddl.identifier(wanted.name)}"

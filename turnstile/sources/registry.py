@@ -156,7 +156,9 @@ def _declare_files(lake: Lake, entry: str, schema: StructType, properties: dict)
     )
 
 
-def _declare_database_table(lake: Lake, entry: str, source: DatabaseSource, properties: dict) -> None:
+def _declare_database_table(
+    lake: Lake, entry: str, source: DatabaseSource, properties: dict
+) -> None:
     """A JDBC table would store its password. This view gets it from each session's settings."""
     source.connect(source.catalog)
     stored = ddl.properties({**properties, CATALOG_PROPERTY: source.catalog})

@@ -90,8 +90,11 @@ def track_oversold_listings(
         if lake.exists(OVERSOLD_LISTINGS):
             stored = lake.read(OVERSOLD_LISTINGS)
             current = current.unionByName(stored.join(batch.rows, "listid", "left_anti"))
-            changed = changed.unionByName(stored.where(near).join(batch.rows, "listid", "left_semi"))
+            superseded = stored.where(near).join(batch.rows, "listid", "left_semi")
+            changed = changed.unionByName(superseded)
         blocks = partition_keys(OVERSOLD_LISTINGS, changed)
-        replace_partitions(lake, OVERSOLD_LISTINGS, current, blocks, batch.receipt(OVERSOLD_LISTINGS))
+        replace_partitions(
+            lake, OVERSOLD_LISTINGS, current, blocks, batch.receipt(OVERSOLD_LISTINGS)
+        )
 
     return start_stream(lake, "track_oversold_listings", totals, apply, every, stateful=True)

@@ -55,7 +55,9 @@ def refine_distinct_sales(lake: Lake, sales: DataFrame, every: str | None = None
 
 
 def _balance_entries(sales: DataFrame, balance: int) -> DataFrame:
-    return sales.select("salesid", row_hash(sales).alias("row_hash"), F.lit(balance).alias("balance"))
+    return sales.select(
+        "salesid", row_hash(sales).alias("row_hash"), F.lit(balance).alias("balance")
+    )
 
 
 def _add_to_silver(lake: Lake, batch: Batch) -> None:
@@ -80,8 +82,9 @@ def _refresh_dimensions(lake: Lake) -> None:
 def extend_gold(lake: Lake, sales: DataFrame, every: str | None = None) -> StreamingQuery:
     """Enrich arriving sales from the silver dimensions and append them to gold.
 
-    They are added to ``refined_sales`` as well, from which merges, repairs and erasures rebuild gold.
-    ``refine_distinct_sales`` may take the same files before or after this, but not at the same time.
+    They are added to ``refined_sales`` as well, from which merges, repairs and erasures rebuild
+    gold. ``refine_distinct_sales`` may take the same files before or after this, but not at the
+    same time.
     """
 
     def apply(batch: Batch) -> None:

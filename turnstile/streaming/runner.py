@@ -80,7 +80,7 @@ def start_stream(
 
 
 def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, object]:
-    """State keeps the partitions of its first start: the session's, unless a setting names others."""
+    """State keeps the partitions of its first start: by default those of the session."""
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     return {
         "spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, usual),
@@ -101,7 +101,8 @@ def read_latest(lake: Lake, table: Table) -> DataFrame:
 
 
 def months_around(rows: DataFrame, time: str, before: timedelta, after: timedelta) -> list[date]:
-    """The months within reach of a batch's times. A straggler adds its own, not those in between."""
-    first, last = (F.trunc((F.col(time) + shift).cast("date"), "month") for shift in (-before, after))
+    """The months within reach of a batch's times. A straggler adds none but its own."""
+    ends = F.col(time) - before, F.col(time) + after
+    first, last = (F.trunc(end.cast("date"), "month") for end in ends)
     months = rows.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
     return [month for (month,) in months.distinct().collect()]

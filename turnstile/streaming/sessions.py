@@ -61,7 +61,7 @@ def join_up(pieces: DataFrame) -> DataFrame:
 
 
 def sessions_near(stored: DataFrame, sales: DataFrame, longest: timedelta) -> DataFrame:
-    """The stored sessions, none longer than ``longest``, that some new sales may extend or connect."""
+    """The stored sessions, none longer than ``longest``, that new sales may extend or join."""
     months = months_around(sales, "saletime", before=longest + _GAP, after=_GAP)
     first, last = F.col("first_sale"), F.col("last_sale")
     spans = sales.groupBy("buyerid").agg(
