@@ -119,6 +119,16 @@ def test_the_threshold_is_reached_exactly_also_at_the_end_of_long_texts(spark):
     assert index.links().collect() == [(0, 1, 20_000, 40_000)]
 
 
+def test_texts_that_share_most_but_not_enough_are_never_paired(spark, monkeypatch):
+    def unique_words(name, count):
+        return " ".join(f"{name}-{number}" for number in range(count))
+
+    texts = [f"{unique_words('passage', 84)} {unique_words(own, 20)}" for own in range(2000)]
+    monkeypatch.setattr(JaccardIndex, "_verified", lambda *_: pytest.fail("pairs were proposed"))
+    groups = JaccardIndex.build(documents(spark, texts)).groups()
+    assert found_groups(groups) == {key: (100, key) for key in range(2000)}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [
         (1, "a b"),

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,18 +96,18 @@ class JaccardIndex:
 
     def _roots(self) -> DataFrame:
         """Compare with hubs while that halves the pairs that remain, and then try all of those."""
-        postings, pairs_before = self._postings(), inf
+        postings, pairs_before = self._postings(), None
         roots = postings.select("doc_id", "root").limit(0)
         while True:
             postings = materialize(_contested(postings))
             strays = F.when(F.col("root") != F.col("main_root"), F.col("holders"))
             count, pairs = postings.agg(F.count("*"), F.sum(strays)).first()
-            if not count:
+            if not pairs:
                 return roots
-            is_last = pairs_before < inf and not _CHEAP_PAIRS * count < pairs < pairs_before / 2
-            candidates = self._remaining_pairs(postings) if is_last else _hub_pairs(postings)
+            use_hubs = pairs_before is None or _CHEAP_PAIRS * count < pairs < pairs_before / 2
+            candidates = _hub_pairs(postings) if use_hubs else self._remaining_pairs(postings)
             roots = connected_components(self._verified(candidates).select("a", "b").union(roots))
-            if is_last:
+            if not use_hubs:
                 return roots
             postings = lookup(postings.select(*_POSTING), roots.toDF("doc_id", "root"), "doc_id")
             postings = postings.withColumn("root", F.coalesce("root", "doc_id"))
@@ -169,6 +168,8 @@ def _contested(postings: DataFrame) -> DataFrame:
 
     These are its number of ``holders``, the ``main_root`` of its largest group, and that group's
     ``hub``: the set with the least share of rarer tokens, which is likeliest to be the original.
+    Postings that can reach no holder are left out, so that texts which share a long passage but
+    differ too much elsewhere are never paired.
     """
     tie_break = F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) / 2**46
     merit = F.col("reach") / (F.col("reach") + F.col("size")) + tie_break
@@ -176,16 +177,24 @@ def _contested(postings: DataFrame) -> DataFrame:
         F.count("*").alias("holders"),
         F.max_by("doc_id", merit).alias("hub"),
         (F.count("*") + F.max(merit)).alias("standing"),
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("most_reach"),
     )
     facts = by_group.groupBy("signature").agg(
         F.count("*").alias("groups"),
         F.sum("holders").alias("holders"),
         F.max_by("root", "standing").alias("main_root"),
         F.max_by("hub", "standing").alias("hub"),
+        F.min("least_size").alias("least_size"),
+        F.max("most_reach").alias("most_reach"),
     )
     # Stored, so that all holders of a signature see one main root even if a task is run again.
     contested = materialize(facts.where("groups > 1").drop("groups"))
-    return lookup(postings, contested, "signature", "inner")
+    return (
+        lookup(postings, contested, "signature", "inner")
+        .where("reach >= least_size AND size <= most_reach")
+        .drop("least_size", "most_reach")
+    )
 
 
 def _hub_pairs(contested: DataFrame) -> DataFrame:
