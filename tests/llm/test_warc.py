@@ -4,6 +4,7 @@ import gzip
 from hashlib import sha256
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from tests.llm.corpus import ODD_TEXTS, by_id, rows_of, sample_column, with_columns_named
@@ -17,6 +18,7 @@ from turnstile.llm.warc.archive import (
     write_archive,
 )
 from turnstile.llm.warc.ranges import Extent, coalesce
+from turnstile.session import settings
 
 FORGED = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4
 HTML = [*ODD_TEXTS, FORGED, "é" * 50, "x" * 99, "long " * 1_000_000] * 2
@@ -76,6 +78,21 @@ def test_a_range_that_is_no_record_raises(spark, archive):
         read_records(index.withColumn("length", index["length"] - 5)).collect()
 
 
+def test_a_task_that_fails_midway_loses_and_doubles_no_record(spark, tmp_path):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this stands for a lost executor")
+
+    pages = [(key, None, f"page {key}") for key in range(500)]
+    flaky = rows_of(spark, SCHEMAS["pages"], pages).mapInArrow(
+        fail_once_at_the_end, SCHEMAS["pages"]
+    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        index = read_index(spark, write_archive(flaky, str(tmp_path), max_file_bytes=5000))
+    assert bag(measure_payloads(index)) == bag(expected((key, html) for key, _, html in pages))
+
+
 def test_near_extents_share_a_read():
     places = [("a", 0, 10), ("a", 15, 10), ("a", 31, 10), ("a", 41, 95), ("b", 136, 1)]
     groups = coalesce((Extent(*place) for place in places), max_gap=5, max_read=100)
