@@ -95,7 +95,9 @@ def test_totals_count_a_quadrillion_gold_rows_without_making_them(spark):
     ids = dict.fromkeys(["salesid", "listid", "sellerid", "buyerid"], 1)
     sale = table(spark, "ticket_sales", {**ids, "qtysold": 2, "pricepaid": 10, "commission": 3})
     weighted = weigh_sales(sale, with_copies_of_one_listing_and_user(spark, 100_000))
-    assert bag(monthly_totals(weighted)) == bag([(None, None, 20 * 10**15, 3 * 10**15, 10**15)])
+    assert bag(monthly_totals(weighted, orders=F.sum("copies"))) == bag(
+        [(None, None, 20 * 10**15, 3 * 10**15, 10**15)]
+    )
 
 
 def test_gold_is_rebuilt_only_on_refresh(spark, odd_dir):

@@ -114,10 +114,12 @@ def test_the_days_of_rebuilt_months_reach_the_sales_scan(spark, samples, capsys,
 def test_a_batch_reads_only_the_dimension_rows_near_its_ids(spark, odd_dir, capsys):
     batch = table(spark, "ticket_sales", {"listid": 3, "sellerid": 5, "buyerid": 900, "eventid": 7})
     needed = Dimensions.from_extracts(spark, odd_dir).needed_by(batch)
-    assert "LessThanOrEqual(listid,3)" in final_plan(needed.listings, capsys)
-    assert re.search(
-        r"LessThanOrEqual\(userid,5\).*\(userid,900\)", final_plan(needed.users, capsys)
-    )
+    for narrowed, pushed in [
+        (needed.listings, r"LessThanOrEqual\(listid,3\)"),
+        (needed.users, r"LessThanOrEqual\(userid,5\).*GreaterThanOrEqual\(userid,900\)"),
+    ]:
+        narrowed.explain()
+        assert re.search(f"PushedFilters: .*{pushed}", capsys.readouterr().out)
 
 
 def test_one_row_per_key_is_chosen_before_the_shuffle(spark, odd_dir, capsys):
