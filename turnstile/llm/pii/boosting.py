@@ -62,19 +62,14 @@ class BoostedTrees(NamedTuple):
 
     @classmethod
     def fit(
-        cls,
-        rows: np.ndarray,
-        labels: np.ndarray,
-        rounds: int = 60,
-        depth: int = 4,
-        rate: float = 0.3,
+        cls, rows: np.ndarray, labels: np.ndarray, size: int = 60, depth: int = 4, rate: float = 0.3
     ) -> "BoostedTrees":
-        """Add one tree per round, each fitted to the logistic loss that the others leave."""
+        """Grow ``size`` trees, each fitted to the logistic loss that the earlier ones leave."""
         cuts = np.quantile(rows, np.arange(_BINS) / _BINS, axis=0, method="lower").T
         cuts[:, -1] = np.inf
         binned = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, rows.T)])
         trees, margins = [], np.zeros(len(rows))
-        for _ in range(rounds):
+        for _ in range(size):
             chance = sigmoid(margins)
             tree = _grow(binned, cuts, chance - labels, chance * (1 - chance), depth)
             trees.append(tree._replace(leaves=rate * tree.leaves))
