@@ -8,6 +8,7 @@ from turnstile.lake.tables import GOLD_TABLES, LAYER_TABLES, arrivals, raw, refi
 from turnstile.maintenance.deduplicate import deduplicate_users
 from turnstile.maintenance.drift import audit_gold, repair_gold
 from turnstile.maintenance.erasure import erase_users
+from turnstile.maintenance.event_snapshots import merge_event_snapshot
 from turnstile.maintenance.incremental import load_new_sales, update_lake
 from turnstile.maintenance.sale_changes import merge_sale_changes
 from turnstile.maintenance.user_changes import merge_user_changes
@@ -144,6 +145,23 @@ def test_an_old_log_does_not_revive_a_cancelled_sale(spark, lake, add_to_source)
     assert_like_a_fresh_build(lake)
 
 
+def test_a_late_delivery_does_not_revive_a_cancelled_sale(spark, lake, add_to_source, tmp_path):
+    merge_sale_changes(lake, log_of(spark, "sale_changes", 1, "D", {"salesid": 5}))
+    inbox = str(tmp_path / "inbox")
+    table(spark, "ticket_sales", sale(5), sale(6)).write.parquet(inbox)
+    for stream in (layers.refine_distinct_sales, layers.extend_gold):
+        stream(lake, read_inbox(spark, inbox, "ticket_sales")).awaitTermination()
+    assert_like_a_fresh_build(lake, sale(6))
+
+
+def test_an_update_does_not_revive_a_removed_event(spark, lake, add_to_source):
+    add_to_source(ticket_events=[{"eventid": 1}, {"eventid": 2}])
+    update_lake(lake)
+    merge_event_snapshot(lake, table(spark, "ticket_events", {"eventid": 2}))
+    update_lake(lake)
+    assert bag(lake.read(refined("event")).select("eventid")) == bag(zip([2]))
+
+
 def test_an_update_takes_what_other_jobs_landed_but_not_what_they_refused(
     spark, lake, add_to_source
 ):

@@ -48,7 +48,7 @@ def arrivals(entity: str) -> Table:
 
 
 def applied_changes(entity: str) -> Table:
-    """The ledger of the change log entries that an entity's silver table reflects."""
+    """The ledger of the changes that have been merged into an entity's silver table."""
     return Table("control", f"applied_{entity.removesuffix('s')}_changes")
 
 

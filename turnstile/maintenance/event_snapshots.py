@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.money import money_total
 from turnstile.lake.catalog import Lake
-from turnstile.lake.tables import SALES_BY_CATEGORY, Table, refined
-from turnstile.lake.writes import replace
+from turnstile.lake.tables import SALES_BY_CATEGORY, Table, applied_changes, refined
+from turnstile.lake.writes import append, replace
 from turnstile.operators.joins import lookup, rows_matching
 from turnstile.plans.enrich import WIDE_SALES_SQL
 from turnstile.plans.gold import lake_with_gold, update_gold
@@ -61,6 +61,8 @@ def merge_event_snapshot(lake: Lake, extract: DataFrame) -> DataFrame:
         sales = lake.read(refined("sales"))
         affected = sales.select("eventid", "dateid").distinct().join(changes, "eventid", "semi")
         update_gold(lake, sales, affected, events=merged)
+    # Otherwise the next update would take the removed events from bronze again.
+    append(lake, applied_changes("event"), changes.where("new_versions = 0").select("eventid"))
     replace(lake, EVENTS, merged)
     return changes
 

@@ -13,7 +13,7 @@ from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import Table, applied_changes
 from turnstile.lake.writes import append
 from turnstile.operators.changes import CHANGE_ORDER, last_changes, unknown_changes
-from turnstile.operators.joins import rows_with_ids
+from turnstile.operators.joins import lookup, rows_with_ids
 from turnstile.schemas import key_of
 from turnstile.scratch import materialize
 from turnstile.session import side_by_side
@@ -37,6 +37,16 @@ def record_applied(lake: Lake, entity: str, deciding: DataFrame) -> None:
     append(lake, applied_changes(entity), deciding.select(key_of(entity), *CHANGE_ORDER))
 
 
+def without_decided(lake: Lake, entity: str, rows: DataFrame) -> DataFrame:
+    """Arriving rows but for those that an applied entry has already corrected or deleted."""
+    key, ledger = key_of(entity), applied_changes(entity)
+    if not lake.exists(ledger):
+        return rows
+    lake.refresh(ledger)
+    decided = rows_with_ids(lake.read(ledger), rows, key).select(key)
+    return materialize(lookup(rows, decided, key, "left_anti"))
+
+
 def _not_yet_applied(lake: Lake, entity: str, log: DataFrame) -> DataFrame:
     key, ledger = key_of(entity), applied_changes(entity)
     deciding = last_changes(log, key)

@@ -1,8 +1,11 @@
 """The streaming counterparts of the batch pipeline: bronze, silver, gold and the monthly report.
 
 They write to the same tables as the batch jobs, so a stream can carry on where a full run ended.
+Beyond bronze, a sale that a merged change log has already corrected or cancelled is left out.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +14,7 @@ from turnstile.lake.catalog import Lake
 from turnstile.lake.formats import landing_format
 from turnstile.lake.tables import Table, raw, refined
 from turnstile.lake.writes import append, replace
+from turnstile.maintenance.ledger import without_decided
 from turnstile.maintenance.user_changes import merge_user_changes
 from turnstile.operators.copies import row_hash
 from turnstile.operators.joins import distinct_except, rows_with_ids
@@ -46,7 +50,7 @@ def refine_distinct_sales(lake: Lake, sales: DataFrame, every: str | None = None
         held = batch.rows.limit(0)
         if lake.exists(SILVER_SALES):
             held = rows_with_ids(read_latest(lake, SILVER_SALES), batch.rows, "salesid")
-        fresh = materialize(distinct_except(batch.rows, held))
+        fresh = materialize(distinct_except(without_decided(lake, "sales", batch.rows), held))
         # Silver goes last, because a repeated batch finds its fresh rows there again.
         append(lake, AHEAD_OF_GOLD, _balance_entries(fresh, 1), batch.receipt(AHEAD_OF_GOLD))
         append(lake, SILVER_SALES, fresh, batch.receipt(SILVER_SALES))
@@ -60,18 +64,18 @@ def _balance_entries(sales: DataFrame, balance: int) -> DataFrame:
     )
 
 
-def _add_to_silver(lake: Lake, batch: Batch) -> None:
+def _add_to_silver(lake: Lake, sales: DataFrame, receipt: Callable[[Table], str]) -> None:
     """Append a batch to silver, but for the rows that the silver stream has put there for it."""
     if not lake.exists(AHEAD_OF_GOLD):
-        append(lake, SILVER_SALES, batch.rows, batch.receipt(SILVER_SALES))
+        append(lake, SILVER_SALES, sales, receipt(SILVER_SALES))
         return
     sale = ["salesid", "row_hash"]
-    entries = rows_with_ids(read_latest(lake, AHEAD_OF_GOLD), batch.rows, "salesid")
+    entries = rows_with_ids(read_latest(lake, AHEAD_OF_GOLD), sales, "salesid")
     ahead = entries.groupBy(*sale).agg(F.sum("balance").alias("balance")).where("balance > 0")
-    distinct = batch.rows.distinct().withColumn("row_hash", row_hash(batch.rows))
-    stored = materialize(distinct.join(ahead, sale, "left_semi").select(*batch.rows.columns))
-    append(lake, SILVER_SALES, batch.rows.exceptAll(stored), batch.receipt(SILVER_SALES))
-    append(lake, AHEAD_OF_GOLD, _balance_entries(stored, -1), batch.receipt(AHEAD_OF_GOLD))
+    distinct = sales.distinct().withColumn("row_hash", row_hash(sales))
+    stored = materialize(distinct.join(ahead, sale, "left_semi").select(*sales.columns))
+    append(lake, SILVER_SALES, sales.exceptAll(stored), receipt(SILVER_SALES))
+    append(lake, AHEAD_OF_GOLD, _balance_entries(stored, -1), receipt(AHEAD_OF_GOLD))
 
 
 def _refresh_dimensions(lake: Lake) -> None:
@@ -88,9 +92,10 @@ def extend_gold(lake: Lake, sales: DataFrame, every: str | None = None) -> Strea
     """
 
     def apply(batch: Batch) -> None:
-        _add_to_silver(lake, batch)
+        arrived = without_decided(lake, "sales", batch.rows)
+        _add_to_silver(lake, arrived, batch.receipt)
         _refresh_dimensions(lake)
-        append_to_gold(lake, batch.rows, batch.receipt)
+        append_to_gold(lake, arrived, batch.receipt)
 
     return start_stream(lake, "extend_gold", sales, apply, every)
 
@@ -100,8 +105,9 @@ def update_monthly_report(lake: Lake, sales: DataFrame, every: str | None = None
 
     def apply(batch: Batch) -> None:
         _refresh_dimensions(lake)
-        dimensions = Dimensions.from_silver(lake).needed_by(batch.rows)
-        report = monthly_totals(weigh_sales(batch.rows, dimensions), orders=F.sum("copies"))
+        arrived = without_decided(lake, "sales", batch.rows)
+        dimensions = Dimensions.from_silver(lake).needed_by(arrived)
+        report = monthly_totals(weigh_sales(arrived, dimensions), orders=F.sum("copies"))
         if lake.exists(MONTHLY_REPORT):
             report = added_up(report.unionByName(read_latest(lake, MONTHLY_REPORT)))
         replace(lake, MONTHLY_REPORT, in_date_order(report), batch.receipt(MONTHLY_REPORT))
