@@ -17,10 +17,12 @@ from tests.llm.corpus import (
     by_id,
     documents,
     physical_plan,
+    prose,
     rows_of,
     sample_column,
     with_columns_named,
 )
+from turnstile.llm.bpe import backtracking, codec
 from turnstile.llm.bpe.backtracking import BacktrackingEncoder
 from turnstile.llm.bpe.codec import TextDecoder, TextEncoder, check_supported
 from turnstile.llm.bpe.tokenize import DEFAULT_TOKENIZER, BytePairTokenizer, token_digests
@@ -95,6 +97,14 @@ def test_every_early_character_and_long_words(assert_like_package):
     assert_like_package(["a" * 30_001, "".join(chance.choices("etaoin", k=30_000)), "!" * 5000])
 
 
+def test_forgetting_words_and_pairs_changes_no_result(assert_like_package, monkeypatch):
+    monkeypatch.setattr(codec, "_REMEMBERED_BYTES", 300)
+    monkeypatch.setattr(backtracking, "_REMEMBERED_PAIRS", 5)
+    chance, as_letters = random.Random(2), str.maketrans("0123456789", "etaoinshrd")
+    for _ in range(10):
+        assert_like_package([prose(chance, 30).translate(as_letters)])
+
+
 def test_encoding_and_decoding_frames(spark):
     package, tokenizer = Tokenizer.from_file(str(tokenizer_file())), BytePairTokenizer.load(spark)
     texts = [*ODD_TEXTS, "Twice.", "Twice.", "many words " * 250_000]

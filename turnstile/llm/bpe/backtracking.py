@@ -7,12 +7,11 @@ just one encoding, a position that has failed once is never tried again.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from math import inf
 
 import ahocorasick
 
-# The table of compatible pairs is filled as they are met, and keeps this many.
+# The table of compatible pairs is filled as they are met, and starts afresh at this size.
 _REMEMBERED_PAIRS = 1 << 17
 _UNMERGED = -1
 
@@ -36,7 +35,7 @@ class BacktrackingEncoder:
         self._matcher.make_automaton()
         self._length = {token: len(spelling) for token, spelling in spellings.items()}
         self._shorter = {token: self._longest_start(text[:-1]) for token, text in spellings.items()}
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._pairs: dict[int, bool] = {}
 
     def encode(self, word: str) -> list[int]:
         """The tokens that applying the merges in their order would give."""
@@ -79,6 +78,14 @@ class BacktrackingEncoder:
             text = text[:-1]
         return self._matcher.get(text) if text else None
 
+    def _compatible(self, left: int, right: int) -> bool:
+        pair = left << 30 | right
+        if pair not in self._pairs:
+            if len(self._pairs) >= _REMEMBERED_PAIRS:
+                self._pairs.clear()
+            self._pairs[pair] = self._stay_apart(left, right)
+        return self._pairs[pair]
+
     def _stay_apart(self, left: int, right: int, until: float = inf) -> bool:
         """Whether no rule before rank ``until`` merges across the border of two tokens.
 

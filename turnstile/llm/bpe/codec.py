@@ -1,8 +1,6 @@
 """Encoding and decoding of Arrow batches by the rules of a ``tokenizer.json`` file."""
 
-from array import array
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +11,9 @@ from turnstile.llm.batches import bounds_of, lists
 from turnstile.llm.bpe.backtracking import BacktrackingEncoder
 from turnstile.llm.bpe.splitting import WordSplitter, added_word, spelled_bytes
 
-# Each worker remembers the encodings of this many words, of up to this length.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 48
+# Each worker remembers the encodings of the words it saw last: about half a million in this room.
+_REMEMBERED_BYTES = 16 << 20
+_ID_LISTS = pa.list_(pa.int32())
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
@@ -66,7 +65,7 @@ class TextEncoder:
         self._added = {
             added_word(token["content"]): token["id"] for token in definition["added_tokens"]
         }
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        self._remembered = pa.schema({"word": pa.string(), "ids": _ID_LISTS}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
@@ -76,19 +75,25 @@ class TextEncoder:
         return _flat_map(self._splitter.words(chunks), self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        packed = [
-            self._remembered(word) if len(word) <= _REMEMBERED_LENGTH else self._encode_word(word)
-            for word in words.to_numpy(zero_copy_only=False)
-        ]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return lists(ids, bounds_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize)
-
-    def _encode_word(self, word: str) -> bytes:
+        """The ids of distinct words, which then move to the front of those remembered."""
+        places = pc.index_in(self._remembered["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        recalled = self._remembered["ids"].filter(places.is_valid()).combine_chunks()
+        encoded = pa.array(map(self._encode_word, words.take(new).to_pylist()), _ID_LISTS)
+        ids = pa.concat_arrays([recalled, encoded]).take(np.argsort(np.r_[known, new]))
+
+        latest = pa.table({"word": words, "ids": ids})
+        seen = pa.concat_tables([latest, self._remembered.filter(places.is_null())])
+        self._remembered = seen[: len(seen) * _REMEMBERED_BYTES // max(seen.nbytes, 1)]
+        return ids
+
+    def _encode_word(self, word: str) -> list[int]:
         if word in self._added:
-            return array("i", [self._added[word]]).tobytes()
+            return [self._added[word]]
         content = word.encode()
-        symbols = content[:-1].decode("latin-1") + chr(content[-1] + self._end_shift)
-        return array("i", self._encoder.encode(symbols)).tobytes()
+        last = chr(content[-1] + self._end_shift)
+        return self._encoder.encode(content[:-1].decode("latin-1") + last)
 
 
 class TextDecoder:
