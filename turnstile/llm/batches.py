@@ -23,12 +23,24 @@ from turnstile.scratch import scratch_root
 
 # The arrays derived from a slice take some tens of times its size, which bounds a worker's memory.
 SLICE_BYTES = 1 << 21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on executors, and have Spark send them small batches.
+
+    Spark's own batches take up to 64 MB, several times over and outside the heap. A session that
+    names a size of its own keeps it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed on their machines."""
     package = Path(turnstile.__file__).parent
     with _supplying:
@@ -62,7 +74,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
         sizes = pc.multiply(pc.list_value_length(values), values.type.value_type.byte_width)
     else:
         sizes = pc.binary_length(values)
-    run = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    run = bounds_of(sizes.fill_null(0).to_numpy())[:-1] // SLICE_BYTES
     cuts = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(values)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
@@ -74,13 +86,14 @@ def computed(
 
     Only ``values`` travels to Python, so the frame's other columns may be of any size and type.
     """
-    supply_library(spark)
+    prepare_workers(spark)
     schema = arrow_schema(fields)
 
     def each_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for run in slices(batch):
                 yield pa.record_batch(list(compute(batch[run])), schema=schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would run the function a second time for a filter on its result.
     return F.arrow_udf(each_slice, StructType.fromDDL(fields)).asNondeterministic()(values)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import bounds_of, lists, ranges, run_bounds, slices, supply_library
+from turnstile.llm.batches import bounds_of, lists, prepare_workers, ranges, run_bounds, slices
 from turnstile.llm.words import Hashes, mix, shingle_sets
 from turnstile.operators.ordered import hot_group_rows
 from turnstile.scratch import materialize
@@ -90,7 +90,7 @@ def describe_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
                 }
             )
 
-    supply_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return materialize(docs.mapInArrow(describe, _DESCRIBED))
 
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import arrow_schema, computed, record_batch, supply_library
+from turnstile.llm.batches import arrow_schema, computed, prepare_workers, record_batch
 from turnstile.llm.calibration import Calibration
 from turnstile.llm.columns import with_fields
 from turnstile.llm.pii.boosting import BoostedTrees
@@ -101,7 +101,7 @@ class PersonalDataModel:
                 if found := list(_labelled_candidates(row["text"] or "", marked)):
                     yield record_batch(found, columns)
 
-        supply_library(annotated.sparkSession)
+        prepare_workers(annotated.sparkSession)
         candidates = annotated.select("text", "spans").mapInArrow(label, schema)
         sample = candidates.orderBy(F.xxhash64("features"), "label").limit(max_candidates)
         return cls._train(sample.collect(), min_precision)

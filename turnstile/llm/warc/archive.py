@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile import files
-from turnstile.llm.batches import SLICE_BYTES, arrow_schema, record_batch, slices, supply_library
+from turnstile.llm.batches import SLICE_BYTES, arrow_schema, prepare_workers, record_batch, slices
 from turnstile.llm.columns import text_or_empty
 from turnstile.llm.tables import read_table
 from turnstile.llm.warc.ranges import Extent, fetch, locate
@@ -121,7 +121,7 @@ def write_archive(
     empty index and no file.
     """
     spark = pages.sparkSession
-    supply_library(spark)
+    prepare_workers(spark)
     folder, schema = files.make_folder(spark, parent), arrow_schema(_INDEX)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -145,7 +145,7 @@ def read_records(selected: DataFrame) -> DataFrame:
     The rows are sorted by their place, so that neighbours are fetched with one read.
     """
     spark, schema = selected.sparkSession, arrow_schema(_RECORDS)
-    supply_library(spark)
+    prepare_workers(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extents = (Extent(**row) for batch in batches for row in batch.to_pylist())
