@@ -2,7 +2,7 @@
 
 import random
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -41,6 +41,41 @@ def test_the_bounds_lose_no_match(spark, min_dice):
         )
 
 
+def test_the_weightiest_of_all_runs_of_lines_is_found(spark):
+    chance = random.Random(2)
+    templates = [Template(f"L{n}", "made up", prose(chance, n)) for n in (6, 20, 45)]
+
+    def in_lines():
+        stated = edited(chance, chance.choice(templates).text, chance.randint(0, 4))
+        words = f"{prose(chance, 15)} {stated} {prose(chance, 15)}".split()
+        return "".join(word + chance.choice("  \n") for word in words)
+
+    def matches(lines):
+        for first, stop in combinations(range(len(lines) + 1), 2):
+            passage = " ".join(lines[first:stop])
+            for license, _, text in templates:
+                if (coefficient := dice(passage, text)) >= 0.85:
+                    common = set(pairwise(passage.split())) & set(pairwise(text.split()))
+                    yield coefficient * len(common), license, coefficient
+
+    texts = [in_lines() for _ in range(150)]
+    wanted = [max(matches(text.split("\n")), default=(0, None, None))[1:] for text in texts]
+    found = scan_licenses(documents(spark, texts), templates).orderBy("doc_id")
+    assert found.select("license", "dice").collect() == wanted
+    assert {license for license, _ in wanted} == {None, "L6", "L20", "L45"}
+
+
+def test_a_licence_is_found_in_many_paragraphs_within_one_and_many_times_over(spark):
+    filler, mit = prose(random.Random(3), 500), TEMPLATES[0].text.split()
+    texts = [
+        "\n\n".join([filler, *mit, filler]),
+        " ".join([f"{filler}.", *mit, filler]),
+        "Released under the MIT License.\n" * 20_000,
+    ]
+    found = scan_licenses(documents(spark, texts)).select("licenses", "dice")
+    assert found.collect() == [(["MIT"], 1.0)] * len(texts)
+
+
 def test_every_template_is_recognised_in_a_source_file(spark):
     def as_comment(text):
         return textwrap.indent(textwrap.fill(text.upper(), 50), "# ")
@@ -51,6 +86,7 @@ def test_every_template_is_recognised_in_a_source_file(spark):
     ]
     found = scan_licenses(documents(spark, texts)).orderBy("doc_id")
     assert found.select("license", "terms", "dice").collect() == [(*t[:2], 1.0) for t in TEMPLATES]
+    assert found.where("size(licenses) > 1").isEmpty()
 
 
 def test_several_licences_and_one_at_the_end_of_a_long_text(spark):

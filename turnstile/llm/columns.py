@@ -37,6 +37,16 @@ def hashed_pairs(values: Column, step: int = 1) -> Column:
     return with_following(values, step, lambda first, second: F.xxhash64(first, second))
 
 
+def running_totals(counts: Column) -> Column:
+    """Zero, and the sum up to each of an array's counts.
+
+    They are read off a row of tally marks, since ``aggregate`` would copy its result in every step.
+    """
+    marks = F.transform(counts, lambda n: F.array_append(F.array_repeat(F.lit(False), n), True))
+    ends = F.array_compact(F.transform(F.flatten(marks), lambda is_end, at: F.when(is_end, at)))
+    return F.array_prepend(F.transform(ends, lambda at, earlier_ends: at - earlier_ends), 0)
+
+
 def constant(value: object, data_type: str) -> Column:
     """A large literal, handed to Spark in one piece and parsed once while the query is planned."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -1,8 +1,10 @@
 """Compare passages with licence templates by the Dice coefficient of their word bigrams.
 
-Two bounds spare nearly all comparisons, and neither loses a match. For a coefficient of t, the
-smaller of two sets needs t / (2 - t) of the larger one's size. And a passage needs that share of a
-template's bigrams, so it must hold one of a few telling words of the template.
+A text falls into *pieces* at its line breaks and sentence ends, and a passage is any run of pieces.
+Size bounds spare nearly all comparisons. For a coefficient of t, the smaller of two sets needs
+t / (2 - t) of the larger one's size, and a passage needs that share of a template's bigrams. So a
+text must hold one of a few telling words, only templates of which it has enough are candidates, and
+only passages of a fitting length with enough of a candidate's bigrams are compared with it.
 
 Everything here runs in the JVM, row by row and without a shuffle.
 """
@@ -10,13 +12,22 @@ Everything here runs in the JVM, row by row and without a shuffle.
 from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.columns import constant, hashed_pairs, let, text_or_empty, with_fields
+from turnstile.llm.columns import (
+    constant,
+    hashed_pairs,
+    let,
+    running_totals,
+    text_or_empty,
+    with_fields,
+    with_following,
+)
 from turnstile.llm.licenses.templates import TEMPLATES, Template
 from turnstile.llm.tables import read_table
 from turnstile.session import literal_rows
@@ -26,11 +37,8 @@ MIN_DICE = 0.85
 MAX_TEMPLATE_CHARS = 8_000_000
 
 _WORD = r"[\p{L}\p{N}]+"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
-_SENTENCE_BREAK = r"[.!?]\s"
-# A licence within a longer text is found if it spans at most this many paragraphs.
-_RUN_PARAGRAPHS = 8
-# Each template with the least and the most bigrams that a matching passage can have.
+_PIECE_END = r"\n|[.!?]\s"
+# Each template with the least bigrams that a match shares with it, and the most words that it has.
 _CATALOGUE = "array<struct<license string, terms string, bigrams array<long>, least int, most int>>"
 
 
@@ -40,26 +48,62 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(folded, F.lit(_WORD), 0)
 
 
-def _bigrams(words: Column) -> Column:
-    return F.array_distinct(hashed_pairs(words))
+def _unrivalled(matches: Column) -> Column:
+    """The matches that share no piece with a weightier one."""
 
+    def claims(match: Column, rank: Column) -> Column:
+        pieces = F.sequence(match["first"], match["stop"] - 1)
+        return F.transform(pieces, lambda piece: F.struct(piece.alias("piece"), rank.alias("rank")))
 
-def _paragraph_runs(paragraphs: Column) -> Column:
-    def starting_at(_: Column, skipped: Column) -> Column:
-        longest = F.least(F.size(paragraphs) - skipped, F.lit(_RUN_PARAGRAPHS))
-        return F.transform(
-            F.sequence(F.lit(1), longest),
-            lambda length: F.concat_ws(" ", F.slice(paragraphs, skipped + 1, length)),
-        )
+    def rank_if_beaten(claim: Column, following: Column) -> Column:
+        return F.when(claim["piece"] == following["piece"], claim["rank"])
+
+    def winners(ranked: Column) -> Column:
+        by_piece = F.sort_array(F.flatten(F.transform(ranked, claims)))
+        beaten = with_following(by_piece, 1, rank_if_beaten)
+        ranks = F.array_except(F.transform(ranked, lambda _, rank: rank), beaten)
+        return F.transform(ranks, lambda rank: ranked[rank])
+
+    return let(F.sort_array(matches), winners)
+
+
+def _matches(min_dice: float, pairs: Column, words_before: Column, template: Column) -> Column:
+    """A template's passages, given a text's word pairs and how many words precede each piece."""
+
+    def count_shared(start: Column, end: Column) -> Column:
+        in_piece = F.slice(pairs, start + 1, end - start)
+        return F.size(F.filter(in_piece, lambda pair: F.array_contains(template["bigrams"], pair)))
+
+    def compared(first: Column, stop: Column) -> Column:
+        def match(bigrams: Column, common: Column) -> Column:
+            dice = 2 * common / (F.size(bigrams) + F.size(template["bigrams"]))
+            names = {name: template[name] for name in ("license", "terms")}
+            fields = {"weight": dice * common, **names, "dice": dice, "first": first, "stop": stop}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        def of_bigrams(bigrams: Column) -> Column:
+            common = F.size(F.array_intersect(bigrams, template["bigrams"]))
+            return let(common, partial(match, bigrams))
+
+        start, end = words_before[first], words_before[stop]
+        return let(F.array_distinct(F.slice(pairs, start + 1, end - start - 1)), of_bigrams)
+
+    def best_from(shared_before: Column, first: Column) -> Column:
+        def fits(stop: Column) -> Column:
+            enough = shared_before[stop] - shared_before[first] >= template["least"]
+            short = words_before[stop] - words_before[first] <= template["most"]
+            return enough & (short | (stop == first + 1))
 
-    return F.flatten(F.transform(paragraphs, starting_at))
+        stops = F.sequence(first + 1, F.least(first + template["most"], F.size(words_before) - 1))
+        found = F.transform(F.filter(stops, fits), lambda stop: compared(first, stop))
+        return F.array_max(F.filter(found, lambda match: match["dice"] >= min_dice))
 
+    def from_every_piece(shared_before: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(words_before) - 2)
+        return F.array_compact(F.transform(firsts, lambda first: best_from(shared_before, first)))
 
-def _passages(text: Column) -> Column:
-    """The whole text, its lines, its sentences, and its runs of paragraphs."""
-    lines, sentences = F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)
-    runs = let(F.split(text, _PARAGRAPH_BREAK), _paragraph_runs)
-    return F.array_distinct(F.concat(F.array(text), lines, sentences, runs))
+    shared = with_following(words_before, 1, count_shared)
+    return _unrivalled(let(running_totals(shared), from_every_piece))
 
 
 def _normalised(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
@@ -70,7 +114,7 @@ def _normalised(spark: SparkSession, templates: Sequence[Template]) -> list[Row]
     return (
         literal_rows(spark, map(Template._asdict, templates), schema)
         .withColumn("words", _words(F.col("text")))
-        .withColumn("bigrams", _bigrams(F.col("words")))
+        .withColumn("bigrams", F.array_distinct(hashed_pairs(F.col("words"))))
         .where("size(bigrams) > 0")
         .collect()
     )
@@ -88,15 +132,23 @@ def _telling_words(words: list[str], share: Fraction) -> set[str]:
     return chosen
 
 
+def _summary(matches: Column) -> Column:
+    main = F.array_max(matches)
+    licenses = F.coalesce(F.sort_array(F.array_distinct(matches["license"])), F.array())
+    fields = (main[name].alias(name) for name in ("license", "terms", "dice"))
+    return F.struct(*fields, licenses.alias("licenses"))
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
     """Add the licences that each row's ``text`` states.
 
-    Each passage is credited to its most similar template, if that reaches ``min_dice``. The sorted,
-    distinct results are ``licenses``. The one with the most bigrams in common gives ``license``,
-    ``terms`` and ``dice``, so that a licence's full text outweighs the "All rights reserved" above
-    it. Remaining ties go to the identifier that sorts last.
+    A passage matches a template if their coefficient reaches ``min_dice``, however many lines or
+    paragraphs it spans. A match weighs its coefficient times the bigrams in common, and yields to a
+    weightier one that overlaps it. The sorted, distinct results are ``licenses``. The weightiest
+    gives ``license``, ``terms`` and ``dice``, so that a licence's full text outweighs the "All
+    rights reserved" above it. Ties go to the identifier that sorts last.
 
     A text without a match, as a null or empty one, gets no licences and three nulls. Long texts are
     scanned whole. The results replace columns of their name; all other columns and all rows,
@@ -114,36 +166,32 @@ def scan_licenses(
             "terms": row.terms,
             "bigrams": row.bigrams,
             "least": ceil(len(row.bigrams) * share),
-            "most": len(row.bigrams) // share,
+            "most": (len(row.words) - 1) // share + 1,
         }
         for row in known
     ]
     catalogue = constant(sized, _CATALOGUE)
+    all_bigrams = constant(sorted({pair for row in known for pair in row.bigrams}), "array<long>")
 
-    def may_match(text: Column) -> Column:
-        return F.arrays_overlap(_words(text), constant(telling, "array<string>"))
-
-    def best_match(bigrams: Column) -> Column:
-        def compared(template: Column) -> Column:
-            common = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * common / (F.size(bigrams) + F.size(template["bigrams"]))
-            names = (template[name].alias(name) for name in ("license", "terms"))
-            return F.struct(dice.alias("dice"), common.alias("common"), *names)
+    def candidates(familiar: Column) -> Column:
+        return F.filter(
+            catalogue, lambda t: F.size(F.array_intersect(t["bigrams"], familiar)) >= t["least"]
+        )
 
-        candidates = F.filter(catalogue, lambda t: F.size(bigrams).between(t["least"], t["most"]))
-        return F.array_max(F.transform(candidates, compared))
+    def of_candidates(pairs: Column, words_before: Column) -> Column:
+        chosen = let(F.array_intersect(pairs, all_bigrams), candidates)
+        return F.flatten(F.transform(chosen, lambda t: _matches(min_dice, pairs, words_before, t)))
 
-    def summary(matches: Column) -> Column:
-        weighed = F.transform(matches, lambda one: F.struct(one["common"], one.alias("match")))
-        main = F.array_max(weighed)["match"]
-        licenses = F.coalesce(F.sort_array(F.array_distinct(matches["license"])), F.array())
-        fields = (main[name].alias(name) for name in ("license", "terms", "dice"))
-        return F.struct(*fields, licenses.alias("licenses"))
+    def of_pieces(pieces: Column) -> Column:
+        words_before = running_totals(F.transform(pieces, lambda words: F.size(words)))
+        pairs = hashed_pairs(F.flatten(pieces))
+        return _unrivalled(let(pairs, lambda own: let(words_before, partial(of_candidates, own))))
 
     text = text_or_empty("text")
-    passages = F.when(may_match(text), F.filter(_passages(text), may_match))
-    best = F.transform(passages, lambda passage: let(_bigrams(_words(passage)), best_match))
-    return with_fields(docs, let(F.filter(best, lambda match: match["dice"] >= min_dice), summary))
+    may_match = F.arrays_overlap(_words(text), constant(telling, "array<string>"))
+    split = F.transform(F.split(text, _PIECE_END), _words)
+    pieces = F.filter(split, lambda words: F.size(words) > 0)
+    return with_fields(docs, let(F.when(may_match, let(pieces, of_pieces)), _summary))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
