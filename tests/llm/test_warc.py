@@ -12,6 +12,7 @@ from tests.support import bag, local
 from turnstile.llm.tables import SCHEMAS
 from turnstile.llm.warc.archive import (
     archived_pages,
+    index_files,
     measure_payloads,
     read_index,
     read_records,
@@ -62,6 +63,54 @@ def test_the_index_covers_the_files_with_whole_records(spark, archive):
         assert entry.url == PAGES[entry.page_id][1] and entry.payload_digest.encode() in record
 
 
+def test_scanning_the_files_gives_the_index_that_was_written(spark, archive):
+    scanned, written = index_files(spark, archive), read_index(spark, archive)
+    assert bag(scanned.drop("url")) == bag(written.drop("url"))
+    assert bag(measure_payloads(scanned)) == bag(expected(enumerate(HTML)))
+
+
+def foreign_record(kind, block, *headers):
+    head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:made-up>", *headers]
+    lines = [*head, f"content-length: {len(block)}", "", block, "", ""]
+    return gzip.compress("\r\n".join(lines).encode())
+
+
+def test_records_of_another_crawler_are_indexed_and_fetched(spark, tmp_path):
+    assert index_files(spark, str(tmp_path)).collect() == []
+    response = foreign_record(
+        "response",
+        "HTTP/1.1 200 OK\r\n\r\n<p>hello",
+        "WARC-Target-URI: <http://b.test/>",
+        "WARC-Payload-Digest: sha1:MADEUP",
+        "Content-Type: application/http; msgtype=response",
+    )
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1/a.warc.gz").write_bytes(foreign_record("warcinfo", "about") + 2 * response)
+    (tmp_path / "empty.warc.gz").touch()
+    index = index_files(spark, str(tmp_path))
+    assert bag(index.select("url", "payload_digest")) == bag(
+        [(None, sha256(b"about").hexdigest()), *[("http://b.test/", "sha1:MADEUP")] * 2]
+    )
+    fetched = read_records(index.where("record_type = 'response'"))
+    assert [row.payload for row in fetched.collect()] == [b"<p>hello"] * 2
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda whole: whole[:-3],
+        lambda whole: whole + b"no gzip",
+        lambda whole: gzip.compress(gzip.decompress(whole)),
+    ],
+    ids=["cut off", "trailing bytes", "one member for all records"],
+)
+def test_a_damaged_file_is_named(spark, tmp_path, spoil):
+    # The file is corrupted on purpose.
+    (tmp_path / "bad.warc.gz").write_bytes(spoil(2 * foreign_record("resource", "text")))
+    with pytest.raises(PythonException, match="bad.warc.gz is damaged"):
+        index_files(spark, str(tmp_path)).collect()
+
+
 def test_only_selected_records_are_returned(spark, archive):
     found = by_id(
         read_records(read_index(spark, archive).where("page_id IN (3, 7, 18)")), "page_id"

@@ -2,13 +2,16 @@
 
 An archive is a folder of ``.warc.gz`` files and a Parquet table ``index`` with each record's file,
 offset, length, URL and digest. The index is what makes a file part of the archive: every attempt
-of a task writes files of its own, and Spark commits the index rows of just one attempt.
+of a task writes files of its own, and Spark commits the index rows of just one attempt. The files of
+other crawlers get such an index from ``index_files``.
 """
 
 import sys
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from hashlib import sha256
 from itertools import chain
 from typing import NamedTuple
 
@@ -20,8 +23,15 @@ from turnstile import files
 from turnstile.llm.batches import SLICE_BYTES, arrow_schema, prepare_workers, record_batch, slices
 from turnstile.llm.columns import text_or_empty
 from turnstile.llm.tables import read_table
-from turnstile.llm.warc.ranges import Extent, fetch, locate
-from turnstile.llm.warc.records import RESPONSE, REVISIT, Capture, read_record, write_record
+from turnstile.llm.warc.ranges import Extent, fetch, gzip_members, locate
+from turnstile.llm.warc.records import (
+    RESPONSE,
+    REVISIT,
+    Capture,
+    parse_record,
+    read_record,
+    write_record,
+)
 from turnstile.operators.joins import lookup
 from turnstile.scratch import materialize, scratch_folder
 
@@ -139,6 +149,40 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.withColumn("file", F.concat(F.lit(f"{files.qualify(spark, folder)}/"), "file"))
 
 
+def _index_rows(file: str) -> Iterator[tuple]:
+    try:
+        for extent, content in gzip_members(file):
+            record = parse_record(content)
+            digest = record.payload_digest
+            if not digest and record.record_type != REVISIT:
+                digest = sha256(record.payload).hexdigest()
+            yield (record.page_id, record.target_uri, digest, record.record_type, *extent)
+    except (KeyError, ValueError, zlib.error) as fault:
+        raise ValueError(f"{file} is damaged: {fault!r}") from fault
+
+
+def index_files(spark: SparkSession, folder: str) -> DataFrame:
+    """An index like that of ``read_index`` for all ``.warc.gz`` files below a folder.
+
+    Each file is streamed once, a record at a time, and nothing is shuffled. Store the result, and
+    later jobs fetch only the records that they select. Every record gets a row, of whatever type
+    and however often it repeats; a header that it lacks is null. The digest is the one that the
+    record states, with its prefix unless that is ``sha256:``, or else the payload's SHA-256.
+
+    Every record must be a gzip member of its own, as crawlers write them. Any other file, and a
+    damaged one, raises an error that names it. A folder without such files gives an empty index.
+    """
+    prepare_workers(spark)
+    schema = arrow_schema(_INDEX)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+        return _in_batches(chain.from_iterable(map(_index_rows, paths)), schema)
+
+    archives = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    return archives.load(folder, "binaryFile").select("path").mapInArrow(scan, _INDEX)
+
+
 def read_records(selected: DataFrame) -> DataFrame:
     """The record for each row of an index, with the fields of ``Record``. A damaged one raises.
 

@@ -1,5 +1,6 @@
-"""Reading chosen byte ranges of large files with few requests."""
+"""Finding the byte ranges of records in large files, and reading some with few requests."""
 
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -12,6 +13,10 @@ MAX_GAP_BYTES = 256 << 10
 # A read grows no further than this, unless a single record is larger.
 MAX_READ_BYTES = 4 << 20
 
+# What follows a record's end within one step is copied, so the steps of a scan are small.
+_SCAN_STEP_BYTES = 16 << 10
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+
 
 class Extent(NamedTuple):
     """Where a record lies."""
@@ -33,6 +38,23 @@ def locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(path, safe=":/@"))
 
 
+def gzip_members(file: str) -> Iterator[tuple[Extent, bytes]]:
+    """Read a file from start to end, and yield the place and the content of each gzip member."""
+    file_system, path = locate(file)
+    with file_system.open_input_stream(path, None, buffer_size=MAX_READ_BYTES) as source:
+        start = end = 0
+        inflater, content, unused = zlib.decompressobj(_GZIP_FRAMING), [], b""
+        while step := unused or source.read(_SCAN_STEP_BYTES):
+            content.append(inflater.decompress(step))
+            unused = inflater.unused_data
+            end += len(step) - len(unused)
+            if inflater.eof:
+                yield Extent(file, start, end - start), b"".join(content)
+                inflater, content, start = zlib.decompressobj(_GZIP_FRAMING), [], end
+        if start < end:
+            raise ValueError(f"the record at byte {start} is cut off")
+
+
 def coalesce(
     extents: Iterable[Extent], max_gap: int = MAX_GAP_BYTES, max_read: int = MAX_READ_BYTES
 ) -> Iterator[list[Extent]]:

@@ -77,19 +77,28 @@ def write_record(capture: Capture, date: str, payload: bytes, original: Capture
 
 def read_record(member: bytes) -> Record:
     """Parse one compressed record. Raises if it is damaged or not a whole record."""
-    head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
+    return parse_record(gzip.decompress(member))
+
+
+def parse_record(content: bytes) -> Record:
+    """``read_record`` for a record that is no longer compressed."""
+    head, _, rest = content.partition(_BLANK_LINE)
+    version, *lines = head.decode(errors="replace").split("\r\n")
     fields = (line.partition(":") for line in lines)
     headers = {name.lower(): value.strip() for name, _, value in fields}
     length = int(headers.get("content-length", -1))
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
         raise ValueError("the bytes are not exactly one WARC record")
     block, is_http = rest[:length], headers.get("content-type", "").startswith("application/http")
+    target = headers.get("warc-target-uri")
+    # Some writers of version 1.0 put the address in angle brackets.
+    if target and version == "WARC/1.0":
+        target = target.removeprefix("<").removesuffix(">")
     return Record(
         record_id=headers["warc-record-id"],
         record_type=headers["warc-type"],
         page_id=int(headers["page-id"]) if "page-id" in headers else None,
-        target_uri=headers.get("warc-target-uri"),
+        target_uri=target,
         payload_digest=headers.get("warc-payload-digest", "").removeprefix("sha256:") or None,
         refers_to_record=headers.get("warc-refers-to"),
         payload=block.partition(_BLANK_LINE)[2] if is_http else block,
