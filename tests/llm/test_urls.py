@@ -1,12 +1,16 @@
 """The URL automaton against Python's own glob matching. The addresses are made up."""
 
 import random
+import re
 from fnmatch import fnmatchcase
-from urllib.parse import urlsplit
+from urllib.parse import urljoin, urlsplit
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, physical_plan, rows_of, sample_column, with_columns_named
+from turnstile.llm.urls.canonical import canonical_path
 from turnstile.llm.urls.filters import ALLOW, BLOCK, SITE_RULES, Rule, judge_urls, url_verdicts
 
 
@@ -28,6 +32,13 @@ def winner(rules, host, path):
     return (ranked[0].pattern, ranked[0].verdict) if ranked else (None, ALLOW)
 
 
+def outcome(rules, host, path):
+    rule, verdict = winner(rules, host, path)
+    if rule:
+        return rule, None, verdict
+    return None, *winner(rules, host.rstrip("."), re.sub("/+", "/", f"/{path}"))
+
+
 def test_hundreds_of_globs_across_many_words(spark):
     chance = random.Random(0)
 
@@ -43,9 +54,9 @@ def test_hundreds_of_globs_across_many_words(spark):
     judged = by_id(
         judge_urls(pages(spark, [f"x://{h}{p}" for h, p in places]), rules, ()), "page_id"
     )
-    wanted = [winner(rules, *place) for place in places]
+    wanted = [outcome(rules, *place) for place in places]
     assert len(set(wanted)) > 30
-    assert [(judged[key].rule, judged[key].verdict) for key in range(len(places))] == wanted
+    assert [(r.rule, r.canonical_rule, r.verdict) for _, r in sorted(judged.items())] == wanted
 
 
 def test_hosts_paths_and_precedence(spark):
@@ -53,7 +64,7 @@ def test_hosts_paths_and_precedence(spark):
         None: ("", "", None, None, ALLOW),
         "": ("", "", None, None, ALLOW),
         "a.net/x": ("", "", None, None, ALLOW),
-        "http://a.net": ("a.net", "", None, None, ALLOW),
+        "http://a.net": ("a.net", "", None, None, BLOCK),
         "http://magnet/": ("magnet", "/", None, None, ALLOW),
         "http://Ä.NET/X\ny?q=/z#f": ("Ä.net", "/X\ny", "net/", None, BLOCK),
         "http://a.com?u=http://b.net/": ("a.com", "", None, None, ALLOW),
@@ -71,6 +82,31 @@ def test_hosts_paths_and_precedence(spark):
     assert {r.url: (r.host, r.path, r.rule, r.general_rule, r.verdict) for r in judged} == cases
 
 
+def test_no_other_spelling_gets_past_a_block(spark):
+    cases = {
+        "http://a.net?q": ("net/", None, BLOCK),
+        "https://a.net:443/x": ("net/", None, BLOCK),
+        "http://a.%4Eet./": ("net/", None, BLOCK),
+        "http://a.org:x@example.com/de/": ("example.com/de/", None, BLOCK),
+        "http://example.com//%64e/x": ("example.com/de/", None, BLOCK),
+        "http://example.com/en/%2e%2E/de/.": ("example.com/de/", None, BLOCK),
+        "http://a.org:80/a%2Ezip": (None, "/*.zip$", BLOCK),
+        "http://example.net:80/en/": ("example.net/en/", None, ALLOW),
+        "http://a.net@a.org/": (None, None, ALLOW),
+        "http://example.com/de%2F%23%ff%": (None, None, ALLOW),
+        "http://a.org/login/../news": (None, None, ALLOW),
+    }
+    judged = judge_urls(pages(spark, cases), SITE_RULES).collect()
+    assert {r.url: (r.canonical_rule, r.general_rule, r.verdict) for r in judged} == cases
+    assert {r.rule for r in judged} == {None}
+
+
+@given(st.lists(st.sampled_from(["a", "b.c", ".", "..", "..."])))
+def test_dot_segments_resolve_as_in_the_standard_library(segments):
+    path = "/" + "/".join(segments)
+    assert canonical_path(path.encode()).decode() == urlsplit(urljoin("http://a.test", path)).path
+
+
 def test_no_rows_no_rules_and_a_bad_rule(spark):
     assert judge_urls(pages(spark, []), SITE_RULES).collect() == []
     assert judge_urls(pages(spark, ["x://a/"]), (), (), default=BLOCK).first().verdict == BLOCK

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import computed
+from turnstile.llm.batches import arrow_schema, computed, record_batch
 from turnstile.llm.columns import text_or_empty, with_fields
 from turnstile.llm.tables import read_table
 from turnstile.llm.urls.automaton import ShiftAnd, Step
+from turnstile.llm.urls.canonical import canonical_host, canonical_path
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -46,7 +48,8 @@ GENERAL_RULES = (
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# In the canonical form ".host#path", no wildcard crosses the "#", which neither part can hold.
+_OUTCOME = "rule string, canonical_rule string, general_rule string, verdict string"
+# The automaton reads ".host#path". No wildcard crosses the "#", which neither part can hold.
 _WITHIN_PART = bytes(byte for byte in range(256) if byte != ord("#"))
 _CONTINUING = bytes(range(0x80, 0xC0))
 _ONE_CHARACTER = Step(_WITHIN_PART.translate(None, _CONTINUING), _CONTINUING)
@@ -80,6 +83,11 @@ def _by_precedence(rules: Sequence[Rule]) -> list[Rule]:
     return sorted(rules, key=lambda rule: (-len(rule.pattern), rule.verdict != BLOCK, rule.pattern))
 
 
+def _canonical(address: bytes) -> bytes:
+    host, _, path = address[1:].partition(b"#")
+    return b".%s#%s" % (canonical_host(host), canonical_path(path))
+
+
 def judge_urls(
     rows: DataFrame,
     rules: Sequence[Rule],
@@ -88,37 +96,49 @@ def judge_urls(
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of the column ``url``, and the ``verdict`` on it.
 
-    The longest fitting pattern among ``rules`` decides, and is given as ``rule``. If none fits, the
-    longest of ``general_rules`` does, given as ``general_rule``; and otherwise ``default``. Between
+    The longest pattern among ``rules`` that fits the URL as it is written decides, and is given as
+    ``rule``. If none does, the URL's canonical form is tried, so that no port, user name, escape or
+    dot segment gets it past a block: first on ``rules``, giving ``canonical_rule``, and then on
+    ``general_rules``, giving ``general_rule``. Otherwise the verdict is ``default``. Between
     equally long patterns, blocking wins.
 
     A URL that is null or has no ``://`` has an empty host and path. Long URLs are read to their
     end. Each row, repeated or not, is judged by itself without a shuffle, and an empty frame stays
-    empty. The five results replace columns of their name; all other columns are kept.
+    empty. The six results replace columns of their name; all other columns are kept.
     """
-    ranked = [*_by_precedence(rules), *_by_precedence(general_rules)]
-    patterns = [rule.pattern for rule in ranked]
+    own, general = _by_precedence(rules), _by_precedence(general_rules)
+    steps = [_steps(rule) for rule in own + general]
     outcomes = [
-        pa.array([None, *patterns[: len(rules)], *[None] * len(general_rules)], pa.string()),
-        pa.array([None, *[None] * len(rules), *patterns[len(rules) :]], pa.string()),
-        pa.array([default, *(rule.verdict for rule in ranked)]),
+        *((rule.pattern, None, None, rule.verdict) for rule in own),
+        (None, None, None, default),
+        *((None, rule.pattern, None, rule.verdict) for rule in own),
+        *((None, None, rule.pattern, rule.verdict) for rule in general),
     ]
-    spark = rows.sparkSession
-    compiled = spark.sparkContext.broadcast((ShiftAnd([_steps(rule) for rule in ranked]), outcomes))
-
-    def judge(canonical: pa.Array) -> list[pa.Array]:
-        automaton, columns = compiled.value
-        winners = automaton.first_match(canonical.to_pylist())
-        return [column.take(winners + 1) for column in columns]
+    spark, own_count = rows.sparkSession, len(own)
+    compiled = spark.sparkContext.broadcast(
+        (ShiftAnd(steps), record_batch(outcomes, arrow_schema(_OUTCOME)))
+    )
+
+    def judge(addresses: pa.Array) -> list[pa.Array]:
+        automaton, table = compiled.value
+        written = addresses.to_pylist()
+        canonical = [_canonical(address) for address in written]
+        changed = [row for row, address in enumerate(written) if address != canonical[row]]
+        as_written = automaton.first_match(written)
+        otherwise = as_written.copy()
+        otherwise[changed] = automaton.first_match([canonical[row] for row in changed])
+        decided = (as_written >= 0) & (as_written < own_count)
+        return table.take(np.where(decided, as_written, own_count + 1 + otherwise)).columns
 
     url = text_or_empty("url")
     parsed = rows.withColumns({"host": host_of(url), "path": path_of(url)})
-    canonical = F.concat(F.lit("."), "host", F.lit("#"), "path").cast("binary")
-    fields = "rule string, general_rule string, verdict string"
-    return with_fields(parsed, computed(spark, canonical, judge, fields))
+    address = F.concat(F.lit("."), "host", F.lit("#"), "path").cast("binary")
+    return with_fields(parsed, computed(spark, address, judge, _OUTCOME))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page of a corpus folder is allowed or blocked, and by which rule."""
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "general_rule")
+    return judged.select(
+        "page_id", "host", "path", "rule", "verdict", "canonical_rule", "general_rule"
+    )
