@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -110,6 +111,8 @@ def test_groups_and_links_with_hot_tokens_combinations_and_lanes(spark, hot_grou
     assert found_groups(index.groups()) == expected_groups(sets)
     firsts = {shingle_set: key for key, shingle_set in reversed(sets.items())}
     assert bag(index.links()) == bag(all_links({key: own for own, key in firsts.items()}))
+    ends = Counter(end for link in all_links(sets) for end in link[:2])
+    assert bag(index.link_counts()) == bag((key, ends[key]) for key in sets)
 
 
 def test_the_threshold_is_reached_exactly_also_at_the_end_of_long_texts(spark):
@@ -149,7 +152,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert JaccardIndex.build(documents(spark, [])).groups().collect() == []
+    index = JaccardIndex.build(documents(spark, []))
+    assert index.groups().collect() == index.link_counts().collect() == []
 
 
 def test_sample_corpus(spark, samples):

@@ -81,6 +81,20 @@ class JaccardIndex:
         """
         return self._verified(self._remaining_pairs(materialize(_contested(self._postings()))))
 
+    def link_counts(self) -> DataFrame:
+        """Per document: doc_id, and ``n_links``, the number of other documents similar to it.
+
+        Exact copies are counted without being paired; otherwise this costs as much as ``links``.
+        """
+        copies = materialize(self.members.where("n_shingles > 0").groupBy("copy_of").count())
+        links = materialize(self.links().select("a", "b"))
+        both_ways = links.union(links.select("b", "a"))
+        partners = lookup(both_ways, copies.toDF("b", "n"), "b", "inner").select("a", "n")
+        others = copies.select("copy_of", (F.col("count") - 1).alias("n")).union(partners)
+        totals = others.groupBy("copy_of").agg(F.sum("n").alias("n"))
+        counted = lookup(self.members, totals, "copy_of")
+        return counted.select("doc_id", F.zeroifnull("n").alias("n_links"))
+
     def groups(self) -> DataFrame:
         """Per document: doc_id, n_shingles, ``component_id`` and ``copy_of``.
 
