@@ -2,8 +2,8 @@
 
 An archive is a folder of ``.warc.gz`` files and a Parquet table ``index`` with each record's file,
 offset, length, URL and digest. The index is what makes a file part of the archive: every attempt
-of a task writes files of its own, and Spark commits the index rows of just one attempt. The files of
-other crawlers get such an index from ``index_files``.
+of a task writes files of its own, and Spark commits the index rows of just one attempt. The files
+of other crawlers get such an index from ``index_files``.
 """
 
 import sys
