@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import least_reachable, power_iteration
 from tests.support import bag, frame
+from turnstile.operators import overlap
 from turnstile.operators.as_of import as_of_join
 from turnstile.operators.copies import count_copies, first_version, repeat_rows
 from turnstile.operators.graphs import connected_components, follow_to_roots, page_rank
@@ -207,8 +208,14 @@ def test_page_rank_equals_power_iteration(spark, chance, iterations):
     assert scores == pytest.approx(power_iteration(links, iterations), rel=1e-10)
 
 
-@pytest.mark.parametrize(("min_shared", "block_size"), [(1, 4), (3, 4), (5, 2), (3, 64)])
-def test_overlaps_are_exact_with_and_without_busy_members(spark, chance, min_shared, block_size):
+@pytest.mark.parametrize(
+    ("min_shared", "block_size", "masked"),
+    [(1, 4, 2), (3, 4, 0), (3, 4, 63), (5, 2, 3), (3, 64, 63)],
+)
+def test_overlaps_are_exact_with_and_without_busy_members(
+    spark, chance, monkeypatch, min_shared, block_size, masked
+):
+    monkeypatch.setattr(overlap, "_MASKED_MEMBERS", masked)
     activity = [30, 29, 20, 12, 12, 9, *[chance.randrange(1, 6) for _ in range(40)]]
     sets = defaultdict(set)
     for member, count in enumerate(activity):
@@ -219,3 +226,19 @@ def test_overlaps_are_exact_with_and_without_busy_members(spark, chance, min_sha
     memberships = frame(spark, "set_id bigint, member bigint", *rows)
     found = overlapping_sets(memberships, min_shared, block_size)
     assert bag(found) == bag(pair for pair in shared if pair[2] >= min_shared)
+
+
+def test_many_busy_members_propose_only_the_pairs_that_qualify(spark, chance, monkeypatch):
+    sets = {set_id: set(chance.sample(range(30), 8)) for set_id in range(120)}
+    rows = [(set_id, member) for set_id, members in sets.items() for member in members]
+    proposed, meetings = [], overlap._meetings
+
+    def recorded(*arguments):
+        proposed.append(meetings(*arguments))
+        return proposed[-1]
+
+    monkeypatch.setattr(overlap, "_meetings", recorded)
+    found = overlapping_sets(frame(spark, "set_id bigint, member bigint", *rows), 5, block_size=8)
+    wanted = [(a, b, n) for a, b in combinations(sets, 2) if (n := len(sets[a] & sets[b])) >= 5]
+    assert bag(found) == bag(wanted)
+    assert proposed[0].count() == len(wanted) > 0

@@ -1,11 +1,14 @@
 """The overlap join: which sets have at least so many members in common, and exactly how many."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.operators.joins import lookup, rows_matching
 from turnstile.scratch import materialize
 
+# As many as a long has bits beside its sign. Further busy members are counted without a mask.
+_MASKED_MEMBERS = 63
+
 
 def overlapping_sets(memberships: DataFrame, min_shared: int, block_size: int = 64) -> DataFrame:
     """Turn distinct (set_id, member) rows into (set_a, set_b, shared), with set_a < set_b.
@@ -17,10 +20,15 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, block_size: int =
       ``min_shared - 1`` busiest such members. Two sets that qualify still meet through a member
       that neither holds back (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006), so a member
       of every set proposes no pair at all.
-    * Held-back members are then looked up for the proposed pairs only, which makes counts exact.
+    * Each set carries its share of the very busiest members as a bit mask. They are counted from
+      the masks, and propose a pair only once, and only if they alone make it qualify. So they send
+      no pair into the shuffle that is not part of the result.
+    * Other held-back members are looked up for the proposed pairs only, which makes counts exact.
     """
     ranked = materialize(_with_activity(memberships, min_shared))
     busy = ranked.where(F.col("activity") > block_size)
+    bit = _bit_of_member(busy)
+    masks = busy.where(bit != 0).groupBy("set_id").agg(F.bit_or(bit).alias("mask"))
     busiest_first = Window.partitionBy("set_id").orderBy(F.desc("activity"), "member")
     held_back = materialize(
         busy.withColumn("place", F.row_number().over(busiest_first))
@@ -28,9 +36,14 @@ def overlapping_sets(memberships: DataFrame, min_shared: int, block_size: int =
         .select("set_id", "member")
     )
     proposing = lookup(ranked, held_back, ["set_id", "member"], "left_anti")
-    pairs = _count_meetings(proposing, block_size)
-    if not held_back.isEmpty():
-        pairs = _add_held_back(pairs, held_back, busy, min_shared)
+    masked = lookup(proposing, masks, "set_id").fillna({"mask": 0}).withColumn("bit", bit)
+    pairs = (
+        _meetings(masked, min_shared, block_size)
+        .groupBy("set_a", "set_b")
+        .agg((F.count_if(F.col("bit") == 0) + F.max("in_masks")).alias("shared"))
+    )
+    if not (uncounted := held_back.where(bit == 0)).isEmpty():
+        pairs = _add_held_back(pairs, uncounted, busy, min_shared)
     return pairs.where(F.col("shared") >= min_shared)
 
 
@@ -41,27 +54,36 @@ def _with_activity(memberships: DataFrame, min_shared: int) -> DataFrame:
     return lookup(eligible, activity.where(F.col("activity") > 1), "member", "inner")
 
 
-def _count_meetings(proposing: DataFrame, block_size: int) -> DataFrame:
-    """Count meetings tile by tile: a member's sets are cut into blocks, and two blocks are a tile.
+def _bit_of_member(busy: DataFrame) -> Column:
+    """The ``member``'s bit in a mask, the lowest for the busiest; 0 if it has none."""
+    members = busy.select("member", "activity").distinct()
+    busiest = members.orderBy(F.desc("activity"), "member").limit(_MASKED_MEMBERS).collect()
+    bits = (F.when(F.col("member") == row.member, 1 << place) for place, row in enumerate(busiest))
+    return F.coalesce(*bits, F.lit(0)).cast("long")
+
+
+def _meetings(proposing: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    """Pair sets tile by tile: a member's sets are cut into blocks, and two blocks are a tile.
 
     A tile is a bounded piece of work, and the tiles of one member go to different tasks.
     """
     blocks = (
         proposing.withColumn("blocks", F.ceil(F.col("activity") / block_size))
-        .groupBy("member", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
-        .agg(F.collect_list("set_id").alias("sets"))
+        .groupBy("member", "bit", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
+        .agg(F.collect_list(F.struct("set_id", "mask")).alias("sets"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     tile = ["member", "row", "column"]
-    rows = blocks.select("member", "block", "other", "sets").toDF(*tile, "row_sets")
+    rows = blocks.select("member", "block", "other", "sets", "bit").toDF(*tile, "row_sets", "bit")
     columns = blocks.select("member", "other", "block", "sets").toDF(*tile, "column_sets")
+    bit, common = F.col("bit"), F.col("mask_a").bitwiseAND(F.col("mask_b"))
+    decides = (F.shiftright(common, 1) < bit) & (F.bit_count(common) >= min_shared)
     return (
         rows.join(columns.hint("merge"), tile)
-        .select(F.explode("row_sets").alias("set_a"), "column_sets")
-        .select("set_a", F.explode("column_sets").alias("set_b"))
-        .where(F.col("set_a") < F.col("set_b"))
-        .groupBy("set_a", "set_b")
-        .agg(F.count("*").alias("shared"))
+        .select("bit", F.inline("row_sets").alias("set_a", "mask_a"), "column_sets")
+        .select("bit", "set_a", "mask_a", F.inline("column_sets").alias("set_b", "mask_b"))
+        .where((F.col("set_a") < F.col("set_b")) & ((bit == 0) | decides))
+        .select("set_a", "set_b", "bit", F.bit_count(common).alias("in_masks"))
     )
 
 
