@@ -100,6 +100,17 @@ def test_several_licences_and_one_at_the_end_of_a_long_text(spark):
     assert found[0].licenses == ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]
 
 
+def test_a_header_for_one_version_allows_no_later_one(spark):
+    header = """This package is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; """
+    endings = [
+        "version 3 of the License.", "either version 2, or (at your option) any later version."
+    ]
+    found = by_id(scan_licenses(documents(spark, [header + ending for ending in endings])))
+    assert (found[0].licenses, found[1].licenses) == (["GPL-3.0-only"], ["GPL-2.0-or-later"])
+
+
 def test_odd_texts_and_mere_mentions_have_no_licence(spark):
     texts = [*ODD_TEXTS, *["She holds a license from MIT."] * 2]
     found = scan_licenses(with_columns_named(documents(spark, texts), "license", "a.b"))

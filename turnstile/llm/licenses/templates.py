@@ -63,8 +63,11 @@ warranties or conditions of any kind, either express or implied. See the License
 language governing permissions and limitations under the License."""
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the {name} as published by the Free Software Foundation, either version {version} of the
-License, or (at your option) any later version."""
+terms of the {name} as published by the Free Software Foundation, {versions}."""
+_GNU_VERSIONS = {
+    "only": "version {} of the License",
+    "or-later": "either version {} of the License, or (at your option) any later version",
+}
 
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
@@ -75,6 +78,8 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.0", "GNU Lesser General Public License", "2"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
@@ -120,8 +125,9 @@ TEMPLATES = (
     Template("Unlicense", PERMISSIVE, _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", RESTRICTED, "All rights reserved."),
     *(
-        Template(f"{key}-or-later", COPYLEFT, _GNU_HEADER.format(name=name, version=version))
-        for key, name, version in _GNU_LICENSES
+        Template(f"{key}-{scope}", COPYLEFT, _GNU_HEADER.format(name=name, versions=said.format(n)))
+        for key, name, n in _GNU_LICENSES
+        for scope, said in _GNU_VERSIONS.items()
     ),
     *(
         name._replace(text=f"{opening} {name.text}.")
