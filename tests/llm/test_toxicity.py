@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,15 +16,18 @@ from tests.llm.corpus import (
     with_columns_named,
 )
 from tests.support import bag
+from turnstile.llm.toxicity.dictionaries import Dictionaries, word_codes
 from turnstile.llm.toxicity.scoring import (
     ToxicityModel,
     is_held_out,
     toxicity_scores,
     training_labels,
 )
+from turnstile.llm.toxicity.training import train_dictionaries
 
 INSULTS = ["grobnik", "snarf", "zug", "blorpish"]
 LABELS = "doc_id long, toxic int"
+SAMPLE = "text string, toxic int, fold int"
 
 
 def insulting(chance, words):
@@ -43,6 +47,24 @@ def model(spark):
     return ToxicityModel.fit(docs, rows_of(spark, LABELS, labels), max_rows_per_class=200)
 
 
+def coded(text):
+    return word_codes(pa.array([text])).values.tobytes()
+
+
+def test_dictionaries_hold_the_most_telling_words_of_the_other_folds_last(spark):
+    rows = [("the zug", 1, 1)] * 30 + [("the ick", 1, 0)] * 20 + [("the bah", 1, 1)] * 15
+    rows += [("the rose", 0, 2)] * 65
+    first, *_, whole = train_dictionaries(rows_of(spark, SAMPLE, rows), max_codes=2)
+    assert whole == Dictionaries(toxic=coded("ick zug"), ordinary=coded("rose"))
+    assert first == Dictionaries(toxic=coded("bah zug"), ordinary=coded("rose"))
+
+
+def test_a_rare_insult_is_learned_among_very_many_commoner_words(spark):
+    common = " ".join(f"{n:05x}" for n in range(270_000))
+    rows = [(common, 0, 0)] * 5 + [("zug", 1, 0)] * 4
+    assert train_dictionaries(rows_of(spark, SAMPLE, rows))[-1].toxic == coded("zug")
+
+
 def test_new_texts_are_told_apart(spark, model):
     chance = random.Random(1)
     texts = [write(chance, words) for words in (15, 100, 5000) for write in (prose, insulting)]

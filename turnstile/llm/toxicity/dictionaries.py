@@ -19,6 +19,9 @@ import zstandard
 from turnstile.llm.batches import bounds_of, ranges
 from turnstile.llm.words import NOT_ALPHANUMERIC, Hashes, hash_words
 
+# The most codes that a dictionary holds.
+DICTIONARY_CODES = 8192
+
 _WINDOW_CODES = 64
 _STRETCH_WINDOWS = 4
 STRETCH_CODES = _STRETCH_WINDOWS * _WINDOW_CODES
@@ -29,12 +32,6 @@ _PADDING = bytes(32)
 # A text counts as this many codes longer, so that one word in a very short text proves little.
 _DAMPING_CODES = 64
 
-# A dictionary holds up to this many codes. Each must be so many times as frequent in its class as
-# in the other, and the log likelihood ratio against equal frequencies must be so large.
-_TYPICAL_CODES = 8192
-_MIN_CONTRAST = 8
-_MIN_SIGNIFICANCE = 6
-
 
 def word_codes(texts: pa.Array) -> Hashes:
     """Each text as the codes of its words, every long word followed by the code of its stem."""
@@ -51,22 +48,6 @@ def density(saved: np.ndarray, codes: np.ndarray | int) -> np.ndarray:
     return 100 * saved / (codes + _DAMPING_CODES)
 
 
-def _typical(codes: np.ndarray, own: np.ndarray, other: np.ndarray) -> bytes:
-    """The codes that set a class apart, given how many texts of it and of the other hold each.
-
-    The most telling ones come last, where they are cheapest to refer to.
-    """
-    share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
-    significance = sum(
-        seen * np.log(np.maximum(seen, 1) / (np.maximum(own + other, 1) * expected))
-        for seen, expected in ((own, share), (other, 1 - share))
-    )
-    stands_out = own / share > _MIN_CONTRAST * other / (1 - share)
-    found = np.flatnonzero(stands_out & (significance >= _MIN_SIGNIFICANCE))
-    ranked = found[np.argsort(significance[found], kind="stable")]
-    return codes[ranked[-_TYPICAL_CODES:]].tobytes()
-
-
 def _windows(codes: Hashes) -> tuple[list[bytes], np.ndarray]:
     """All texts cut into windows of even size, and the number of the text of each."""
     counts = -(-codes.counts // _WINDOW_CODES)
@@ -81,7 +62,7 @@ def _compressed_lengths(dictionary: bytes, windows: list[bytes]) -> np.ndarray:
     # Negative levels leave unmatched bytes as they are. Codes are too random for anything else.
     search = zstandard.ZstdCompressionParameters.from_level(-1, hash_log=17)
     # Zstandard tunes its search to a dictionary's size, so unequal ones would differ on any text.
-    filled = dictionary.rjust(8 * _TYPICAL_CODES, b"\xff")
+    filled = dictionary.rjust(8 * DICTIONARY_CODES, b"\xff")
     content = zstandard.ZstdCompressionDict(filled, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=search).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
@@ -94,12 +75,6 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    @classmethod
-    def train(cls, codes: np.ndarray, holders: np.ndarray) -> "Dictionaries":
-        """Train on codes, and on how many (ordinary, toxic) texts hold each."""
-        ordinary, toxic = holders.T
-        return cls(_typical(codes, toxic, ordinary), _typical(codes, ordinary, toxic))
-
     def evidence(self, texts: pa.Array, thresholds: tuple[int, ...]) -> np.ndarray:
         """For each text and threshold: the ``density`` of its savings, and the most in one stretch.
 

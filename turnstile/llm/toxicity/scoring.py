@@ -15,14 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm.batches import bounds_of, computed, lists, ranges
+from turnstile.llm.batches import computed, lists
 from turnstile.llm.calibration import Calibration
 from turnstile.llm.columns import unused_name, with_fields
-from turnstile.llm.tables import read_table, sample_labels
-from turnstile.llm.toxicity.dictionaries import STRETCH_CODES, Dictionaries, density, word_codes
-from turnstile.llm.words import shingle_sets
-from turnstile.scratch import materialize
-from turnstile.session import union_all
+from turnstile.llm.tables import read_table
+from turnstile.llm.toxicity.dictionaries import STRETCH_CODES, Dictionaries, density
+from turnstile.llm.toxicity.training import FOLDS, train_dictionaries, training_sample
 
 THRESHOLD = 0.3
 MAX_ROWS_PER_CLASS = 10_000
@@ -32,12 +30,6 @@ _WINDOW_THRESHOLDS = (1, 2, 3, 4, 6)
 # A stretch is unusual if it saves more than the densest one in this share of ordinary texts.
 _ORDINARY_QUANTILE = 0.999
 
-_FOLDS = 5
-# Two sampled texts count as copies if they agree in any of this many of their least shingles.
-_COPY_MARKS = 3
-# Dictionaries are chosen among this many of the sample's most widespread codes.
-_CANDIDATE_CODES = 1 << 18
-
 
 class Reading(NamedTuple):
     """How to read evidence as a probability. All of it is fitted on texts with known labels."""
@@ -68,57 +60,14 @@ def _scores(evidence: np.ndarray, stretch_threshold: float) -> np.ndarray:
     return np.sqrt(np.column_stack([np.maximum(overall, excess), peak]))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> DataFrame:
-    """(doc_id, text, toxic, fold) with about one text of each family of near copies.
-
-    Otherwise the words of one much-copied toxic text would look typical of toxicity.
-    """
-    classes = (labels.where(F.col("toxic") == label) for label in (0, 1))
-    chosen = union_all(sample_labels(rows, max_rows_per_class) for rows in classes)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = labelled.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in ("text", "toxic")))
-
-    def least_shingles(batch: pa.Array) -> list[pa.Array]:
-        sets = shingle_sets(batch, shingle_words=3)
-        counts = np.minimum(sets.counts, _COPY_MARKS)
-        return [lists(sets.values[ranges(sets.bounds[:-1], counts)], bounds_of(counts))]
-
-    marks = computed(docs.sparkSession, F.col("text"), least_shingles, "marks array<long>")
-    marked = materialize(with_fields(texts, marks))
-    each = marked.select("doc_id", "toxic", F.explode("marks").alias("mark"))
-    firsts = each.groupBy("mark", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    led = firsts.groupBy("doc_id").count()
-    originals = marked.join(F.broadcast(led), "doc_id").where(F.col("count") == F.size("marks"))
-    return originals.select("doc_id", "text", "toxic", (F.crc32("text") % _FOLDS).alias("fold"))
-
-
-def _count_holders(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The candidate codes, and the number of texts that hold each by fold and class."""
-
-    def distinct_codes(texts: pa.Array) -> list[pa.Array]:
-        return [lists(*word_codes(texts).distinct())]
-
-    held = computed(sample.sparkSession, F.col("text"), distinct_codes, "codes array<long>")
-    cell = (2 * F.col("fold") + F.col("toxic")).alias("cell")
-    each = with_fields(sample, held).select(cell, F.explode("codes").alias("code"))
-    by_cell = F.array(*(F.count_if(F.col("cell") == number) for number in range(2 * _FOLDS)))
-    counts = each.groupBy("code").agg(F.count("*").alias("n"), by_cell.alias("by_cell"))
-    table = counts.where("n > 1").orderBy(F.desc("n"), "code").limit(_CANDIDATE_CODES).toArrow()
-    holders = pc.list_flatten(table["by_cell"]).to_numpy()
-    return table["code"].to_numpy(), holders.reshape(-1, _FOLDS, 2)
-
-
 def _evidence_out_of_fold(
-    sample: DataFrame, codes: np.ndarray, holders: np.ndarray
+    sample: DataFrame, by_fold: list[Dictionaries]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The evidence against each text from dictionaries that have not seen it, and its label."""
-    by_fold = [
-        Dictionaries.train(codes, holders.sum(axis=1) - holders[:, n]) for n in range(_FOLDS)
-    ]
     shape = (len(_WINDOW_THRESHOLDS), 2)
 
     def weigh(texts: pa.Array) -> list[pa.Array]:
-        folds = np.array([zlib.crc32(text.encode()) % _FOLDS for text in texts.to_pylist()])
+        folds = np.array([zlib.crc32(text.encode()) % FOLDS for text in texts.to_pylist()])
         found = np.empty((len(texts), *shape))
         for fold, dictionaries in enumerate(by_fold):
             own = folds == fold
@@ -150,9 +99,9 @@ class ToxicityModel:
         can be learned, and every text scores 0.
         """
         labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-        sample = _training_sample(docs, labels, max_rows_per_class)
-        codes, holders = _count_holders(sample)
-        evidence, toxic = _evidence_out_of_fold(sample, codes, holders)
+        sample = training_sample(docs, labels, max_rows_per_class)
+        *by_fold, dictionaries = train_dictionaries(sample)
+        evidence, toxic = _evidence_out_of_fold(sample, by_fold)
         if len(set(toxic)) < 2:
             never = Calibration(np.zeros(2), bias=-np.inf, loss=0.0)
             return cls(Dictionaries(b"", b""), Reading(1, 0.0, never))
@@ -164,7 +113,7 @@ class ToxicityModel:
             for column, threshold in enumerate(_WINDOW_THRESHOLDS)
         )
         best = min(readings, key=lambda reading: reading.calibration.loss)
-        return cls(Dictionaries.train(codes, holders.sum(axis=1)), best)
+        return cls(dictionaries, best)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score``, the chance that ``text`` is toxic, and ``predicted``, 1 or 0 by threshold.
