@@ -16,7 +16,7 @@ from turnstile.lake.inventory import list_tables, measure_storage, stale_folders
 from turnstile.lake.journal import Journal
 from turnstile.lake.tables import Table
 from turnstile.lake.writes import SchemaConflict, append, replace, replace_partitions
-from turnstile.scratch import materialize, scratch_root, scratch_scope
+from turnstile.scratch import materialize, scratch_folder, scratch_root, scratch_scope
 from turnstile.session import concurrently, settings
 
 FLAT = Table("silver", "things")
@@ -276,6 +276,13 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert stored() == 0
 
 
+def test_a_scratch_folder_may_be_freed_before_its_scope_ends(spark):
+    with scratch_scope():
+        early, late = scratch_folder(spark), scratch_folder(spark)
+        files.remove_made(spark, early)
+    assert not local(early).exists() and not local(late).exists()
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):

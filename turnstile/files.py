@@ -131,6 +131,11 @@ def make_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def is_made(folder: str) -> bool:
+    """Whether ``make_folder`` returned a folder in this process, which has not removed it since."""
+    return folder in _made_folders
+
+
 def made_folders(parent: str) -> list[str]:
     """The folders that this process has made anywhere below a qualified path."""
     return sorted(folder for folder in _made_folders.copy() if folder.startswith(f"{parent}/"))
@@ -138,7 +143,7 @@ def made_folders(parent: str) -> list[str]:
 
 def remove_made(spark: SparkSession, folder: str, subfolder: str = "") -> None:
     """Delete a folder that ``make_folder`` returned, or one subfolder of it."""
-    if folder not in _made_folders or ".." in subfolder.split("/"):
+    if not is_made(folder) or ".." in subfolder.split("/"):
         raise PermissionError(f"{folder}/{subfolder} was not made by this process")
     file_system, path = _locate(spark, f"{folder}/{subfolder}")
     if not file_system.delete(path, True) and file_system.exists(path):

@@ -25,9 +25,17 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage. It lasts as long as the innermost open scope."""
+    """A new, empty folder on shared storage. It lasts until the innermost open scope ends.
+
+    ``files.remove_made`` frees it sooner.
+    """
     folder = files.make_folder(spark, scratch_root(spark))
-    at_scope_end(lambda: files.remove_made(spark, folder))
+
+    def remove() -> None:
+        if files.is_made(folder):
+            files.remove_made(spark, folder)
+
+    at_scope_end(remove)
     return folder
 
 
