@@ -1,6 +1,6 @@
 """From raw documents to token ids that a language model can be trained on.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--work-dir FOLDER]
 
 The corpus folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes
 the session, the documents that the stage before it kept, and that folder. Null and empty texts
@@ -8,10 +8,12 @@ pass through all stages and end with no tokens. Columns that a stage does not na
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile import files
 from turnstile.llm.bpe.tokenize import BytePairTokenizer
 from turnstile.llm.decontamination import drop_contaminated
 from turnstile.llm.jaccard.join import drop_near_duplicates
@@ -21,6 +23,8 @@ from turnstile.llm.toxicity.scoring import ToxicityModel, training_labels
 from turnstile.scratch import scratch_folder, scratch_scope
 from turnstile.session import described_as, session_builder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled ones among the documents, and drop those that it rejects."""
@@ -58,30 +62,68 @@ STAGES = [
 ]
 
 
+def _store(name: str, stage: Stage, docs: DataFrame, sf_dir: str, folder: str) -> None:
+    """Write a stage's result to a new folder, and remove what the stage stored on its way."""
+    spark = docs.sparkSession
+    with described_as(spark, f"corpus pipeline: {name}"), scratch_scope():
+        stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a corpus folder.
 
     Each stage's result is written to shared scratch storage and read from there, so that losing an
-    executor never repeats an earlier stage.
+    executor never repeats an earlier stage. It is removed as soon as the next one is complete, so
+    no more than two are stored at a time.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = scratch_folder(spark)
-        with described_as(spark, f"corpus pipeline: {name}"), scratch_scope():
-            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
-        docs = spark.read.parquet(folder)
+        _store(name, stage, docs, sf_dir, folder)
+        if previous:
+            files.remove_made(spark, previous)
+        docs, previous = spark.read.parquet(folder), folder
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """The result of every stage by its name, kept below ``work_dir`` and computed only if missing.
+
+    A stage leaves a receipt once its folder is complete, so a job that died goes on after its last
+    finished stage, and never reads a half-written one. A receipt counts only for the input folder
+    that it names: another corpus starts afresh, and so do the stages after one that is run again.
+    Take a new ``work_dir`` after changing a corpus in place.
+    """
+    docs, source = read_table(spark, sf_dir, "documents"), files.qualify(spark, sf_dir)
+    results = {}
+    for name, stage in STAGES:
+        receipts = f"{work_dir}/{name}/receipts"
+        read, _, folder = (files.read_latest_text(spark, receipts) or "").partition("\n")
+        if read != source or not files.exists(spark, folder):
+            folder = files.make_folder(spark, f"{work_dir}/{name}")
+            _store(name, stage, docs, sf_dir, folder)
+            files.write_text(spark, f"{receipts}/{files.unique_name()}", f"{source}\n{folder}")
+        docs, source = spark.read.parquet(folder), folder
+        results[name] = docs
+    return results
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the result, as Parquet")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and skip finished ones")
     arguments = parser.parse_args()
     spark = session_builder("corpus pipeline").getOrCreate()
+    if files.exists(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already")
     with scratch_scope():
-        run(spark, arguments.corpus).write.parquet(arguments.output)
+        if arguments.work_dir:
+            *_, result = resume(spark, arguments.corpus, arguments.work_dir).values()
+        else:
+            result = run(spark, arguments.corpus)
+        result.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
