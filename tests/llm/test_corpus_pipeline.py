@@ -1,11 +1,17 @@
 """The pipeline from end to end, on a made-up corpus with one planted case for each stage."""
 
 import random
+import sys
+
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose, rows_of, with_columns_named
 from tests.llm.test_toxicity import insulting
+from tests.support import Stopped, stop_at_call
+from turnstile import files
 from turnstile.llm.tables import SCHEMAS
+from turnstile.scratch import scratch_root, scratch_scope
 
 CHANCE = random.Random(0)
 QUESTION, LONG = prose(CHANCE, 30), prose(CHANCE, 30_000)
@@ -51,3 +57,52 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert result.columns[-2:] == ["token_ids", "n_tokens"] and result.collect() == []
+
+
+@pytest.fixture
+def stages_run(monkeypatch):
+    """Swaps the stages for three that each drop one document; lists the numbers of those run."""
+    numbers = []
+
+    def dropping(number):
+        def stage(spark, docs, sf_dir):
+            numbers.append(number)
+            return docs.where(f"doc_id != {number}")
+
+        return f"without_{number}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(number) for number in range(3)])
+    return numbers
+
+
+def test_only_the_last_result_stays_in_scratch_storage(spark, tmp_path, stages_run):
+    corpus, root = write_corpus(spark, tmp_path, list("abcd")), scratch_root(spark)
+    before = files.list_names(spark, root)
+    with scratch_scope():
+        assert list(by_id(corpus_pipeline.run(spark, corpus))) == [3]
+        assert len(files.list_names(spark, root)) == len(before) + 1
+    assert files.list_names(spark, root) == before
+
+
+def test_a_stopped_job_goes_on_after_its_last_receipt(spark, tmp_path, stages_run, monkeypatch):
+    corpus, work = write_corpus(spark, tmp_path / "first", list("abcd")), str(tmp_path / "work")
+    stop_at_call(monkeypatch, files, "write_text", call=2)
+    with pytest.raises(Stopped):
+        corpus_pipeline.resume(spark, corpus, work)
+    results = corpus_pipeline.resume(spark, corpus, work)
+    assert stages_run == [0, 1, 1, 2]
+    assert [result.count() for result in results.values()] == [4, 2, 1]
+
+    other = write_corpus(spark, tmp_path / "second", list("wxyz"))
+    assert corpus_pipeline.resume(spark, other, work)["without_2"].first().text == "z"
+
+
+def test_the_command_refuses_an_old_output_at_once(spark, tmp_path, stages_run, monkeypatch):
+    corpus, output = write_corpus(spark, tmp_path, list("abcd")), str(tmp_path / "tokens")
+    monkeypatch.setattr(corpus_pipeline, "session_builder", lambda _: spark.builder)
+    monkeypatch.setattr(sys, "argv", ["", corpus, output, "--work-dir", str(tmp_path / "work")])
+    corpus_pipeline.main()
+    monkeypatch.setattr(sys, "argv", ["", corpus, output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert stages_run == [0, 1, 2] and list(by_id(spark.read.parquet(output))) == [3]
