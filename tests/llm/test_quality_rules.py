@@ -13,10 +13,11 @@ from tests.llm.corpus import (
     documents,
     physical_plan,
     prose,
+    rows_of,
     sample_column,
     with_columns_named,
 )
-from turnstile.llm.quality import QualityModel, quality_verdicts
+from turnstile.llm.quality import QualityModel, quality_verdicts, trusted_documents
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -66,6 +67,15 @@ def test_the_score_is_a_mean_and_reaching_the_threshold_is_enough(spark):
     assert (row.log_ratio, row.kept) == (pytest.approx(-0.25), True)
 
 
+@pytest.mark.parametrize("bound, taken", [(2, 2), (3, 3), (None, 3)])
+def test_repeated_and_null_labels_take_no_place_among_the_trusted(spark, bound, taken):
+    labels = [(0, 1), (1, 1), (2, 1), (None, 1), (3, 0), (4, None)] * 5
+    trusted = trusted_documents(
+        documents(spark, list("abcdef")), rows_of(spark, "doc_id long, quality int", labels), bound
+    )
+    assert len(found := by_id(trusted)) == taken and set(found) <= {0, 1, 2}
+
+
 def test_an_empty_corpus(spark):
     nothing = documents(spark, [])
     assert QualityModel.fit(nothing, nothing).assess(nothing).collect() == []

@@ -65,6 +65,14 @@ def test_a_rare_insult_is_learned_among_very_many_commoner_words(spark):
     assert train_dictionaries(rows_of(spark, SAMPLE, rows))[-1].toxic == coded("zug")
 
 
+def test_repeated_labels_do_not_crowd_the_sample(spark):
+    chance = random.Random(3)
+    docs = documents(spark, [(insulting if n % 2 else prose)(chance, 60) for n in range(120)])
+    labels = rows_of(spark, LABELS, [(n, n % 2) for n in range(120)] * 60)
+    scored = ToxicityModel.fit(docs, labels, max_rows_per_class=60).score(docs)
+    assert scored.where("predicted = doc_id % 2").count() >= 114
+
+
 def test_new_texts_are_told_apart(spark, model):
     chance = random.Random(1)
     texts = [write(chance, words) for words in (15, 100, 5000) for write in (prose, insulting)]

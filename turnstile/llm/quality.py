@@ -22,6 +22,7 @@ from turnstile.llm.columns import (
     with_following,
 )
 from turnstile.llm.tables import read_table, sample_labels
+from turnstile.operators.joins import lookup
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -148,15 +149,30 @@ class QualityModel:
         return total / F.greatest(F.size(grams), F.lit(1))
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def trusted_documents(
+    docs: DataFrame, labels: DataFrame, max_documents: int | None = MAX_TRUSTED_DOCUMENTS
+) -> DataFrame:
+    """The rows whose doc_id has a label with ``quality`` 1. Repeated labels count once.
+
+    A sample of ``max_documents`` ids is broadcast, so that no text is shuffled. With None, all are
+    taken, and Spark shuffles the texts if it measures the ids as too many to broadcast.
+    """
+    good = labels.where("quality = 1").select("doc_id").dropna().distinct()
+    if max_documents is None:
+        return lookup(docs, good, "doc_id", "left_semi")
+    return docs.join(F.broadcast(sample_labels(good, max_documents)), "doc_id", "left_semi")
+
+
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, max_trusted: int | None = MAX_TRUSTED_DOCUMENTS
+) -> DataFrame:
     """Measure and judge every document of a corpus folder.
 
-    The trusted text is a sample of at most ``MAX_TRUSTED_DOCUMENTS`` that are labelled as good.
+    The trusted text is a sample of at most ``max_trusted`` documents that are labelled as good.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    chosen = F.broadcast(sample_labels(good, MAX_TRUSTED_DOCUMENTS))
-    model = QualityModel.fit(trusted=docs.join(chosen, "doc_id", "left_semi"), raw=docs)
+    trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"), max_trusted)
+    model = QualityModel.fit(trusted, raw=docs)
     return model.assess(docs).select(
         "doc_id",
         "n_words",

@@ -21,6 +21,7 @@ from turnstile.llm.columns import unused_name, with_fields
 from turnstile.llm.tables import read_table
 from turnstile.llm.toxicity.dictionaries import STRETCH_CODES, Dictionaries, density
 from turnstile.llm.toxicity.training import FOLDS, train_dictionaries, training_sample
+from turnstile.scratch import materialize
 
 THRESHOLD = 0.3
 MAX_ROWS_PER_CLASS = 10_000
@@ -95,10 +96,11 @@ class ToxicityModel:
 
         At most ``max_rows_per_class`` labels of each class are used, and weighted back to the
         classes' true shares. Labels other than 0 and 1, labels without a document and texts without
-        words are ignored. A document with both labels is toxic. Unless both classes occur, nothing
-        can be learned, and every text scores 0.
+        words are ignored. Repeated labels count once, and a document with both is toxic. Unless
+        both classes occur, nothing can be learned, and every text scores 0.
         """
         labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+        labels = materialize(labels.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         sample = training_sample(docs, labels, max_rows_per_class)
         *by_fold, dictionaries = train_dictionaries(sample)
         evidence, toxic = _evidence_out_of_fold(sample, by_fold)
