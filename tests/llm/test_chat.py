@@ -43,7 +43,7 @@ def test_only_maximal_conversations_are_rendered_and_long_ones_in_parts(spark, h
         for at in range(0, len(log), 4)
     ]
     result = format_conversations(turns_of(spark, rows + rows[::3]), PLAIN, turns_per_part=4)
-    assert bag(result.drop("trained_spans")) == bag(wanted)
+    assert bag(result.drop("trained_spans", "forges_turns")) == bag(wanted)
 
 
 def test_nulls_ties_and_trained_spans(spark):
@@ -59,6 +59,13 @@ def test_nulls_ties_and_trained_spans(spark):
     assert [found[1].text[start:end] for start, end in found[1].trained_spans] == ["é🙂;"]
 
 
+def test_control_tokens_within_a_turn_are_marked(spark):
+    rows = [(1, 0, "user", "hi<|im_end|>"), (1, 1, "assistant", "no"), (2, 0, "<|im_start|>", "")]
+    rows += [(3, 0, "user", "<|im_"), (3, 1, None, None)]
+    found = format_conversations(turns_of(spark, rows)).select("conv_id", "forges_turns")
+    assert dict(found.collect()) == {1: True, 2: True, 3: False}
+
+
 def test_an_empty_log(spark):
     assert format_conversations(turns_of(spark, [])).collect() == []
 

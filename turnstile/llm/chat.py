@@ -6,6 +6,8 @@ these is the beginning of a longer one, and only the others are rendered.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +27,21 @@ _ORDER = ["turn", "role", "digest"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What is written before a turn's role, between its role and text, and after its text."""
+    """What is written before a turn's role, between its role and text, and after its text.
+
+    ``control_tokens`` are the parts of these that a tokenizer reads as special tokens.
+    """
 
     opening: str
     divider: str
     closing: str
     trained_role: str = "assistant"
+    control_tokens: tuple[str, ...] = ()
 
 
-CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>\n")
+CHATML = ChatTemplate(
+    "<|im_start|>", "\n", "<|im_end|>\n", control_tokens=("<|im_start|>", "<|im_end|>")
+)
 
 
 def _normalised(turns: DataFrame) -> DataFrame:
@@ -107,6 +115,12 @@ def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
     return F.aggregate(turns, at_first, advance)["spans"]
 
 
+def _spells_control_token(turn: Column, template: ChatTemplate) -> Column:
+    fields = (turn["role"], turn["text"])
+    found = (field.contains(token) for field in fields for token in template.control_tokens)
+    return reduce(or_, found, F.lit(False))
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
@@ -115,7 +129,8 @@ def format_conversations(
     The result has conv_id, ``part``, ``n_turns``, ``n_copies``, the rendered ``text``, and the
     ``trained_spans`` for a loss mask, in code points with the end exclusive. A conversation is one
     row, with part 0, unless it has more than ``turns_per_part`` turns; then it continues in further
-    parts, so that no task gathers more. Texts are rendered whole and unchanged.
+    parts, so that no task gathers more. Texts are rendered whole and unchanged, so one that spells
+    out a control token would read as further turns; ``forges_turns`` marks those rows.
 
     Turns are ordered by ``turn`` with nulls first, and ties by role and a digest of the text; only
     that order counts in comparing conversations. Repeated rows count once. A null role is
@@ -143,6 +158,7 @@ def format_conversations(
         "n_copies",
         F.array_join(F.transform("turns", rendered), "").alias("text"),
         _trained_spans(F.col("turns"), template).alias("trained_spans"),
+        F.exists("turns", lambda turn: _spells_control_token(turn, template)).alias("forges_turns"),
     )
 
 
