@@ -1,6 +1,7 @@
 """The models: accuracy on held-out sales, no use of the future, and sane output on odd rows."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, run_sql, table
+from tests.support import bag, final_plan, frame, run_sql, table
 from turnstile.lake.writes import replace
 from turnstile.models import forecast, listing_sale, recommendations, segments, ticket_price
 from turnstile.reports.common import EVENT_FACTS_SQL
@@ -205,6 +206,13 @@ def test_orders_placed_far_ahead_and_long_ago_shape_the_forecast(spark):
     assert days[12].forecast_orders > 5 * days[5].forecast_orders > 0
 
 
+def test_the_forecast_never_broadcasts_the_days_of_the_schedule(spark, odd_dir, capsys):
+    sales, events = read_extracts(spark, odd_dir, "ticket_sales", "ticket_events")
+    plan = final_plan(forecast.forecast_orders(sales, events, CUTOFF), capsys)
+    assert re.findall(r"\w+Join", plan) == ["SortMergeJoin"]
+    assert "Broadcast" not in plan
+
+
 def test_a_far_higher_ask_is_less_likely_to_sell(spark, lake):
     def offers(day, *premiums):
         schema = "listid bigint, listed_on date, numtickets int, premium double, lead_days int"

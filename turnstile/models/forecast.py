@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import day_of, days_between
-from turnstile.functions.money import sum_or_zero
 from turnstile.operators.joins import lookup
 from turnstile.reports.common import event_facts
 from turnstile.scratch import materialize
@@ -41,16 +40,15 @@ def _schedule_pull(events: DataFrame, history: DataFrame) -> DataFrame:
     total = sum(counts.values())
     profile = [{"lead_week": week, "share": count / total} for week, count in counts.items()]
     leads = F.from_json(F.lit(json.dumps(profile)), "array<struct<lead_week int, share double>>")
-    week_end = F.date_sub("start_day", 7 * F.col("lead_week"))
+    week_end = F.date_sub("start_day", 7 * F.col("lead_week")).alias("week_end")
     return (
         events.groupBy("catid", day_of("starttime").alias("start_day"))
         .agg(F.count("*").alias("performances"))
         .select("*", F.inline(leads))
-        .select(
-            "catid",
-            F.explode(F.sequence(F.date_sub(week_end, 6), week_end)).alias("day"),
-            (F.col("performances") * F.col("share") / 7).alias("pull"),
-        )
+        .groupBy("catid", week_end)
+        .agg(F.sum(F.col("performances") * F.col("share") / 7).alias("pull"))
+        .withColumn("day", F.explode(F.sequence(F.date_sub("week_end", 6), "week_end")))
+        .drop("week_end")
     )
 
 
@@ -80,13 +78,17 @@ def forecast_orders(
     days = F.sequence(F.lit(first_day), F.lit(last_day))
 
     grid = history.select("catid").distinct().withColumn("day", F.explode(days))
-    daily = (
-        grid.join(orders.unionByName(pulls, allowMissingColumns=True), ["catid", "day"], "left")
+    totals = (
+        orders.unionByName(pulls, allowMissingColumns=True)
         .groupBy("catid", "day")
-        .agg(
-            sum_or_zero("orders").alias("orders"),
-            ((sum_or_zero("pull") + _BACKGROUND_PULL) * weekday_share).alias("pull"),
-        )
+        .agg(F.sum("orders").alias("orders"), F.sum("pull").alias("pull"))
+    )
+    # Spark sizes exploded rows by the few that they came from, and would broadcast any number.
+    daily = grid.join(totals.hint("merge"), ["catid", "day"], "left").select(
+        "catid",
+        "day",
+        F.zeroifnull("orders").alias("orders"),
+        ((F.zeroifnull("pull") + _BACKGROUND_PULL) * weekday_share).alias("pull"),
     )
 
     def past_total(name: str) -> Column:
