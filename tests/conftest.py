@@ -8,6 +8,7 @@ import pytest
 from tests.odd_tables import write_odd_extracts
 from tests.support import HOT_GROUPS, QUICK_START
 from turnstile.lake.catalog import Lake
+from turnstile.operators.blocks import BLOCK_ROWS_SETTING
 from turnstile.session import session_builder, settings
 
 
@@ -57,3 +58,25 @@ def hot_groups(spark):
     """Makes small groups take the path meant for hot ones."""
     with settings(spark, HOT_GROUPS):
         yield
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Makes a few dozen sales take the path meant for millions."""
+    with settings(spark, {BLOCK_ROWS_SETTING: 40}):
+        yield
+
+
+@pytest.fixture
+def rebalanced(spark, monkeypatch) -> list[tuple[str, ...]]:
+    """The partition columns of each write that shuffles its rows from now on."""
+    frame_type, seen = type(spark.range(0)), []
+    hint = frame_type.hint
+
+    def noting(rows, name, *columns):
+        if name == "rebalance":
+            seen.append(columns)
+        return hint(rows, name, *columns)
+
+    monkeypatch.setattr(frame_type, "hint", noting)
+    return seen

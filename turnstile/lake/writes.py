@@ -8,6 +8,10 @@ the table as it was. One job at a time may write to a table.
 Every write takes an optional ``receipt``: the path of a small file that names the finished
 draft. Called again with the same receipt, the write ignores its rows and only completes the
 publishing, if that was cut short. Streams use this to apply each batch exactly once.
+
+The rows of a partitioned table are first shuffled, to gather each partition into few files. With
+``gather=False`` every task writes the rows that it has, one file per partition. That suits rows of
+which each task holds many for few partitions.
 """
 
 import dataclasses
@@ -30,6 +34,8 @@ WRITE_MODES = ("append", "replace")
 
 # Rows take about this many times more room in a shuffle than in Parquet.
 _SHUFFLE_EXPANSION = 3
+# A task with rows for up to this many partitions writes them side by side, and so sorts nothing.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 32}
 
 PartitionKey = tuple[str | None, ...]
 
@@ -70,13 +76,15 @@ def append(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None
     lake.refresh(table)
 
 
-def replace(lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None) -> None:
+def replace(
+    lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None, gather: bool = True
+) -> None:
     """Make ``rows`` the whole content of a table, creating it if need be.
 
     An unpartitioned table that keeps its schema switches over in a single catalog change. Any
     other is briefly absent between two of them (see ``Lake.swap``), but never partly filled.
     """
-    if draft := write_draft(lake, table, rows, receipt):
+    if draft := write_draft(lake, table, rows, receipt, gather):
         publish(lake, table, draft)
 
 
@@ -109,6 +117,7 @@ def replace_partitions(
     rows: DataFrame,
     keys: Sequence[PartitionKey],
     receipt: str | None = None,
+    gather: bool = True,
 ) -> None:
     """Replace the partitions ``keys`` by their share of ``rows``, and touch no other partition.
 
@@ -116,9 +125,9 @@ def replace_partitions(
     the other; repeating the call completes a run that stopped in between.
     """
     if not lake.exists(table):
-        replace(lake, table, rows.where(in_partitions(table, keys)), receipt)
+        replace(lake, table, rows.where(in_partitions(table, keys)), receipt, gather)
         return
-    draft = write_draft(lake, table, rows.where(in_partitions(table, keys)), receipt)
+    draft = write_draft(lake, table, rows.where(in_partitions(table, keys)), receipt, gather)
     if not draft:
         return
     current = lake.describe(draft).location
@@ -189,7 +198,7 @@ def create_empty(lake: Lake, table: Table, schema: StructType) -> None:
 
 
 def write_draft(
-    lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None
+    lake: Lake, table: Table, rows: DataFrame, receipt: str | None = None, gather: bool = True
 ) -> str | None:
     """Write a table's next contents where its readers do not see them; return the draft's name.
 
@@ -202,13 +211,16 @@ def write_draft(
     rows = formats.to_stored(rows, table.file_format)
     if table.partition_by:
         rows = formats.mark_ends(rows, table.partition_by)
-        # Rebalancing gathers each small partition into one file and splits large ones by size.
         ordered = [name for name in rows.columns if name not in table.partition_by]
-        rows = rows.select(*ordered, *table.partition_by).hint("rebalance", *table.partition_by)
+        rows = rows.select(*ordered, *table.partition_by)
+        if gather:
+            # Rebalancing gathers each small partition into one file and splits large ones by size.
+            rows = rows.hint("rebalance", *table.partition_by)
     draft = draft_name(table)
     declare(lake, draft, table, rows.schema, files.make_folder(lake.spark, lake.folder(table)))
     try:
-        rows.write.insertInto(lake.sql_name(draft))
+        with settings(rows.sparkSession, {} if gather else _UNSORTED_WRITE):
+            rows.write.insertInto(lake.sql_name(draft))
     except Exception:
         discard(lake, table, draft)
         raise

@@ -5,6 +5,7 @@ key repeats in a dimension appears once per match. That includes the listings, a
 no column. ``quality.fan_out`` finds such sales; ``maintenance.deduplicate`` avoids them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from turnstile.functions.money import PRICE, TOTAL, commission_percent, sale_amo
 from turnstile.functions.text import full_name
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import refined
+from turnstile.operators.blocks import Blocks, fits_one_block, lookup_in_block
 from turnstile.operators.copies import COPIES_PER_CHUNK, count_copies, repeat_rows
 from turnstile.operators.joins import lookup, rows_with_ids
 from turnstile.schemas import ENTITIES
@@ -24,7 +26,9 @@ from turnstile.sources.extracts import read_extract
 DIMENSION_ENTITIES = ("listing", "users", "event", "category", "date")
 GOLD_ENTITIES = ("sales", *DIMENSION_ENTITIES)
 
+_KEYS = ("listid", "sellerid", "buyerid", "eventid", "dateid")
 _MEASURES = ("pricepaid", "qtysold", "commission")
+_EVENT_GROUPS = 256
 
 
 @dataclass(frozen=True)
@@ -83,24 +87,54 @@ def count_matches(dimensions: Dimensions, names: bool) -> list[DataFrame]:
     ]
 
 
-def _join_dimensions(sales: DataFrame, counted: list[DataFrame], calendar: DataFrame) -> DataFrame:
-    """One row per sale and distinct match, with its number of ``copies`` in gold.
+def _single_copies(sales: DataFrame, *kept: str) -> DataFrame:
+    return sales.select(*kept, *_KEYS, *_MEASURES, F.lit(1).alias("copies"))
 
-    The more a join widens the rows, the later it comes.
-    """
-    listings, users, events = counted
+
+def _times_matches(joined: DataFrame) -> DataFrame:
+    copies = F.col("copies") * F.coalesce("matches", F.lit(1))
+    return joined.withColumn("copies", copies).drop("matches")
+
+
+def _add_details(
+    sales: DataFrame, users: DataFrame, events: DataFrame, calendar: DataFrame, join: Callable
+) -> DataFrame:
+    """The more a join widens the rows, the later it comes."""
     steps = {
-        "listid": listings,
         "sellerid": users.withColumnsRenamed({"userid": "sellerid", "name": "seller"}),
         "buyerid": users.withColumnsRenamed({"userid": "buyerid", "name": "buyer"}),
         "eventid": events,
     }
-    copies = F.col("copies") * F.coalesce("matches", F.lit(1))
-    joined = sales.select(*steps, "dateid", *_MEASURES, F.lit(1).alias("copies"))
     for key, dimension in steps.items():
-        joined = lookup(joined, dimension, key).withColumn("copies", copies).drop("matches")
+        sales = _times_matches(join(sales, dimension, key))
     days = calendar.select("dateid", F.col("caldate").cast("date"), "year", "month")
-    return lookup(joined, days, "dateid")
+    return lookup(sales, days, "dateid")
+
+
+def _join_dimensions(sales: DataFrame, counted: list[DataFrame], calendar: DataFrame) -> DataFrame:
+    """One row per sale and distinct match, with its number of ``copies`` in gold."""
+    listings, users, events = counted
+    listed = _times_matches(lookup(_single_copies(sales), listings, "listid"))
+    return _add_details(listed, users, events, calendar, lookup)
+
+
+def _join_in_blocks(sales: DataFrame, counted: list[DataFrame], calendar: DataFrame) -> DataFrame:
+    """``_join_dimensions`` with one shuffle of the narrow sales, which leaves them by month.
+
+    Within a month, the sales of an event lie together, so that few blocks need its row.
+    """
+    listings, users, events = counted
+    months = calendar.groupBy("dateid").agg(F.min(F.xxhash64("year", "month")).alias("_month"))
+    cell = {
+        "_month": F.zeroifnull("_month"),
+        "_events": F.pmod(F.xxhash64("eventid"), F.lit(_EVENT_GROUPS)),
+    }
+    placed = lookup(_single_copies(sales, "salesid"), months, "dateid").withColumns(cell)
+    blocks = Blocks.cut(placed, list(cell), F.xxhash64("salesid", *_KEYS))
+    listed = blocks.deal(_times_matches(lookup(blocks.rows, listings, "listid")))
+    users = blocks.supply(users, "userid", "sellerid", "buyerid")
+    events = blocks.supply(events, "eventid", "eventid")
+    return _add_details(listed, users, events, calendar, lookup_in_block)
 
 
 def enrich_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -108,8 +142,9 @@ def enrich_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     A sale travels through the joins once and is multiplied only at the end, however often the
     dimensions were loaded; if one of their rows has very many copies, many tasks share that work.
-    The dimensions that grow are written out first, so that the sales are shuffled only for those
-    that prove too large to broadcast.
+    The dimensions that grow are written out first, so that a few sales are shuffled only for those
+    that prove too large to broadcast. Sales that exceed one block are joined block by block, and
+    come out with each month in as few tasks as its size allows.
     """
 
     def store(dimension: DataFrame) -> tuple[DataFrame, bool]:
@@ -117,7 +152,8 @@ def enrich_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
         return stored, not stored.where(F.col("matches") > COPIES_PER_CHUNK).isEmpty()
 
     prepared = concurrently(sales.sparkSession, store, count_matches(dimensions, names=True))
-    joined = _join_dimensions(sales, [stored for stored, _ in prepared], dimensions.calendar)
+    join = _join_dimensions if fits_one_block(sales) else _join_in_blocks
+    joined = join(sales, [stored for stored, _ in prepared], dimensions.calendar)
     return repeat_rows(joined, F.col("copies"), spread=any(hot for _, hot in prepared)).select(
         "caldate",
         "pricepaid",

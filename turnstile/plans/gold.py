@@ -24,6 +24,7 @@ from turnstile.lake.writes import (
     replace,
     replace_partitions,
 )
+from turnstile.operators.blocks import fits_one_block
 from turnstile.operators.joins import MAX_ID_RANGES, in_ranges, lookup, near_ids
 from turnstile.plans.enrich import (
     GOLD_ENTITIES,
@@ -67,6 +68,11 @@ def gold_rows(table: Table, sales: DataFrame, dimensions: Dimensions) -> DataFra
     return laid_out(table, enrich_sales(sales, dimensions))
 
 
+def needs_gathering(table: Table, sales: DataFrame) -> bool:
+    """Whether ``gold_rows`` leaves the partitions of a table scattered over the tasks."""
+    return table != SALES_BY_DATE or fits_one_block(sales)
+
+
 def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
     """Build a gold table from silver, and tell whether that was done.
 
@@ -75,19 +81,24 @@ def build_gold(lake: Lake, table: Table, refresh: bool = False) -> bool:
     if lake.exists(table) and not refresh:
         return False
     with scratch_scope(), gold_file_size(lake):
-        rows = gold_rows(table, lake.read(refined("sales")), Dimensions.from_silver(lake))
-        replace(lake, table, rows)
+        sales = lake.read(refined("sales"))
+        rows = gold_rows(table, sales, Dimensions.from_silver(lake))
+        replace(lake, table, rows, gather=needs_gathering(table, sales))
     return True
 
 
 def rearrange_by_category(lake: Lake, keys: list[PartitionKey] | None = None) -> None:
-    """Fill the table by category, or some partitions of it, from the table by date: no joins."""
+    """Fill the table by category, or some partitions of it, from the table by date: no joins.
+
+    A large table is not shuffled either: each task divides what it reads among the few categories.
+    """
     rows = laid_out(SALES_BY_CATEGORY, lake.read(SALES_BY_DATE))
+    gather = fits_one_block(rows)
     with gold_file_size(lake):
         if keys is None:
-            replace(lake, SALES_BY_CATEGORY, rows)
+            replace(lake, SALES_BY_CATEGORY, rows, gather=gather)
         else:
-            replace_partitions(lake, SALES_BY_CATEGORY, rows, keys)
+            replace_partitions(lake, SALES_BY_CATEGORY, rows, keys, gather=gather)
 
 
 def build_missing_gold(lake: Lake) -> None:

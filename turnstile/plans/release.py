@@ -10,8 +10,9 @@ from turnstile.functions.money import sum_or_zero
 from turnstile.lake.catalog import Lake
 from turnstile.lake.tables import SALES_BY_CATEGORY, SALES_BY_DATE, Table, refined
 from turnstile.lake.writes import append, discard, publish, write_draft
+from turnstile.operators.blocks import fits_one_block
 from turnstile.plans.enrich import Dimensions
-from turnstile.plans.gold import gold_file_size, gold_rows, laid_out
+from turnstile.plans.gold import gold_file_size, gold_rows, laid_out, needs_gathering
 from turnstile.reports.monthly import refresh_monthly_report
 from turnstile.scratch import scratch_scope
 
@@ -48,14 +49,17 @@ def release_gold(lake: Lake, max_change: float = DEFAULT_MAX_CHANGE) -> DataFram
     if max_change < 0:
         raise ValueError("the allowed change cannot be negative")
     with gold_file_size(lake):
-        rows = gold_rows(SALES_BY_DATE, lake.read(refined("sales")), Dimensions.from_silver(lake))
-        by_date = write_draft(lake, SALES_BY_DATE, rows)
+        sales = lake.read(refined("sales"))
+        rows = gold_rows(SALES_BY_DATE, sales, Dimensions.from_silver(lake))
+        gather = needs_gathering(SALES_BY_DATE, sales)
+        by_date = write_draft(lake, SALES_BY_DATE, rows, gather=gather)
         candidate = lake.read(by_date)
         checks = _check(lake, candidate, max_change)
         if not checks.where(~F.col("passed")).isEmpty():
             discard(lake, SALES_BY_DATE, by_date)
             return checks
-        by_category = write_draft(lake, SALES_BY_CATEGORY, laid_out(SALES_BY_CATEGORY, candidate))
+        rows = laid_out(SALES_BY_CATEGORY, candidate)
+        by_category = write_draft(lake, SALES_BY_CATEGORY, rows, gather=fits_one_block(rows))
     publish(lake, SALES_BY_DATE, by_date)
     publish(lake, SALES_BY_CATEGORY, by_category)
     refresh_monthly_report(lake)
