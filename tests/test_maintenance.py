@@ -34,6 +34,7 @@ from turnstile.maintenance.event_snapshots import EVENT_CHANGES, merge_event_sna
 from turnstile.maintenance.incremental import load_new_sales
 from turnstile.maintenance.sale_changes import UNKNOWN_SALE_CHANGES, merge_sale_changes
 from turnstile.maintenance.user_changes import merge_user_changes
+from turnstile.plans import gold as gold_plans
 from turnstile.plans.enrich import Dimensions
 from turnstile.plans.gold import build_gold, gold_rows, lake_with_gold, rearrange_by_category
 from turnstile.plans.loads import lake_with_silver
@@ -137,6 +138,22 @@ def test_a_repair_rebuilds_the_stale_partitions_and_no_others(spark, shop_lake):
     assert set(repair_gold(shop_lake).values()) == {0}
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_a_repair_of_most_sales_neither_copies_them_nor_shuffles_gold(
+    spark, shop_lake, rebalanced, monkeypatch
+):
+    before = stored_files(shop_lake, SALES_BY_DATE)
+    append(shop_lake, SALES, table(spark, "ticket_sales", *(sale(n, 2) for n in range(4, 100))))
+    stop_at_call(monkeypatch, gold_plans, "materialize")
+
+    assert repair_gold(shop_lake) == {"agg_sales_by_date": 1, "agg_sales_by_category": 1}
+
+    kept = before & stored_files(shop_lake, SALES_BY_DATE)
+    assert {name.split("/")[-2] for name in kept} == {"month=JAN", "month=MAR"}
+    assert rebalanced == []
+    assert_gold_is_current(shop_lake)
+
+
 def test_freshly_built_gold_needs_no_repair_whatever_its_partitions(spark, odd_dir):
     lake = lake_with_gold(spark, odd_dir, SALES_BY_DATE)
     rearrange_by_category(lake)

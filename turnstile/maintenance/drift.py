@@ -25,7 +25,7 @@ from turnstile.plans.gold import (
     rearrange_by_category,
     rebuild_partitions,
 )
-from turnstile.scratch import scratch_scope
+from turnstile.scratch import materialize, scratch_scope
 from turnstile.sources.extracts import read_extract
 
 
@@ -77,13 +77,23 @@ def repair_gold(lake: Lake) -> dict[str, int]:
             expected = laid_out(table, lake.read(SALES_BY_DATE))
             if stale := _stale(table, compare_partitions(table, lake.read(table), expected)):
                 rearrange_by_category(lake, stale)
-        elif stale := _stale(table, audit_gold(lake, table)):
-            sales = lake.read(refined("sales"))
-            rebuild_partitions(lake, table, stale, sales, Dimensions.from_silver(lake))
+        else:
+            stale = _repair_from_silver(lake, table)
         repaired[table.name] = len(stale)
     return repaired
 
 
+def _repair_from_silver(lake: Lake, table: Table) -> list[PartitionKey]:
+    compared = materialize(audit_gold(lake, table))
+    if stale := _stale(table, compared):
+        rows = dict(compared.groupBy("is_current").agg(F.sum("expected_rows")).collect())
+        # Picking months again takes only the calendar, whereas categories take a join of events.
+        set_aside = table != SALES_BY_DATE or rows[False] <= rows.get(True, 0)
+        sales = lake.read(refined("sales"))
+        rebuild_partitions(lake, table, stale, sales, Dimensions.from_silver(lake), set_aside)
+    return stale
+
+
 def _stale(table: Table, compared: DataFrame) -> list[PartitionKey]:
     return partition_keys(table, compared.where(~F.col("is_current")))
 

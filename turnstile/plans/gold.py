@@ -167,13 +167,25 @@ def update_gold(
 
 @scratch_scope()
 def rebuild_partitions(
-    lake: Lake, table: Table, keys: list[PartitionKey], sales: DataFrame, dimensions: Dimensions
+    lake: Lake,
+    table: Table,
+    keys: list[PartitionKey],
+    sales: DataFrame,
+    dimensions: Dimensions,
+    set_aside: bool = True,
 ) -> None:
-    """Build some partitions of a gold table anew, from only their sales and dimension rows."""
-    concerned = materialize(sales_in_partitions(table, keys, sales, dimensions))
-    rows = gold_rows(table, concerned, dimensions.needed_by(concerned))
+    """Build some partitions of a gold table anew, from only their sales.
+
+    With ``set_aside``, those are first copied out, and the dimensions narrowed to the rows that
+    they refer to. That does not pay for most of a stored table.
+    """
+    concerned = sales_in_partitions(table, keys, sales, dimensions)
+    if set_aside:
+        concerned = materialize(concerned)
+        dimensions = dimensions.needed_by(concerned)
+    rows = gold_rows(table, concerned, dimensions)
     with gold_file_size(lake):
-        replace_partitions(lake, table, rows, keys)
+        replace_partitions(lake, table, rows, keys, gather=needs_gathering(table, concerned))
 
 
 def _places(table: Table, dimensions: Dimensions) -> DataFrame:
