@@ -203,6 +203,17 @@ def test_erasure_leaves_no_trace_in_any_file(spark, shop_lake):
         assert bag(lake.read(gold).select("seller", "buyer")) == {("Sam Stay", None): 3}
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_erasure_from_many_sales_shuffles_no_gold_row(spark, shop_lake, rebalanced):
+    append(shop_lake, SALES, table(spark, "ticket_sales", *(sale(n, 2) for n in range(4, 100))))
+
+    assert erase_users(shop_lake, table(spark, "ticket_users", LEAVER)) == []
+
+    assert rebalanced == files_mentioning(shop_lake, "Verov") == []
+    for gold in GOLD_TABLES:
+        assert bag(shop_lake.read(gold).select("seller", "buyer")) == {("Sam Stay", None): 99}
+
+
 def test_an_old_change_log_does_not_bring_an_erased_account_back(spark, lake):
     for layer in (raw, refined):
         append(lake, layer("users"), table(spark, "ticket_users", LEAVER, STAYER))
