@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, bag, final_plan
 from turnstile.lake.tables import GOLD_TABLES
 from turnstile.operators.blocks import Blocks, lookup_in_block
+from turnstile.operators.joins import lookup
 from turnstile.plans.enrich import GOLD_ENTITIES, WIDE_SALES_SQL, Dimensions, enrich_sales
 from turnstile.plans.gold import SALES_BY_CATEGORY_SQL, SALES_BY_DATE_SQL
 from turnstile.plans.loads import lake_with_silver
@@ -50,3 +51,25 @@ def test_a_large_release_shuffles_no_gold_row(spark, odd_dir, rebalanced):
         assert_matches_sql(lake.read(gold), odd_dir, sql)
         assert lake.describe(gold).partition_columns == list(gold.partition_by)
         assert lake.describe(gold).bucket_columns == [gold.bucket_by]
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_a_key_is_not_looked_up_once_for_every_block_that_needs_it(spark, monkeypatch):
+    number = F.col("id")
+    references = {"common": number % 3, "rare": F.when(number % 7 == 0, number % 500)}
+    rows = spark.range(70 * 40).withColumns({**references, "cell": F.floor(number / 40)})
+    versions = spark.range(600).select((number % 400).alias("key"), number.alias("version"))
+    blocks, asked = Blocks.cut(rows, ["cell"], number), []
+
+    def noting(wanted, *others):
+        asked.append(wanted.where("key = 1").count())
+        return lookup(wanted, *others)
+
+    monkeypatch.setattr("turnstile.operators.blocks.lookup", noting)
+    supplied = blocks.supply(versions, "key", *references)
+
+    needed = {(row[name], row["_block"]) for row in blocks.rows.collect() for name in references}
+    assert bag(supplied.select("key", "version", "_block")) == bag(
+        (*row, n) for row in versions.collect() for n in range(70) if (row.key, n) in needed
+    )
+    assert (blocks.count, asked) == (70, [2])

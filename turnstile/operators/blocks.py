@@ -19,6 +19,7 @@ BLOCK_ROWS_SETTING = "spark.turnstile.blockRows"
 _DEFAULT_BLOCK_ROWS = 1_000_000
 _BLOCKS_PER_CORE = 2
 _BLOCK = "_block"
+_MASK_BITS = 64
 
 
 def _block_rows(spark: SparkSession) -> int:
@@ -60,10 +61,26 @@ class Blocks:
         return rows.repartitionById(self.count, F.col(_BLOCK))
 
     def supply(self, table: DataFrame, key: str, *references: str) -> DataFrame:
-        """Deal each block the rows of a table whose key is among the block's ``references``."""
-        wanted = self.rows.select(F.explode(F.array(*references)).alias(key), _BLOCK).distinct()
+        """Deal each block the rows of a table whose key is among the block's ``references``.
+
+        The more blocks there are, the more of them want the same key. So a key travels to the table
+        with one mask for 64 blocks, and only the rows found there are copied for each block.
+        """
+        place = F.col(_BLOCK) % _MASK_BITS
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        wanted = (
+            self.rows.select(F.explode(F.array(*references)).alias(key), _BLOCK)
+            .groupBy(key, (F.col(_BLOCK) - place).alias("_base"))
+            .agg(F.bit_or(bit).alias("_mask"))
+        )
         # Spark sizes the wanted keys by their source, and could choose to broadcast all of them.
-        return self.deal(lookup(wanted, table.hint("merge"), key, "inner"))
+        found = lookup(wanted, table.hint("merge"), key, "inner")
+        places = F.sequence(F.lit(0), F.lit(min(self.count, _MASK_BITS) - 1))
+        return self.deal(
+            found.withColumn("_place", F.explode(places))
+            .where(F.getbit("_mask", "_place") == 1)
+            .select(*table.columns, (F.col("_base") + F.col("_place")).alias(_BLOCK))
+        )
 
 
 def lookup_in_block(dealt: DataFrame, supplied: DataFrame, key: str) -> DataFrame:
